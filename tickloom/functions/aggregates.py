@@ -1,0 +1,12 @@
+"""A short way to write the named aggregates and columns of a query."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str | Column) -> list[Column]:
+    """Columns from keyword arguments, each a SQL expression or a column: ``named(n="count(*)")``."""
+    return [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
