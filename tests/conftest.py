@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_market import awkward_market, write_market
 from tickloom.session import build_session
 
 
@@ -29,8 +30,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def data_dir(request, data_root) -> str:
-    """The smallest market, and a larger one with nulls and repeats if there is one."""
-    folder = data_root / request.param
-    return str(folder if folder.exists() else data_root / "sf0.01")
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """The sample market, in its variant with extra nulls and repeats where there is one."""
+    return str(next(folder for name in ("odd", "sf0.01") if (folder := data_root / name).exists()))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_market(tmp_path_factory.mktemp("awkward"), awkward_market())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_market(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

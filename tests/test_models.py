@@ -88,14 +88,14 @@ def test_predictions_do_not_look_ahead(spark, data_root, model, prediction, unch
     assert_same_rows(first, second)
 
 
-def test_profile_clusters_are_tight(spark, data_dir):
-    volumes = database(data_dir).sql(
+def test_profile_clusters_are_tight(spark, sample_dir):
+    volumes = database(sample_dir).sql(
         """SELECT symbol, hour(window_start) * 4 + minute(window_start) // 15 AS slot, sum(total_volume) AS volume
            FROM minute_bars GROUP BY ALL"""
     ).df().pivot(index="symbol", columns="slot", values="volume").fillna(0)
     volumes = volumes[volumes.sum(axis=1) > 0]
     profiles = volumes.div(volumes.sum(axis=1), axis=0)
-    found = pandas_of(learning.symbol_profile_clusters(spark, data_dir)).set_index("symbol").sort_index()
+    found = pandas_of(learning.symbol_profile_clusters(spark, sample_dir)).set_index("symbol").sort_index()
 
     assert found["total_volume"].to_dict() == volumes.sum(axis=1).to_dict()
     assert set(found["cluster_no"]) == {0, 1, 2, 3}
@@ -193,9 +193,9 @@ def test_volatility_forecast_matches_the_plain_recursion(spark, data_dir):
     assert not returns
 
 
-def test_regimes_label_every_market_minute(spark, data_dir):
-    found = pandas_of(learning.volatility_regimes(spark, data_dir))
-    assert sorted(found["window_start"]) == sorted(set(values(load(spark, data_dir, "minute_bars"), "window_start")))
+def test_regimes_label_every_market_minute(spark, sample_dir):
+    found = pandas_of(learning.volatility_regimes(spark, sample_dir))
+    assert sorted(found["window_start"]) == sorted(set(values(load(spark, sample_dir, "minute_bars"), "window_start")))
     by_regime = found.groupby("regime")[["typical_move_pct", "threshold_factor"]].mean()
     print(by_regime, found["regime"].value_counts())
     assert (by_regime.loc["turbulent"] > by_regime.loc["calm"]).all()

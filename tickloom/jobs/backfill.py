@@ -9,9 +9,10 @@ from tickloom.functions.clock import micros, utc_date
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.bars import OHLCV, gold_bars, ohlcv
 from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, first_arrivals, valid_ticks
-from tickloom.schemas import BAR_KEY, DOUBLE, LONG, TICK_KEY, schema
+from tickloom.schemas import BAR_KEY, DOUBLE, LANDED_TICK, LONG, TICK, TICK_KEY, TOPIC_POSITION, schema
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.sinks import PartitionedTable, store
+from tickloom.sources.tables import read_stored_columns, read_table
 
 
 class Backfill(NamedTuple):
@@ -22,6 +23,16 @@ class Backfill(NamedTuple):
     anomalies: DataFrame
 
 
+def read_bronze(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
+    """A bronze table of either kind, with the columns that give its order of arrival."""
+    bronze = read_stored_columns(spark, path, schema(LANDED_TICK, TOPIC_POSITION))
+    for arrival in (ARRIVAL_ORDER, TOPIC_POSITION.names):
+        if set(arrival) <= set(bronze.columns):
+            return read_table(spark, path, bronze.schema), arrival
+    # Without a record of arrival, the ticks' own fields make the choice among duplicates repeatable.
+    return read_table(spark, path, TICK), [name for name in TICK.names if name not in TICK_KEY]
+
+
 def rebuild(
     bronze: DataFrame, folder: str, settings: Settings = DEFAULTS, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> Backfill:

@@ -6,10 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.aggregates import named
 from tickloom.operators.codec import encode_ticks
 from tickloom.operators.quotes import latest_quotes, quotes_to_ticks, unusable_quotes
+from tickloom.schemas import MESSAGE, TOPIC_POSITION
+from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import read_table
 from tickloom.sources.topics import Topic
+from tickloom.streaming.runner import Runner
 
 
 class Publication(NamedTuple):
@@ -32,3 +37,30 @@ def publish_quotes(quotes: DataFrame, watchlists: DataFrame, topic: Topic) -> Pu
 def replay_ticks(ticks: DataFrame, topic: Topic) -> None:
     """Publish stored ticks, each symbol's in event-time order."""
     topic.publish(encode_ticks(ticks, keep=["event_time"]), "event_time")
+
+
+def check_resumption(messages: DataFrame, topic: Topic, folder: str) -> DataFrame:
+    """Send stored messages through an otherwise idle topic, and compare per key what went in and came out.
+
+    A subscriber joins at the latest offset and stops. The messages are then published one date at a time,
+    and after each date the subscriber resumes from its saved offsets. ``folder`` must be new.
+    """
+    runner = Runner(f"{folder}/checkpoint", every=None)
+
+    def catch_up() -> None:
+        runner.append(topic.subscribe(runner.checkpoint, "latest"), f"{folder}/received").awaitTermination()
+
+    catch_up()
+    for delivery in DailyReplay(messages, "received_at", f"{folder}/deliveries").land():
+        topic.publish(read_table(topic.spark, delivery, MESSAGE), *TOPIC_POSITION.names)
+        catch_up()
+
+    def digests(records: DataFrame, side: int) -> DataFrame:
+        key = "make_valid_utf8(string(key)) AS record_key"
+        return records.selectExpr(key, f"{side} AS side", "bigint(hash(value)) AS digest")
+
+    figures = named(
+        published="count_if(side > 0)", received="count_if(side < 0)", payloads_match="sum(side * digest) = 0"
+    )
+    received = read_table(topic.spark, f"{folder}/received", MESSAGE)
+    return digests(messages, 1).unionByName(digests(received, -1)).groupBy("record_key").agg(*figures)

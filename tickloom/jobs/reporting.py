@@ -10,6 +10,17 @@ from tickloom.sources.sinks import PartitionedTable, current_path, store, store_
 from tickloom.sources.tables import preview, read_stored_columns
 
 
+def read_gold(spark: SparkSession, bars_path: str, anomalies_path: str) -> tuple[DataFrame, DataFrame]:
+    """The bar and anomaly tables, whether a stream or a backfill wrote them.
+
+    A table that does not exist yet counts as empty, and columns that it lacks are left out.
+    """
+    return (
+        read_stored_columns(spark, current_path(spark, bars_path), BAR),
+        read_stored_columns(spark, current_path(spark, anomalies_path), ANOMALY),
+    )
+
+
 def write_report(bars: DataFrame, anomalies: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Print a preview of both tables, and store the report's sections under their names in ``folder``."""
     preview(bars, "Bars")
@@ -23,6 +34,21 @@ def write_report(bars: DataFrame, anomalies: DataFrame, folder: str) -> dict[str
     return store_all(bars.sparkSession, sections, folder)
 
 
+def dashboard_page(
+    bars: DataFrame, anomalies: DataFrame, symbol: str | None = None, limit: int = views.DEFAULT_ROWS
+) -> dict[str, DataFrame]:
+    """The panels of one selection by title, straight from the gold tables. Each has a bounded size."""
+    return {
+        "Market overview": views.market_overview(bars, symbol),
+        "Charts": views.chart_points(bars, symbol, limit),
+        "Bars": views.recent_bars(bars, symbol, limit),
+        "Anomalies": views.recent_anomalies(anomalies, symbol, limit),
+        "Anomaly summary": views.anomaly_breakdown(anomalies, symbol),
+        "Latest records": views.latest_records(bars, symbol),
+        "Freshness": views.freshness(bars, symbol),
+    }
+
+
 def refresh_dashboard(
     spark: SparkSession,
     bars_path: str,
@@ -33,11 +59,10 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Store what a dashboard shows, for one ``symbol`` or for every selection, as tables in ``folder``.
 
-    A page then reads a few rows per selection, never the bar table. A table that does not exist yet counts
-    as empty, and columns that it lacks are left out.
+    A page then reads a few rows per selection, never the bar table.
     """
-    bars = read_stored_columns(spark, current_path(spark, bars_path), BAR)
-    anomalies = views.for_symbol(read_stored_columns(spark, current_path(spark, anomalies_path), ANOMALY), symbol)
+    bars, all_anomalies = read_gold(spark, bars_path, anomalies_path)
+    anomalies = views.for_symbol(all_anomalies, symbol)
 
     def newest(rows: DataFrame) -> DataFrame:
         selections = views.newest_per_selection(rows, limit)

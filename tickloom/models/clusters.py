@@ -43,8 +43,10 @@ def cluster_profiles(bars: DataFrame, clusters: int = 4, starts: int = 4) -> Clu
     profiles, sizes = materialize_measured(daily_profiles(bars), symbols=F.count("*"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if sizes["symbols"]:
-        runs = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no") for seed in range(starts)]
-        models = concurrently(bars.sparkSession, *(partial(run.fit, points) for run in runs))
+        # The row solver also copes with fewer distinct profiles than clusters.
+        k_means = partial(KMeans, k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
+        fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
+        models = concurrently(bars.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = points.withColumn("cluster_no", F.lit(0))

@@ -109,7 +109,7 @@ def _with_cells(sketches: DataFrame, symbols: int, search: Search, neighbours: i
 
     coarse = sketches.withColumn("coarse", coarsen("slots", "values"))
     points = materialize(coarse.select(array_to_vector("coarse").alias("features")))
-    model = KMeans(k=wanted, initMode="random", maxIter=5, seed=0).fit(points)
+    model = KMeans(k=wanted, initMode="random", maxIter=5, solver="row", seed=0).fit(points)
     occupied = np.array(model.summary.clusterSizes[: len(model.clusterCenters())]) > 0
     centres = sketches.sparkSession.sparkContext.broadcast(np.float32(model.clusterCenters())[occupied])
 

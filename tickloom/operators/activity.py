@@ -23,9 +23,26 @@ BOARD_ENTRY = schema(
     open_time=TIMESTAMP,
 )
 
-# Session windows shuffle by symbol alone. With this setting every task first merges its own ticks, so a
-# hot symbol sends a few runs instead of all its ticks.
-MERGE_BURSTS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+ACTIVITY_WINDOW = schema(
+    symbol=STRING,
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    tick_count=LONG,
+    total_volume=LONG,
+    high_price=DOUBLE,
+    low_price=DOUBLE,
+    vwap=DOUBLE,
+)
+
+BURST = schema(
+    symbol=STRING,
+    first_time=TIMESTAMP,
+    last_time=TIMESTAMP,
+    first_price=DOUBLE,
+    last_price=DOUBLE,
+    tick_count=LONG,
+    total_volume=LONG,
+)
 
 
 def sliding_activity(ticks: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
@@ -45,7 +62,7 @@ def sliding_activity(ticks: DataFrame, length: timedelta = 5 * MINUTE, step: tim
 
 
 def trading_bursts(ticks: DataFrame, max_gap: timedelta = 10 * SECOND, min_ticks: int = 5) -> DataFrame:
-    """Runs of a symbol's ticks that are at most ``max_gap`` apart. Stream it under MERGE_BURSTS_EARLY."""
+    """Runs of a symbol's ticks that are at most ``max_gap`` apart, from a table or a stream."""
     figures = named(
         first_time="min(event_time)",
         last_time="max(event_time)",

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import interval
 from tickloom.functions.numbers import is_usable_price
 from tickloom.schemas import LONG, TICK, TICK_KEY, schema
 from tickloom.settings import DEFAULTS, Settings
@@ -44,6 +45,11 @@ def rejected_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return ticks.where(~is_valid(settings)).withColumn("reasons", F.concat_ws(",", *faults))
 
 
+def with_lateness(rows: DataFrame, settings: Settings = DEFAULTS, time: str = "event_time") -> DataFrame:
+    """Declare how late a stream's rows may be; one limit applies to all symbols. Tables lose nothing."""
+    return rows.withWatermark(time, interval(settings.lateness)) if rows.isStreaming else rows
+
+
 def first_arrivals(
     ticks: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER, keys: Sequence[str] = TICK_KEY
 ) -> DataFrame:
@@ -68,9 +74,13 @@ def first_arrivals(
 def clean_ticks(
     ticks: DataFrame, settings: Settings = DEFAULTS, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Silver ticks from a bronze table. Validating first keeps an invalid tick from hiding a valid one."""
-    valid = valid_ticks(ticks, settings).selectExpr(*TICK.names, *arrival)
-    return first_arrivals(valid, arrival).selectExpr(*TICK.names)
+    """Silver ticks from a bronze table or stream: the first valid tick of each symbol and instant.
+
+    Validation comes first, so an invalid tick can neither hide a valid one nor, with a wild time, make
+    valid ones late.
+    """
+    valid = valid_ticks(ticks, settings).selectExpr(*dict.fromkeys([*TICK.names, *arrival]))
+    return first_arrivals(with_lateness(valid, settings), arrival).selectExpr(*TICK.names)
 
 
 def merge_corrections(stored: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -11,6 +11,16 @@ from tickloom.functions.numbers import is_usable_price, percent_change, reaches
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, SECONDARY_EXCHANGE, TICKER_SUFFIX
 from tickloom.operators.ordered import BLOCK, OWN, TICK_BLOCK, overlapping_blocks, with_neighbours
 from tickloom.operators.quotes import final_quotes
+from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, schema
+
+CONTRADICTION = schema(
+    symbol=STRING,
+    event_time=TIMESTAMP,
+    fetched_at=TIMESTAMP,
+    price=DOUBLE,
+    vendor_close=DOUBLE,
+    difference_pct=DOUBLE,
+)
 
 
 def outlying_ticks(

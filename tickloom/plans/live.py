@@ -1,31 +1,20 @@
 """Live views and alerts on the tick and bar streams."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.activity import MERGE_BURSTS_EARLY, sliding_activity, trading_bursts
-from tickloom.operators.price_checks import contradicted_ticks
 from tickloom.plans import shared_sql as sql
 from tickloom.plans.runs import drain, replay_by_date
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import load, load_stream, read_table
+from tickloom.sources.tables import load, load_stream
 from tickloom.streaming.monitors import AnomalyNotifier, LateTickRouter, SilenceMonitor
-from tickloom.streaming.runner import Runner
-from tickloom.streaming.stages import with_lateness
 from tickloom.streaming.upserts import LiveBars, PriceBoard
+from tickloom.streaming.windows import QuoteCheck, SlidingActivity, TradingBursts
 
 _NEWEST_TICK = "(SELECT max(event_time) FROM silver_ticks)"
 
 
-def _appended(rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
-    """The table that a stream's backlog appends to."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    runner = Runner(f"{folder}/checkpoint", every=None)
-    runner.append(rows, f"{folder}/table", settings=settings).awaitTermination()
-    return read_table(rows.sparkSession, f"{folder}/table", rows.schema)
-
-
 def stream_late_tick_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze one date of arrivals at a time; returns the side table of ticks that came too late."""
     folder = scratch_folder(spark, "late-ticks")
@@ -77,8 +66,10 @@ FROM {sql.bars_of("silver_ticks")}
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute, each symbol's ticks, volume and prices over the last five, once that window has closed."""
-    ticks = with_lateness(load_stream(spark, data_dir, "silver_ticks"))
-    return _appended(sliding_activity(ticks), "activity")
+    folder = scratch_folder(spark, "activity")
+    activity = SlidingActivity(spark, f"{folder}/windows")
+    drain(activity.start, load_stream(spark, data_dir, "silver_ticks"), folder)
+    return activity.read()
 
 
 STREAM_SLIDING_ACTIVITY_SQL = f"""
@@ -93,8 +84,10 @@ WHERE window_end <= {_NEWEST_TICK} - INTERVAL 10 MINUTE GROUP BY symbol, window_
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five or more ticks of a symbol at most ten seconds apart, each once it has closed."""
-    ticks = with_lateness(load_stream(spark, data_dir, "silver_ticks"))
-    return _appended(trading_bursts(ticks), "bursts", MERGE_BURSTS_EARLY)
+    folder = scratch_folder(spark, "bursts")
+    bursts = TradingBursts(spark, f"{folder}/bursts")
+    drain(bursts.start, load_stream(spark, data_dir, "silver_ticks"), folder)
+    return bursts.read()
 
 
 STREAM_TRADING_BURSTS_SQL = f"""
@@ -157,9 +150,11 @@ SELECT * EXCLUDE (n) FROM sent
 
 def stream_tick_quote_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the tick and quote streams, and flag ticks that the vendor's price for their minute contradicts."""
-    ticks = with_lateness(load_stream(spark, data_dir, "silver_ticks"))
-    quotes = with_lateness(load_stream(spark, data_dir, "vendor_quotes"), time="fetched_at")
-    return _appended(contradicted_ticks(ticks, quotes), "quote-check")
+    folder = scratch_folder(spark, "quote-check")
+    check = QuoteCheck(spark, f"{folder}/contradictions")
+    start = partial(check.start, quotes=load_stream(spark, data_dir, "vendor_quotes"))
+    drain(start, load_stream(spark, data_dir, "silver_ticks"), folder)
+    return check.read()
 
 
 STREAM_TICK_QUOTE_CHECK_SQL = f"""

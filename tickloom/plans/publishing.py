@@ -1,19 +1,14 @@
 """From vendor quotes and stored ticks to the tick topic."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
-from tickloom.jobs.publishing import publish_quotes, replay_ticks
+from tickloom.jobs.publishing import check_resumption, publish_quotes, replay_ticks
 from tickloom.operators.codec import decode_ticks
 from tickloom.operators.quotes import final_quotes, quotes_to_ticks
 from tickloom.plans.runs import replay_by_date
-from tickloom.schemas import MESSAGE
-from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import load, read_table
+from tickloom.sources.tables import load
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.runner import Runner
 from tickloom.streaming.upserts import QuoteRevisions
 
 
@@ -80,29 +75,10 @@ def republish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per key that a subscriber which keeps stopping still gets every record once and unaltered.
-
-    The subscriber joins a folder topic at its latest offset. The messages are then published one date at a
-    time while it is stopped, and after each date it resumes from its saved offsets.
-    """
+    """Show per key that a folder topic's subscriber gets every record once, however often it stops."""
     folder = scratch_folder(spark, "topic-resume")
-    topic, runner = FolderTopic(spark, f"{folder}/topic"), Runner(f"{folder}/checkpoint", every=None)
-    messages = load(spark, data_dir, "tick_messages")
-
-    def catch_up() -> None:
-        runner.append(topic.subscribe(runner.checkpoint, "latest"), f"{folder}/received").awaitTermination()
-
-    catch_up()
-    for delivery in DailyReplay(messages, "received_at", f"{folder}/deliveries").land():
-        topic.publish(read_table(spark, delivery, MESSAGE), "received_at", "partition_no", "offset_no")
-        catch_up()
-
-    sent = messages.selectExpr("key", "1 AS side", "bigint(hash(value)) AS digest")
-    received = read_table(spark, f"{folder}/received", MESSAGE).selectExpr("key", "-1", "bigint(hash(value))")
-    figures = named(
-        published="count_if(side = 1)", received="count_if(side = -1)", payloads_match="sum(side * digest) = 0"
-    )
-    return sent.union(received).groupBy(F.expr("make_valid_utf8(string(key)) AS record_key")).agg(*figures)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    return check_resumption(load(spark, data_dir, "tick_messages"), topic, folder)
 
 
 TOPIC_RESUME_AUDIT_SQL = """

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import interval, utc_date
+from tickloom.functions.clock import utc_date
 from tickloom.operators.anomalies import flagged, score_delivery
 from tickloom.operators.bars import gold_bars
-from tickloom.operators.cleaning import ARRIVAL_ORDER, first_arrivals, valid_ticks
+from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, with_lateness
 from tickloom.operators.codec import decode_ticks
 from tickloom.schemas import ANOMALY, TICK
 from tickloom.settings import DEFAULTS, Settings
@@ -17,11 +17,6 @@ from tickloom.streaming.history import TRADE_DATE, VolumeHistory
 from tickloom.streaming.runner import Report, Runner, log_count
 
 
-def with_lateness(rows: DataFrame, settings: Settings = DEFAULTS, time: str = "event_time") -> DataFrame:
-    """Declare how late a stream's rows may be. One limit applies to all symbols."""
-    return rows.withWatermark(time, interval(settings.lateness))
-
-
 def start_bronze(messages: DataFrame, runner: Runner, path: str, keep: Sequence[str] = ()) -> StreamingQuery:
     """Append a tick, with the message's ``keep`` columns, for every message however malformed."""
     return runner.append(decode_ticks(messages, keep), path)
@@ -36,13 +31,10 @@ def start_silver(
 ) -> StreamingQuery:
     """Append the first valid tick of each symbol and instant, as soon as it arrives.
 
-    Keys are remembered for the allowed lateness; later ticks are dropped. Only valid ticks move that
-    limit, so a broken tick with a wild time cannot make good ones late.
+    Keys are remembered for the allowed lateness; ticks that come later than that are dropped.
     """
     silver = AppendTable(bronze.sparkSession, path, TICK)
-    valid = valid_ticks(bronze, settings).selectExpr(*TICK.names, *arrival)
-    firsts = first_arrivals(with_lateness(valid, settings), arrival)
-    return runner.for_each_delivery(firsts, silver.append, [silver], mode="update")
+    return runner.for_each_delivery(clean_ticks(bronze, settings, arrival), silver.append, [silver], "update")
 
 
 def start_bars(silver: DataFrame, runner: Runner, path: str, settings: Settings = DEFAULTS) -> StreamingQuery:

@@ -11,14 +11,13 @@ from tickloom.functions.clock import HOUR, micros, period_no, utc_date
 from tickloom.operators.activity import BOARD_ENTRY, update_board
 from tickloom.operators.bars import OHLCV, ohlcv
 from tickloom.operators.baselines import volume_totals, with_avg_volume
-from tickloom.operators.cleaning import CORRECTED_TICK, merge_corrections, valid_ticks
+from tickloom.operators.cleaning import CORRECTED_TICK, merge_corrections, valid_ticks, with_lateness
 from tickloom.operators.quotes import QUOTE_VERSION, merge_quote_versions
 from tickloom.operators.sketches import SYMBOL_COUNTER, hot_symbols, merge_symbol_counters
 from tickloom.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, TIMESTAMP, VOLUME_TOTALS, schema
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.sinks import AppendTable, PartitionedTable, SnapshotTable, overlay
 from tickloom.streaming.runner import Runner, cached
-from tickloom.streaming.stages import with_lateness
 
 
 class CorrectedTicks:
