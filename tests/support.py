@@ -1,7 +1,9 @@
 """Builders of small made-up market data, and comparison of results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -119,6 +121,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def pandas_of(rows: DataFrame) -> pd.DataFrame:
     return _in_utc(rows.toArrow()).to_pandas()
 

@@ -61,7 +61,8 @@ def test_neighbours(events, before, after):
 @pytest.mark.parametrize(("back", "ahead"), [(30, 0), (0, 60), (150, 10)])
 def test_overlapping_blocks(events, back, ahead):
     def total(*keys):
-        return F.sum("amount").over(Window.partitionBy(*keys).orderBy(F.unix_seconds("time")).rangeBetween(-back, ahead))
+        order = Window.partitionBy(*keys).orderBy(F.unix_seconds("time"))
+        return F.sum("amount").over(order.rangeBetween(-back, ahead))
 
     blocks = overlapping_blocks(events, "time", MINUTE, timedelta(seconds=back), timedelta(seconds=ahead))
     assert_same_rows(
@@ -153,5 +154,5 @@ def test_spelling_variants_match_plain_python(spark, sample_dir):
 
 def test_the_calendar_floors_times_before_the_epoch(spark):
     moment = spark.sql("SELECT timestamp_micros(-1) AS time")
-    figures = moment.select(utc_date("time").cast("string"), day_slot("time"), F.unix_seconds(period_start("time", MINUTE)))
-    assert tuple(figures.first()) == ("1969-12-31", 95, -60)
+    figures = utc_date("time").cast("string"), day_slot("time"), F.unix_seconds(period_start("time", MINUTE))
+    assert tuple(moment.select(*figures).first()) == ("1969-12-31", 95, -60)

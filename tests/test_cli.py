@@ -36,7 +36,7 @@ def test_from_a_topic_to_the_dashboard(spark, tmp_path, awkward_dir, capsys):
 @pytest.mark.parametrize(
     "command",
     [
-        "publish --quotes {vendor_quotes} --watchlists {watchlists} --topic-folder {out}",
+        "publish --quotes {vendor_quotes} --watchlists {watchlists} --skipped {out}-skipped --topic-folder {out}",
         "quarantine --bronze {bronze_ticks} --output {out}",
         "dead-letters --messages {tick_messages} --output {out}",
         "archive --bronze {bronze_ticks} --output {out}",

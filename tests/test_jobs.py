@@ -23,12 +23,13 @@ def bars(spark):
 
 
 def test_published_records_are_the_returned_ticks(spark, tmp_path, awkward_dir, caplog):
-    topic = FolderTopic(spark, str(tmp_path))
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
     quotes = load(spark, awkward_dir, "vendor_quotes")
     with caplog.at_level(logging.WARNING, "tickloom"):
-        published = publishing.publish_quotes(quotes, quotes, topic)
-    assert_same_rows(decode_ticks(topic.read()), published.ticks.drop("ticker"))
-    assert published.ticks.count() + published.skipped.count() == quotes.select("ticker").distinct().count()
+        ticks = publishing.publish_quotes(quotes, quotes, topic, f"{tmp_path}/skipped")
+    assert_same_rows(decode_ticks(topic.read()), ticks.drop("ticker"))
+    skipped = values(spark.read.parquet(f"{tmp_path}/skipped"), "ticker")
+    assert sorted(values(ticks, "ticker") + skipped) == sorted(set(values(quotes, "ticker")))
     assert "Skipped" in caplog.text
 
 

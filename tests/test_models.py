@@ -43,7 +43,6 @@ def test_volume_forecast_covers_the_last_date(spark, data_dir):
 def test_volume_forecast_beats_the_previous_volume(spark, data_root, scale):
     found = pandas_of(learning.volume_forecast(spark, str(data_root / scale)))
     actual = found["total_volume"]
-    print("RATIO", log_error(found["predicted_volume"], actual) / log_error(found["previous_volume"], actual))
     assert log_error(found["predicted_volume"], actual) <= 0.9 * log_error(found["previous_volume"], actual)
 
 
@@ -63,7 +62,6 @@ def test_early_warning_labels(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_early_warning_ranks_held_out_bars(spark, data_root, scale):
     found = pandas_of(learning.anomaly_early_warning(spark, str(data_root / scale)))
-    print("AUC", area_under_curve(found["probability"], found["anomaly_follows"]))
     assert area_under_curve(found["probability"], found["anomaly_follows"]) >= 0.65
 
 
@@ -103,7 +101,6 @@ def test_profile_clusters_are_tight(spark, sample_dir):
     distances = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2)
     assert list(found["distance"]) == pytest.approx(list(distances[range(len(found)), found["cluster_no"]]))
     assert (distances.argmin(axis=1) == found["cluster_no"]).mean() >= 0.95
-    print("SSE", found["distance"].sum() / ((profiles - profiles.mean()) ** 2).to_numpy().sum())
     assert found["distance"].sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
 
 
@@ -197,7 +194,6 @@ def test_regimes_label_every_market_minute(spark, sample_dir):
     found = pandas_of(learning.volatility_regimes(spark, sample_dir))
     assert sorted(found["window_start"]) == sorted(set(values(load(spark, sample_dir, "minute_bars"), "window_start")))
     by_regime = found.groupby("regime")[["typical_move_pct", "threshold_factor"]].mean()
-    print(by_regime, found["regime"].value_counts())
     assert (by_regime.loc["turbulent"] > by_regime.loc["calm"]).all()
 
 

@@ -1,8 +1,10 @@
 """Every ready-made query against its SQL definition, and on a market without rows."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, database, physical_plan
 from tickloom import catalog
 
 QUERIES = catalog.queries()
@@ -13,7 +15,9 @@ DEFINED = [name for name, query in QUERIES.items() if catalog.sql_definition(que
 def test_query_matches_its_definition(spark, data_dir, name):
     expected = database(data_dir).sql(catalog.sql_definition(QUERIES[name])).to_arrow_table()
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    found = QUERIES[name](spark, data_dir)
+    assert_same_rows(found, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(found))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -43,11 +43,12 @@ def test_an_append_is_not_repeated_and_an_empty_one_leaves_nothing(spark, tmp_pa
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), TICK)
-    stored = table.replace(ticks(spark, 1, 2))
+    table.replace(ticks(spark, 1, 2))
     with pytest.raises(Exception, match="task failed"):
-        table.replace(stored.where("price = 1 OR raise_error('task failed') IS NULL"))
+        table.replace(table.read().where("price = 1 OR raise_error('task failed') IS NULL"))
     assert values(table.read(), "price") == [1, 2]
-    assert values(table.replace(ticks(spark, 3)), "price") == values(table.read(), "price") == [3]
+    table.replace(ticks(spark, 3))
+    assert values(table.read(), "price") == [3]
 
 
 def test_a_table_removes_only_replaced_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):

@@ -145,7 +145,7 @@ def test_deliveries_restarts_and_a_replay_give_the_result_of_one_pass(
 def test_a_failure_between_outbox_and_state_sends_no_alert_twice(spark, tmp_path, monkeypatch):
     inbox, notifier = Inbox(spark, tmp_path, BAR), monitors.AnomalyNotifier(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
-        patch.setattr(monitors.SnapshotTable, "replace", lambda *_: 1 / 0)
+        patch.setattr(monitors.SnapshotTable, "publish", lambda *_: 1 / 0)
         inbox.deliver(notifier.start, [bar("10:00", closed=102.0), bar("10:14", closed=102.0)])
     assert notifier.read().count() == 1
     inbox.deliver(notifier.start, [bar("10:15", 300), bar("10:15", closed=98.0, exchange="BSE")])

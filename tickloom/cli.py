@@ -49,7 +49,8 @@ def publish(spark: SparkSession, options: Options) -> None:
     topic = _topic(spark, options)
     while True:
         quotes = read_table(spark, options.quotes, QUOTE)
-        publishing.publish_quotes(quotes, read_table(spark, options.watchlists, WATCHLIST), topic)
+        watchlists = read_table(spark, options.watchlists, WATCHLIST)
+        publishing.publish_quotes(quotes, watchlists, topic, options.skipped)
         if options.repeat is None:
             return
         time.sleep(options.repeat.total_seconds())
@@ -217,7 +218,7 @@ def build_parser() -> Parser:
             add_options(sub)
         return sub
 
-    sub = command(publish, "quotes watchlists", _topic_options)
+    sub = command(publish, "quotes watchlists skipped", _topic_options)
     sub.add_argument("--repeat", type=_seconds, metavar="SECONDS", help="poll again after this long")
     command(replay, "ticks", _topic_options)
     command(check_topic, "messages", _topic_options)

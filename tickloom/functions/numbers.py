@@ -30,5 +30,5 @@ def round_mean(mean: str, decimals: int) -> Column:
 
 
 def magnitude(amount: str) -> Column:
-    """A bucket number that rises with a non-negative amount: 16 buckets for each doubling."""
-    return F.expr(f"floor(16 * log2(1D + {amount}))")
+    """A bucket number that rises with a non-negative amount: four buckets for each doubling."""
+    return F.expr(f"floor(4 * log2(1D + {amount}))")

@@ -1,10 +1,8 @@
 """Putting ticks on a topic."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
 from tickloom.operators.codec import encode_ticks
@@ -12,26 +10,24 @@ from tickloom.operators.quotes import latest_quotes, quotes_to_ticks, unusable_q
 from tickloom.schemas import MESSAGE, TOPIC_POSITION
 from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import materialize
+from tickloom.sources.sinks import AppendTable
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import Runner
 
 
-class Publication(NamedTuple):
-    """The ticks that one poll published, and the quotes that it skipped with the reason."""
+def publish_quotes(quotes: DataFrame, watchlists: DataFrame, topic: Topic, skipped_path: str) -> DataFrame:
+    """One poll: publish the newest quote of every watched ticker, and return the ticks that went out.
 
-    ticks: DataFrame
-    skipped: DataFrame
-
-
-def publish_quotes(quotes: DataFrame, watchlists: DataFrame, topic: Topic) -> Publication:
-    """One poll: publish the newest quote of every watched ticker. An unusable quote skips only its ticker."""
+    An unusable quote skips only its own ticker. It is appended, with the reason, to the table at
+    ``skipped_path``.
+    """
     latest = materialize(latest_quotes(quotes, watchlists))
-    ticks, skipped = quotes_to_ticks(latest), unusable_quotes(latest)
+    ticks, unusable = quotes_to_ticks(latest), unusable_quotes(latest)
     topic.publish(encode_ticks(ticks))
-    for reason, count, example in skipped.groupBy("reason").agg(F.count("*"), F.min("ticker")).collect():
-        logging.getLogger("tickloom").warning("Skipped %d tickers for %s, such as %r", count, reason, example)
-    return Publication(ticks, skipped)
+    if skipped := AppendTable(topic.spark, skipped_path, unusable.schema).append(unusable):
+        logging.getLogger("tickloom").warning("Skipped %d tickers, listed in %s", skipped, skipped_path)
+    return ticks
 
 
 def replay_ticks(ticks: DataFrame, topic: Topic) -> None:

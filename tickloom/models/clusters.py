@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -47,7 +47,8 @@ def cluster_profiles(bars: DataFrame, clusters: int = 4, starts: int = 4) -> Clu
         k_means = partial(KMeans, k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
         fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
         models = concurrently(bars.sparkSession, *fits)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        models.sort(key=lambda model: model.summary.trainingCost)
+        assigned = next(filter(_has_no_empty_cluster, models), models[0]).transform(points)
     else:
         assigned = points.withColumn("cluster_no", F.lit(0))
     centres = materialize(
@@ -61,3 +62,7 @@ def cluster_profiles(bars: DataFrame, clusters: int = 4, starts: int = 4) -> Clu
         "symbol", "total_volume", "cluster_no", f"{distance} AS distance"
     )
     return Clustering(members, centres)
+
+
+def _has_no_empty_cluster(model: KMeansModel) -> bool:
+    return all(model.summary.clusterSizes[: len(model.clusterCenters())])

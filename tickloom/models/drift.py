@@ -1,7 +1,7 @@
 """Keeping the Gaussian bar models current: notice when one no longer fits, and refit it.
 
 Beside its model, each symbol keeps the power sums of its bars since the last review. They are enough both
-to judge the model and to fit a new one, so no bars are stored or read again.
+to check the model and to fit a new one, so no bars are stored or read again.
 """
 
 from pyspark.sql import DataFrame

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
+from tickloom.operators.joins import broadcast_if_small, size_in_bytes
 from tickloom.operators.returns import return_lengths
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.sources.scratch import materialize_measured
 
 # Iteration stops when the eigenvector's residual is this share of the eigenvalue.
 TOLERANCE = 2e-3
 
+# One minute of the factor: a row of two numbers.
+_FACTOR_ROW_BYTES = 32
+
 
 def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each symbol's weight in the factor that explains most of all unit-length return vectors.
@@ -21,14 +25,16 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     Lanczos iteration only multiplies by it, which is one aggregation by minute and one by symbol. Vectors
     stay in a table with a row per symbol, and each step yields just three numbers.
     """
-    returns = materialize(returns)
+    returns, span = materialize_measured(returns, minutes=F.expr("max(minute) - min(minute) + 1"))
     # Stocks mostly move together, so equal weights are a good start. Jitter covers the case where they don't.
+    first = return_lengths(returns).selectExpr(
+        "*", "CAST(array() AS ARRAY<DOUBLE>) AS basis", "1 + xxhash64(symbol) / pow(2, 64) AS image"
+    )
     vectors, start = materialize_measured(
-        return_lengths(returns).selectExpr(
-            "*", "CAST(array() AS ARRAY<DOUBLE>) AS basis", "1 + xxhash64(symbol) / pow(2, 64) AS image"
-        ),
+        first,
         symbols=F.count("*"),
         squares=F.expr("sum(image * image)"),
+        size=size_in_bytes(first.select("symbol", "image").schema),
     )
     if not start["symbols"]:
         return vectors.selectExpr("symbol", "return_count", "0D AS loading", "0D AS explained_share")
@@ -43,10 +49,9 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
             f"{direction} AS weight",
             f"array_append(basis, {direction}) AS basis",
         )
+        products = _times_cosine_matrix(returns, extended, start["size"], span["minutes"] * _FACTOR_ROW_BYTES)
         vectors, step = materialize_measured(
-            extended.join(_times_cosine_matrix(returns, extended), "symbol").withColumn(
-                "image", F.expr("product / length")
-            ),
+            extended.join(products, "symbol").selectExpr("*", "product / length AS image"),
             along=F.expr("sum(weight * image)"),
             squares=F.expr("sum(image * image)"),
             total=F.sum("weight"),
@@ -71,11 +76,15 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     )
 
 
-def _times_cosine_matrix(returns: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each symbol's ``product`` with the weighted sum of all unit-length return vectors."""
-    factor = (
-        returns.join(weights.selectExpr("symbol", "weight / length AS scale"), "symbol")
-        .groupBy("minute")
-        .agg(*named(factor="sum(log_return * scale)"))
+def _times_cosine_matrix(returns: DataFrame, weights: DataFrame, weights_size: int, factor_size: int) -> DataFrame:
+    """Each symbol's ``product`` with the weighted sum of all unit-length return vectors.
+
+    While the two vectors' sizes in bytes allow a broadcast, the returns themselves are not shuffled.
+    """
+    scales = broadcast_if_small(weights.selectExpr("symbol", "weight / length AS scale"), weights_size)
+    factor = returns.join(scales, "symbol").groupBy("minute").agg(*named(factor="sum(log_return * scale)"))
+    return (
+        returns.join(broadcast_if_small(factor, factor_size), "minute")
+        .groupBy("symbol")
+        .agg(*named(product="sum(log_return * factor)"))
     )
-    return returns.join(factor, "minute").groupBy("symbol").agg(*named(product="sum(log_return * factor)"))

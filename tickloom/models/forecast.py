@@ -129,15 +129,16 @@ def _with_daily_history(examples: DataFrame, bars: DataFrame, measure: str) -> D
         "slot": day_slot("window_start"),
         "day": period_no("window_start", DAY),
     }
-    totals = {}
-    for history, keys in (("usual", ["listing"]), ("slot", ["listing", "slot"])):
-        earlier = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-        totals[f"{history}_sum"] = F.sum("total").over(earlier)
-        totals[f"{history}_bars"] = F.sum("bars").over(earlier)
-    history = (
-        bars.groupBy(*named(**place))
-        .agg(*named(total=f"sum({measure})", bars="count(*)"))
-        .select(*place, *named(**totals))
+
+    def on_earlier_dates(totals: DataFrame, history: str, *keys: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        running = (F.sum(name).over(earlier).alias(f"{history}_{name}") for name in ("sum", "bars"))
+        return totals.select(*keys, "day", *running)
+
+    slots = bars.groupBy(*named(**place)).agg(*named(sum=f"sum({measure})", bars="count(*)"))
+    days = slots.groupBy("listing", "day").agg(*named(sum="sum(sum)", bars="sum(bars)"))
+    history = on_earlier_dates(slots, "slot", "listing", "slot").join(
+        on_earlier_dates(days, "usual", "listing"), ["listing", "day"]
     )
     return examples.withColumns(place).join(history, list(place))
 

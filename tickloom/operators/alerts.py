@@ -112,7 +112,7 @@ def active_minutes(ticks: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def judge_silences(minutes: DataFrame, lateness: timedelta, silence: timedelta = 5 * MINUTE) -> DataFrame:
+def mark_silences(minutes: DataFrame, lateness: timedelta, silence: timedelta = 5 * MINUTE) -> DataFrame:
     """Mark the :func:`active_minutes` after which their symbol fell silent while the market went on.
 
     ``is_silence`` is true once that is certain: some symbol ticked more than ``silence`` later on the same

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
-from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, shifted, utc_date
+from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, utc_date
 from tickloom.functions.numbers import PRICE_DECIMALS, percent_change, round_mean
 from tickloom.schemas import BAR, BAR_KEY, DOUBLE, LISTING, LONG, STRING, TIMESTAMP, schema
 
@@ -23,7 +23,7 @@ OHLCV = schema(
     tick_count=LONG,
 )
 
-_FROM_TICKS = {
+TICK_AGGREGATES = {
     "open_price": "min_by(price, event_time)",
     "high_price": "max(price)",
     "low_price": "min(price)",
@@ -32,7 +32,7 @@ _FROM_TICKS = {
     "tick_count": "count(*)",
 }
 
-_FROM_BARS = {
+BAR_AGGREGATES = {
     "open_price": "min_by(open_price, window_start)",
     "high_price": "max(high_price)",
     "low_price": "min(low_price)",
@@ -47,7 +47,7 @@ def ohlcv(ticks: DataFrame, width: timedelta = MINUTE, **extra: str) -> DataFram
 
     Open and close go by event time, whatever the order of the rows. Windows without ticks give no bar.
     """
-    figures = {**_FROM_TICKS, **extra}
+    figures = {**TICK_AGGREGATES, **extra}
     return (
         ticks.groupBy(*LISTING, F.window("event_time", interval(width)))
         .agg(*named(**figures))
@@ -78,7 +78,7 @@ def widen(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
         bars.withColumn("_minute", period_no("window_start", MINUTE))
         .withColumn("width_minutes", F.explode(F.lit(list(widths))))
         .groupBy("width_minutes", *LISTING, F.expr("_minute - pmod(_minute, width_minutes) AS _start"))
-        .agg(*named(**_FROM_BARS, avg_price="try_divide(sum(avg_price * tick_count), sum(tick_count))"))
+        .agg(*named(**BAR_AGGREGATES, avg_price="try_divide(sum(avg_price * tick_count), sum(tick_count))"))
         .select(
             "width_minutes",
             *LISTING,
@@ -98,7 +98,7 @@ def widen(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
 
 def by_day(bars: DataFrame) -> DataFrame:
     """One bar per listing and UTC ``trade_date``."""
-    return bars.groupBy(*LISTING, utc_date("window_start").alias("trade_date")).agg(*named(**_FROM_BARS))
+    return bars.groupBy(*LISTING, utc_date("window_start").alias("trade_date")).agg(*named(**BAR_AGGREGATES))
 
 
 def with_overnight_change(days: DataFrame) -> DataFrame:

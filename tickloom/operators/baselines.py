@@ -2,19 +2,26 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
 from tickloom.functions.clock import DAY, period_no
 from tickloom.functions.numbers import magnitude
 from tickloom.operators.ordered import with_running_totals
+from tickloom.operators.ranking import top_per
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import materialize, materialize_measured
 
 # How many of a symbol's distinct volumes one row holds while spikes are removed.
 LEVELS_PER_CHUNK = 1 << 16
 
+# The first level that a removal spares tops the remaining bars. If it is a spike among them, another follows.
+_WALK_DOWN = """aggregate(levels, walk, (state, level) -> IF(
+    state.kept.is_spike AND level.total_volume < state.spike_from,
+    struct(level.spike_from AS spike_from, state.rounds + int(level.is_spike) AS rounds, level AS kept),
+    state))"""
+
 
 def volume_totals(bars: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each symbol's ``bar_count`` and ``volume_sum``, added to ``earlier`` totals if there are any."""
@@ -65,21 +72,20 @@ def spike_free_baselines(
     one walk down those levels instead of a scan of the bars each. The walk goes a chunk of levels at a
     time and skips the chunks that a removal takes whole.
     """
-    chunks = materialize(_volume_level_chunks(bars, chunk_size))
-    start = "named_struct('limit', double('Infinity'), 'rounds', 0, 'kept', levels[0], 'done', false)"
-    walking = chunks.where("next_volume IS NULL").selectExpr("*", "levels[0] AS raw", f"{start} AS walk")
+    chunks = materialize(_volume_level_chunks(bars, settings.volume_threshold, chunk_size))
+    start = "struct(double('Infinity') AS spike_from, 0 AS rounds, levels[0] AS kept) AS walk"
+    candidates = chunks.selectExpr("*", "levels[0] AS raw", start)
     finished = []
     while True:
-        stepped, progress = materialize_measured(
-            walking.selectExpr("symbol", "raw", f"{_walk_down(settings.volume_threshold)} AS walk"),
-            unfinished=F.expr("count_if(NOT walk.done)"),
+        highest = top_per(candidates, ["symbol"], [F.desc("least_volume")], 1)
+        walked, progress = materialize_measured(
+            highest.selectExpr("symbol", "raw", f"{_WALK_DOWN} AS walk"),
+            unfinished=F.expr("count_if(walk.kept.is_spike)"),
         )
-        finished.append(stepped.where("walk.done"))
+        finished.append(walked.where("NOT walk.kept.is_spike"))
         if not progress["unfinished"]:
             break
-        walking = stepped.join(chunks, "symbol").where(
-            "NOT walk.done AND least_volume < walk.limit AND walk.limit <= next_volume"
-        )
+        candidates = walked.join(chunks, "symbol").where("walk.kept.is_spike AND least_volume < walk.spike_from")
     return reduce(DataFrame.unionByName, finished).selectExpr(
         "symbol",
         "raw.volume_sum / raw.bar_count AS raw_avg_volume",
@@ -90,8 +96,8 @@ def spike_free_baselines(
     )
 
 
-def _volume_level_chunks(bars: DataFrame, chunk_size: int) -> DataFrame:
-    """Each symbol's distinct volumes with the totals up to them, as arrays in descending order."""
+def _volume_level_chunks(bars: DataFrame, multiple: float, chunk_size: int) -> DataFrame:
+    """Each symbol's distinct volumes as descending arrays, each with the figures of the bars up to it."""
     levels = with_running_totals(
         bars.groupBy("symbol", "total_volume").count(),
         ["symbol"],
@@ -102,25 +108,12 @@ def _volume_level_chunks(bars: DataFrame, chunk_size: int) -> DataFrame:
             "bar_count": (F.sum, F.col("count")),
             "volume_sum": (F.sum, F.expr("count * total_volume")),
         },
+    ).selectExpr(
+        "*",
+        f"{multiple}D * (volume_sum / bar_count) AS spike_from",
+        "volume_sum > 0 AND total_volume >= spike_from AS is_spike",
     )
-    chunks = levels.groupBy("symbol", F.expr(f"(level_no - 1) div {chunk_size} AS chunk_no")).agg(
-        *named(
-            least_volume="min(total_volume)",
-            levels="sort_array(collect_list(struct(total_volume, bar_count, volume_sum)), false)",
-        )
+    level = "struct(total_volume, bar_count, volume_sum, spike_from, is_spike)"
+    return levels.groupBy("symbol", F.expr(f"(level_no - 1) div {chunk_size} AS chunk_no")).agg(
+        *named(least_volume="min(total_volume)", levels=f"sort_array(collect_list({level}), false)")
     )
-    upwards = Window.partitionBy("symbol").orderBy("chunk_no")
-    bounds = chunks.select("symbol", "chunk_no", F.lead("least_volume").over(upwards).alias("next_volume"))
-    return chunks.join(bounds, ["symbol", "chunk_no"])
-
-
-def _walk_down(multiple: float) -> str:
-    """Advance ``walk`` through ``levels``: the first level under the limit tops the remaining bars."""
-    limit = f"{multiple}D * (level.volume_sum / level.bar_count)"
-    is_spike = f"(level.volume_sum > 0 AND level.total_volume >= {limit})"
-    return f"""aggregate(levels, walk, (state, level) -> IF(
-        state.done OR level.total_volume >= state.limit,
-        state,
-        named_struct(
-            'limit', {limit}, 'rounds', state.rounds + int({is_spike}), 'kept', level, 'done', NOT {is_spike}
-        )))"""

@@ -1,9 +1,10 @@
 """From bronze to silver: validation, then deduplication."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +62,32 @@ def first_arrivals(
     """
     others = [name for name in ticks.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*arrival)).alias("_first")
+    # Aggregating whole rows sorts them, which is much cheaper when the nearly unique time is the first key.
+    groups = sorted(keys, key=lambda name: name != "event_time")
     if ticks.isStreaming:
         # The clock stands still within a delivery, so a key is new while it has seen only one time.
         delivered = ticks.withColumn("_delivery", F.current_timestamp())
         is_new = F.expr("min(_delivery) = max(_delivery) AS _is_new")
-        firsts = delivered.groupBy(*keys).agg(first, is_new).where("_is_new")
+        firsts = delivered.groupBy(*groups).agg(first, is_new).where("_is_new")
     else:
-        firsts = ticks.groupBy(*keys).agg(first)
+        firsts = ticks.groupBy(*groups).agg(first)
     return firsts.selectExpr(*(name if name in keys else f"_first.{name}" for name in ticks.columns))
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch of a stream, without a shuffle or any state.
+
+    On a table, ``dropDuplicates`` does this by itself. On a stream it sends every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unique = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from unique.to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema) if rows.isStreaming else rows
+
+
 def clean_ticks(
     ticks: DataFrame, settings: Settings = DEFAULTS, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
@@ -88,7 +105,7 @@ def merge_corrections(stored: DataFrame, ticks: DataFrame) -> DataFrame:
     arrived = ticks.selectExpr(*TICK.names, "arrival_no", "arrival_no AS first_arrival_no")
     return (
         stored.unionByName(arrived)
-        .groupBy("symbol", "exchange", "event_time")
+        .groupBy("event_time", "symbol", "exchange")
         .agg(
             F.expr("max(struct(arrival_no, event_id, price, volume, source)) AS last"),
             F.expr("min(first_arrival_no) AS first_arrival_no"),

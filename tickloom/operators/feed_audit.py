@@ -9,6 +9,7 @@ from tickloom.functions.aggregates import named
 from tickloom.functions.clock import HOUR, MINUTE, micros, period_no, utc_date
 from tickloom.functions.symbols import canonical_symbol
 from tickloom.operators.cleaning import first_arrivals, is_valid, valid_ticks
+from tickloom.operators.joins import lookup_side
 from tickloom.operators.ordered import with_running_totals
 from tickloom.schemas import LISTING, TICK_KEY
 
@@ -70,7 +71,7 @@ def with_lag(ticks: DataFrame) -> DataFrame:
         totals={"frontier": (F.max, F.col("newest"))},
         behind=1,
     )
-    return ticks.join(frontiers, "ingested_at").selectExpr(
+    return ticks.join(lookup_side(frontiers), "ingested_at").selectExpr(
         *ticks.columns, "frontier - unix_micros(event_time) AS lag_micros"
     )
 

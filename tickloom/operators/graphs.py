@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
+from tickloom.operators.joins import lookup_side, lookup_side_measured
 from tickloom.sources.scratch import materialize, materialize_measured
 
 
@@ -19,25 +20,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        lowest = f"least((xxhash64({step}, node) AS hash, node AS id), (xxhash64({step}, neighbour) AS hash, neighbour AS id))"
-        merged, sizes = materialize_measured(
-            edges.groupBy("node").agg(*named(component=f"min({lowest}).id")), nodes=F.count("*")
-        )
-        if not sizes["nodes"]:
-            break
+        ends = ", ".join(f"struct(xxhash64({step}, {end}) AS hash, {end} AS id)" for end in ("node", "neighbour"))
+        merged = lookup_side(edges.groupBy("node").agg(*named(component=f"min(least({ends})).id")))
         merges.append(merged)
-        edges = materialize(
+        edges, remaining = materialize_measured(
             edges.join(merged, "node")
             .join(merged.toDF("neighbour", "other"), "neighbour")
             .where("component != other")
             .selectExpr("component AS node", "other AS neighbour")
-            .distinct()
+            .distinct(),
+            edges=F.count("*"),
         )
-    components = merges.pop() if merges else merged
+        if not remaining["edges"]:
+            break
+    components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        later = components.toDF("component", "final")
+        components = merged.join(later, "component", "left").selectExpr("node", "nvl(final, component) component")
     return components
 
 
@@ -45,24 +44,26 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterati
     """Each ``node`` with its ``in_degree`` and its ``score`` after a fixed number of iterations.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. Whatever does not flow along an edge,
-    the scores of nodes without edges included, is shared evenly, so scores always add up to 1.
+    the scores of nodes without edges included, is shared evenly, so scores always add up to 1. While the
+    scores are small enough to broadcast, the edges are never shuffled again.
     """
     edges = materialize(edges)
     outflow = edges.groupBy("source").agg(*named(outflow="sum(weight)"))
-    shares = edges.join(outflow, "source").selectExpr("source", "target", f"{damping}D * weight / outflow share")
+    shares = edges.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
     # An empty loop on every node keeps those that receive nothing in the result of each iteration.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    links, sizes = materialize_measured(shares.unionByName(loops), nodes=F.expr("count_if(share = 0)"))
-    size = max(sizes["nodes"], 1)
+    links, sizes = materialize_measured(
+        shares.unionByName(loops).hint("rebalance", "target"), nodes=F.expr("greatest(count_if(share = 0), 1)")
+    )
 
-    received = nodes.selectExpr("node", "0D AS inflow", "0L AS in_degree")
-    even_share = 1 / size
+    received = nodes.selectExpr("node", "0L AS in_degree", "0D AS inflow")
+    even_share = 1 / sizes["nodes"]
     for _ in range(iterations):
-        received, totals = materialize_measured(
+        received, totals = lookup_side_measured(
             links.join(received.selectExpr("node AS source", f"inflow + {even_share!r}D AS score"), "source")
             .groupBy(F.expr("target AS node"))
-            .agg(*named(inflow="sum(share * score)", in_degree="count(*) - 1")),
+            .agg(*named(in_degree="count(*) - 1", inflow=f"{damping}D * sum(share * score)")),
             inflow=F.expr("coalesce(sum(inflow), 0)"),
         )
-        even_share = (1 - totals["inflow"]) / size
+        even_share = (1 - totals["inflow"]) / sizes["nodes"]
     return received.selectExpr("node", "in_degree", f"inflow + {even_share!r}D AS score")

@@ -12,6 +12,7 @@ from tickloom.functions.clock import DAY, MINUTE, micros, period_no
 from tickloom.functions.numbers import percent_change
 from tickloom.operators.anomalies import IS_PRICE, IS_VOLUME, is_price_move
 from tickloom.operators.bars import ohlcv, with_price_move
+from tickloom.operators.joins import lookup_side
 from tickloom.operators.ordered import BAR_BLOCK, BLOCK, OWN, overlapping_blocks
 from tickloom.schemas import BAR_KEY, LISTING
 from tickloom.settings import DEFAULTS, Settings
@@ -137,7 +138,7 @@ def ticks_around_price_moves(ticks: DataFrame, settings: Settings = DEFAULTS, re
     placed = ticks.withColumnRenamed("exchange", "tick_exchange").withColumn(
         "minute", period_no("event_time", MINUTE)
     )
-    return placed.join(covered, ["symbol", "minute"]).selectExpr(
+    return placed.join(lookup_side(covered), ["symbol", "minute"]).selectExpr(
         *BAR_KEY,
         "event_time",
         "CASE WHEN distance < 0 THEN 'before' WHEN distance = 0 THEN 'during' ELSE 'after' END AS phase",

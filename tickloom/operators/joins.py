@@ -1,15 +1,54 @@
-"""Many-to-many joins that stay balanced when one key is hot."""
+"""Joins that stay cheap when one side is small, and balanced when one key is hot."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from tickloom.session import SHUFFLE_PARTITIONS
+from tickloom.sources.scratch import materialize_measured
 
+BROADCAST_BYTES = 64 << 20
 MAX_SALTS = 64
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: broadcast if it measures at most 64 MB, else left to a shuffle.
+
+    Spark cannot tell the size of an aggregate in advance. By the time that adaptive execution finds it
+    small, the large side has been shuffled already; measuring first spares that shuffle.
+    """
+    return lookup_side_measured(rows)[0]
+
+
+def lookup_side_measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`lookup_side`, also returning aggregates of the rows from the same pass."""
+    stored, measured = materialize_measured(rows, size=size_in_bytes(rows.schema), **figures)
+    return broadcast_if_small(stored, measured.pop("size")), measured
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows for broadcast if their measured ``size`` in bytes allows it."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def size_in_bytes(schema: StructType) -> Column:
+    """An aggregate that bounds the memory that these columns of all rows take."""
+
+    def size(column: str, kind: DataType) -> str:
+        if isinstance(kind, StructType):
+            return " + ".join(["16", *(size(f"{column}.{field.name}", field.dataType) for field in kind)])
+        if isinstance(kind, (StringType, BinaryType)):
+            return f"16 + coalesce(octet_length({column}), 0)"
+        if isinstance(kind, AtomicType):
+            return "8"
+        raise TypeError(f"Cannot bound the size of {column}, which is {kind.simpleString()}")
+
+    return F.expr(f"coalesce(sum(16L + {' + '.join(size(f.name, f.dataType) for f in schema)}), 0)")
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join that deals each key's ``rows`` out by ``spread_by`` and copies ``partners`` to match.
 
@@ -19,5 +58,6 @@ def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_
     tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = min(tasks, MAX_SALTS)
     dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
-    copied = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    # Spark's size estimate does not count the copies, so it must not choose to broadcast them.
+    copied = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
     return dealt.repartition(tasks, *on, "_salt").join(copied, [*on, "_salt"]).drop("_salt")

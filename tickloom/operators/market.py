@@ -8,10 +8,12 @@ from tickloom.functions.clock import DAY, day_slot, period_no, utc_date
 from tickloom.functions.numbers import PRICE_DECIMALS, percent_change
 from tickloom.operators.anomalies import is_price_move
 from tickloom.operators.bars import by_day
+from tickloom.operators.joins import lookup_side
 from tickloom.operators.ranking import medians, top_per
 from tickloom.operators.returns import MIN_RETURNS
 from tickloom.schemas import LISTING
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.scratch import materialize
 
 # Taking a return back out of a minute's sum leaves rounding noise of about this relative size.
 _CANCELLATION_NOISE = 1e-13
@@ -88,7 +90,7 @@ def daily_coverage(bars: DataFrame) -> DataFrame:
     The market's minutes are those in which any listing has a bar. Numbering them turns outages into
     differences between successive bars, so missing minutes are never enumerated.
     """
-    calendar = (
+    calendar = lookup_side(
         bars.select("window_start")
         .distinct()
         .withColumn("trade_date", utc_date("window_start"))
@@ -126,9 +128,10 @@ def betas(returns: DataFrame) -> DataFrame:
 
     The others' mean is the minute's total less the symbol's own return, so symbols are never paired.
     """
+    returns = materialize(returns)
     minutes = returns.groupBy("minute").agg(*named(total="sum(log_return)", stocks="count(*)"))
     moments = (
-        returns.join(minutes.where("stocks > 1"), "minute")
+        returns.join(lookup_side(minutes.where("stocks > 1")), "minute")
         .selectExpr("symbol", "log_return AS own", "(total - log_return) / (stocks - 1) AS others")
         .groupBy("symbol")
         .agg(

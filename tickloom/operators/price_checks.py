@@ -9,9 +9,11 @@ from tickloom.functions.aggregates import named
 from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, utc_date
 from tickloom.functions.numbers import is_usable_price, percent_change, reaches
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, SECONDARY_EXCHANGE, TICKER_SUFFIX
+from tickloom.operators.cleaning import thin_out_copies, with_lateness
 from tickloom.operators.ordered import BLOCK, OWN, TICK_BLOCK, overlapping_blocks, with_neighbours
 from tickloom.operators.quotes import final_quotes
-from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, schema
+from tickloom.schemas import DOUBLE, LISTING, STRING, TIMESTAMP, schema
+from tickloom.settings import DEFAULTS, Settings
 
 CONTRADICTION = schema(
     symbol=STRING,
@@ -115,21 +117,26 @@ def reconcile_closes(ticks: DataFrame, quotes: DataFrame, tolerance: float = 0.5
 
 
 def contradicted_ticks(
-    ticks: DataFrame, quotes: DataFrame, within: timedelta = 10 * MINUTE, tolerance: float = 1.0
+    ticks: DataFrame,
+    quotes: DataFrame,
+    settings: Settings = DEFAULTS,
+    within: timedelta = 10 * MINUTE,
+    tolerance: float = 1.0,
 ) -> DataFrame:
     """Each tick with every fetch of its minute's quote, up to ``within`` later, that contradicts it.
 
-    Takes two tables, or two streams with watermarks on ``event_time`` and ``fetched_at``; the time range
-    in the join condition then lets Spark forget rows that can no longer match.
+    Takes two tables or two streams. On streams, the time range in the join condition lets Spark forget
+    the rows that can no longer match.
     """
-    ours = ticks.where(F.col("exchange") == PRIMARY_EXCHANGE).select(
-        "symbol", "event_time", "price", F.unix_micros(period_start("event_time", MINUTE)).alias("minute")
+    ours = (
+        with_lateness(ticks, settings)
+        .where(F.col("exchange") == PRIMARY_EXCHANGE)
+        .select("symbol", "event_time", "price", F.unix_micros(period_start("event_time", MINUTE)).alias("minute"))
     )
-    theirs = (
-        quotes.where(is_usable_price("close"))
-        .selectExpr("ticker", "unix_micros(bar_time) AS quoted_minute", "fetched_at", "close AS vendor_close")
-        .dropDuplicates(["ticker", "quoted_minute", "fetched_at"])
+    usable = quotes.where(is_usable_price("close")).selectExpr(
+        "ticker", "unix_micros(bar_time) AS quoted_minute", "fetched_at", "close AS vendor_close"
     )
+    theirs = with_lateness(thin_out_copies(usable), settings, "fetched_at").dropDuplicates()
     matches = F.expr(
         f"""ticker = concat(symbol, '{TICKER_SUFFIX}') AND quoted_minute = minute
             AND fetched_at >= event_time AND fetched_at <= event_time + INTERVAL {interval(within)}"""
@@ -140,3 +147,27 @@ def contradicted_ticks(
         .withColumn("difference_pct", percent_change("price", "vendor_close"))
         .where(reaches("difference_pct", tolerance))
     )
+
+
+def frozen_prices(bars: DataFrame, min_bars: int = 10) -> DataFrame:
+    """Runs of at least ``min_bars`` successive bars of a listing's UTC date in which its price never changed."""
+    same_day = Window.partitionBy(*LISTING, "day").orderBy("window_start")
+    return (
+        bars.withColumns(
+            {"day": period_no("window_start", DAY), "price": F.expr("IF(high_price = low_price, low_price, NULL)")}
+        )
+        .withColumn("previous", F.lag("price").over(same_day))
+        .withColumn("run_no", F.expr("count_if(price IS DISTINCT FROM previous)").over(same_day))
+        .where("price IS NOT NULL")
+        .groupBy(*LISTING, "day", "run_no", "price")
+        .agg(
+            *named(
+                frozen_from="min(window_start)",
+                frozen_until="max(window_end)",
+                bar_count="count(*)",
+                tick_count="sum(tick_count)",
+            )
+        )
+        .where(f"bar_count >= {min_bars}")
+        .drop("day", "run_no")
+    )

@@ -1,10 +1,9 @@
 """The vendor's one-minute quotes: their newest values, their revisions, and ticks made from them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.aggregates import named
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, TICKER_SUFFIX, symbol_of
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, QUOTE, STRING, TIMESTAMP, schema
 
@@ -28,14 +27,10 @@ _FAULT = """CASE WHEN close IS NULL THEN 'no_close'
                  WHEN volume < -pow(2, 63) OR volume >= pow(2, 63) THEN 'volume_out_of_range' END"""
 
 
-def _newest(quotes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    newest = F.max(F.struct(*order, "close", "volume")).alias("newest")
-    return quotes.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*")
-
-
 def latest_quotes(quotes: DataFrame, watchlists: DataFrame | None = None) -> DataFrame:
     """Each ticker's newest quote as last fetched, for all tickers or for those on a watch list."""
-    latest = _newest(quotes, ["ticker"], ["bar_time", "fetched_at"])
+    newest = quotes.groupBy("ticker").agg(*named(quote="max(struct(bar_time, fetched_at, close, volume))"))
+    latest = newest.selectExpr("ticker", "quote.*")
     if watchlists is None:
         return latest
     return latest.join(watchlists.select("ticker").distinct(), "ticker")
@@ -43,7 +38,8 @@ def latest_quotes(quotes: DataFrame, watchlists: DataFrame | None = None) -> Dat
 
 def final_quotes(quotes: DataFrame) -> DataFrame:
     """Each ticker's quote for every minute, as last fetched."""
-    return _newest(quotes, ["ticker", "bar_time"], ["fetched_at"])
+    last_fetch = {name: f"max_by({name}, fetched_at)" for name in ("close", "volume", "fetched_at")}
+    return quotes.groupBy("ticker", "bar_time").agg(*named(**last_fetch))
 
 
 def quotes_to_ticks(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import magnitude
+from tickloom.operators.joins import lookup_side
 from tickloom.operators.ordered import BLOCK, earlier_blocks
 from tickloom.sources.scratch import materialize
 
@@ -49,11 +50,11 @@ def medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> Dat
     A histogram by magnitude finds the one or two buckets that hold a group's middle. Only the distinct
     amounts in those buckets are sorted.
     """
-    counts = rows.groupBy(*keys, amount).count().withColumn(BLOCK, magnitude(amount))
+    bucketed = rows.withColumn(BLOCK, magnitude(amount))
     holds_middle = "_below <= _size div 2 AND _below + count > (_size - 1) div 2"
     buckets = (
-        counts.groupBy(*keys, BLOCK)
-        .agg(F.sum("count").alias("count"))
+        bucketed.groupBy(*keys, BLOCK)
+        .count()
         .withColumns(
             {
                 "_below": F.coalesce(F.sum("count").over(earlier_blocks(keys)), F.lit(0)),
@@ -65,7 +66,9 @@ def medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> Dat
     )
     smaller = Window.partitionBy(*keys, BLOCK).orderBy(amount).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        counts.join(buckets, [*keys, BLOCK])
+        bucketed.join(lookup_side(buckets), [*keys, BLOCK])
+        .groupBy(*buckets.columns, amount)
+        .count()
         .withColumn("_below", F.col("_below") + F.coalesce(F.sum("count").over(smaller), F.lit(0)))
         .where(holds_middle)
         .groupBy(*keys)

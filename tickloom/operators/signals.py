@@ -1,10 +1,10 @@
-"""Detectors that judge a bar against its own listing's recent or usual behaviour."""
+"""Detectors that compare a bar with its own listing's recent or usual behaviour."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import named
-from tickloom.functions.clock import DAY, MINUTE, day_slot, period_no
+from tickloom.functions.clock import DAY, MINUTE, day_slot, period_no, utc_date
 from tickloom.functions.numbers import percent_change, reaches
 from tickloom.operators.anomalies import is_price_move
 from tickloom.operators.ordered import BAR_BLOCK, BLOCK, OWN, with_neighbours, with_running_totals
@@ -142,3 +142,26 @@ def seasonal_volume_spikes(bars: DataFrame, settings: Settings = DEFAULTS, min_h
         .selectExpr("*", "total_volume / slot_avg_volume AS volume_ratio")
         .where(F.col("volume_ratio") >= settings.volume_threshold)
     )
+
+
+def realized_volatility(bars: DataFrame) -> DataFrame:
+    """Each listing's volatility over each UTC date, and the share of its variance that came in jumps.
+
+    Bipower variation, the sum of products of neighbouring returns' sizes, estimates the variance without
+    jumps (Barndorff-Nielsen and Shephard, Journal of Financial Econometrics, 2004).
+    """
+    order = by_minute()
+    sizes = blocked_returns(bars).withColumns({"size": F.abs("log_return"), "day": utc_date("window_start")})
+    follows_on = (F.lag("minute").over(order) == F.col("minute") - 1) & (F.lag("day").over(order) == F.col("day"))
+    return (
+        sizes.withColumn("product", F.when(follows_on, F.col("size") * F.lag("size").over(order)))
+        .groupBy(*LISTING, "day")
+        .agg(*named(returns="count(*)", variance="sum(size * size)", smooth="pi() / 2 * count(*) * avg(product)"))
+        .selectExpr(
+            *LISTING,
+            "day AS trade_date",
+            "returns AS return_count",
+            "sqrt(variance) AS volatility",
+            "IF(smooth > variance, 0, 1 - try_divide(smooth, variance)) AS jump_share",
+        )
+    )

@@ -93,3 +93,24 @@ def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECENT_ANOMALIES_SQL = f"SELECT * FROM {_numbered_per_selection(sql.ANOMALIES)} WHERE row_no <= 30"
+
+
+def symbol_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that the filter offers, in order."""
+    return views.symbols(load(spark, data_dir, "minute_bars"))
+
+
+SYMBOL_CHOICES_SQL = "SELECT DISTINCT symbol FROM minute_bars ORDER BY symbol"
+
+
+def anomaly_breakdown(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    """One row with the total, price, volume and combined anomalies of the market or of one symbol."""
+    bars = views.for_symbol(load(spark, data_dir, "minute_bars"), symbol)
+    return views.anomaly_breakdown(detect_anomalies(bars))
+
+
+ANOMALY_BREAKDOWN_SQL = f"""
+SELECT count(anomaly_type) AS total_anomalies, count(*) FILTER (is_price) AS price_anomalies,
+       count(*) FILTER (is_volume) AS volume_anomalies, count(*) FILTER (is_price AND is_volume) AS combined_anomalies
+FROM {sql.SCORED_BARS}
+"""

@@ -52,7 +52,7 @@ FROM flags GROUP BY price_threshold, volume_threshold
 
 
 def anomaly_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the price did 1, 5 and 15 minutes after each anomaly, to judge which alerts matter."""
+    """What the price did 1, 5 and 15 minutes after each anomaly, to show which alerts matter."""
     return incidents.forward_returns(score_history(load(spark, data_dir, "minute_bars")))
 
 

@@ -57,11 +57,11 @@ def gold_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_ANOMALIES_STREAM_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, (SELECT sum(total_volume) / count(*) FROM minute_bars history
                WHERE history.symbol = bar.symbol AND history.window_start::DATE < bar.day) AS avg_volume
     FROM (SELECT *, window_start::DATE AS day FROM minute_bars) bar)
-SELECT * FROM {sql.anomalies_of(sql.classified("judged"))}
+SELECT * FROM {sql.anomalies_of(sql.classified("marked"))}
 """
 
 
@@ -79,8 +79,8 @@ bars AS {sql.closed_bars_of("silver")},
 baselines AS (
     SELECT symbol, sum(total_volume) / count(*) AS avg_volume FROM minute_bars
     WHERE window_start < (SELECT min(window_start) FROM bars) GROUP BY symbol),
-judged AS (SELECT * FROM bars LEFT JOIN baselines USING (symbol))
-SELECT * FROM {sql.anomalies_of(sql.classified("judged"))}
+marked AS (SELECT * FROM bars LEFT JOIN baselines USING (symbol))
+SELECT * FROM {sql.anomalies_of(sql.classified("marked"))}
 """
 
 
@@ -91,6 +91,8 @@ def medallion_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = DailyReplay(load(spark, data_dir, "tick_messages"), "received_at", f"{folder}/deliveries")
     for _ in replay.land():
         medallion.start(replay.stream())
+    # One more restart, without new input, must leave every count as it is.
+    medallion.start(replay.stream())
     return medallion.row_counts()
 
 
@@ -138,7 +140,7 @@ OHLCV_BARS_SQL = f"SELECT * FROM {sql.bars_of('silver_ticks')}"
 
 
 def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the anomalies of the whole bar history, each bar judged against its symbol's earlier minutes."""
+    """Store the anomalies of the whole bar history, each bar compared with its symbol's earlier minutes."""
     return rescore(load(spark, data_dir, "minute_bars"), scratch_folder(spark, "rescore"))
 
 

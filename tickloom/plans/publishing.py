@@ -14,8 +14,9 @@ from tickloom.streaming.upserts import QuoteRevisions
 
 def publish_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest quote of every watched ticker as a tick keyed by symbol, and return those ticks."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    return publish_quotes(load(spark, data_dir, "vendor_quotes"), load(spark, data_dir, "watchlists"), topic).ticks
+    folder = scratch_folder(spark, "publication")
+    quotes, watchlists = load(spark, data_dir, "vendor_quotes"), load(spark, data_dir, "watchlists")
+    return publish_quotes(quotes, watchlists, FolderTopic(spark, f"{folder}/topic"), f"{folder}/skipped")
 
 
 def _ticks_from_quotes(quotes: str) -> str:

@@ -54,7 +54,7 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_QUALITY_DAILY_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, {sql.IS_VALID} AS is_valid,
            arrival_no IN (SELECT arrival_no FROM {sql.first_ticks("bronze_ticks")}) AS is_kept
     FROM bronze_ticks)
@@ -62,7 +62,7 @@ SELECT ingested_at::DATE AS ingest_date, source, count(*) AS received_rows,
        count(*) FILTER (NOT is_valid) AS invalid_rows,
        count(*) FILTER (is_valid AND NOT is_kept) AS duplicate_rows, count(*) FILTER (is_kept) AS kept_rows,
        coalesce(sum(volume) FILTER (is_kept), 0)::BIGINT AS kept_volume, kept_rows / received_rows AS kept_share
-FROM judged GROUP BY ingest_date, source
+FROM marked GROUP BY ingest_date, source
 """
 
 
@@ -186,3 +186,20 @@ SELECT symbol, exchange, trade_date, sum(bars)::BIGINT AS bar_count, sum(missing
        sum(bars) / sum(bars + missing) AS coverage, max(missing) AS longest_gap
 FROM runs GROUP BY symbol, exchange, trade_date
 """
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that keep ticking at one price for ten bars or more: a stuck feed, which is never silent."""
+    return price_checks.frozen_prices(load(spark, data_dir, "minute_bars"))
+
+
+FROZEN_PRICE_RUNS_SQL = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, exchange ORDER BY window_start)
+              - row_number() OVER (PARTITION BY symbol, exchange, low_price, high_price ORDER BY window_start) AS run
+    FROM minute_bars)
+SELECT symbol, exchange, low_price AS price, min(window_start) AS frozen_from, max(window_end) AS frozen_until,
+       count(*) AS bar_count, sum(tick_count)::BIGINT AS tick_count
+FROM numbered WHERE low_price = high_price
+GROUP BY symbol, exchange, window_start::DATE, price, run HAVING count(*) >= 10
+"""

@@ -29,6 +29,24 @@ FROM {sql.SCORED_BARS} GROUP BY symbol
 """
 
 
+def symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's price and volume summary per symbol alone, highest volume first."""
+    return reports.symbol_summary(load(spark, data_dir, "minute_bars"))
+
+
+SYMBOL_SUMMARY_SQL = f"SELECT * EXCLUDE (volume_rank, anomaly_count) FROM ({GOLD_REPORT_SQL}) ORDER BY volume_rank"
+
+
+def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of anomalies of each symbol that has any, highest first."""
+    return reports.anomaly_counts(detect_anomalies(load(spark, data_dir, "minute_bars")))
+
+
+ANOMALY_COUNTS_SQL = f"""
+SELECT symbol, count(*) AS anomaly_count FROM {sql.ANOMALIES} GROUP BY symbol ORDER BY anomaly_count DESC, symbol
+"""
+
+
 def top_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars with the highest traded volume."""
     return reports.top_bars(load(spark, data_dir, "minute_bars"), "total_volume")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import bars
+from tickloom.operators import bars, order_flow
 from tickloom.operators.drawdown import max_drawdowns
 from tickloom.operators.trend import label_trends
 from tickloom.plans import shared_sql as sql
@@ -125,3 +125,40 @@ SELECT * EXCLUDE (n), CASE WHEN ema_fast > 1.001 * ema_slow THEN 'up'
                            WHEN ema_fast < 0.999 * ema_slow THEN 'down' ELSE 'flat' END AS trend
 FROM averages
 """
+
+
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's volume split into buying and selling, to show which side was behind a spike."""
+    return order_flow.signed_volume(load(spark, data_dir, "silver_ticks"))
+
+
+ORDER_FLOW_IMBALANCE_SQL = """
+WITH moves AS (
+    SELECT *, price - lag(price) OVER (PARTITION BY symbol, exchange, event_time::DATE ORDER BY event_time) AS move
+    FROM silver_ticks),
+sides AS (
+    SELECT *, last_value(nullif(move, 0) IGNORE NULLS)
+              OVER (PARTITION BY symbol, exchange, event_time::DATE ORDER BY event_time) AS side
+    FROM moves)
+SELECT symbol, exchange, date_trunc('minute', event_time) AS window_start,
+       sum(if(side > 0, volume, 0))::BIGINT AS buy_volume, sum(if(side < 0, volume, 0))::BIGINT AS sell_volume,
+       (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance
+FROM sides GROUP BY symbol, exchange, window_start
+"""
+
+
+def volume_clock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty bars of equal volume per listing and date, which sample a busy stretch more finely than a lull."""
+    return order_flow.volume_bars(load(spark, data_dir, "silver_ticks"))
+
+
+VOLUME_CLOCK_BARS_SQL = """
+WITH placed AS (
+    SELECT *, (sum(volume) OVER (session ORDER BY event_time) - volume) * 50 // sum(volume) OVER session AS bar
+    FROM silver_ticks WHERE volume > 0 WINDOW session AS (PARTITION BY symbol, exchange, event_time::DATE))
+SELECT symbol, exchange, event_time::DATE AS trade_date, bar::INT + 1 AS bar_no, min(event_time) AS first_time,
+       max(event_time) AS last_time, arg_min(price, event_time) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, arg_max(price, event_time) AS close_price, sum(volume)::BIGINT AS total_volume,
+       count(*) AS tick_count
+FROM placed GROUP BY ALL
+"""

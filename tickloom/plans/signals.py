@@ -103,3 +103,23 @@ SELECT symbol, arg_min(mean, step) AS raw_avg_volume, arg_max(mean, step) AS cle
        min(bars) AS kept_bars, max(bars) - min(bars) AS removed_bars, max(step) AS rounds
 FROM steps GROUP BY symbol
 """
+
+
+def realized_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's daily volatility and its jump share, which tells a few shocks from a restless day."""
+    return signals.realized_volatility(load(spark, data_dir, "minute_bars"))
+
+
+REALIZED_VOLATILITY_DAILY_SQL = f"""
+WITH days AS (
+    SELECT now.symbol, now.exchange, now.window_start::DATE AS trade_date, count(*) AS return_count,
+           sum(now.r * now.r) AS variance, pi() / 2 * count(*) * avg(abs(now.r * prior.r)) AS bipower
+    FROM {sql.RETURNS} now LEFT JOIN {sql.RETURNS} prior
+      ON now.symbol = prior.symbol AND now.exchange IS NOT DISTINCT FROM prior.exchange
+     AND now.window_start = prior.window_start + INTERVAL 1 MINUTE
+     AND now.window_start::DATE = prior.window_start::DATE
+    GROUP BY ALL)
+SELECT symbol, exchange, trade_date, return_count, sqrt(variance) AS volatility,
+       CASE WHEN variance > 0 AND bipower IS NOT NULL THEN greatest(1 - bipower / variance, 0) END AS jump_share
+FROM days
+"""

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few streams in one session already cycle through more than the default 100 compiled plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,11 +37,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has not chosen a value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def local_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings that suit a single machine, for a local session that has not chosen its own."""
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    return {}
+    """For a local session, one shuffle partition per core instead of Spark's 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return unset(spark, {SHUFFLE_PARTITIONS: cores}) if is_local(spark) else {}
 
 
 @contextmanager

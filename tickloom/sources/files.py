@@ -26,10 +26,8 @@ class Folder:
 
     def values(self, column: str) -> list[str]:
         """The values in the names of this folder's ``column=value`` subfolders."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+        entries = self._system.globStatus(self._path.suffix(f"/{column}=*")) or []
+        return [entry.getPath().getName().partition("=")[2] for entry in entries]
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder, which makes all its files appear under ``target`` at once."""

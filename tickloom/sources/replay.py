@@ -16,8 +16,8 @@ _DAY = "delivery_day"
 class DailyReplay:
     """Splits rows into daily deliveries by a never-null timestamp, and lands them in an inbox in order.
 
-    The split is one pass over the rows. A delivery lands by a rename, so however many files it has,
-    the job sees it whole.
+    The split is one pass over the rows, without a shuffle. A delivery lands by a rename, so however many
+    files it has, the job sees it whole.
     """
 
     def __init__(self, rows: DataFrame, time: str, folder: str):
@@ -27,8 +27,7 @@ class DailyReplay:
         self.inbox = Folder(self._spark, f"{folder}/inbox")
         self.inbox.create()
         use_filterable_timestamps(self._spark)
-        dated = rows.withColumn(_DAY, period_no(time, DAY)).hint("rebalance", _DAY)
-        dated.write.parquet(self._waiting.path, partitionBy=_DAY)
+        rows.withColumn(_DAY, period_no(time, DAY)).write.parquet(self._waiting.path, partitionBy=_DAY)
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""

@@ -1,13 +1,14 @@
 """Parquet outputs that are safe to retry.
 
-Every write goes to a hidden folder and is then renamed to a numbered one, so readers see all of it
-or none of it, and a number that is already there marks a write as done. Nothing is overwritten in
-place. A table has one writer at a time, and like Spark's own checkpoints needs atomic renames.
+Spark writes to a hidden folder, which is then renamed to a numbered one. Readers see all of a write or
+none of it, and a number that is already there marks a write as done. Nothing is overwritten in place.
+A table has one writer at a time and, like Spark's own checkpoints, needs storage with atomic renames.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,17 @@ from pyspark.sql.types import StructType
 from tickloom.session import concurrently
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import observed
-from tickloom.sources.tables import empty_table, read_table, read_table_or_empty
+from tickloom.sources.tables import empty_table, read_table_or_empty
 
-# Replaced versions stay for this many further writes, so that running readers can finish.
+# A replaced version stays for this many further writes, so that running readers can finish.
 RETAINED_VERSIONS = 30
 
+# Up to this many partitions, every task may write a file for each. Beyond it, rows are regrouped first.
+FEW_PARTITIONS = 32
+
+# Regrouping spreads each partition over this many tasks. Adaptive execution merges or splits those by size.
+PARTITION_SPREAD = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,8 +36,15 @@ def use_filterable_timestamps(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-class NumberedFolders:
-    """A table made of write-once folders named ``<counter>=<number>``."""
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    folder: Folder
+    rows: int
+
+
+class Table:
+    """A table of write-once folders, each named ``<counter>=<number>``."""
 
     counter = "version"
 
@@ -38,7 +52,6 @@ class NumberedFolders:
         self.spark = spark
         self.schema = schema
         self.root = Folder(spark, path)
-        self._written: set[int] = set()
 
     def numbers(self) -> list[int]:
         """The numbers of the finished writes, oldest first."""
@@ -46,53 +59,48 @@ class NumberedFolders:
 
     def has(self, number: int) -> bool:
         """Whether the write with this number is finished."""
-        return self._folder(number).exists()
+        return self.folder(number).exists()
 
-    def _folder(self, number: int) -> Folder:
+    def folder(self, number: int | None = None) -> Folder:
+        """The folder of one write, by default the newest. It does not exist before that write."""
+        number = max(self.numbers(), default=0) if number is None else number
         return self.root / f"{self.counter}={number}"
 
-    def _next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
-    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
-        staged = self.root / f"_staged-{uuid.uuid4().hex}"
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        """Write the table's columns of ``rows`` where no reader looks."""
+        folder = self.root / f"_staged-{uuid.uuid4().hex}"
+        columns = dict.fromkeys([*self.schema.names, *partition_by])
+        counted, observation = observed(rows.selectExpr(*columns), rows=F.expr("count(*)"))
         use_filterable_timestamps(rows.sparkSession)
-        rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
-        return staged
+        counted.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        return Staged(folder, observation.get["rows"])
 
-    def _publish_version(self, staged: Folder, version: int | None) -> int:
-        version = self._next_number() if version is None else version
-        staged.move_to(self._folder(version))
-        self._written.add(version)
-        return version
+    def publish(self, staged: Staged, number: int | None = None) -> None:
+        """Make staged rows part of the table, by default under the next number."""
+        staged.folder.move_to(self.folder(self._or_next(number)))
 
-    def _expire(self, needed: Callable[[list[int]], set[int]]) -> None:
-        """Remove versions that this object wrote and that no retained version reads from."""
-        old = self.numbers()[:-RETAINED_VERSIONS] if len(self._written) > RETAINED_VERSIONS else []
-        if old:
-            for version in self._written.intersection(old) - needed(old):
-                self._folder(version).discard()
-                self._written.remove(version)
+    def _or_next(self, number: int | None) -> int:
+        return max(self.numbers(), default=-1) + 1 if number is None else number
 
 
-class AppendTable(NumberedFolders):
+class AppendTable(Table):
     """A table that grows by one folder per delivery. Any Parquet reader or file stream can follow it."""
 
     counter = "batch_id"
 
     def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add a delivery and return how many rows that added: none if it is empty or already there."""
-        target = self._folder(self._next_number() if batch_id is None else batch_id)
-        if target.exists():
+        if batch_id is not None and self.has(batch_id):
             return 0
-        counted, observation = observed(rows.selectExpr(*self.schema.names), rows=F.count("*"))
-        staged = self._stage(counted, partition_by)
-        added = observation.get["rows"]
-        if added:
-            staged.move_to(target)
+        staged = self.stage(rows, partition_by)
+        self.publish(staged, batch_id)
+        return staged.rows
+
+    def publish(self, staged: Staged, number: int | None = None) -> None:
+        if staged.rows:
+            super().publish(staged, number)
         else:
-            staged.discard()
-        return added
+            staged.folder.discard()
 
     def read(self) -> DataFrame:
         """The rows of all deliveries."""
@@ -100,65 +108,85 @@ class AppendTable(NumberedFolders):
 
     def read_last(self) -> DataFrame:
         """The rows of the newest delivery."""
-        return read_table_or_empty(self.spark, self._folder(self._next_number() - 1).path, self.schema)
+        return read_table_or_empty(self.spark, self.folder().path, self.schema)
 
 
-class SnapshotTable(NumberedFolders):
-    """A table that is replaced as a whole. Its newest version is its content."""
+class _ReplacingTable(Table):
+    """A table whose later versions replace earlier ones."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._own_versions: set[int] = set()
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's content and return them as stored."""
-        version = self._publish_version(self._stage(rows.selectExpr(*self.schema.names)), version)
-        self._expire(lambda old: {old[-1]})
-        return read_table(self.spark, self._folder(version).path, self.schema)
+    def publish(self, staged: Staged, number: int | None = None) -> None:
+        """Add a version, and remove long-replaced ones, but only those that this very object wrote."""
+        number = self._or_next(number)
+        super().publish(staged, number)
+        self._own_versions.add(number)
+        if len(self._own_versions) > RETAINED_VERSIONS:
+            old = self.numbers()[:-RETAINED_VERSIONS]
+            for version in self._own_versions.intersection(old) - self._in_use(old):
+                self.folder(version).discard()
+                self._own_versions.remove(version)
 
-    def current_path(self) -> str:
-        """The folder of the newest version. It does not exist before the first write."""
-        return self._folder(max(self.numbers(), default=0)).path
+    def _in_use(self, versions: list[int]) -> set[int]:
+        """Those of ``versions`` that the table consisted of after the last of them."""
+        raise NotImplementedError
+
+
+class SnapshotTable(_ReplacingTable):
+    """A table that is replaced as a whole. Its newest version is its content."""
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the table's content."""
+        self.publish(self.stage(rows), version)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return read_table_or_empty(self.spark, self.current_path(), self.schema)
+        return read_table_or_empty(self.spark, self.folder().path, self.schema)
+
+    def _in_use(self, versions: list[int]) -> set[int]:
+        return set(versions[-1:])
 
 
-class PartitionedTable(NumberedFolders):
+class PartitionedTable(_ReplacingTable):
     """A table whose writes replace only the partitions that they touch.
 
-    ``partition`` names the partition folders and ``value`` computes a row's partition, such as its date.
+    ``partition`` names the partition folders, and ``value`` computes a row's partition, such as its date.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str, value: Column):
         super().__init__(spark, path, schema)
         self.partition = partition
         self._value = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
-        self._contents: dict[int, list[str]] = {}
+        self._listings: dict[int, list[str]] = {}
 
     def partitions(self, versions: Iterable[int] | None = None) -> dict[str, int]:
-        """Each partition with the newest version that wrote it."""
-        newest = {}
-        for version in self.numbers() if versions is None else versions:
-            if version not in self._contents:
-                self._contents[version] = self._folder(version).values(self.partition)
-            newest.update(dict.fromkeys(self._contents[version], version))
-        return newest
+        """Each partition with the newest of all versions, or of the given ones, that wrote it."""
+        self._listings = {
+            version: self._listings.get(version) or self.folder(version).values(self.partition)
+            for version in self.numbers()
+        }
+        return {name: version for version in versions or self._listings for name in self._listings[version]}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
         current = self.partitions()
-        chosen = current.keys() if partitions is None else current.keys() & partitions
-        folders = [f"{self.root.path}/{self.counter}={current[p]}/{self.partition}={p}" for p in chosen]
+        chosen = sorted(current if partitions is None else current.keys() & partitions)
+        folders = [f"{self.root.path}/{self.counter}={current[name]}/{self.partition}={name}" for name in chosen]
         if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*sorted(folders))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_partitions(self, rows: DataFrame, version: int | None = None) -> list[str]:
+    def replace_partitions(self, rows: DataFrame, version: int | None = None, regroup: bool = True) -> list[str]:
         """Make ``rows`` the content of the partitions that they fall in, and return those partitions."""
         placed = rows.selectExpr(*self.schema.names).withColumn(self.partition, self._value)
-        # Rebalancing splits a hot partition over many tasks and gives each small one a single file.
-        staged = self._stage(placed.hint("rebalance", self.partition), [self.partition])
-        written = staged.values(self.partition)
-        self._contents[self._publish_version(staged, version)] = written
-        self._expire(lambda old: set(self.partitions(old).values()))
+        if regroup:
+            spread = placed.selectExpr("*", f"pmod(xxhash64(*), {PARTITION_SPREAD}) AS _spread")
+            placed = spread.hint("rebalance", self.partition, "_spread")
+        staged = self.stage(placed, [self.partition])
+        written = staged.folder.values(self.partition)
+        self.publish(staged, version)
         return written
 
     def merge(
@@ -167,21 +195,20 @@ class PartitionedTable(NumberedFolders):
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
-
-        With a ``version``, such as a stream's batch id, a second merge under that number does nothing.
-        """
-        if version is not None and self.has(version):
-            return
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
         if not self.partitions():
             self.replace_partitions(combine(self.read(), changes), version)
         elif touched := [row[0] for row in changes.select(self._value).distinct().collect()]:
-            self.replace_partitions(combine(self.read(touched), changes), version)
+            merged = combine(self.read(touched), changes)
+            self.replace_partitions(merged, version, regroup=len(touched) > FEW_PARTITIONS)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert rows with new keys and replace those with known ones. A key must fix its partition."""
         self.merge(changes, partial(overlay, keys=keys), version)
 
+    def _in_use(self, versions: list[int]) -> set[int]:
+        return set(self.partitions(versions).values())
+
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes`` together with the stored rows whose key they lack. Null keys match each other."""
@@ -190,9 +217,25 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return unchanged.drop("_key").unionByName(changes.selectExpr(*stored.columns))
 
 
+def write_delivery(batch_id: int, outputs: Mapping[AppendTable | SnapshotTable, DataFrame]) -> dict[Table, int]:
+    """Write one delivery to several tables side by side, and return how many rows each got.
+
+    The writes are published in the given order, so the last table has the delivery only if all have it.
+    Tables that got it before a failure are left alone.
+    """
+    missing = [table for table in outputs if not table.has(batch_id)]
+    spark = next(iter(outputs)).spark
+    staged = concurrently(spark, *(partial(table.stage, outputs[table]) for table in missing))
+    for table, write in zip(missing, staged):
+        table.publish(write, batch_id)
+    return dict.fromkeys(outputs, 0) | {table: write.rows for table, write in zip(missing, staged)}
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the snapshot table at ``path`` by ``rows`` and return them as stored."""
-    return SnapshotTable(rows.sparkSession, path, rows.schema).replace(rows)
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
 
 
 def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -204,4 +247,4 @@ def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str)
 def current_path(spark: SparkSession, path: str) -> str:
     """The folder to read for ``path``: the newest version of a snapshot table, else the path itself."""
     table = SnapshotTable(spark, path, StructType())
-    return table.current_path() if table.numbers() else path
+    return table.folder().path if table.numbers() else path

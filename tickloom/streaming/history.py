@@ -42,8 +42,9 @@ class VolumeHistory:
         else:
             totals = volume_totals(self._bars(self._rolled_up_to, cutoff), self._rollup.read())
         if is_stale or self._requests % self._every == 1 % self._every:
-            totals = self._rollup.replace(totals.withColumn("cutoff", F.lit(cutoff).cast("long")))
+            self._rollup.replace(totals.withColumn("cutoff", F.lit(cutoff).cast("long")))
             self._rolled_up_to = cutoff
+            return self._rollup.read()
         return totals
 
     def _bars(self, start: int | None, end: int) -> DataFrame:

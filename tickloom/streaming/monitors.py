@@ -1,11 +1,9 @@
 """Streams that append findings to a table and carry a small table of state from delivery to delivery.
 
-Their state spans symbols or is split by time, which Spark's per-key state cannot do. Findings are written
-first and state last, both under the batch id, so a failure between the two repeats nothing.
+Their state spans symbols or is split by time, which Spark's per-key state cannot do. Findings are
+published first and state last, both under the batch id, so a failure between the two repeats nothing.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,9 +16,8 @@ from tickloom.operators.anomalies import classify
 from tickloom.operators.baselines import volume_totals, with_running_baseline
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, LANDED_TICK, LONG, STRING, TIMESTAMP, VOLUME_TOTALS, schema
-from tickloom.session import concurrently
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.sinks import AppendTable, SnapshotTable
+from tickloom.sources.sinks import AppendTable, SnapshotTable, write_delivery
 from tickloom.streaming.runner import Report, Runner, cached, log_count
 
 BAR_SCORE = schema(
@@ -64,15 +61,13 @@ class LateTickRouter:
 
     def _route(self, ticks: DataFrame, batch_id: int) -> None:
         newest = _newest(self._frontier, "event_time")
-        judged = ticks.withColumn("cutoff", instant(lateness_cutoff(newest, self._settings.lateness)))
-        late, _ = concurrently(
-            self._spark,
-            partial(self._late.append, judged.where("event_time <= cutoff"), batch_id),
-            partial(self._timely.append, judged.where("cutoff IS NULL OR event_time > cutoff"), batch_id),
-        )
-        self._report(batch_id, late)
-        frontier = ticks.select(F.greatest(F.max("event_time"), instant(newest)).alias("event_time"))
-        self._frontier.replace(frontier, batch_id)
+        marked = ticks.withColumn("cutoff", instant(lateness_cutoff(newest, self._settings.lateness)))
+        outputs = {
+            self._timely: marked.where("cutoff IS NULL OR event_time > cutoff"),
+            self._late: marked.where("event_time <= cutoff"),
+            self._frontier: ticks.select(F.greatest(F.max("event_time"), instant(newest)).alias("event_time")),
+        }
+        self._report(batch_id, write_delivery(batch_id, outputs)[self._late])
 
 
 class SilenceMonitor:
@@ -98,9 +93,9 @@ class SilenceMonitor:
         cutoff = lateness_cutoff(_newest(self._pending, "last_time"), self._lateness)
         timely = ticks if cutoff is None else ticks.where(F.col("event_time") > instant(cutoff))
         minutes = alerts.active_minutes(timely, self._pending.read())
-        with cached(minutes), cached(alerts.judge_silences(minutes, self._lateness)) as judged:
-            self._alerts.append(judged.where("is_silence"), batch_id)
-            self._pending.replace(judged.where("is_pending"), batch_id)
+        with cached(minutes), cached(alerts.mark_silences(minutes, self._lateness)) as marked:
+            outputs = {self._alerts: marked.where("is_silence"), self._pending: marked.where("is_pending")}
+            write_delivery(batch_id, outputs)
 
 
 class AnomalyNotifier:
@@ -128,9 +123,8 @@ class AnomalyNotifier:
         cooldowns = state.selectExpr(*alerts.COOLDOWN.names)
         scored = classify(with_running_baseline(bars, state), self._settings)
         with cached(alerts.throttle(scored, cooldowns)) as throttled:
-            self._outbox.append(alerts.sent_alerts(throttled), batch_id)
-            cooldowns = alerts.cooldowns_after(throttled, cooldowns)
-            self._symbols.replace(volume_totals(bars, state).join(cooldowns, "symbol", "left"), batch_id)
+            updated = volume_totals(bars, state).join(alerts.cooldowns_after(throttled, cooldowns), "symbol", "left")
+            write_delivery(batch_id, {self._outbox: alerts.sent_alerts(throttled), self._symbols: updated})
 
 
 class AdaptiveScorer:
@@ -154,5 +148,5 @@ class AdaptiveScorer:
     def _score(self, features: DataFrame, batch_id: int) -> None:
         models = self._models.read()
         scored = gaussian.score(features, models)
-        self._scores.append(scored, batch_id)
-        self._models.replace(review_models(models, scored, self._review_bars), batch_id)
+        reviewed = review_models(models, scored, self._review_bars)
+        write_delivery(batch_id, {self._scores: scored, self._models: reviewed})

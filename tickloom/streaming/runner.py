@@ -6,16 +6,24 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import SECOND, interval
-from tickloom.session import configured, local_defaults
+from tickloom.session import configured, is_local, local_defaults, unset
 from tickloom.sources.files import Folder
-from tickloom.sources.sinks import NumberedFolders, use_filterable_timestamps
+from tickloom.sources.sinks import Table, use_filterable_timestamps
 
 POLL_INTERVAL = 10 * SECOND
 
+# On a cluster, state may outgrow the heap: a backlog's keys are all held until its delivery ends.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Receives a delivery's batch id and the number of rows that it wrote.
 Report = Callable[[int, int], None]
 
@@ -52,7 +60,7 @@ class Runner:
         self,
         rows: DataFrame,
         handle: Callable[[DataFrame, int], object],
-        outputs: Sequence[NumberedFolders],
+        outputs: Sequence[Table],
         mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle`` with every delivery and its batch id, to write the ``outputs`` under that id.
@@ -81,8 +89,9 @@ class Runner:
         spark = rows.sparkSession
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         use_filterable_timestamps(spark)
+        defaults = local_defaults(spark) if is_local(spark) else unset(spark, STATE_ON_DISK)
         # A query copies the session's settings when it starts.
-        with configured(spark, {**local_defaults(spark), **(settings or {})}):
+        with configured(spark, {**defaults, **(settings or {})}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -53,7 +53,4 @@ class QuoteCheck(_AppendingJob):
     schema = price_checks.CONTRADICTION
 
     def start(self, ticks: DataFrame, runner: Runner, quotes: DataFrame) -> StreamingQuery:
-        contradicted = price_checks.contradicted_ticks(
-            with_lateness(ticks, self._settings), with_lateness(quotes, self._settings, "fetched_at")
-        )
-        return runner.append(contradicted, self._path)
+        return runner.append(price_checks.contradicted_ticks(ticks, quotes, self._settings), self._path)
