@@ -17,7 +17,8 @@ def run(command: str) -> None:
 
 def test_from_a_topic_to_the_dashboard(spark, tmp_path, awkward_dir, capsys):
     run(f"replay --ticks {awkward_dir}/silver_ticks.parquet --topic-folder {tmp_path}/topic")
-    run(f"stream all --root {tmp_path} --topic-folder {tmp_path}/topic --start earliest --drain")
+    run(f"stream all --root {tmp_path} --topic-folder {tmp_path}/topic --start earliest --drain --show")
+    assert "-- Anomalies of delivery 0" in capsys.readouterr().out
     run(f"stream bars --root {tmp_path} --drain")
     run(f"rebuild --bronze {tmp_path}/bronze --output {tmp_path}")
     for root, definition in ((tmp_path, GOLD_BARS_STREAM_SQL), (tmp_path / "backfill", OHLCV_BARS_SQL)):
@@ -39,7 +40,7 @@ def test_from_a_topic_to_the_dashboard(spark, tmp_path, awkward_dir, capsys):
         "publish --quotes {vendor_quotes} --watchlists {watchlists} --skipped {out}-skipped --topic-folder {out}",
         "quarantine --bronze {bronze_ticks} --output {out}",
         "dead-letters --messages {tick_messages} --output {out}",
-        "archive --bronze {bronze_ticks} --output {out}",
+        "archive --bronze {silver_ticks} --output {out}",
         "follow price-board --input {silver_ticks} --output {out} --checkpoint {out}-progress --drain",
         "dashboard --bars {minute_bars} --anomalies {out}-none --output {out}",
         "query daily_bars --data {data} --output {out}",
@@ -52,6 +53,12 @@ def test_commands_write_their_tables(spark, tmp_path, awkward_dir, command):
     assert list((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_a_job_refuses_a_table_without_the_columns_it_needs(spark, tmp_path, awkward_dir):
+    paths = f"--input {awkward_dir}/silver_ticks.parquet --output {tmp_path}/out --checkpoint {tmp_path}/progress"
+    with pytest.raises(SystemExit, match="arrival_no"):
+        run(f"follow corrections {paths} --drain")
+
+
 @pytest.mark.parametrize(
     ("flags", "every"), [("", timedelta(seconds=10)), ("--every 2", timedelta(seconds=2)), ("--drain", None)]
 )

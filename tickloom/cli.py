@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,7 @@ from tickloom.session import build_session
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.sinks import current_path, store
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_stored_columns, read_table, stream_table
 from tickloom.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tickloom.streaming import monitors, upserts, windows
 from tickloom.streaming.medallion import LAYERS, Medallion
@@ -30,7 +31,7 @@ Parser = argparse.ArgumentParser
 # The streams that can follow a table, each with the schema of that table.
 FOLLOWERS = {
     "corrections": (upserts.CorrectedTicks, LANDED_TICK),
-    "late-ticks": (monitors.LateTickRouter, LANDED_TICK),
+    "late-ticks": (partial(monitors.LateTickRouter, columns=TICK), TICK),
     "hot-symbols": (upserts.HotSymbols, TICK),
     "price-board": (upserts.PriceBoard, TICK),
     "live-bars": (upserts.LiveBars, TICK),
@@ -47,13 +48,10 @@ FOLLOWERS = {
 def publish(spark: SparkSession, options: Options) -> None:
     """Publish the newest quote of every watched ticker, once or at an interval."""
     topic = _topic(spark, options)
-    while True:
+    for _ in _repeated(options.repeat):
         quotes = read_table(spark, options.quotes, QUOTE)
         watchlists = read_table(spark, options.watchlists, WATCHLIST)
         publishing.publish_quotes(quotes, watchlists, topic, options.skipped)
-        if options.repeat is None:
-            return
-        time.sleep(options.repeat.total_seconds())
 
 
 def replay(spark: SparkSession, options: Options) -> None:
@@ -72,7 +70,7 @@ def check_topic(spark: SparkSession, options: Options) -> None:
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run the stages from the topic to the anomaly table, all together or one alone."""
-    medallion = Medallion(spark, options.root, _settings(options), options.every, options.history)
+    medallion = Medallion(spark, options.root, _settings(options), options.every, options.history, options.show)
     if options.stage in ("all", "bronze"):
         messages = _topic(spark, options).subscribe(medallion.checkpoint("bronze"), options.start)
         queries = medallion.start(messages) if options.stage == "all" else [medallion.start_bronze(messages)]
@@ -84,6 +82,8 @@ def stream(spark: SparkSession, options: Options) -> None:
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep a live table or an alert table up to date from a growing table."""
     job, schema = FOLLOWERS[options.job]
+    if missing := set(schema.names) - set(read_stored_columns(spark, options.input, schema).columns):
+        raise SystemExit(f"{options.input} lacks columns that {options.job} needs: {', '.join(sorted(missing))}")
     rows = stream_table(spark, options.input, schema)
     _wait_for([job(spark, options.output).start(rows, Runner(options.checkpoint, options.every))])
 
@@ -114,7 +114,8 @@ def dead_letters(spark: SparkSession, options: Options) -> None:
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Rewrite bronze into one folder per event date, and check it against control totals."""
-    totals = housekeeping.BronzeArchive(spark, options.output).write(read_table(spark, options.bronze, LANDED_TICK))
+    bronze, _ = backfill.read_bronze(spark, options.bronze)
+    totals = housekeeping.BronzeArchive(spark, options.output, bronze.schema).write(bronze)
     totals.orderBy("event_date").show(truncate=False)
 
 
@@ -126,12 +127,12 @@ def report(spark: SparkSession, options: Options) -> None:
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Print one selection's dashboard panels, or with --output store the tables behind the dashboard."""
-    if options.output:
-        paths = (options.bars, options.anomalies, options.output)
-        reporting.refresh_dashboard(spark, *paths, options.symbol, options.limit)
-    else:
-        bars, anomalies = reporting.read_gold(spark, options.bars, options.anomalies)
-        _show(reporting.dashboard_page(bars, anomalies, options.symbol, options.limit), options.limit)
+    gold, selection = (options.bars, options.anomalies), (options.symbol, options.limit)
+    for _ in _repeated(options.repeat):
+        if options.output:
+            reporting.refresh_dashboard(spark, *gold, options.output, *selection)
+        else:
+            _show(reporting.dashboard_page(*reporting.read_gold(spark, *gold), *selection), options.limit)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -143,6 +144,14 @@ def query(spark: SparkSession, options: Options) -> None:
         _show({options.name: result}, options.limit)
 
 
+def _repeated(pause: timedelta | None) -> Iterator[None]:
+    """Yield once, and with a ``pause`` again after each one."""
+    yield
+    while pause is not None:
+        time.sleep(pause.total_seconds())
+        yield
+
+
 def _show(tables: dict, limit: int) -> None:
     for title, rows in tables.items():
         print(f"-- {title}")
@@ -191,6 +200,10 @@ def _trigger_options(parser: Parser) -> None:
     parser.set_defaults(every=POLL_INTERVAL)
 
 
+def _repeat_option(parser: Parser) -> None:
+    parser.add_argument("--repeat", type=_seconds, metavar="SECONDS", help="run again after each such pause")
+
+
 def _rule_options(parser: Parser) -> None:
     parser.add_argument("--bar-width", type=_seconds, default=DEFAULTS.bar_width, metavar="SECONDS")
     parser.add_argument("--lateness", type=_seconds, default=DEFAULTS.lateness, metavar="SECONDS")
@@ -218,8 +231,7 @@ def build_parser() -> Parser:
             add_options(sub)
         return sub
 
-    sub = command(publish, "quotes watchlists skipped", _topic_options)
-    sub.add_argument("--repeat", type=_seconds, metavar="SECONDS", help="poll again after this long")
+    command(publish, "quotes watchlists skipped", _topic_options, _repeat_option)
     command(replay, "ticks", _topic_options)
     command(check_topic, "messages", _topic_options)
 
@@ -227,6 +239,7 @@ def build_parser() -> Parser:
     sub.add_argument("stage", choices=["all", *LAYERS])
     sub.add_argument("--start", choices=["latest", "earliest"], default="latest", help="for a new checkpoint")
     sub.add_argument("--history", action="append", default=[], metavar="PATH", help="a table of older bars")
+    sub.add_argument("--show", action="store_true", help="print each delivery's anomalies")
     command(follow, "input output checkpoint", _trigger_options).add_argument("job", choices=FOLLOWERS)
     command(check_quotes, "ticks quotes output checkpoint", _trigger_options)
 
@@ -235,7 +248,8 @@ def build_parser() -> Parser:
     command(dead_letters, "messages output")
     command(archive, "bronze output")
     command(report, "bars anomalies output")
-    command(dashboard, "bars anomalies", _result_options).add_argument("--symbol", help="default: all")
+    sub = command(dashboard, "bars anomalies", _result_options, _repeat_option)
+    sub.add_argument("--symbol", help="one symbol instead of the whole market")
 
     known = catalog.queries()
     sub = command(query, "data", _result_options)

@@ -11,6 +11,7 @@ from tickloom.operators.bars import OHLCV, gold_bars, ohlcv
 from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, first_arrivals, valid_ticks
 from tickloom.schemas import BAR_KEY, DOUBLE, LANDED_TICK, LONG, TICK, TICK_KEY, TOPIC_POSITION, schema
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.scratch import materialize
 from tickloom.sources.sinks import PartitionedTable, store
 from tickloom.sources.tables import read_stored_columns, read_table
 
@@ -68,7 +69,7 @@ class RepairableBars:
 
     def repair(self, ticks: DataFrame) -> None:
         """Upsert the bars that have late ticks. They are made anew, so a second repair changes nothing."""
-        self._table.upsert(self._bars(ticks).where("late_ticks > 0"), BAR_KEY)
+        self._table.upsert(materialize(self._bars(ticks).where("late_ticks > 0")), BAR_KEY)
 
     def read(self) -> DataFrame:
         """All bars."""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import utc_date
 from tickloom.operators.cleaning import rejected_ticks, valid_ticks
 from tickloom.operators.codec import dead_letters
@@ -31,8 +32,8 @@ def set_aside_dead_letters(messages: DataFrame, folder: str) -> DataFrame:
 class BronzeArchive:
     """Bronze rows in one folder per UTC date of event time. Rows without a time have a folder too."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, LANDED_TICK, "event_date", utc_date("event_time"))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = LANDED_TICK):
+        self._table = PartitionedTable(spark, path, schema, "event_date", utc_date("event_time"))
 
     def write(self, bronze: DataFrame) -> DataFrame:
         """Rewrite the dates that ``bronze`` has rows for, and return their control totals as read back.
@@ -54,13 +55,8 @@ class BronzeArchive:
 
 def control_totals(bronze: DataFrame) -> DataFrame:
     """Per event date, figures that change if any row is lost, added or altered."""
-    return bronze.groupBy(utc_date("event_time").alias("event_date")).agg(
-        *named(
-            row_count="count(*)",
-            symbols="count(DISTINCT symbol)",
-            volume_sum="coalesce(sum(volume), 0)",
-            first_arrival_no="min(arrival_no)",
-            last_arrival_no="max(arrival_no)",
-            checksum=F.bit_xor(F.xxhash64(*LANDED_TICK.names)),
-        )
-    )
+    figures = {"row_count": "count(*)", "symbols": "count(DISTINCT symbol)", "volume_sum": "nvl(sum(volume), 0)"}
+    if "arrival_no" in bronze.columns:
+        figures |= {"first_arrival_no": "min(arrival_no)", "last_arrival_no": "max(arrival_no)"}
+    checksum = F.sum(F.hash(*bronze.columns))
+    return bronze.groupBy(utc_date("event_time").alias("event_date")).agg(*named(**figures, checksum=checksum))

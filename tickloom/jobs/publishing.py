@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.codec import encode_ticks
 from tickloom.operators.quotes import latest_quotes, quotes_to_ticks, unusable_quotes
 from tickloom.schemas import MESSAGE, TOPIC_POSITION

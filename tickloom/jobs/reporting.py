@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import reports, views
 from tickloom.operators.peers import daily_digests
 from tickloom.schemas import ANOMALY, BAR
+from tickloom.sources.scratch import materialize
 from tickloom.sources.sinks import PartitionedTable, current_path, store, store_all
 from tickloom.sources.tables import preview, read_stored_columns
 
@@ -79,7 +80,7 @@ def refresh_dashboard(
 
 def post_digests(watchlists: DataFrame, anomalies: DataFrame, path: str) -> DataFrame:
     """Upsert each list's daily digests into the outbox table at ``path``, and return all its rows."""
-    digests = daily_digests(watchlists, anomalies)
+    digests = materialize(daily_digests(watchlists, anomalies))
     outbox = PartitionedTable(digests.sparkSession, path, digests.schema, "digest_date", F.col("trade_date"))
     outbox.upsert(digests, ["list_id", "trade_date"])
     return outbox.read()

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import SLOTS_PER_DAY
 from tickloom.operators.market import slot_activity
 from tickloom.session import concurrently

@@ -6,7 +6,7 @@ to check the model and to fit a new one, so no bars are stored or read again.
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.models.gaussian import CELLS, DIMENSIONS, MODEL, OUTLIER_SCORE, RIDGE, sql_array, with_factor
 from tickloom.schemas import DOUBLE, INT, schema
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.joins import broadcast_if_small, size_in_bytes
 from tickloom.operators.returns import return_lengths
 from tickloom.sources.scratch import materialize_measured

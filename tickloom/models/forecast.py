@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, day_slot, micros, period_no
 from tickloom.models.holdout import last_date_start
 from tickloom.operators.anomalies import score_history
@@ -35,7 +34,8 @@ class _Split(NamedTuple):
     train: DataFrame
     test: DataFrame
     examples: int
-    positives: int
+    label_sum: float
+    label_varies: bool
 
 
 def forecast_volumes(bars: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def forecast_volumes(bars: DataFrame) -> DataFrame:
         return {
             "previous_volume": F.lag("total_volume").over(order),
             "previous_minute": F.lag("minute").over(order),
-            "short_level": F.avg("label").over(order.rowsBetween(-SHORT_RUN, -1)),
-            "long_level": F.avg("label").over(order.rowsBetween(-LONG_RUN, -1)),
+            "short_level": _trailing_mean("label", order, SHORT_RUN, skip=1),
+            "long_level": _trailing_mean("label", order, LONG_RUN, skip=1),
         }
 
     levels = _with_minute(bars).selectExpr(*BAR_KEY, "minute", "total_volume", "ln(1D + total_volume) label")
@@ -68,9 +68,8 @@ def forecast_volumes(bars: DataFrame) -> DataFrame:
     ]
     outputs = (*BAR_KEY, "total_volume", "previous_volume")
     split = _split(examples, features, [*outputs, "long_level"], last_date_start(bars))
-    level = "long_level"
-    if split.examples > PRIOR_BARS * len(features):
-        level = _linear_part(LinearRegression(solver="normal", regParam=REGULARISATION).fit(split.train))
+    can_learn = split.label_varies and split.examples > PRIOR_BARS * len(features)
+    level = _fit(split.train, "gaussian") if can_learn else "long_level"
     return split.test.selectExpr(
         *outputs, f"expm1(least(greatest({level}, 0), {_LARGEST_LOG_VOLUME})) AS predicted_volume"
     )
@@ -90,12 +89,11 @@ def warn_of_anomalies(bars: DataFrame, settings: Settings = DEFAULTS, horizon: i
     }
 
     def surroundings(order: WindowSpec) -> dict[str, Column]:
-        short_run, long_run = order.rowsBetween(-SHORT_RUN, 0), order.rowsBetween(-LONG_RUN, 0)
         return {
             "next_anomaly": F.expr("min(IF(flag = 1, minute, NULL))").over(order.rowsBetween(1, horizon)),
-            "run_start": F.min("minute").over(short_run),
-            **{f"short_{name}": F.avg(name).over(short_run) for name in signals},
-            **{f"long_{name}": F.avg(name).over(long_run) for name in signals},
+            "run_start": F.lag("minute", SHORT_RUN).over(order),
+            **{f"short_{name}": _trailing_mean(name, order, SHORT_RUN) for name in signals},
+            **{f"long_{name}": _trailing_mean(name, order, LONG_RUN) for name in signals},
         }
 
     scored = _with_minute(score_history(bars, settings))
@@ -111,10 +109,9 @@ def warn_of_anomalies(bars: DataFrame, settings: Settings = DEFAULTS, horizon: i
     ]
     examples = _with_daily_history(labelled, measured, "flag")
     split = _split(examples, features, BAR_KEY, last_date_start(bars), horizon)
-    chance = f"{(split.positives + 1) / (split.examples + 2)!r}D"
-    if 0 < split.positives < split.examples:
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(split.train)
-        chance = f"1 / (1 + exp(-({_linear_part(model)})))"
+    chance = f"{(split.label_sum + 1) / (split.examples + 2)!r}D"
+    if split.label_varies:
+        chance = f"1 / (1 + exp(-({_fit(split.train, 'binomial')})))"
     return split.test.selectExpr(*BAR_KEY, "label = 1 AS anomaly_follows", f"{chance} AS probability")
 
 
@@ -122,6 +119,17 @@ def _with_minute(bars: DataFrame) -> DataFrame:
     return bars.withColumn("minute", period_no("window_start", MINUTE))
 
 
+def _trailing_mean(column: str, order: WindowSpec, bars: int, skip: int = 0) -> Column:
+    """The mean of a bounded column over ``bars`` rows that end ``skip`` rows back.
+
+    It is the difference of two running sums, because Spark adds a sliding frame up anew for every row.
+    """
+    so_far, too_old = (order.rowsBetween(Window.unboundedPreceding, -back) for back in (skip, skip + bars))
+    total = F.sum(column)
+    recent = total.over(so_far) - F.coalesce(total.over(too_old), F.lit(0))
+    return F.try_divide(recent, F.least(F.count("*").over(so_far), F.lit(bars)))
+
+
 def _with_daily_history(examples: DataFrame, bars: DataFrame, measure: str) -> DataFrame:
     """Add the listing's totals of ``measure`` on earlier dates: in the same quarter hour, and overall."""
     place = {
@@ -154,16 +162,19 @@ def _split(
     """Training and test examples. Those whose label looks into the test date are in neither."""
     first_minute = test_start // micros(MINUTE)
     is_training = f"minute + {horizon} < {first_minute}"
+    label = f"IF({is_training}, label, NULL)"
     stored, sizes = materialize_measured(
         examples.selectExpr(*keep, "minute", "label", f"array({', '.join(features)}) AS features"),
         examples=F.expr(f"count_if({is_training})"),
-        positives=F.expr(f"count_if({is_training} AND label > 0)"),
+        label_sum=F.expr(f"coalesce(sum({label}), 0)"),
+        label_varies=F.expr(f"(max({label}) > min({label})) IS TRUE"),
     )
     train = stored.where(is_training).select("label", array_to_vector("features").alias("features"))
     return _Split(train, stored.where(f"minute >= {first_minute}"), **sizes)
 
 
-def _linear_part(model: LinearRegressionModel | LogisticRegressionModel) -> str:
-    """A fitted model's weighted sum of ``features`` as SQL, which Spark compiles into the scan."""
+def _fit(train: DataFrame, family: str) -> str:
+    """Fit a generalised linear model in a few passes, and return its weighted sum of ``features`` as SQL."""
+    model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION, tol=0.01, maxIter=10).fit(train)
     terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist()))
     return " + ".join([f"{model.intercept!r}D", *terms])

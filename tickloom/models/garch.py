@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.ordered import BLOCK, fold_earlier_blocks
 from tickloom.operators.returns import blocked_returns
 from tickloom.schemas import LISTING

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import instant
 from tickloom.models.holdout import last_date_start
 from tickloom.schemas import BAR_KEY, DOUBLE, STRING, schema

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.peers import PAIR, packed_returns, paired_returns
 from tickloom.operators.ranking import top_per
 from tickloom.operators.returns import return_lengths

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, SECOND, interval, period_no
 from tickloom.operators.ranking import top_per
 from tickloom.schemas import DOUBLE, LISTING, LONG, STRING, TIMESTAMP, schema

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, micros, period_no, shifted
 from tickloom.operators.anomalies import IS_PRICE, IS_VOLUME, anomaly_type
 from tickloom.operators.ordered import BAR_BLOCK, BLOCK, OWN, fold_earlier_blocks, overlapping_blocks

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, utc_date
 from tickloom.functions.numbers import PRICE_DECIMALS, percent_change, round_mean
 from tickloom.schemas import BAR, BAR_KEY, DOUBLE, LISTING, LONG, STRING, TIMESTAMP, schema

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import period_no
 from tickloom.operators.ordered import BAR_BLOCK, with_running_totals
 from tickloom.schemas import LISTING

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import HOUR, MINUTE, micros, period_no, utc_date
 from tickloom.functions.symbols import canonical_symbol
 from tickloom.operators.cleaning import first_arrivals, is_valid, valid_ticks

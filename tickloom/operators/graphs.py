@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.joins import lookup_side, lookup_side_measured
 from tickloom.sources.scratch import materialize, materialize_measured
 

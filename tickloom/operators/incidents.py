@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, micros, period_no
 from tickloom.functions.numbers import percent_change
 from tickloom.operators.anomalies import IS_PRICE, IS_VOLUME, is_price_move

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, day_slot, period_no, utc_date
 from tickloom.functions.numbers import PRICE_DECIMALS, percent_change
 from tickloom.operators.anomalies import is_price_move

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, period_no, period_start, utc_date
 from tickloom.operators.bars import TICK_AGGREGATES
 from tickloom.operators.joins import lookup_side

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, TICKER_SUFFIX, symbol_of
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, QUOTE, STRING, TIMESTAMP, schema
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.numbers import REPORT_DECIMALS, round_mean
 from tickloom.operators.ranking import top, with_rank
 from tickloom.schemas import LISTING

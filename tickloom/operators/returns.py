@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import MINUTE, period_no
 from tickloom.functions.symbols import PRIMARY_EXCHANGE
 from tickloom.operators.ordered import BAR_BLOCK, BLOCK, OWN, overlapping_blocks

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, day_slot, period_no, utc_date
 from tickloom.functions.numbers import percent_change, reaches
 from tickloom.operators.anomalies import is_price_move

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import HOUR, period_start, utc_date
 from tickloom.operators.ranking import top
 from tickloom.schemas import LONG, STRING, schema

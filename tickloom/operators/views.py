@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.functions.labels import money_label, percent_label, quantity_label
 from tickloom.operators.anomalies import IS_BOTH, IS_PRICE, IS_VOLUME
 from tickloom.operators.ranking import Order, top, top_per

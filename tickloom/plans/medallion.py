@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickloom.jobs.backfill import rebuild, rescore
 from tickloom.operators.bars import gold_bars
 from tickloom.plans import shared_sql as sql
-from tickloom.plans.runs import drain, replay_by_date
+from tickloom.plans.runs import drain, play
 from tickloom.schemas import ANOMALY, BAR, BAR_KEY, TICK
 from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import load, load_stream, read_table_or_empty, table_path
+from tickloom.streaming.history import TRADE_DATE
 from tickloom.streaming.medallion import Medallion
 from tickloom.streaming.stages import start_anomalies, start_bars, start_bronze, start_silver
 
@@ -48,11 +49,10 @@ GOLD_BARS_STREAM_SQL = f"SELECT * FROM {sql.closed_bars_of('silver_ticks')}"
 
 
 def gold_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bars one date at a time, flagging each date's against the stored bars before it."""
+    """Land the bars in a bar table one date at a time, flagging each date's against those stored before it."""
     folder = scratch_folder(spark, "anomalies")
-    history = [table_path(data_dir, "minute_bars")]
-    start = partial(start_anomalies, path=f"{folder}/anomalies", history_paths=history)
-    replay_by_date(start, load(spark, data_dir, "minute_bars"), "window_start", folder)
+    bars = DailyReplay(load(spark, data_dir, "minute_bars"), "window_start", f"{folder}/bars", TRADE_DATE)
+    play(partial(start_anomalies, path=f"{folder}/anomalies", history_paths=[bars.inbox.path]), bars, folder)
     return read_table_or_empty(spark, f"{folder}/anomalies", ANOMALY)
 
 

@@ -19,5 +19,9 @@ def drain(start: Start, stream: DataFrame, folder: str) -> None:
 
 def replay_by_date(start: Start, rows: DataFrame, time: str, folder: str) -> None:
     """Give a job one delivery per UTC date of ``time``, in date order."""
-    replay = DailyReplay(rows, time, f"{folder}/deliveries")
+    play(start, DailyReplay(rows, time, f"{folder}/deliveries"), folder)
+
+
+def play(start: Start, replay: DailyReplay, folder: str) -> None:
+    """Give a job a replay's deliveries, each as soon as it has finished the one before."""
     replay.feed(start(replay.stream(), Runner(f"{folder}/checkpoint", every=timedelta(0))))

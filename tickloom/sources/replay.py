@@ -5,29 +5,30 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import DAY, period_no
+from tickloom.functions.clock import utc_date
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import use_filterable_timestamps
 from tickloom.sources.tables import stream_table
 
-_DAY = "delivery_day"
+DELIVERY_DATE = "delivery_date"
 
 
 class DailyReplay:
     """Splits rows into daily deliveries by a never-null timestamp, and lands them in an inbox in order.
 
     The split is one pass over the rows, without a shuffle. A delivery lands by a rename, so however many
-    files it has, the job sees it whole.
+    files it has, the job sees it whole. The inbox is a table with a ``partition`` folder per date.
     """
 
-    def __init__(self, rows: DataFrame, time: str, folder: str):
+    def __init__(self, rows: DataFrame, time: str, folder: str, partition: str = DELIVERY_DATE):
         self._spark = rows.sparkSession
         self._schema = rows.schema
+        self._partition = partition
         self._waiting = Folder(self._spark, f"{folder}/waiting")
         self.inbox = Folder(self._spark, f"{folder}/inbox")
         self.inbox.create()
         use_filterable_timestamps(self._spark)
-        rows.withColumn(_DAY, period_no(time, DAY)).write.parquet(self._waiting.path, partitionBy=_DAY)
+        rows.withColumn(partition, utc_date(time)).write.parquet(self._waiting.path, partitionBy=partition)
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""
@@ -35,9 +36,9 @@ class DailyReplay:
 
     def land(self) -> Iterator[str]:
         """Land the waiting deliveries one by one, yielding each one's folder in the inbox."""
-        for day in sorted(int(value) for value in self._waiting.values(_DAY)):
-            delivery = self.inbox / f"{_DAY}={day}"
-            (self._waiting / f"{_DAY}={day}").move_to(delivery)
+        for date in sorted(self._waiting.values(self._partition)):
+            delivery = self.inbox / f"{self._partition}={date}"
+            (self._waiting / f"{self._partition}={date}").move_to(delivery)
             yield delivery.path
 
     def feed(self, query: StreamingQuery) -> None:

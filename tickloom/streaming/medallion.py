@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.aggregates import named
+from tickloom.functions.aliases import named
 from tickloom.operators.anomalies import IS_PRICE
 from tickloom.schemas import ANOMALY, BAR, INGESTED_TICK, TICK, TOPIC_POSITION
 from tickloom.settings import DEFAULTS, Settings
@@ -28,6 +28,7 @@ class Medallion:
         root: Holds a folder per table and, under ``checkpoints``, each stage's progress.
         every: How often the stages poll. ``None`` makes each work off its backlog and end.
         stored_history: Tables of older bars that also count towards volume baselines.
+        show_anomalies: Whether to print each delivery's first anomalies.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class Medallion:
     settings: Settings = DEFAULTS
     every: timedelta | None = POLL_INTERVAL
     stored_history: Sequence[str] = ()
+    show_anomalies: bool = False
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -58,7 +60,9 @@ class Medallion:
 
     def start_anomalies(self) -> StreamingQuery:
         history = [self.path("bars"), *self.stored_history]
-        return stages.start_anomalies(self._stream("bars"), *self._output("anomalies"), history, self.settings)
+        return stages.start_anomalies(
+            self._stream("bars"), *self._output("anomalies"), history, self.settings, show=self.show_anomalies
+        )
 
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
         """Start all stages, upstream first. Stages that work off a backlog each end before the next starts."""

@@ -7,6 +7,7 @@ published first and state last, both under the batch id, so a failure between th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import instant, lateness_cutoff
 from tickloom.models import gaussian
@@ -39,12 +40,13 @@ class LateTickRouter:
         path: str,
         settings: Settings = DEFAULTS,
         report: Report = log_count("late ticks"),
+        columns: StructType = LANDED_TICK,
     ):
         self._spark = spark
         self._settings = settings
         self._report = report
-        self._timely = AppendTable(spark, f"{path}/timely", LANDED_TICK)
-        self._late = AppendTable(spark, f"{path}/late", schema(LANDED_TICK, cutoff=TIMESTAMP))
+        self._timely = AppendTable(spark, f"{path}/timely", columns)
+        self._late = AppendTable(spark, f"{path}/late", schema(columns, cutoff=TIMESTAMP))
         self._frontier = SnapshotTable(spark, f"{path}/frontier", schema(event_time=TIMESTAMP))
 
     def start(self, bronze: DataFrame, runner: Runner) -> StreamingQuery:

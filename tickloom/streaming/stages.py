@@ -13,6 +13,7 @@ from tickloom.operators.codec import decode_ticks
 from tickloom.schemas import ANOMALY, TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.sinks import AppendTable
+from tickloom.sources.tables import preview
 from tickloom.streaming.history import TRADE_DATE, VolumeHistory
 from tickloom.streaming.runner import Report, Runner, log_count
 
@@ -50,18 +51,24 @@ def start_anomalies(
     history_paths: Sequence[str],
     settings: Settings = DEFAULTS,
     report: Report = log_count("anomalies"),
+    show: bool = False,
 ) -> StreamingQuery:
     """Score each delivery of bars against the stored bars that start before its first, and append the flagged.
 
-    ``history_paths`` are the bar tables that make up the history, the streamed one among them.
+    ``history_paths`` are the bar tables that make up the history, the streamed one among them. With
+    ``show``, each delivery's first anomalies are printed as well.
     """
     anomalies = AppendTable(bars.sparkSession, path, ANOMALY)
     history = VolumeHistory(bars.sparkSession, history_paths, f"{runner.checkpoint}/volume_history")
 
     def score(delivery: DataFrame, batch_id: int) -> None:
         cutoff = delivery.selectExpr("unix_micros(min(window_start))").first()[0]
-        if cutoff is not None:
-            scored = score_delivery(delivery, history.totals_before(cutoff), settings)
-            report(batch_id, anomalies.append(flagged(scored), batch_id))
+        if cutoff is None:
+            return
+        scored = score_delivery(delivery, history.totals_before(cutoff), settings)
+        written = anomalies.append(flagged(scored), batch_id)
+        report(batch_id, written)
+        if show and written:
+            preview(anomalies.read_last(), f"Anomalies of delivery {batch_id}")
 
     return runner.for_each_delivery(bars, score, [anomalies])
