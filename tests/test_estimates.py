@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import Inbox, database, frame, pandas_of, tick, values
+from tests.support import Inbox, database, frame, pandas_of, stored_returns, tick, unit_vectors, values
 from tickloom.models.similarity import Search, nearest_symbols
 from tickloom.operators import sketches
-from tickloom.plans import estimates, shared_sql
+from tickloom.plans import estimates
 from tickloom.schemas import LANDED_TICK
 from tickloom.sources.sinks import SnapshotTable
 from tickloom.streaming.upserts import HotSymbols
@@ -20,19 +20,6 @@ def assert_near_quantile(estimate, sample, quantile, slack=0.002):
     assert (sample < estimate).sum() <= (quantile + slack) * len(sample)
 
 
-def unit_vectors(returns: pd.DataFrame) -> pd.DataFrame:
-    """One row per symbol with at least 20 returns, not all zero, scaled to length 1."""
-    table = returns.pivot(index="symbol", columns="minute", values="log_return")
-    table = table[(table.count(axis=1) >= 20) & (table.abs().sum(axis=1) > 0)].fillna(0)
-    return table.div(np.linalg.norm(table, axis=1), axis=0)
-
-
-def stored_returns(data_dir: str) -> pd.DataFrame:
-    return database(data_dir).sql(
-        f"SELECT symbol, window_start AS minute, r AS log_return FROM {shared_sql.RETURNS} WHERE exchange = 'NSE'"
-    ).df()
-
-
 def recall(found: pd.DataFrame, returns: pd.DataFrame) -> float:
     """The share of neighbours at least as near as the true fifth, after checking their cosines and order."""
     vectors = unit_vectors(returns)

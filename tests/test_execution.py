@@ -17,8 +17,8 @@ from tickloom.operators.signals import moving_average_outliers, volatility_burst
 from tickloom.operators.trend import label_trends
 from tickloom.schemas import LANDED_TICK, TICK
 from tickloom.session import SHUFFLE_PARTITIONS, configured
-from tickloom.sources.sinks import store
-from tickloom.sources.tables import load, read_table
+from tickloom.sources.sinks import overlay, store
+from tickloom.sources.tables import empty_table, load, read_table
 from tickloom.streaming.runner import STATE_ON_DISK
 from tickloom.streaming.stages import start_silver
 
@@ -79,6 +79,11 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
             assert ("BroadcastHashJoin" in physical_plan(joined), joined.count()) == (is_broadcast, 10)
 
 
+def test_the_first_upsert_into_a_table_needs_no_join(spark, sample_dir):
+    ticks = load(spark, sample_dir, "silver_ticks")
+    assert "Join" not in physical_plan(overlay(empty_table(spark, TICK), ticks, ["symbol", "event_time"]))
+
+
 def test_stored_timestamps_have_statistics_to_skip_by(spark, sample_dir, tmp_path):
     store(load(spark, sample_dir, "minute_bars").select("window_start"), str(tmp_path))
     column = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(0)

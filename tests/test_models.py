@@ -6,8 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import Inbox, assert_same_rows, at, bar, database, frame, pandas_of, values
-from tests.test_estimates import stored_returns, unit_vectors
+from tests.support import (
+    Inbox,
+    assert_same_rows,
+    at,
+    bar,
+    database,
+    frame,
+    pandas_of,
+    stored_returns,
+    unit_vectors,
+    values,
+)
 from tickloom.models.clusters import cluster_profiles
 from tickloom.models.factors import factor_loadings
 from tickloom.models.forecast import forecast_volumes, warn_of_anomalies

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.aliases import named
 from tickloom.operators.codec import encode_ticks
 from tickloom.operators.quotes import latest_quotes, quotes_to_ticks, unusable_quotes
-from tickloom.schemas import MESSAGE, TOPIC_POSITION
+from tickloom.schemas import MESSAGE
 from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import materialize
 from tickloom.sources.sinks import AppendTable
@@ -48,7 +48,7 @@ def check_resumption(messages: DataFrame, topic: Topic, folder: str) -> DataFram
 
     catch_up()
     for delivery in DailyReplay(messages, "received_at", f"{folder}/deliveries").land():
-        topic.publish(read_table(topic.spark, delivery, MESSAGE), *TOPIC_POSITION.names)
+        topic.publish(read_table(topic.spark, delivery, MESSAGE))
         catch_up()
 
     def digests(records: DataFrame, side: int) -> DataFrame:

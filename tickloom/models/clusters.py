@@ -43,8 +43,8 @@ def cluster_profiles(bars: DataFrame, clusters: int = 4, starts: int = 4) -> Clu
     profiles, sizes = materialize_measured(daily_profiles(bars), symbols=F.count("*"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if sizes["symbols"]:
-        # The row solver also copes with fewer distinct profiles than clusters.
-        k_means = partial(KMeans, k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
+        # Each seeding step finds at least one new centre while there is one. The row solver copes if they run out.
+        k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
         fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
         models = concurrently(bars.sparkSession, *fits)
         models.sort(key=lambda model: model.summary.trainingCost)

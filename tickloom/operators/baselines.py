@@ -53,13 +53,9 @@ def with_running_baseline(bars: DataFrame, earlier: DataFrame | None = None) ->
         position=F.unix_micros("window_start"),
         totals={"_volume": (F.sum, F.col("total_volume")), "_bars": (F.sum, F.lit(1))},
         behind=1,
+        opening=None if earlier is None else earlier.selectExpr("symbol", "volume_sum _volume", "bar_count _bars"),
     )
-    if earlier is None:
-        return running.selectExpr(*bars.columns, "_volume / _bars AS avg_volume")
-    return running.join(earlier.selectExpr("symbol", "bar_count", "volume_sum"), "symbol", "left").selectExpr(
-        *bars.columns,
-        "try_divide(nvl(_volume, 0) + nvl(volume_sum, 0), nvl(_bars, 0) + nvl(bar_count, 0)) AS avg_volume",
-    )
+    return running.selectExpr(*bars.columns, "_volume / _bars AS avg_volume")
 
 
 def spike_free_baselines(

@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.aliases import named
 from tickloom.functions.clock import micros, period_no
 
 BLOCK = "_block"
@@ -42,6 +43,7 @@ def with_running_totals(
     position: Column,
     totals: Mapping[str, Total],
     behind: int = 0,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over all of a key's rows whose position is at most the row's own minus ``behind``.
 
@@ -51,6 +53,7 @@ def with_running_totals(
         totals: For each new column, ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
         behind: 0 to include the row and its ties, 1 for strictly earlier rows. Earlier blocks always
             count in full.
+        opening: The keys and totals of any history that precedes all of ``rows``.
     """
     placed = rows.withColumns(
         {BLOCK: block, _POSITION: position, **{name: value for name, (_, value) in totals.items()}}
@@ -60,12 +63,11 @@ def with_running_totals(
     def over(frame: WindowSpec) -> dict[str, Column]:
         return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
 
+    blocks = placed.groupBy(*keys, BLOCK).agg(*named(**aggregates))
+    if opening is not None:
+        blocks = blocks.unionByName(opening, allowMissingColumns=True)
     # Each block gets one extra row with the totals of the blocks before it. Its null position sorts first.
-    carried = (
-        placed.groupBy(*keys, BLOCK)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .withColumns(over(earlier_blocks(keys)))
-    )
+    carried = blocks.withColumns(over(earlier_blocks(keys)))
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(_POSITION)
     return (
         placed.unionByName(carried, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from tickloom.functions.clock import MINUTE, period_no, utc_date
 from tickloom.functions.symbols import symbol_of
 from tickloom.operators.anomalies import is_price_move
 from tickloom.operators.graphs import connected_components, page_rank
-from tickloom.operators.joins import salted_join
+from tickloom.operators.joins import lookup_side, salted_join
 from tickloom.operators.returns import MIN_RETURNS
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import materialize
@@ -121,7 +121,7 @@ def comovement_groups(symbols: DataFrame, correlations: DataFrame, threshold: fl
         .transform(materialize)
     )
     groups = members.groupBy("component").agg(*named(group_symbol="min(symbol)", group_size="count(*)"))
-    return members.join(groups, "component").selectExpr("symbol", "group_symbol", "group_size", "links")
+    return members.join(lookup_side(groups), "component").selectExpr("symbol", "group_symbol", "group_size", "links")
 
 
 def leader_ranks(

@@ -13,7 +13,7 @@ _NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from the plans that use it."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where("false")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
