@@ -4,10 +4,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.awkward_market import awkward_market, write_market
 from tickloom.session import build_session
 
+# Every example runs Spark jobs, so there are few of them and none has a time limit.
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ import math
 from datetime import UTC, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, frame, values
@@ -113,7 +113,6 @@ TICKS = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(TICKS, min_size=1, max_size=30))
 def test_decoding_undoes_encoding(spark, ticks):
     original = frame(spark, ticks, TICK)

@@ -122,7 +122,7 @@ def test_a_symbol_spelled_all_is_an_ordinary_one(bars):
 
 def test_the_dashboard_works_before_the_first_anomaly_and_without_some_columns(spark, bars, tmp_path):
     store(bars.drop("tick_count", "exchange"), f"{tmp_path}/bars")
-    tables = reporting.refresh_dashboard(spark, f"{tmp_path}/bars", f"{tmp_path}/none", str(tmp_path), "AAA", 5)
+    tables = reporting.Dashboard(spark, f"{tmp_path}/bars", f"{tmp_path}/none", str(tmp_path)).refresh("AAA", 5)
     assert [row.symbol for row in tables["symbols"].collect()] == ["AAA", "All"]
     assert values(tables["newest_bars"], "selection") == ["AAA"] * 5
     assert values(tables["summary"], "close_price", "total_anomalies") == [(101, 0)]

@@ -4,6 +4,8 @@ import math
 from datetime import timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, bar, frame, tick, values
 from tickloom.operators.anomalies import detect_anomalies, flagged, score_delivery
@@ -72,6 +74,28 @@ def test_bars_follow_event_time_not_row_order(bronze):
     ]
 
 
+ANY_TICK = st.builds(
+    tick,
+    time=st.integers(-90, 90).map(lambda second: at("00:00") + timedelta(seconds=second)),
+    price=st.none() | st.sampled_from([math.nan, math.inf, 0.0]) | st.floats(0.01, 1e6),
+    volume=st.integers(-1, 2**40),
+    symbol=st.sampled_from(["A", "a", "", None]),
+    exchange=st.sampled_from(["NSE", None]),
+)
+
+
+@given(st.lists(ANY_TICK, min_size=10, max_size=80))
+def test_cleaning_is_idempotent_and_bars_conserve_its_ticks(spark, ticks):
+    bronze = frame(spark, ticks, LANDED_TICK)
+    silver = clean_ticks(bronze)
+    assert_same_rows(clean_ticks(bronze.union(frame(spark, reversed(ticks), LANDED_TICK))), silver)
+    bars, volumes = gold_bars(silver).collect(), values(silver, "volume")
+    assert sum(row.tick_count for row in bars) == len(volumes)
+    assert sum(row.total_volume for row in bars) == sum(volumes)
+    for row in bars:
+        assert all(row.low_price <= price <= row.high_price for price in (row.open_price, row.close_price))
+
+
 def test_bars_can_be_wider(bronze):
     hourly = gold_bars(clean_ticks(bronze), timedelta(hours=1)).where("symbol = 'AAA'")
     assert values(hourly, "window_end", "avg_price", "tick_count") == [(at("11:00"), 101.2, 5)]

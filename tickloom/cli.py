@@ -128,9 +128,10 @@ def report(spark: SparkSession, options: Options) -> None:
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Print one selection's dashboard panels, or with --output store the tables behind the dashboard."""
     gold, selection = (options.bars, options.anomalies), (options.symbol, options.limit)
+    stored = reporting.Dashboard(spark, *gold, options.output) if options.output else None
     for _ in _repeated(options.repeat):
-        if options.output:
-            reporting.refresh_dashboard(spark, *gold, options.output, *selection)
+        if stored:
+            stored.refresh(*selection)
         else:
             _show(reporting.dashboard_page(*reporting.read_gold(spark, *gold), *selection), options.limit)
 

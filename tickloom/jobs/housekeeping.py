@@ -11,7 +11,7 @@ from tickloom.operators.codec import dead_letters
 from tickloom.schemas import LANDED_TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import materialize
-from tickloom.sources.sinks import PartitionedTable, store, store_all
+from tickloom.sources.sinks import PartitionedTable, SnapshotFolder, store
 
 
 class ArchiveMismatch(RuntimeError):
@@ -20,8 +20,8 @@ class ArchiveMismatch(RuntimeError):
 
 def quarantine(bronze: DataFrame, folder: str, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """Split bronze into the tables ``valid`` and ``quarantine``. Every row lands in exactly one."""
-    parts = {"valid": valid_ticks(bronze, settings), "quarantine": rejected_ticks(bronze, settings)}
-    return store_all(bronze.sparkSession, parts, folder)
+    tables = SnapshotFolder(bronze.sparkSession, folder)
+    return tables.replace(valid=valid_ticks(bronze, settings), quarantine=rejected_ticks(bronze, settings))
 
 
 def set_aside_dead_letters(messages: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The gold report, the dashboard's tables and the watch-list digests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tickloom.operators import reports, views
 from tickloom.operators.peers import daily_digests
 from tickloom.schemas import ANOMALY, BAR
 from tickloom.sources.scratch import materialize
-from tickloom.sources.sinks import PartitionedTable, current_path, store, store_all
+from tickloom.sources.sinks import PartitionedTable, SnapshotFolder, current_path
 from tickloom.sources.tables import preview, read_stored_columns
 
 
@@ -26,13 +28,16 @@ def write_report(bars: DataFrame, anomalies: DataFrame, folder: str) -> dict[str
     """Print a preview of both tables, and store the report's sections under their names in ``folder``."""
     preview(bars, "Bars")
     preview(anomalies, "Anomalies")
-    sections = {
-        "symbol_summary": reports.symbol_summary(bars),
-        "busiest_bars": reports.top_bars(bars, "total_volume"),
-        "anomaly_counts": reports.anomaly_counts(anomalies),
-        "record_counts": reports.record_counts(bars, anomalies),
-    }
-    return store_all(bars.sparkSession, sections, folder)
+    sections = SnapshotFolder(bars.sparkSession, folder).replace(
+        symbol_summary=reports.symbol_summary(bars),
+        busiest_bars=reports.top_bars(bars, "total_volume"),
+        anomaly_counts=reports.anomaly_counts(anomalies),
+        record_counts=reports.record_counts(bars, anomalies),
+    )
+    # Spark does not read a table's files in the order in which it wrote them.
+    for name, measure in (("symbol_summary", "total_volume"), ("anomaly_counts", "anomaly_count")):
+        sections[name] = reports.highest_first(sections[name], measure)
+    return sections
 
 
 def dashboard_page(
@@ -50,32 +55,30 @@ def dashboard_page(
     }
 
 
-def refresh_dashboard(
-    spark: SparkSession,
-    bars_path: str,
-    anomalies_path: str,
-    folder: str,
-    symbol: str | None = None,
-    limit: int = views.DEFAULT_ROWS,
-) -> dict[str, DataFrame]:
-    """Store what a dashboard shows, for one ``symbol`` or for every selection, as tables in ``folder``.
+class Dashboard:
+    """The small tables behind a dashboard, so that a page reads a few rows and never the bar table."""
 
-    A page then reads a few rows per selection, never the bar table.
-    """
-    bars, all_anomalies = read_gold(spark, bars_path, anomalies_path)
-    anomalies = views.for_symbol(all_anomalies, symbol)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        selections = views.newest_per_selection(rows, limit)
-        return selections if symbol is None else selections.where(F.col("selection") == symbol)
-
-    newest_bars = store(newest(views.for_symbol(bars, symbol)), f"{folder}/newest_bars")
-    others = {
-        "symbols": views.symbols(newest_bars if symbol is None else bars),
-        "newest_anomalies": newest(anomalies),
-        "summary": views.summary_per_selection(newest_bars, anomalies),
-    }
-    return {"newest_bars": newest_bars, **store_all(spark, others, folder)}
+    def __init__(self, spark: SparkSession, bars_path: str, anomalies_path: str, folder: str):
+        self._read_gold = partial(read_gold, spark, bars_path, anomalies_path)
+        self._tables = SnapshotFolder(spark, folder)
+
+    def refresh(self, symbol: str | None = None, limit: int = views.DEFAULT_ROWS) -> dict[str, DataFrame]:
+        """Store and return the tables for one ``symbol``, or without one for every selection."""
+        bars, all_anomalies = self._read_gold()
+        anomalies = views.for_symbol(all_anomalies, symbol)
+
+        def newest(rows: DataFrame) -> DataFrame:
+            selections = views.newest_per_selection(rows, limit)
+            return selections if symbol is None else selections.where(F.col("selection") == symbol)
+
+        tables = self._tables.replace(
+            newest_bars=newest(views.for_symbol(bars, symbol)), newest_anomalies=newest(anomalies)
+        )
+        tables |= self._tables.replace(
+            summary=views.summary_per_selection(tables["newest_bars"], anomalies),
+            symbols=views.symbols(tables["newest_bars"] if symbol is None else bars),
+        )
+        return tables | {"symbols": tables["symbols"].orderBy("symbol")}
 
 
 def post_digests(watchlists: DataFrame, anomalies: DataFrame, path: str) -> DataFrame:

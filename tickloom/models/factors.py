@@ -39,6 +39,7 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     if not start["symbols"]:
         return vectors.selectExpr("symbol", "return_count", "0D AS loading", "0D AS explained_share")
 
+    # Seen from the orthonormal ``basis``, the cosine matrix is tridiagonal. Each step adds a row to it.
     diagonal, couplings, sums = [], [], []
     direction = f"image / {math.sqrt(start['squares'])!r}D"
     while True:
@@ -59,6 +60,7 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         diagonal.append(step["along"])
         sums.append(step["total"])
         values, mixes = np.linalg.eigh(np.diag(diagonal) + np.diag(couplings, -1))
+        # The part of the image that lies outside the basis is the next direction; its length is the coupling.
         previous = couplings[-1] if couplings else 0.0
         coupling = math.sqrt(max(step["squares"] - step["along"] ** 2 - previous**2, 0.0))
         if coupling * abs(mixes[-1, -1]) <= tolerance * values[-1]:
@@ -67,6 +69,7 @@ def factor_loadings(returns: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         direction = f"(image - {step['along']!r}D * weight - {behind}) / {coupling!r}D"
         couplings.append(coupling)
 
+    # The small matrix's top eigenvector mixes the basis into loadings, signed so that they sum to at least 0.
     mix = mixes[:, -1] * math.copysign(1.0, mixes[:, -1] @ sums)
     return vectors.selectExpr(
         "symbol",

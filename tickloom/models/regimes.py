@@ -5,7 +5,7 @@ price barely moves. Every UTC date is a sequence of its own, so Baum-Welch runs
 passes on the dates in parallel and adds up a dozen numbers per iteration.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +18,13 @@ from tickloom.functions.clock import DAY, period_no
 from tickloom.operators.returns import blocked_returns
 from tickloom.sources.scratch import materialize_measured
 
-# One basis point is added to every return's size, so that an unchanged price has a logarithm.
-RETURN_FLOOR = 1e-4
+# A return's size is ln(1 + its basis points), so an unchanged price has size zero.
+RETURN_UNIT = 1e-4
 
 MIN_VARIANCE = 1e-6
 
+_COUNTS = ("openings", "moves", "minutes", "totals", "squares", "likelihood")
+
 
 class Regimes(NamedTuple):
     """The model's parameters, by state. The states share one variance, so the higher mean is turbulent."""
@@ -39,53 +41,32 @@ def label_regimes(bars: DataFrame, max_iterations: int = 50, tolerance: float =
     ``threshold_factor`` is the regime's typical move over the overall one. Multiplying a price threshold
     by it makes the threshold follow the regime.
     """
-    sizes = blocked_returns(bars).selectExpr("window_start", f"ln(abs(log_return) + {RETURN_FLOOR}D) AS size")
-    minutes = (
-        bars.select("window_start")
-        .unionByName(sizes, allowMissingColumns=True)
-        .groupBy("window_start")
-        .agg(*named(level="avg(size)"))
-    )
     days, overall = materialize_measured(
-        minutes.groupBy(period_no("window_start", DAY).alias("day")).agg(
-            *named(
-                minutes="sort_array(collect_list(struct(window_start, level)))",
-                observed="count(level)",
-                total="sum(level)",
-                squares="sum(level * level)",
-            )
-        ),
-        observed=F.sum("observed"),
-        mean=F.expr("try_divide(sum(total), sum(observed))"),
-        mean_square=F.expr("try_divide(sum(squares), sum(observed))"),
-    )
-    mean = overall["mean"] or 0.0
-    variance = max((overall["mean_square"] or 0.0) - mean**2, MIN_VARIANCE)
-    model = Regimes(
-        opening=np.array([0.5, 0.5]),
-        transitions=np.array([[0.95, 0.05], [0.05, 0.95]]),
-        means=mean + np.sqrt(variance / 2) * np.array([-1.0, 1.0]),
-        variance=variance / 2,
+        _daily_levels(bars),
+        observed=F.expr("coalesce(sum(observed), 0)"),
+        mean=F.expr("coalesce(try_divide(sum(total), sum(observed)), 0)"),
+        mean_square=F.expr("coalesce(try_divide(sum(squares), sum(observed)), 0)"),
     )
-    likelihood = -np.inf
+    model, likelihood = _first_guess(overall["mean"], overall["mean_square"]), -np.inf
     for _ in range(max_iterations if overall["observed"] else 0):
-        previous, (model, likelihood) = likelihood, _improve(days, model)
+        previous = likelihood
+        model, likelihood = _improve(days, model)
         if likelihood - previous < tolerance * overall["observed"]:
             break
 
     calm, turbulent = np.argsort(model.means)
+    factors = np.exp(model.means - overall["mean"]).tolist()
 
     @F.pandas_udf("array<double>")
     def turbulence(levels: pd.Series) -> pd.Series:
         return levels.map(lambda day: smooth(day, model)[0][:, turbulent])
 
-    factors = np.exp(model.means - mean).tolist()
     return (
         days.withColumn("chance", turbulence("minutes.level"))
         .selectExpr("inline(arrays_zip(minutes, chance))")
         .selectExpr(
             "minutes.window_start",
-            f"greatest(exp(minutes.level) - {RETURN_FLOOR}D, 0 * minutes.level) * 100 AS typical_move_pct",
+            f"expm1(minutes.level) * {RETURN_UNIT}D * 100 AS typical_move_pct",
             "chance AS turbulent_probability",
             "IF(chance > 0.5, 'turbulent', 'calm') AS regime",
             f"IF(chance > 0.5, {factors[turbulent]!r}D, {factors[calm]!r}D) AS threshold_factor",
@@ -93,6 +74,37 @@ def label_regimes(bars: DataFrame, max_iterations: int = 50, tolerance: float =
     )
 
 
+def _daily_levels(bars: DataFrame) -> DataFrame:
+    """One row per UTC date with its at most 1,440 minutes in order. A minute without returns has no level."""
+    sizes = blocked_returns(bars).selectExpr("window_start", f"log1p(abs(log_return) / {RETURN_UNIT}D) AS size")
+    return (
+        bars.select("window_start")
+        .unionByName(sizes, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(*named(level="avg(size)"))
+        .groupBy(period_no("window_start", DAY).alias("day"))
+        .agg(
+            *named(
+                minutes="sort_array(collect_list(struct(window_start, level)))",
+                observed="count(level)",
+                total="sum(level)",
+                squares="sum(level * level)",
+            )
+        )
+    )
+
+
+def _first_guess(mean: float, mean_square: float) -> Regimes:
+    """Two lasting states, far enough apart to explain half of the levels' variance."""
+    half_variance = max((mean_square - mean**2) / 2, MIN_VARIANCE)
+    return Regimes(
+        opening=np.array([0.5, 0.5]),
+        transitions=np.array([[0.95, 0.05], [0.05, 0.95]]),
+        means=mean + np.sqrt(half_variance) * np.array([-1.0, 1.0]),
+        variance=half_variance,
+    )
+
+
 def smooth(levels: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, float]:
     """One date's state probabilities by minute, its expected transitions, and its log likelihood.
 
@@ -119,27 +131,37 @@ def smooth(levels: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray,
     return np.clip(forward * backward, 0, 1), moves, np.log(scales).sum() + peaks.sum()
 
 
-def _expected_counts(levels: np.ndarray, model: Regimes) -> np.ndarray:
+def _expected_counts(levels: np.ndarray, model: Regimes) -> dict[str, np.ndarray]:
+    """What one date contributes to each sum that the next parameters are made from."""
     states, moves, likelihood = smooth(levels, model)
     seen = ~np.isnan(levels)
-    powers = np.vander(levels[seen], 3, increasing=True).T @ states[seen]
-    return np.concatenate([states[0], moves.ravel(), powers.ravel(), [likelihood]])
+    return {
+        "openings": states[0],
+        "moves": moves.ravel(),
+        "minutes": states[seen].sum(axis=0),
+        "totals": levels[seen] @ states[seen],
+        "squares": levels[seen] ** 2 @ states[seen],
+        "likelihood": np.array([likelihood]),
+    }
+
+
+def _summed(counts: Sequence[Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {name: np.sum([part[name] for part in counts], axis=0) for name in _COUNTS}
 
 
 def _improve(days: DataFrame, model: Regimes) -> tuple[Regimes, float]:
     """One Baum-Welch iteration: the new parameters, and the log likelihood of the old ones."""
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = [_expected_counts(day, model) for batch in batches for day in batch["level"]]
-        if counts:
-            yield pd.DataFrame({"counts": [np.sum(counts, axis=0)]})
-
-    per_task = days.select("minutes.level").mapInPandas(add_up, "counts array<double>").collect()
-    counts = np.sum([row["counts"] for row in per_task], axis=0)
-    # One imagined observation of everything keeps all probabilities above zero.
-    opening, moves = counts[:2] + 1, counts[2:6].reshape(2, 2) + 1
-    weights, totals, squares = counts[6:12].reshape(3, 2)
-    means = np.divide(totals, weights, out=model.means.copy(), where=weights > 0)
-    variance = max((squares - weights * means**2).sum() / weights.sum(), MIN_VARIANCE)
-    improved = Regimes(opening / opening.sum(), moves / moves.sum(axis=1, keepdims=True), means, variance)
-    return improved, counts[12]
+        if counts := [_expected_counts(day, model) for batch in batches for day in batch["level"]]:
+            yield pd.DataFrame([_summed(counts)])
+
+    per_task = days.select("minutes.level").mapInPandas(add_up, ", ".join(f"{n} array<double>" for n in _COUNTS))
+    sums = _summed(per_task.collect())
+    # One imagined observation of every opening and move keeps all probabilities above zero.
+    openings, moves = sums["openings"] + 1, sums["moves"].reshape(2, 2) + 1
+    minutes = sums["minutes"]
+    means = np.divide(sums["totals"], minutes, out=model.means.copy(), where=minutes > 0)
+    variance = max((sums["squares"] - minutes * means**2).sum() / minutes.sum(), MIN_VARIANCE)
+    improved = Regimes(openings / openings.sum(), moves / moves.sum(axis=1, keepdims=True), means, variance)
+    return improved, sums["likelihood"][0]

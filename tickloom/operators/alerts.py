@@ -24,6 +24,8 @@ ACTIVE_MINUTE = schema(symbol=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP,
 # An epoch minute before any timestamp.
 _NEVER = -(2**48)
 
+_NO_ALERTS = "CAST(array() AS ARRAY<STRUCT<minute BIGINT, anomaly_type STRING, suppressed BIGINT>>)"
+
 
 def throttle(scored: DataFrame, cooldowns: DataFrame, wait: timedelta = 15 * MINUTE) -> DataFrame:
     """Pick from classified bars the flagged minutes that come at least ``wait`` after the last one picked.
@@ -35,43 +37,47 @@ def throttle(scored: DataFrame, cooldowns: DataFrame, wait: timedelta = 15 * MIN
     Returns a row per symbol and block, for :func:`sent_alerts` and :func:`cooldowns_after`.
     """
     minutes = wait // MINUTE
-    flags = (
-        scored.where("anomaly_type IS NOT NULL")
-        .groupBy("symbol", period_no("window_start", MINUTE).alias("minute"))
-        .agg(anomaly_type(F.expr(f"any({IS_PRICE})"), F.expr(f"any({IS_VOLUME})")).alias("anomaly_type"))
-    )
-    blocks = flags.groupBy("symbol", F.expr(f"floor(minute / {BAR_BLOCK // MINUTE}) AS {BLOCK}")).agg(
-        *named(flags="sort_array(collect_list(struct(minute, anomaly_type)))")
-    )
-    is_due = f"flag.minute - state.last_alert >= {minutes}"
-    cases = f"""transform(slice(flags, 1, {minutes}), opener -> struct(opener.minute AS first_alert, aggregate(
-        flags,
-        struct(opener.minute - {minutes} AS last_alert, 0L AS suppressed),
-        (state, flag) -> IF({is_due},
-            struct(flag.minute AS last_alert, 0L AS suppressed),
-            struct(state.last_alert AS last_alert, state.suppressed + 1 AS suppressed))) AS outcome))"""
+    blocks = _flagged_minutes(scored)
 
     def cross_block(state: Column, block: Column) -> Column:
         possible = F.filter(block["cases"], lambda case: case["first_alert"] - state["last_alert"] >= minutes)
         all_suppressed = state.withField("suppressed", state["suppressed"] + block["flagged"])
         return F.coalesce(F.get(possible, 0)["outcome"], all_suppressed)
 
-    stored = F.expr(f"struct(nvl(last_alert, {_NEVER}L) AS last_alert, nvl(suppressed, 0L) AS suppressed)")
+    outcome = _walk(f"opener.minute - {minutes}", "0L", minutes, keep_alerts=False)
+    cases = f"transform(slice(flags, 1, {minutes}), opener -> struct(opener.minute first_alert, {outcome} outcome))"
+    stored = F.expr(_state(f"nvl(last_alert, {_NEVER}L)", "nvl(suppressed, 0L)", _NO_ALERTS))
     entries = (
         blocks.selectExpr("symbol", BLOCK, f"struct({cases} AS cases, size(flags) AS flagged) AS summary")
         .join(cooldowns, "symbol", "left")
-        .select("symbol", BLOCK, fold_earlier_blocks(["symbol"], F.col("summary"), stored, cross_block))
-        .toDF("symbol", BLOCK, "entry")
+        .withColumn("entry", fold_earlier_blocks(["symbol"], F.col("summary"), stored, cross_block))
     )
-    no_alerts = "CAST(array() AS ARRAY<STRUCT<minute BIGINT, anomaly_type STRING, suppressed BIGINT>>)"
+    walk = _walk("entry.last_alert", "entry.suppressed", minutes, keep_alerts=True)
+    return blocks.join(entries, ["symbol", BLOCK]).selectExpr("symbol", f"{walk} AS walk")
+
+
+def _flagged_minutes(scored: DataFrame) -> DataFrame:
+    """Per symbol and block, the ``flags``: each minute with an anomaly on any exchange, in order."""
+    return (
+        scored.where("anomaly_type IS NOT NULL")
+        .groupBy("symbol", period_no("window_start", MINUTE).alias("minute"))
+        .agg(anomaly_type(F.expr(f"any({IS_PRICE})"), F.expr(f"any({IS_VOLUME})")).alias("anomaly_type"))
+        .groupBy("symbol", F.expr(f"floor(minute / {BAR_BLOCK // MINUTE}) AS {BLOCK}"))
+        .agg(*named(flags="sort_array(collect_list(struct(minute, anomaly_type)))"))
+    )
+
+
+def _state(last_alert: str, suppressed: str, alerts: str) -> str:
+    return f"struct({last_alert} AS last_alert, {suppressed} AS suppressed, {alerts} AS alerts)"
+
+
+def _walk(last_alert: str, suppressed: str, wait_minutes: int, keep_alerts: bool) -> str:
+    """SQL that takes a cooldown through one block's ``flags``."""
     alert = "struct(flag.minute AS minute, flag.anomaly_type AS anomaly_type, state.suppressed AS suppressed)"
-    walk = f"""aggregate(
-        flags,
-        struct(entry.last_alert, entry.suppressed, {no_alerts} AS alerts),
-        (state, flag) -> IF({is_due},
-            struct(flag.minute AS last_alert, 0L AS suppressed, array_append(state.alerts, {alert}) AS alerts),
-            struct(state.last_alert AS last_alert, state.suppressed + 1 AS suppressed, state.alerts AS alerts)))"""
-    return blocks.join(entries, ["symbol", BLOCK]).selectExpr("symbol", BLOCK, f"{walk} AS walk")
+    send = _state("flag.minute", "0L", f"array_append(state.alerts, {alert})" if keep_alerts else "state.alerts")
+    suppress = _state("state.last_alert", "state.suppressed + 1", "state.alerts")
+    step = f"(state, flag) -> IF(flag.minute - state.last_alert >= {wait_minutes}, {send}, {suppress})"
+    return f"aggregate(flags, {_state(last_alert, suppressed, _NO_ALERTS)}, {step})"
 
 
 def sent_alerts(throttled: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, period_no
 from tickloom.functions.numbers import magnitude
+from tickloom.operators.joins import lookup_side
 from tickloom.operators.ordered import with_running_totals
 from tickloom.operators.ranking import top_per
 from tickloom.settings import DEFAULTS, Settings
@@ -46,6 +47,8 @@ def with_running_baseline(bars: DataFrame, earlier: DataFrame | None = None) ->
 
     ``earlier`` holds the totals of history that precedes all of ``bars``.
     """
+    if earlier is not None:
+        earlier = earlier.selectExpr("symbol", "volume_sum AS _volume", "bar_count AS _bars")
     running = with_running_totals(
         bars,
         ["symbol"],
@@ -53,7 +56,7 @@ def with_running_baseline(bars: DataFrame, earlier: DataFrame | None = None) ->
         position=F.unix_micros("window_start"),
         totals={"_volume": (F.sum, F.col("total_volume")), "_bars": (F.sum, F.lit(1))},
         behind=1,
-        opening=None if earlier is None else earlier.selectExpr("symbol", "volume_sum _volume", "bar_count _bars"),
+        opening=earlier,
     )
     return running.selectExpr(*bars.columns, "_volume / _bars AS avg_volume")
 
@@ -68,6 +71,8 @@ def spike_free_baselines(
     one walk down those levels instead of a scan of the bars each. The walk goes a chunk of levels at a
     time and skips the chunks that a removal takes whole.
     """
+    if settings.volume_threshold <= 1:
+        raise ValueError("A volume threshold of 1 or less would remove every bar")
     chunks = materialize(_volume_level_chunks(bars, settings.volume_threshold, chunk_size))
     start = "struct(double('Infinity') AS spike_from, 0 AS rounds, levels[0] AS kept) AS walk"
     candidates = chunks.selectExpr("*", "levels[0] AS raw", start)
@@ -81,7 +86,8 @@ def spike_free_baselines(
         finished.append(walked.where("NOT walk.kept.is_spike"))
         if not progress["unfinished"]:
             break
-        candidates = walked.join(chunks, "symbol").where("walk.kept.is_spike AND least_volume < walk.spike_from")
+        unfinished = lookup_side(walked.where("walk.kept.is_spike"))
+        candidates = chunks.join(unfinished, "symbol").where("least_volume < walk.spike_from")
     return reduce(DataFrame.unionByName, finished).selectExpr(
         "symbol",
         "raw.volume_sum / raw.bar_count AS raw_avg_volume",

@@ -11,6 +11,11 @@ from tickloom.schemas import LISTING
 TOP_BARS = 10
 
 
+def highest_first(per_symbol: DataFrame, measure: str) -> DataFrame:
+    """Rows in descending order of ``measure``, with ties by symbol."""
+    return per_symbol.orderBy(F.desc(measure), "symbol")
+
+
 def symbol_summary(bars: DataFrame) -> DataFrame:
     """Price and volume per symbol, highest volume first. The mean price gives every bar equal weight."""
     figures = named(
@@ -20,13 +25,12 @@ def symbol_summary(bars: DataFrame) -> DataFrame:
         total_volume="sum(total_volume)",
         bar_count="count(*)",
     )
-    return bars.groupBy("symbol").agg(*figures).orderBy(F.desc("total_volume"), "symbol")
+    return highest_first(bars.groupBy("symbol").agg(*figures), "total_volume")
 
 
 def anomaly_counts(anomalies: DataFrame) -> DataFrame:
     """The number of anomalies of each symbol that has any, highest first."""
-    counts = anomalies.groupBy("symbol").agg(*named(anomaly_count="count(*)"))
-    return counts.orderBy(F.desc("anomaly_count"), "symbol")
+    return highest_first(anomalies.groupBy("symbol").agg(*named(anomaly_count="count(*)")), "anomaly_count")
 
 
 def symbol_scorecard(summary: DataFrame, counts: DataFrame) -> DataFrame:

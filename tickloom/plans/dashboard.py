@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.reporting import refresh_dashboard
+from tickloom.jobs.reporting import Dashboard
 from tickloom.operators import views
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.plans import shared_sql as sql
@@ -24,7 +24,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dashboard")
     anomalies = f"{folder}/anomalies"
     store(detect_anomalies(load(spark, data_dir, "minute_bars")), anomalies)
-    return refresh_dashboard(spark, table_path(data_dir, "minute_bars"), anomalies, folder)["summary"]
+    return Dashboard(spark, table_path(data_dir, "minute_bars"), anomalies, folder).refresh()["summary"]
 
 
 DASHBOARD_REFRESH_SQL = f"""

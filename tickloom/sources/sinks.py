@@ -210,6 +210,23 @@ class PartitionedTable(_ReplacingTable):
         return set(self.partitions(versions).values())
 
 
+class SnapshotFolder:
+    """Snapshot tables under one folder, each in a subfolder of its name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._tables: dict[str, SnapshotTable] = {}
+
+    def replace(self, **contents: DataFrame) -> dict[str, DataFrame]:
+        """Replace the named tables side by side, and return them as stored."""
+        for name, rows in contents.items():
+            if name not in self._tables or self._tables[name].schema != rows.schema:
+                self._tables[name] = SnapshotTable(self._spark, f"{self._path}/{name}", rows.schema)
+        concurrently(self._spark, *(partial(self._tables[name].replace, rows) for name, rows in contents.items()))
+        return {name: self._tables[name].read() for name in contents}
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes`` together with the stored rows whose key they lack. Null keys match each other."""
     key = F.struct(*keys)
@@ -238,12 +255,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """:func:`store` several tables side by side, each under its name in ``folder``."""
-    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, *writes)))
-
-
 def current_path(spark: SparkSession, path: str) -> str:
     """The folder to read for ``path``: the newest version of a snapshot table, else the path itself."""
     table = SnapshotTable(spark, path, StructType())

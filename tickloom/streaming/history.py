@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tickloom.sources.sinks import SnapshotTable
 # The partition folders of a streamed bar table.
 TRADE_DATE = "trade_date"
 
+# The rollup is brought up to date on the first request and after every so many more.
 ROLLUP_EVERY = 6
 
 
@@ -31,17 +33,17 @@ class VolumeHistory:
         self._rollup = SnapshotTable(spark, rollup_path, schema(VOLUME_TOTALS, cutoff=LONG))
         stored = self._rollup.read().first() if self._rollup.numbers() else None
         self._rolled_up_to = stored["cutoff"] if stored else None
-        self._requests = 0
+        self._requests = count()
 
     def totals_before(self, cutoff: int) -> DataFrame:
         """Each symbol's totals over the stored bars that start before ``cutoff``, in epoch microseconds."""
-        self._requests += 1
+        is_due = next(self._requests) % self._every == 0
         is_stale = self._rolled_up_to is not None and cutoff < self._rolled_up_to
         if is_stale or self._rolled_up_to is None:
             totals = volume_totals(self._bars(None, cutoff))
         else:
             totals = volume_totals(self._bars(self._rolled_up_to, cutoff), self._rollup.read())
-        if is_stale or self._requests % self._every == 1 % self._every:
+        if is_stale or is_due:
             self._rollup.replace(totals.withColumn("cutoff", F.lit(cutoff).cast("long")))
             self._rolled_up_to = cutoff
             return self._rollup.read()
