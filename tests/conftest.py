@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the folders of market data that they read."""
 
+import gc
 import os
 from pathlib import Path
 
@@ -16,6 +17,11 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_unconfigure():
+    # Hypothesis leaves a collector hook that keeps all modules alive, which DuckDB reports as a leak at exit.
+    gc.callbacks.clear()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

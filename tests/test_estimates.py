@@ -113,14 +113,15 @@ def test_similar_symbols(spark, data_dir):
     assert recall(pandas_of(estimates.approx_similar_symbols(spark, data_dir)), stored_returns(data_dir)) == 1
 
 
-def test_similar_symbols_are_found_when_only_nearby_cells_are_searched(spark):
+@pytest.mark.parametrize("sector_strength", [1, 0], ids=["clear sectors", "pure noise"])
+def test_similar_symbols_are_found_when_only_nearby_cells_are_searched(spark, sector_strength):
     random = np.random.default_rng(1)
     minutes = random.choice(500_000, size=150, replace=False)
-    sectors = random.normal(size=(40, len(minutes)))
+    sectors = sector_strength * random.normal(size=(40, len(minutes)))
     returns = pd.DataFrame(
         (f"S{stock}", minute, value)
         for stock in range(400)
         for minute, value in zip(minutes, sectors[stock % 40] + random.normal(size=len(minutes)))
     ).set_axis(["symbol", "minute", "log_return"], axis=1)
-    search = Search(cell_size=12, probes=6, tile_size=32)
-    assert recall(pandas_of(nearest_symbols(spark.createDataFrame(returns), search=search)), returns) >= 0.9
+    found = nearest_symbols(spark.createDataFrame(returns), Search(cell_size=20, trial_symbols=100))
+    assert recall(pandas_of(found), returns) >= 0.9

@@ -1,7 +1,8 @@
 """Each stock's nearest neighbours by the cosine of their minute returns, without pairing all stocks.
 
 1. A count sketch folds each symbol's history, however long, into a vector of bounded size.
-2. K-means splits the symbols into cells, and each symbol searches only the cells nearest to it.
+2. K-means splits the symbols into cells, and each symbol searches only the cells nearest to it. A trial
+   search of all cells for a few symbols shows how many that must be.
 3. Cells are cut into tiles of bounded size. A tile is one matrix product and emits only its best matches.
 4. The shortlisted pairs get their exact cosine from the full histories, which decides the ranking.
 """
@@ -32,39 +33,30 @@ MAX_CELLS = 4096
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. More probes and a longer shortlist raise recall and cost.
+    """What to look for, and how hard.
 
     Attributes:
-        cell_size: Mean number of symbols in a cell.
-        probes: Cells that a symbol searches. A market with no more cells than this is searched whole.
-        tile_size: Mean number of symbols on each side of a tile.
+        neighbours: Neighbours wanted for each symbol.
+        recall: Share of the trial's neighbours that the searched cells must hold.
+        trial_symbols: Mean number of symbols in the trial.
         shortlist: Pairs measured exactly for every neighbour wanted.
+        cell_size: Mean number of symbols in a cell, and on each side of a tile.
     """
 
-    cell_size: int = 256
-    probes: int = 16
-    tile_size: int = 256
+    neighbours: int = 5
+    recall: float = 0.95
+    trial_symbols: int = 200
     shortlist: int = 3
+    cell_size: int = 256
 
 
-def nearest_symbols(returns: DataFrame, neighbours: int = 5, search: Search = Search()) -> DataFrame:
-    """For each symbol with enough returns, its ``neighbours`` most similar ones and their true cosines."""
+def nearest_symbols(returns: DataFrame, search: Search = Search()) -> DataFrame:
+    """For each symbol with enough returns, its most similar other ones and their true cosines."""
     returns = materialize(returns)
     sketches, sizes = materialize_measured(_sketches(returns), symbols=F.count("*"))
-    length = neighbours * search.shortlist
-
-    def match(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(tile, length)
-
-    matches = (
-        _tiles(_with_cells(sketches, sizes["symbols"], search, neighbours), search.tile_size)
-        .groupBy("cell", "seeker_shard", "member_shard")
-        .applyInPandas(match, "symbol_a string, symbol_b string, estimate float")
-    )
+    placed = _with_cells(sketches, sizes["symbols"], search)
+    shortlist = materialize(_matches(placed, search.neighbours * search.shortlist, search).select(*PAIR))
     lengths = sketches.select("symbol", "length")
-    shortlist = materialize(
-        top_per(matches, ["symbol_a"], [F.desc("estimate"), "symbol_b"], length).select(*PAIR)
-    )
     # The shortlist's own rows give a cosine of zero to pairs that have no minute in common.
     cosines = (
         paired_returns(packed_returns(returns), shortlist)
@@ -73,14 +65,14 @@ def nearest_symbols(returns: DataFrame, neighbours: int = 5, search: Search = Se
         .agg(*named(product="coalesce(sum(return_a * return_b), 0)"))
         .join(lengths.toDF("symbol_b", "length_b"), "symbol_b")
         .join(lengths.toDF("symbol_a", "length_a"), "symbol_a")
-        .selectExpr("symbol_a AS symbol", "symbol_b AS neighbour", "product / (length_a * length_b) similarity")
+        .selectExpr("symbol_a AS symbol", "symbol_b AS neighbour", "product / (length_a * length_b) AS similarity")
     )
-    ranked = top_per(cosines, ["symbol"], [F.desc("similarity"), "neighbour"], neighbours, "rank_no")
+    ranked = top_per(cosines, ["symbol"], [F.desc("similarity"), "neighbour"], search.neighbours, "rank_no")
     return ranked.select("symbol", "rank_no", "neighbour", "similarity")
 
 
 def _sketches(returns: DataFrame) -> DataFrame:
-    """Each symbol's unit-length sketch, as the ``slots`` that it uses and their ``values``."""
+    """Each symbol's sketch of its unit-length return vector, as the ``slots`` that it uses and their ``values``."""
     return (
         returns.groupBy("symbol", F.expr(f"int(pmod(minute, {SKETCH_SLOTS})) AS slot"))
         .agg(*named(value="sum(IF(xxhash64(minute) < 0, -log_return, log_return))"))
@@ -96,12 +88,23 @@ def _sketches(returns: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(sketches: DataFrame, symbols: int, search: Search, neighbours: int) -> DataFrame:
-    """Add the ``cells`` that a symbol searches, nearest first. It is a member of the first."""
-    wanted = min(math.ceil(symbols / search.cell_size), MAX_CELLS)
-    probes = max(search.probes, neighbours + 1)
-    if wanted <= probes:
-        return sketches.selectExpr("*", "array(0) AS cells")
+def _with_cells(sketches: DataFrame, symbols: int, search: Search) -> DataFrame:
+    """Add the ``home`` cell that a symbol is a member of, and the ``cells`` that it searches."""
+    cells = min(math.ceil(symbols / search.cell_size), MAX_CELLS)
+    # This many occupied cells hold enough other symbols, however small they are.
+    least_probes = search.neighbours + 1
+    if cells <= least_probes:
+        return sketches.selectExpr("*", "0 AS home", "array(0) AS cells")
+
+    ranked = materialize(_rank_cells(sketches, cells)).selectExpr("*", "cells[0] AS home")
+    in_trial = f"abs(xxhash64(symbol) / pow(2, 63)) < {search.trial_symbols} / {symbols}"
+    trial = _matches(ranked.withColumn("cells", F.expr(f"IF({in_trial}, cells, array())")), search.neighbours, search)
+    needed = trial.selectExpr(f"percentile_approx(probe_no, {search.recall})").first()[0] or cells
+    return ranked.withColumn("cells", F.slice("cells", 1, max(needed, least_probes)))
+
+
+def _rank_cells(sketches: DataFrame, cells: int) -> DataFrame:
+    """Find the cells, and give each symbol all occupied ``cells`` in order of their distance from it."""
 
     @F.pandas_udf("array<float>")
     def coarsen(slots: pd.Series, values: pd.Series) -> pd.Series:
@@ -109,62 +112,71 @@ def _with_cells(sketches: DataFrame, symbols: int, search: Search, neighbours: i
 
     coarse = sketches.withColumn("coarse", coarsen("slots", "values"))
     points = materialize(coarse.select(array_to_vector("coarse").alias("features")))
-    model = KMeans(k=wanted, initMode="random", maxIter=5, solver="row", seed=0).fit(points)
+    model = KMeans(k=cells, initMode="random", maxIter=5, solver="row", seed=0).fit(points)
     occupied = np.array(model.summary.clusterSizes[: len(model.clusterCenters())]) > 0
     centres = sketches.sparkSession.sparkContext.broadcast(np.float32(model.clusterCenters())[occupied])
 
     @F.pandas_udf("array<int>")
-    def nearest_cells(points: pd.Series) -> pd.Series:
+    def by_distance(points: pd.Series) -> pd.Series:
         distances = (centres.value**2).sum(axis=1) - 2 * np.stack(points) @ centres.value.T
-        return pd.Series(list(np.argsort(distances, axis=1)[:, :probes].astype(np.int32)))
+        return pd.Series(list(np.argsort(distances, axis=1).astype(np.int32)))
+
+    return coarse.withColumn("cells", by_distance("coarse")).drop("coarse")
+
+
+def _matches(placed: DataFrame, limit: int, search: Search) -> DataFrame:
+    """Each symbol's ``limit`` best matches in its cells, with the ``probe_no`` of the cell that each is in."""
+
+    def match(tile: pd.DataFrame) -> pd.DataFrame:
+        return _match_tile(tile, limit)
 
-    return materialize(coarse.withColumn("cells", nearest_cells("coarse")).drop("coarse"))
+    matches = (
+        _tiles(placed, search.cell_size)
+        .groupBy("cell", "seeker_shard", "member_shard")
+        .applyInPandas(match, "symbol_a string, symbol_b string, estimate float, probe_no int")
+    )
+    return top_per(matches, ["symbol_a"], [F.desc("estimate"), "symbol_b"], limit)
 
 
 def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     """Copy sketches so that each shard of a cell's seekers meets each shard of its members once."""
     roles = placed.selectExpr(
-        "symbol",
-        "slots",
-        "values",
-        "posexplode(array_prepend(cells, cells[0])) AS (role, cell)",
-    ).selectExpr("*", "role = 0 AS is_member")
+        "symbol", "slots", "values", "posexplode(array_prepend(cells, home)) AS (probe_no, cell)"
+    ).selectExpr("*", "probe_no = 0 AS is_member")
     # One row per cell, so at most MAX_CELLS are broadcast.
     shards = roles.groupBy("cell").agg(
         *named(
-            member_shards=f"greatest(ceil(count_if(is_member) / {tile_size}), 1)",
-            seeker_shards=f"ceil(count_if(NOT is_member) / {tile_size})",
+            member_shards=f"count_if(is_member) div {tile_size} + 1",
+            seeker_shards=f"count_if(NOT is_member) div {tile_size} + 1",
         )
     )
     return (
         roles.join(F.broadcast(shards), "cell")
         .selectExpr("*", "explode(sequence(0L, IF(is_member, seeker_shards, member_shards) - 1)) AS copy")
         .selectExpr(
-            "cell",
-            "IF(is_member, copy, pmod(xxhash64(symbol), seeker_shards)) AS seeker_shard",
-            "IF(is_member, pmod(xxhash64(symbol), member_shards), copy) AS member_shard",
-            "is_member",
-            "symbol",
-            "slots",
-            "values",
+            *roles.columns,
+            "IF(is_member, copy, pmod(hash(symbol), seeker_shards)) AS seeker_shard",
+            "IF(is_member, pmod(hash(symbol), member_shards), copy) AS member_shard",
         )
     )
 
 
-def _best_matches(tile: pd.DataFrame, limit: int) -> pd.DataFrame:
-    """For each seeker in a tile, the ``limit`` other members with the greatest estimated cosine."""
+def _match_tile(tile: pd.DataFrame, limit: int) -> pd.DataFrame:
+    """For each seeker in a tile, at least the ``limit`` other members with the greatest estimated cosine."""
     tile = tile.sort_values("symbol")
     vectors = np.zeros((len(tile), SKETCH_SLOTS), dtype=np.float32)
     for vector, slots, values in zip(vectors, tile["slots"], tile["values"]):
         vector[slots] = values
-    names, is_member = tile["symbol"].to_numpy(), tile["is_member"].to_numpy()
+    is_member = tile["is_member"].to_numpy()
+    seekers, members = tile[~is_member], tile[is_member]
     estimates = vectors[~is_member] @ vectors[is_member].T
     best = np.argsort(-estimates, axis=1, kind="stable")[:, : limit + 1]
     matches = pd.DataFrame(
         {
-            "symbol_a": np.repeat(names[~is_member], best.shape[1]),
-            "symbol_b": names[is_member][best].ravel(),
+            "symbol_a": seekers["symbol"].to_numpy().repeat(best.shape[1]),
+            "symbol_b": members["symbol"].to_numpy()[best].ravel(),
             "estimate": np.take_along_axis(estimates, best, axis=1).ravel(),
+            "probe_no": seekers["probe_no"].to_numpy().repeat(best.shape[1]),
         }
     )
     return matches[matches["symbol_a"] != matches["symbol_b"]]

@@ -39,20 +39,13 @@ def read_stored_columns(spark: SparkSession, path: str, schema: StructType) -> D
     return read_table(spark, path, StructType([field for field in schema if field.name in stored]))
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """A Parquet table as a stream: its backlog first, then files as they land.
-
-    ``max_files`` limits the size of a delivery. Without it the whole backlog is the first delivery,
-    so that none of its rows is late.
-    """
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table as a stream. Its whole backlog is the first delivery, so none of those rows is late."""
     if Folder(spark, path).is_file():
         # A file stream must start from a folder or a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,6 +13,7 @@ from tickloom.schemas import LONG, MESSAGE, schema
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import AppendTable
 
+# The name and the number of partitions of the tick topic.
 DEFAULT_TOPIC = "stock_ticks"
 DEFAULT_PARTITIONS = 3
 
