@@ -37,6 +37,42 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up bars in which each kind of stock is busy and jumpy in a quarter hour of its own."""
+    random = np.random.default_rng(8)
+    bars = [
+        bar(
+            at("10:00", day) + timedelta(minutes=minute),
+            volume=int((3000 if minute // 15 == stock % 4 else 1000) * random.lognormal(0, 0.4)),
+            closed=100 + random.normal(0, 0.8 if minute // 15 == stock % 4 else 0.2),
+            symbol=f"{stock % 4}-{stock}",
+            exchange=[None, "", "NSE"][stock % 3],
+        )
+        for stock in range(12)
+        for day in range(2, 7)
+        for minute in range(60)
+        if random.random() < 0.9
+    ]
+    odd = [bar(at("10:30", 6), 2**40, symbol="2-new"), *(bar(at("10:00", day), 0, symbol="") for day in (2, 6))]
+    return frame(spark, bars + odd, BAR)
+
+
+def test_volume_forecast_learns_a_planted_daily_pattern(planted):
+    found = pandas_of(forecast_volumes(planted))
+    assert log_error(found["predicted_volume"], found["total_volume"]) < 0.45
+
+
+def test_early_warning_learns_planted_jumpy_spells(planted):
+    found = pandas_of(warn_of_anomalies(planted))
+    assert area_under_curve(found["probability"], found["anomaly_follows"]) > 0.8
+
+
+def test_profile_clusters_recover_planted_kinds(planted):
+    pairs = set(values(cluster_profiles(planted).members, "left(symbol, 1)", "cluster_no"))
+    assert len(pairs) == 4 and {cluster for _, cluster in pairs} == {0, 1, 2, 3}
+
+
 def test_volume_forecast_covers_the_last_date(spark, data_dir):
     found = learning.volume_forecast(spark, data_dir)
     expected = database(data_dir).sql(

@@ -84,6 +84,6 @@ class Dashboard:
 def post_digests(watchlists: DataFrame, anomalies: DataFrame, path: str) -> DataFrame:
     """Upsert each list's daily digests into the outbox table at ``path``, and return all its rows."""
     digests = materialize(daily_digests(watchlists, anomalies))
-    outbox = PartitionedTable(digests.sparkSession, path, digests.schema, "digest_date", F.col("trade_date"))
+    outbox = PartitionedTable(digests.sparkSession, path, digests.schema, "month", F.trunc("trade_date", "month"))
     outbox.upsert(digests, ["list_id", "trade_date"])
     return outbox.read()
