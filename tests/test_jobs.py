@@ -80,13 +80,15 @@ def test_rewriting_one_archived_date_leaves_the_others(spark, tmp_path):
     assert ["event_date=2024-01-03" in name for name in files - set(archive.read().inputFiles())] == [True]
 
 
-def test_an_archive_that_differs_from_its_source_fails(spark, tmp_path, monkeypatch):
-    write = PartitionedTable.replace_partitions
+def test_a_write_that_differs_from_its_source_fails_and_is_not_archived(spark, tmp_path, monkeypatch):
+    archive, stage = housekeeping.BronzeArchive(spark, str(tmp_path)), PartitionedTable.stage
+    archive.write(frame(spark, [tick("10:00", 1)], LANDED_TICK))
     monkeypatch.setattr(
-        PartitionedTable, "replace_partitions", lambda table, rows: write(table, rows.replace("test", "damaged"))
+        PartitionedTable, "stage", lambda table, rows, folders: stage(table, rows.replace("test", "damaged"), folders)
     )
     with pytest.raises(housekeeping.ArchiveMismatch):
-        housekeeping.BronzeArchive(spark, str(tmp_path)).write(frame(spark, [tick("10:00")], LANDED_TICK))
+        archive.write(frame(spark, [tick("10:00", 2)], LANDED_TICK))
+    assert values(archive.read(), "price", "source") == [(1, "test")]
 
 
 def test_digests_are_not_posted_twice(spark, tmp_path, awkward_dir):

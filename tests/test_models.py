@@ -68,6 +68,22 @@ def test_early_warning_learns_planted_jumpy_spells(planted):
     assert area_under_curve(found["probability"], found["anomaly_follows"]) > 0.8
 
 
+@pytest.mark.parametrize("is_jumpy", ["symbol = '0'", "symbol = '0' AND minute = 1", "symbol != '0' OR minute > 6"])
+def test_early_warning_copes_with_separable_rare_and_ever_present_anomalies(spark, is_jumpy):
+    bars = spark.range(6000).selectExpr(
+        "string(id % 3) AS symbol",
+        "'NSE' AS exchange",
+        "id div 3 AS minute",
+        "timestamp_seconds(minute * 60) AS window_start",
+        f"IF({is_jumpy}, 2D, 0D) AS price_change_pct",
+        "100L AS total_volume",
+        "1L AS tick_count",
+    )
+    found = pandas_of(warn_of_anomalies(bars))
+    assert found["probability"].between(0, 1).all()
+    assert (found["probability"] - found["anomaly_follows"]).abs().mean() < 0.02
+
+
 def test_profile_clusters_recover_planted_kinds(planted):
     pairs = set(values(cluster_profiles(planted).members, "left(symbol, 1)", "cluster_no"))
     assert len(pairs) == 4 and {cluster for _, cluster in pairs} == {0, 1, 2, 3}

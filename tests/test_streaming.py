@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tests.awkward_market import BLOCK_BORDER, MINUTE, awkward_market
-from tests.support import Inbox, assert_same_rows, at, bar, database, tick, values
+from tests.support import Inbox, assert_same_rows, at, bar, database, frame, tick, values
 from tickloom.plans import live, maintenance
 from tickloom.schemas import ANOMALY, BAR, LANDED_TICK, QUOTE, TICK
 from tickloom.sources.tables import load, load_stream, read_table_or_empty
@@ -89,11 +89,21 @@ def test_volume_history_equals_a_full_recount_when_older_bars_turn_up(spark, tmp
             assert values(totals, "bar_count", "volume_sum") == [(len(earlier), sum(earlier))] * bool(earlier)
 
 
-def test_a_table_cannot_be_continued_from_a_new_checkpoint(spark, tmp_path):
-    board = upserts.PriceBoard(spark, str(tmp_path / "board"))
-    Inbox(spark, tmp_path / "first", TICK).deliver(board.start, [tick("10:00")])
+@pytest.mark.parametrize("job", [upserts.PriceBoard, windows.TradingBursts])
+def test_a_table_cannot_be_continued_from_a_new_checkpoint(spark, tmp_path, job):
+    start = job(spark, str(tmp_path / "out")).start
+    Inbox(spark, tmp_path / "first", TICK).deliver(start, [tick("10:00")])
     with pytest.raises(ValueError, match="checkpoint"):
-        Inbox(spark, tmp_path / "second", TICK).deliver(board.start, [tick("10:01")])
+        Inbox(spark, tmp_path / "second", TICK).deliver(start, [tick("10:01")])
+
+
+def test_a_correction_by_hand_between_deliveries_displaces_none(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, LANDED_TICK), upserts.CorrectedTicks(spark, str(tmp_path / "out"))
+    inbox.deliver(table.start, [tick("10:00", 1)])
+    table.apply(frame(spark, [tick("10:00", 2)], LANDED_TICK))
+    inbox.forget_commits(0)
+    inbox.deliver(table.start, [tick("10:01", 3)])
+    assert values(table.read(), "price") == [2, 3]
 
 
 def test_polling_stages_fill_the_tables_and_a_second_run_adds_nothing(spark, tmp_path, awkward_dir):

@@ -10,7 +10,6 @@ from tickloom.operators.cleaning import rejected_ticks, valid_ticks
 from tickloom.operators.codec import dead_letters
 from tickloom.schemas import LANDED_TICK
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.scratch import materialize
 from tickloom.sources.sinks import PartitionedTable, SnapshotFolder, store
 
 
@@ -39,15 +38,17 @@ class BronzeArchive:
         """Rewrite the dates that ``bronze`` has rows for, and return their control totals as read back.
 
         Raises:
-            ArchiveMismatch: If those totals, which include a checksum of all columns, differ from the source's.
+            ArchiveMismatch: If those totals, which include a checksum of all columns, differ from the
+                source's. The archive then keeps what it had.
         """
-        dates = self._table.replace_partitions(bronze)
-        archived = materialize(control_totals(self._table.read(dates)))
-        # One row per date on each side.
-        differing = set(archived.collect()) ^ set(control_totals(bronze).collect())
-        if differing:
-            raise ArchiveMismatch(f"Control totals differ: {sorted(map(str, differing))}")
-        return archived.drop("checksum")
+
+        def verify(written: DataFrame) -> None:
+            # One row per date on each side.
+            if differing := set(control_totals(written).collect()) ^ set(control_totals(bronze).collect()):
+                raise ArchiveMismatch(f"Control totals differ: {sorted(map(str, differing))}")
+
+        dates = self._table.replace_partitions(bronze, check=verify)
+        return control_totals(self._table.read(dates)).drop("checksum")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -24,10 +24,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob pattern; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._path.suffix(f"/{pattern}")) or []]
+
     def values(self, column: str) -> list[str]:
         """The values in the names of this folder's ``column=value`` subfolders."""
-        entries = self._system.globStatus(self._path.suffix(f"/{column}=*")) or []
-        return [entry.getPath().getName().partition("=")[2] for entry in entries]
+        return [name.partition("=")[2] for name in self.names(f"{column}=*")]
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder, which makes all its files appear under ``target`` at once."""

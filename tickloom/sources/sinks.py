@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tickloom.session import concurrently
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import observed
-from tickloom.sources.tables import empty_table, read_table_or_empty
+from tickloom.sources.tables import empty_table, read_table, read_table_or_empty
 
 # A replaced version stays for this many further writes, so that running readers can finish.
 RETAINED_VERSIONS = 30
@@ -178,33 +178,34 @@ class PartitionedTable(_ReplacingTable):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_partitions(self, rows: DataFrame, version: int | None = None, regroup: bool = True) -> list[str]:
-        """Make ``rows`` the content of the partitions that they fall in, and return those partitions."""
+    def replace_partitions(
+        self, rows: DataFrame, regroup: bool = True, check: Callable[[DataFrame], None] | None = None
+    ) -> list[str]:
+        """Make ``rows`` the content of the partitions that they fall in, and return those partitions.
+
+        ``check`` gets the rows as they were written. If it raises, the table stays as it was.
+        """
         placed = rows.selectExpr(*self.schema.names).withColumn(self.partition, self._value)
         if regroup:
             spread = placed.selectExpr("*", f"pmod(xxhash64(*), {PARTITION_SPREAD}) AS _spread")
             placed = spread.hint("rebalance", self.partition, "_spread")
         staged = self.stage(placed, [self.partition])
+        if check:
+            check(read_table(self.spark, staged.folder.path, self.schema))
         written = staged.folder.values(self.partition)
-        self.publish(staged, version)
+        self.publish(staged)
         return written
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
         if not self.partitions():
-            self.replace_partitions(combine(self.read(), changes), version)
+            self.replace_partitions(combine(self.read(), changes))
         elif touched := [row[0] for row in changes.select(self._value).distinct().collect()]:
-            merged = combine(self.read(touched), changes)
-            self.replace_partitions(merged, version, regroup=len(touched) > FEW_PARTITIONS)
+            self.replace_partitions(combine(self.read(touched), changes), regroup=len(touched) > FEW_PARTITIONS)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with new keys and replace those with known ones. A key must fix its partition."""
-        self.merge(changes, partial(overlay, keys=keys), version)
+        self.merge(changes, partial(overlay, keys=keys))
 
     def _in_use(self, versions: list[int]) -> set[int]:
         return set(self.partitions(versions).values())

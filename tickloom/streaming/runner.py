@@ -53,6 +53,7 @@ class Runner:
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Append a stream's rows to a Parquet table, each exactly once."""
+        self._require_own_output(Folder(rows.sparkSession, path) / "_spark_metadata")
         writer = rows.writeStream.format("parquet").option("path", path)
         return self._start(rows, writer.partitionBy(*partition_by) if partition_by else writer, settings)
 
@@ -68,11 +69,8 @@ class Runner:
         It must write the last output last. A delivery that is replayed after a failure is skipped if that
         output has it already.
         """
-        if not (Folder(rows.sparkSession, self.checkpoint) / "offsets").exists():
-            for table in outputs:
-                if table.numbers():
-                    # Batch ids would start again at zero, and new deliveries would pass for replays.
-                    raise ValueError(f"{table.root.path} was not written with checkpoint {self.checkpoint}")
+        for table in outputs:
+            self._require_own_output(table.root)
 
         def deliver(delivery: DataFrame, batch_id: int) -> None:
             if outputs[-1].has(batch_id):
@@ -83,6 +81,17 @@ class Runner:
 
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
+    def merge_each_delivery(
+        self, rows: DataFrame, merge: Callable[[DataFrame], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``merge`` with every delivery. After a failure it may get one twice, which must change nothing."""
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(lambda delivery, _: merge(delivery)))
+
+    def _require_own_output(self, written: Folder) -> None:
+        """With a new checkpoint, batch ids start again at zero and new deliveries would pass for replays."""
+        if not (Folder(written.spark, self.checkpoint) / "offsets").exists() and written.names():
+            raise ValueError(f"{written.path} was not written with checkpoint {self.checkpoint}")
+
     def _start(
         self, rows: DataFrame, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:

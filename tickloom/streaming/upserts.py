@@ -30,12 +30,12 @@ class CorrectedTicks:
         self._settings = settings
         self._table = PartitionedTable(spark, path, CORRECTED_TICK, "event_hour", period_no("event_time", HOUR))
 
-    def apply(self, bronze: DataFrame, batch_id: int | None = None) -> None:
+    def apply(self, bronze: DataFrame) -> None:
         """Merge one delivery. Applying deliveries twice or out of order gives the same table."""
-        self._table.merge(valid_ticks(bronze, self._settings), merge_corrections, batch_id)
+        self._table.merge(valid_ticks(bronze, self._settings), merge_corrections)
 
     def start(self, bronze: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.for_each_delivery(bronze, self.apply, [self._table])
+        return runner.merge_each_delivery(bronze, self.apply)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -47,12 +47,12 @@ class QuoteRevisions:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, QUOTE_VERSION, "quote_date", utc_date("bar_time"))
 
-    def apply(self, fetches: DataFrame, batch_id: int | None = None) -> None:
+    def apply(self, fetches: DataFrame) -> None:
         """Merge one delivery, ending the versions that it replaces. Repeating it changes nothing."""
-        self._table.merge(fetches, merge_quote_versions, batch_id)
+        self._table.merge(fetches, merge_quote_versions)
 
     def start(self, fetches: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.for_each_delivery(fetches, self.apply, [self._table])
+        return runner.merge_each_delivery(fetches, self.apply)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -85,12 +85,12 @@ class LiveBars:
     def start(self, ticks: DataFrame, runner: Runner) -> StreamingQuery:
         timely = with_lateness(ticks, self._settings)
         revised = ohlcv(timely, self._settings.bar_width, last_time="max(event_time)")
-        return runner.for_each_delivery(revised, self._upsert, [self._table], mode="update")
+        return runner.merge_each_delivery(revised, self._upsert, mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("last_time")
 
-    def _upsert(self, revised: DataFrame, batch_id: int) -> None:
+    def _upsert(self, revised: DataFrame) -> None:
         # Stored bars become final without being revised. Those still open lie in the newest few hours.
         open_for = self._settings.bar_width + self._settings.lateness
         newest_hours = sorted(self._table.partitions(), key=int)[-(open_for // HOUR + 2) :]
@@ -100,7 +100,7 @@ class LiveBars:
             newest = bars.selectExpr("unix_micros(max(last_time))").first()[0]
             if newest is not None and not revised.isEmpty():
                 is_final = F.unix_micros("window_start") <= newest - micros(open_for)
-                self._table.upsert(bars.withColumn("is_final", is_final), BAR_KEY, batch_id)
+                self._table.upsert(bars.withColumn("is_final", is_final), BAR_KEY)
 
 
 class BaselineSnapshots:
