@@ -42,6 +42,8 @@ def test_from_a_topic_to_the_dashboard(spark, tmp_path, awkward_dir, capsys):
         "dead-letters --messages {tick_messages} --output {out}",
         "archive --bronze {silver_ticks} --output {out}",
         "follow price-board --input {silver_ticks} --output {out} --checkpoint {out}-progress --drain",
+        "check-quotes --ticks {silver_ticks} --quotes {vendor_quotes} --output {out} --checkpoint {out}-c --drain",
+        "check-topic --messages {tick_messages} --topic-folder {out}",
         "dashboard --bars {minute_bars} --anomalies {out}-none --output {out}",
         "query daily_bars --data {data} --output {out}",
     ],

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint without losing or repeating rows."""
+"""Structured Streaming jobs. Each resumes from its checkpoint without losing or repeating rows.
+
+A *delivery* is one micro-batch: the rows that have landed since the job last looked. Apart from the four
+stages, a job is an object whose ``start`` returns the running query and whose ``read`` gives its table.
+"""

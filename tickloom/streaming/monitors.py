@@ -42,7 +42,6 @@ class LateTickRouter:
         report: Report = log_count("late ticks"),
         columns: StructType = LANDED_TICK,
     ):
-        self._spark = spark
         self._settings = settings
         self._report = report
         self._timely = AppendTable(spark, f"{path}/timely", columns)

@@ -1,7 +1,4 @@
-"""Tables that a stream keeps current by merging each delivery into them.
-
-Each job is an object with ``start``, which returns the running query, and ``read``, which gives the table.
-"""
+"""Tables that a stream keeps current by merging each delivery into them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
