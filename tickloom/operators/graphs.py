@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
 from tickloom.operators.joins import lookup_side, lookup_side_measured
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.sources.scratch import Store, materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Store = lookup_side) -> DataFrame:
     """For each ``node`` with an edge, one node that stands for its whole ``component``.
 
     ``edges`` lists every link in both directions, as ``node`` and ``neighbour``. Each step merges every
     node into the neighbour with the lowest random hash, which shrinks any graph, long chains included, by
     a constant factor in expectation (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020).
+    analysis", ICDE 2020). ``keep`` stores each step's merges for the joins that apply them.
     """
     merges = []
     for step in count():
         ends = ", ".join(f"struct(xxhash64({step}, {end}) AS hash, {end} AS id)" for end in ("node", "neighbour"))
-        merged = lookup_side(edges.groupBy("node").agg(*named(component=f"min(least({ends})).id")))
+        merged = keep(edges.groupBy("node").agg(*named(component=f"min(least({ends})).id")))
         merges.append(merged)
         edges, remaining = materialize_measured(
             edges.join(merged, "node")

@@ -21,6 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

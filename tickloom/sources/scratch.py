@@ -5,14 +5,22 @@ They live in the shared folder that the cluster names in ``spark.checkpoint.dir`
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tickloom.session import is_local
+from tickloom.session import configured, is_local
+from tickloom.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -38,6 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them back.
+
+    Unlike a checkpoint, the table is compressed and its readers prune columns. The shuffle files that led to
+    it are freed at once.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A :func:`store` for the steps of a job. Its tables lie in a new folder, which goes when the block ends."""
+    folder, numbers = Folder(spark, scratch_folder(spark, purpose)), count()
+    try:
+        yield lambda rows: store(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
 def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
     """``rows`` with aggregates attached, which the next action on them computes in passing."""
     observation = Observation()
