@@ -1,11 +1,17 @@
 """Ready-made queries: each operator, with its production settings, over the whole tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import load, load_documents
+from tickloom.llm.corpus import in_fold, load, load_documents
+from tickloom.llm.decontamination import contamination
+from tickloom.llm.language_id import identify_languages, train_language_classifier
+from tickloom.llm.language_model import score_documents, train_language_model
+from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.packing import PIECE_COLUMNS, pack_documents
 from tickloom.llm.repeats import find_repeats
 from tickloom.llm.simhash import near_duplicate_groups
+from tickloom.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +35,62 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of six sevenths of the corpus, beside that from word counts alone."""
+    docs, held_out = load_documents(spark, data_dir), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that has not seen the held-out quarter."""
+    docs, held_out = load_documents(spark, data_dir), in_fold(4, 2)
+    found = identify_languages(docs, train_language_classifier(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, of which items, and how closely."""
+    return contamination(load_documents(spark, data_dir), load(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(matches) AS n_items",
+        "array_join(matches.item_id, ',') AS items",
+        "aggregate(matches.passages, 0L, (total, passages) -> total + passages) AS n_passages",
+        "array_min(matches.edits) AS fewest_edits",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learnt without the labels of the held-out fifth."""
+    docs, held_out = load_documents(spark, data_dir), in_fold(5, 0)
+    model = train_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "evidence"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and how often and where it has one of the four base phrases."""
+    found = scan_licenses(load_documents(spark, data_dir))
+    return found.withColumn("base", F.expr("filter(detections, detection -> detection.base)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
