@@ -132,7 +132,7 @@ def _repeated_windows(
     sizes = keep(distinct.groupBy("anchor").agg(*named(shard_size="sum(length)")))
     shards = keep(
         distinct.join(sizes, "anchor")
-        .join(texts.select("key", "data"), F.col("place.key") == F.col("key"))
+        .join(texts.select("key", "data").dropDuplicates(["key"]), F.col("place.key") == F.col("key"))
         .selectExpr("digest AS key", "substring(data, place.start + 1, length) data", "copies", "anchor", "shard_size")
     )
 
