@@ -220,8 +220,8 @@ bsd-4-clause  advertising        all advertising materials mentioning features o
 apache-2.0    compliance         you may not use this file except in compliance with the license
 apache-2.0    apache+asf         licensed to the apache software foundation asf under one or more contributor
 gpl           gnu+foundation     gnu general public license as published by the free software foundation either <[123]>
-lgpl          lesser+foundation  lesser general public license as published by (?:[a-z]+ ){4}either <2 1|[23]>
-agpl          affero+foundation  affero general public license as published by (?:[a-z]+ ){4}either <3>
+lgpl          lesser+published   lesser general public license as published by (?:[a-z]+ ){4}either <2 1|[23]>
+agpl          affero+published   affero general public license as published by (?:[a-z]+ ){4}either <3>
 gfdl          invariant          with no invariant sections (?:with )?no front cover texts
 fsfap         royalty            are permitted in any medium without royalty provided the copyright notice
 mpl-2.0       mpl+distributed    if a copy of the mpl was not distributed with this file
