@@ -45,11 +45,11 @@ class ModelSettings:
     """The shape of the model, and how it is trained.
 
     Each of the ``features`` names the earlier tokens that it joins, by their distance: by default a bigram, a trigram
-    and two skip-grams. There are ``branching ** levels`` slots, and ``2 ** table_bits`` rows of weights. At most
+    and a skip-gram. There are ``branching ** levels`` slots, and ``2 ** table_bits`` rows of weights. At most
     ``head_words`` counts travel with the tasks. Every training document is learnt from once, in one of ``mixes`` steps.
     """
 
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (2, 3))
+    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     branching: int = 16
     levels: int = 3
     table_bits: int = 18
