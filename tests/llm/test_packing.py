@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -61,6 +62,14 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, words, padded):
     assert (sequence.n_tokens, sequence.input_ids[words:]) == (words + 1, [1] + [0] * (padded - words - 1))
 
 
+def test_encoding_by_word_changes_no_id():
+    draw, definition = random.Random(0), read_vocabulary(TOKENIZER)
+    parts = [*"AbÉİßΣ'.!1 \n\xa0\u0301\x1c\x85", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000))
+    by_word, whole = (TokenIds(definition, by_word)(texts) for by_word in (True, False))
+    assert list(map(list, by_word)) == list(map(list, whole))
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_by_word():
     with pytest.raises(ValueError, match="white space"):
         TokenIds(read_vocabulary("byte_bpe_50k.json"), by_word=True)

@@ -32,6 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 _MOST_OPEN_WINDOWS = 1 << 13
+_ENCODED_AT_ONCE = 1 << 24
 
 
 class Piece(NamedTuple):
@@ -127,9 +128,9 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer, end = TokenIds(definition, by_word), SumOfSquaresPacker(capacity), np.array([end_id], ID_TYPE)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], _ENCODED_AT_ONCE)):
             windows = []
-            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode(rows["text"].to_pylist())):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode(rows["text"])):
                 windows += packer.add(Piece(doc_id, len(ids) + 1, 0, np.concatenate((ids, end))))
             if packer.counts.sum() > _MOST_OPEN_WINDOWS:
                 windows += packer.close(fill_gaps)
@@ -137,7 +138,7 @@ def pack_documents(
         yield from _piece_rows(zip(packer.close(fill_gaps), sequence_ids))
 
     return (
-        docs.select(row_key().alias("key"), "doc_id", whole_text().cast("binary").alias("text"))
+        docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
         .repartition("key")
         .sortWithinPartitions("key")
         .drop("key")

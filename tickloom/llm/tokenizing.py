@@ -4,17 +4,20 @@ A file is read where the job starts and travels with the tasks, so executors nee
 """
 
 import os
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tickloom.llm.batches import list_array
+
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 19
-_WORDS_PER_CALL = 1 << 10
+_WORDS_PER_CALL = 256
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!,.?]*$"
 
 
 def read_vocabulary(file: str) -> str:
@@ -25,8 +28,8 @@ def read_vocabulary(file: str) -> str:
 class TokenIds:
     """Encodes texts with a tokenizer of the ``tokenizers`` library, adding no special tokens.
 
-    Where the tokenizer drops white space, a text's ids are those of its words. ``by_word`` then encodes each distinct
-    word once and remembers it, which is several times faster.
+    Where the tokenizer drops white space and case and sets punctuation apart, a text's ids are those of its words.
+    ``by_word`` then encodes each distinct word of a call once, which is several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -34,27 +37,37 @@ class TokenIds:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        if by_word and self._encode(" a  b\n\tc\r\n") != self._encode("a") + self._encode("b") + self._encode("c"):
-            raise ValueError("This tokenizer keeps white space, so it cannot encode word by word")
+        if by_word and self._encode(" Ab,\n\tcd!?\r\n") != sum(map(self._encode, ("ab", ",", "cd", "!?")), []):
+            raise ValueError("This tokenizer keeps white space or case, so it cannot encode word by word")
 
-    def __call__(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of some UTF-8 texts."""
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each of one or more texts."""
         if not self._by_word:
-            return [np.array(self._encode(text.decode()), ID_TYPE) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), ID_TYPE) for words in split]
+            return [np.array(self._encode(text), ID_TYPE) for text in texts.to_pylist()]
+        ids = _by_distinct_words(texts, lambda words: _by_distinct_words(_plainer(words), self._encode_words))
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        strings, lengths, ids = words.to_numpy(zero_copy_only=False).tolist(), [], []
+        for start in range(0, len(strings), _WORDS_PER_CALL):
+            some = strings[start : start + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+            ids.append(np.array(encoded.ids, ID_TYPE))
+        return list_array(np.concatenate(lengths), np.concatenate(ids))
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.flatten())
+
+
+def _plainer(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their closing punctuation, which leaves a third fewer distinct ones."""
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), "[!,.?]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
