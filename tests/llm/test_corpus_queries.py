@@ -48,7 +48,8 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
 
 
 def test_held_out_languages_are_right(spark, sample_dir):
-    truth = {doc_id: lang if text else "und" for doc_id, text, lang in table(sample_dir, "documents", "doc_id", "text", "lang")}
+    docs = table(sample_dir, "documents", "doc_id", "text", "lang")
+    truth = {doc_id: lang if text else "und" for doc_id, text, lang in docs}
     found = queries.document_languages(spark, sample_dir).collect()
     assert unordered(row[:2] for row in found) == unordered((doc_id, remainder(doc_id, 4) == 2) for doc_id in truth)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and truth[row.doc_id]]

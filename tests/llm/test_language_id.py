@@ -54,7 +54,8 @@ def test_held_out_texts_get_their_language(spark, classifier):
 
 def test_odd_rows_have_a_defined_language(spark, classifier):
     rows = odd_rows()
-    for (doc_id, text), found in zip(rows, identify_languages(documents(spark, rows), classifier).collect(), strict=True):
+    result = identify_languages(documents(spark, rows), classifier)
+    for (doc_id, text), found in zip(rows, result.collect(), strict=True):
         if any(map(str.isalpha, text or "")):
             assert found.doc_id == doc_id and found.lang_pred in SYLLABLES and 0.25 <= found.score <= 1
         else:

@@ -61,7 +61,8 @@ def test_odd_rows_are_counted_and_revised_twice(spark, recount):
 
 
 def test_null_edits_change_nothing_and_stray_ones_are_clipped(spark):
-    cases = ["NULL", "array()", "array(NULL)", "array((NULL, 1, 'x'))", "array((1, NULL, NULL))", "array((-2, 6, 'a '))"]
+    cases = ["NULL", "array()", "array(NULL)", "array((NULL, 1, 'x'))"]
+    cases += ["array((1, NULL, NULL))", "array((-2, 6, 'a '))"]
     edits = F.expr(f"explode(array({', '.join(f'CAST({case} AS {EDITS})' for case in cases)}))")
     revised = apply_edits(count_tokens(documents(spark, [(1, "one two")])).withColumn("edits", edits))
     assert [(row.text, row.n_tokens) for row in revised.collect()] == [("one two", 2)] * 5 + [("a two", 2)]

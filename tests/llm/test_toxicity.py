@@ -66,7 +66,8 @@ def test_a_learnt_lexicon_catches_held_out_texts_and_spares_look_alikes(spark):
         return " ".join(draw.sample(words, len(words)))
 
     rows = [(n, text(n, draw.choices(insults, k=3) if n % 8 == 0 else ["dimlit"] * (n % 2))) for n in range(500)]
-    labels = [(n, int(n % 8 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (9001, 0), (9005, 0), (7777, 1)]
+    labels = [(n, int(n % 8 == 0)) for n in range(400)]
+    labels += [(0, 0), (1, None), (None, 1), (9001, 0), (9005, 0), (7777, 1)]
     model = train_toxicity_model(documents(spark, rows + odd_rows()), spark.createDataFrame(labels, LABEL))
     assert {term.word for term in model.terms if term.weight > 0.9} == set(insults)
 

@@ -187,7 +187,7 @@ class PassageIndex:
     def _align(
         self, letters: np.ndarray, doc_start: np.ndarray, doc_end: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits from each passage to a text within its band, widened by the budget, and that text's last place."""
+        """Each passage's fewest edits within its band, widened by the budget, and where that match ends."""
         band = np.arange(4 * self.slack + 2, dtype=np.int32)[:, None]
         places = diagonal - self.slack + np.arange(len(band) + self.longest)[:, None]
         inside = (doc_start <= places) & (places < doc_end)

@@ -88,7 +88,9 @@ class LanguageClassifier:
         return map_texts(text, lambda: predictions, "lang_pred string, score double, ambiguous boolean", 1 << 16)
 
 
-def train_language_classifier(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageClassifier:
+def train_language_classifier(
+    docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE
+) -> LanguageClassifier:
     """Learn from ``text`` and ``lang``, on a sample by hash of about ``examples_per_language`` distinct texts at most.
 
     Rows with a null ``lang`` or without a letter teach nothing. With no other rows, the classifier knows no language.
@@ -155,7 +157,7 @@ def _fit_bits(examples: DataFrame, code: np.ndarray) -> np.ndarray:
                 for chunk in chunks(texts):
                     np.add.at(totals, *_features(texts[chunk])[1:])
                 seen = np.flatnonzero(totals)
-                yield pa.record_batch([pa.repeat(language, len(seen)), seen, totals[seen]], ["language", "feature", "n"])
+                yield pa.record_batch({"language": pa.repeat(language, len(seen)), "feature": seen, "n": totals[seen]})
 
     counts = examples.mapInArrow(count_features, "language long, feature long, n double")
     totals = counts.groupBy("language", "feature").sum("n").toArrow()

@@ -146,7 +146,7 @@ class Predictor:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` has each of the ``n_words`` training words with its ``count``, ``n_tokens`` in all."""
+    """``counts`` has each of the ``n_words`` training words with its ``count``, ``n_tokens`` in all."""
 
     counts: DataFrame
     n_tokens: int

@@ -98,7 +98,8 @@ class _Scanner:
 
     def _detect(self, words: list[bytes]) -> list[tuple]:
         present = self._keywords.intersection(words)
-        admitted = [number for word in present for number in self._filed[word] if self._rules[number].keywords <= present]
+        filed = (number for word in present for number in self._filed[word])
+        admitted = [number for number in filed if self._rules[number].keywords <= present]
         if not admitted:
             return []
         line = b" ".join([b"", *words, b""])
@@ -107,7 +108,8 @@ class _Scanner:
         for number in admitted:
             for match in self._patterns[number].finditer(line):
                 first, end = word_at(match.span()).tolist()
-                found.append((-self._rules[number].priority, first - end, first, number, match.groupdict().get("version")))
+                version = match.groupdict().get("version")
+                found.append((-self._rules[number].priority, first - end, first, number, version))
 
         # For each word: the highest priority accepted on it, and the farthest end of what was accepted on it.
         detections, claimed, reach = [], [0] * len(words), [0] * len(words)

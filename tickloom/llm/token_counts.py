@@ -129,7 +129,8 @@ class TreeKeeper:
             tree.assign(first, self._leaves(pieces, touched))
         else:
             leaves = tree.leaves()
-            tree = SegmentTree.over([leaf for leaf in leaves[:first] + self._leaves(pieces) + leaves[last + 1 :] if leaf[0]])
+            leaves[first : last + 1] = self._leaves(pieces)
+            tree = SegmentTree.over([(chars, tokens) for chars, tokens in leaves if chars])
         return text, tree, reached - region_start
 
     def _leaves(self, pieces: list[str], n_leaves: int | None = None) -> list[tuple[int, int]]:
@@ -170,7 +171,8 @@ def apply_edits(counted: DataFrame, settings: CountSettings = CountSettings()) -
         keeper = TreeKeeper(ranks, settings)
         for batch in filter(len, batches):
             parts = (batch[chunk].to_pylist() for chunk in chunks(batch.field("text")))
-            yield pa.concat_arrays([pa.array([_revise(keeper, **row) for row in rows], _ARROW_REVISION) for rows in parts])
+            revised = ([_revise(keeper, **row) for row in rows] for rows in parts)
+            yield pa.concat_arrays([pa.array(rows, _ARROW_REVISION) for rows in revised])
 
     return counted.select("doc_id", "tree", revise(F.struct("text", "tree", "edits")).alias("new")).selectExpr(
         "doc_id",

@@ -240,7 +240,8 @@ class _Assessor:
         window_start = np.maximum(np.append(0, ends)[low], offsets[text])
         window_end = np.minimum(np.append(starts, len(codes))[high], offsets[text + 1])
         before = marks(starts[hit])
-        quoted = ((before - marks(offsets[text])) % 2 == 1) & (marks(window_start) < before) & (before < marks(window_end))
+        is_open = (before - marks(offsets[text])) % 2 == 1
+        quoted = is_open & (marks(window_start) < before) & (before < marks(window_end))
         addressing = entry >= n_terms + len(context.reporting_words)
         situations = [quoted, near((entry >= n_terms) & ~addressing), near(addressing)]
         factor = np.select(situations, [context.quoted, context.reported, context.addressed], 1.0)
