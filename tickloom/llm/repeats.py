@@ -130,18 +130,21 @@ def _repeated_windows(
         places.groupBy("anchor", "digest", "length").agg(*named(copies="sum(copies)", place="min(struct(key, start))"))
     )
     sizes = keep(distinct.groupBy("anchor").agg(*named(shard_size="sum(length)")))
+    members = distinct.join(sizes.where(F.col("shard_size") > window), "anchor")
     shards = keep(
-        distinct.join(sizes, "anchor")
-        .join(texts.select("key", "data").dropDuplicates(["key"]), F.col("place.key") == F.col("key"))
+        members.join(texts.select("key", "data").dropDuplicates(["key"]), F.col("place.key") == F.col("key"))
         .selectExpr("digest AS key", "substring(data, place.start + 1, length) data", "copies", "anchor", "shard_size")
     )
 
     too_large = F.col("shard_size") > shard_bytes if longer else F.lit(False)
-    found = (
+    # A shard of one window has one suffix to order, so its bytes are never fetched.
+    lone = distinct.join(sizes.where(F.col("shard_size") == window), "anchor").where("copies > 1")
+    found = keep(
         shards.where(~too_large)
         .repartition("anchor")
         .sortWithinPartitions("shard_size", "anchor")
         .mapInArrow(partial(_search_shards, window=window), "key binary, first int, last int")
+        .union(lone.selectExpr("digest", "0", "0"))
     )
     if not (crowded := shards.where(too_large).select("key", "data", "copies")).isEmpty():
         found = found.unionByName(_repeated_windows(crowded, window, longer, shard_bytes, keep))
