@@ -38,6 +38,14 @@ CASES = [
     (b" \n" + payload() + b"\t", {}, None),
     (payload(book='{"price": "x", "levels": [[1]]}', Symbol='"BBB"'), {}, None),
     (b"{}", NOTHING, None),
+    (payload() + b',"x":1', NOTHING, "not_object"),
+    (payload() + b',"complete":true} junk', NOTHING, "not_object"),
+    (b'1,"tick":' + payload(), NOTHING, "not_object"),
+    (payload() + b',{"volume":1}] junk', NOTHING, "not_object"),
+    (payload() + b"," + payload(), NOTHING, "not_object"),
+    (payload(event_time='"20240102T091500Z"'), {}, None),
+    (payload(event_time='"20240102T1445+0530"'), {}, None),
+    (payload(event_time='"2024-01-02T09:15:00,5Z"'), {"event_time": at("09:15:00.5")}, None),
     (payload(price="null", exchange="null"), {"price": None, "exchange": None}, None),
     (payload(symbol=r'" aé\"\n"'), {"symbol": ' aé"\n'}, None),
     (payload(symbol="12", source="[true]"), {"symbol": "12", "source": "[true]"}, None),

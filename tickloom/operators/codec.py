@@ -27,6 +27,9 @@ _WIRE_FIELDS = (
 _DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+# Its basic form, without dashes and colons, up to the minute.
+_BASIC_DATE_TIME = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+
 # Spellings of infinity that Spark's parser accepts and the message format does not.
 _FOREIGN_INFINITIES = "('+INF', '-INF', '+Infinity')"
 
@@ -85,13 +88,18 @@ def _as_sent(field: str, kind: str = "STRING") -> str:
 
 
 def _with_tick(records: DataFrame) -> DataFrame:
-    # The parser stops at the end of the first JSON value. Inside an envelope whose last field it has to
-    # reach, it also notices text that trails the object.
-    envelope = f"""from_json(concat('{{"tick":', _text, ',"complete":true}}'),
-                             'tick STRUCT<{_WIRE_FIELDS}>, complete BOOLEAN', {_READ_OPTIONS})"""
+    # The parser stops at the end of the first JSON value. In an array that must end with exactly one more element,
+    # which no payload can forge because it is the payload's hash, it also notices text that trails the object.
+    envelope = f"""from_json(concat('[', _text, ',{{"volume":', xxhash64(_text), '}}]'),
+                             'ARRAY<STRUCT<{_WIRE_FIELDS}>>', {_READ_OPTIONS})"""
+    is_whole = "size(_envelope) = 2 AND get(_envelope, 1).volume = xxhash64(_text)"
     price = f"""IF(abs(_tick.price) = double('Infinity') AND {_as_sent("price")} IN {_FOREIGN_INFINITIES},
                    NULL, _tick.price)"""
-    time = "_tick.event_time"
+    extended_form = rf"""IF(substr(_tick.event_time, 9, 1) = 'T',
+        regexp_replace(regexp_replace(_tick.event_time, r'^{_BASIC_DATE_TIME}(?=\d)', '$0:'),
+                       r'^{_BASIC_DATE_TIME}', '$1-$2-$3T$4:$5'),
+        _tick.event_time)"""
+    time = "_time"
     to_the_second = f"IF(substr({time}, 17, 1) = ':', {time}, overlay({time}, ':00', 17, 0))"
     event_time = rf"""CASE
         WHEN {time} RLIKE r'^{_DATE_TIME}{_OFFSET}\z' THEN try_cast({to_the_second} AS TIMESTAMP_LTZ)
@@ -103,6 +111,7 @@ def _with_tick(records: DataFrame) -> DataFrame:
     return (
         records.selectExpr("*", "try_validate_utf8(string(value)) AS _text")
         .selectExpr("*", f"{envelope} AS _envelope")
-        .selectExpr("*", "IF(_envelope.complete, _envelope.tick, NULL) AS _tick")
+        .selectExpr("*", f"IF({is_whole}, get(_envelope, 0), NULL) AS _tick")
+        .selectExpr("*", f"replace({extended_form}, ',', '.') AS _time")
         .selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
     )
