@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import Inbox, database, frame, pandas_of, stored_returns, tick, unit_vectors, values
-from tickloom.models.similarity import Search, nearest_symbols
+from tickloom.models.similarity import SIGNATURE_WORDS, Search, candidates, nearest_symbols
 from tickloom.operators import sketches
 from tickloom.plans import estimates
 from tickloom.schemas import LANDED_TICK
@@ -114,7 +114,7 @@ def test_similar_symbols(spark, data_dir):
 
 
 @pytest.mark.parametrize("sector_strength", [1, 0], ids=["clear sectors", "pure noise"])
-def test_similar_symbols_are_found_when_only_nearby_cells_are_searched(spark, sector_strength):
+def test_similar_symbols_are_found_in_a_larger_market(spark, sector_strength):
     random = np.random.default_rng(1)
     minutes = random.choice(500_000, size=150, replace=False)
     sectors = sector_strength * random.normal(size=(40, len(minutes)))
@@ -123,5 +123,20 @@ def test_similar_symbols_are_found_when_only_nearby_cells_are_searched(spark, se
         for stock in range(400)
         for minute, value in zip(minutes, sectors[stock % 40] + random.normal(size=len(minutes)))
     ).set_axis(["symbol", "minute", "log_return"], axis=1)
-    found = nearest_symbols(spark.createDataFrame(returns), Search(cell_size=20, trial_symbols=100))
+    found = nearest_symbols(spark.createDataFrame(returns))
     assert recall(pandas_of(found), returns) >= 0.9
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_similar_symbols_at_other_scales(spark, data_root, scale):
+    folder = str(data_root / scale)
+    assert recall(pandas_of(estimates.approx_similar_symbols(spark, folder)), stored_returns(folder)) >= 0.9
+
+
+def test_candidate_pairs_grow_well_below_quadratically_even_among_identical_symbols(spark):
+    def pairs(symbols: int) -> int:
+        signature = f"transform(sequence(1, {SIGNATURE_WORDS}), word -> xxhash64(IF(id % 3 = 0, 0, id), word))"
+        signed = spark.range(symbols).selectExpr("string(id) AS symbol", f"{signature} AS signature")
+        return candidates(signed, Search(effort=1)).count()
+
+    assert pairs(4000) < pairs(1000) * 4**1.6

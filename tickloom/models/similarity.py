@@ -1,10 +1,16 @@
 """Each stock's nearest neighbours by the cosine of their minute returns, without pairing all stocks.
 
-1. A count sketch folds each symbol's history, however long, into a vector of bounded size.
-2. K-means splits the symbols into cells, and each symbol searches only the cells nearest to it. A trial
-   search of all cells for a few symbols shows how many that must be.
-3. Cells are cut into tiles of bounded size. A tile is one matrix product and emits only its best matches.
+The same four steps run at every size (after Charikar, "Similarity estimation techniques from rounding algorithms"):
+
+1. Each symbol's history, however long, becomes a short signature: the signs of random projections. The more alike
+   two symbols are, the fewer bits differ.
+2. The symbols are sorted several times, each time by other bits, and each order is cut into small blocks. Similar
+   symbols tend to share a block, and blocks are even however the symbols cluster.
+3. Symbols that share a block are compared by signature, and each keeps a shortlist.
 4. The shortlisted pairs get their exact cosine from the full histories, which decides the ranking.
+
+The number of orders grows with the root of the number of symbols. That keeps the chance of meeting a neighbour of
+cosine 0.6 or more the same in a market of any size; weaker neighbours are found less surely in a larger one.
 """
 
 import math
@@ -12,23 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
 from tickloom.operators.peers import PAIR, packed_returns, paired_returns
-from tickloom.operators.ranking import top_per
+from tickloom.operators.ranking import top_per, with_rank
 from tickloom.operators.returns import return_lengths
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.sources.scratch import materialize
 
 # A prime number of slots, so that the same time of day falls in different slots on different dates.
 SKETCH_SLOTS = 16381
 
-# Cells are found on a coarser sketch. Their centres are broadcast, and never exceed 16 MB.
-COARSE_SLOTS = 1021
-MAX_CELLS = 4096
+SIGNATURE_WORDS = 64
+SORT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -37,26 +40,24 @@ class Search:
 
     Attributes:
         neighbours: Neighbours wanted for each symbol.
-        recall: Share of the trial's neighbours that the searched cells must hold.
-        trial_symbols: Mean number of symbols in the trial.
         shortlist: Pairs measured exactly for every neighbour wanted.
-        cell_size: Mean number of symbols in a cell, and on each side of a tile.
+        block_size: Fewest symbols in a block, if there are that many.
+        effort: The number of orders over the root of the number of blocks in one.
     """
 
     neighbours: int = 5
-    recall: float = 0.95
-    trial_symbols: int = 200
-    shortlist: int = 3
-    cell_size: int = 256
+    shortlist: int = 4
+    block_size: int = 12
+    effort: float = 16
 
 
 def nearest_symbols(returns: DataFrame, search: Search = Search()) -> DataFrame:
     """For each symbol with enough returns, its most similar other ones and their true cosines."""
     returns = materialize(returns)
-    sketches, sizes = materialize_measured(_sketches(returns), symbols=F.count("*"))
-    placed = _with_cells(sketches, sizes["symbols"], search)
-    shortlist = materialize(_matches(placed, search.neighbours * search.shortlist, search).select(*PAIR))
-    lengths = sketches.select("symbol", "length")
+    signed = materialize(signatures(returns))
+    listed = search.neighbours * search.shortlist
+    nearest = top_per(candidates(signed, search), ["symbol_a"], ["distance", "symbol_b"], listed)
+    shortlist, lengths = materialize(nearest.select(*PAIR)), signed.select("symbol", "length")
     # The shortlist's own rows give a cosine of zero to pairs that have no minute in common.
     cosines = (
         paired_returns(packed_returns(returns), shortlist)
@@ -71,112 +72,48 @@ def nearest_symbols(returns: DataFrame, search: Search = Search()) -> DataFrame:
     return ranked.select("symbol", "rank_no", "neighbour", "similarity")
 
 
-def _sketches(returns: DataFrame) -> DataFrame:
-    """Each symbol's sketch of its unit-length return vector, as the ``slots`` that it uses and their ``values``."""
+def signatures(returns: DataFrame) -> DataFrame:
+    """The ``length`` and ``signature`` of each symbol's return vector, which a count sketch first folds."""
+
+    @F.pandas_udf("array<long>")
+    def signs(slots: pd.Series, values: pd.Series) -> pd.Series:
+        # A circular convolution with one random vector gives all projections at once.
+        size = 1 << SKETCH_SLOTS.bit_length()
+        noise = np.fft.rfft(np.random.default_rng(0).normal(size=size))
+        projections = (np.fft.irfft(np.fft.rfft(np.bincount(s, v, size)) * noise) for s, v in zip(slots, values))
+        return pd.Series(np.packbits(each[: 64 * SIGNATURE_WORDS] > 0).view(np.int64) for each in projections)
+
     return (
         returns.groupBy("symbol", F.expr(f"int(pmod(minute, {SKETCH_SLOTS})) AS slot"))
         .agg(*named(value="sum(IF(xxhash64(minute) < 0, -log_return, log_return))"))
         .groupBy("symbol")
         .agg(*named(sketch="collect_list(struct(slot, value))"))
         .join(return_lengths(returns), "symbol")
-        .selectExpr(
-            "symbol",
-            "length",
-            "sketch.slot AS slots",
-            "transform(sketch.value, value -> float(value / length)) AS values",
-        )
+        .select("symbol", "length", signs("sketch.slot", "sketch.value").alias("signature"))
     )
 
 
-def _with_cells(sketches: DataFrame, symbols: int, search: Search) -> DataFrame:
-    """Add the ``home`` cell that a symbol is a member of, and the ``cells`` that it searches."""
-    cells = min(math.ceil(symbols / search.cell_size), MAX_CELLS)
-    # This many occupied cells hold enough other symbols, however small they are.
-    least_probes = search.neighbours + 1
-    if cells <= least_probes:
-        return sketches.selectExpr("*", "0 AS home", "array(0) AS cells")
-
-    ranked = materialize(_rank_cells(sketches, cells)).selectExpr("*", "cells[0] AS home")
-    in_trial = f"abs(xxhash64(symbol) / pow(2, 63)) < {search.trial_symbols} / {symbols}"
-    trial = _matches(ranked.withColumn("cells", F.expr(f"IF({in_trial}, cells, array())")), search.neighbours, search)
-    needed = trial.selectExpr(f"percentile_approx(probe_no, {search.recall})").first()[0] or cells
-    return ranked.withColumn("cells", F.slice("cells", 1, max(needed, least_probes)))
-
-
-def _rank_cells(sketches: DataFrame, cells: int) -> DataFrame:
-    """Find the cells, and give each symbol all occupied ``cells`` in order of their distance from it."""
-
-    @F.pandas_udf("array<float>")
-    def coarsen(slots: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series(np.bincount(s % COARSE_SLOTS, v, COARSE_SLOTS) for s, v in zip(slots, values))
-
-    coarse = sketches.withColumn("coarse", coarsen("slots", "values"))
-    points = materialize(coarse.select(array_to_vector("coarse").alias("features")))
-    model = KMeans(k=cells, initMode="random", maxIter=5, solver="row", seed=0).fit(points)
-    occupied = np.array(model.summary.clusterSizes[: len(model.clusterCenters())]) > 0
-    centres = sketches.sparkSession.sparkContext.broadcast(np.float32(model.clusterCenters())[occupied])
-
-    @F.pandas_udf("array<int>")
-    def by_distance(points: pd.Series) -> pd.Series:
-        distances = (centres.value**2).sum(axis=1) - 2 * np.stack(points) @ centres.value.T
-        return pd.Series(list(np.argsort(distances, axis=1).astype(np.int32)))
-
-    return coarse.withColumn("cells", by_distance("coarse")).drop("coarse")
-
-
-def _matches(placed: DataFrame, limit: int, search: Search) -> DataFrame:
-    """Each symbol's ``limit`` best matches in its cells, with the ``probe_no`` of the cell that each is in."""
-
-    def match(tile: pd.DataFrame) -> pd.DataFrame:
-        return _match_tile(tile, limit)
-
-    matches = (
-        _tiles(placed, search.cell_size)
-        .groupBy("cell", "seeker_shard", "member_shard")
-        .applyInPandas(match, "symbol_a string, symbol_b string, estimate float, probe_no int")
+def candidates(signed: DataFrame, search: Search) -> DataFrame:
+    """The pairs of symbols that share a block, both ways round, with the bit ``distance`` of their signatures."""
+    symbols = max(signed.count(), 1)
+    blocks = max(symbols // max(search.block_size, search.neighbours + 1), 1)
+    orders = math.ceil(search.effort * math.sqrt(blocks))
+    bit = f"getbit(signature[pmod(hash(order_no, step), {SIGNATURE_WORDS})], pmod(hash(step, order_no, 0), 64))"
+    keyed = signed.selectExpr("symbol", f"explode(sequence(1, {orders})) AS order_no", "signature").selectExpr(
+        "symbol", "order_no", f"aggregate(sequence(1, {SORT_BITS}), 0L, (key, step) -> 2 * key + {bit}) AS key"
     )
-    return top_per(matches, ["symbol_a"], [F.desc("estimate"), "symbol_b"], limit)
-
-
-def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Copy sketches so that each shard of a cell's seekers meets each shard of its members once."""
-    roles = placed.selectExpr(
-        "symbol", "slots", "values", "posexplode(array_prepend(cells, home)) AS (probe_no, cell)"
-    ).selectExpr("*", "probe_no = 0 AS is_member")
-    # One row per cell, so at most MAX_CELLS are broadcast.
-    shards = roles.groupBy("cell").agg(
-        *named(
-            member_shards=f"count_if(is_member) div {tile_size} + 1",
-            seeker_shards=f"count_if(NOT is_member) div {tile_size} + 1",
-        )
+    placed = with_rank(keyed, ["order_no", "key", F.hash("symbol", "order_no"), "symbol"], "place").selectExpr(
+        "symbol", "order_no", f"(place - 1) % {symbols} * {blocks} div {symbols} AS block"
     )
+    differing = "aggregate(zip_with(bits_a, bits_b, (a, b) -> bit_count(a ^ b)), 0, (sum, bits) -> sum + bits)"
     return (
-        roles.join(F.broadcast(shards), "cell")
-        .selectExpr("*", "explode(sequence(0L, IF(is_member, seeker_shards, member_shards) - 1)) AS copy")
-        .selectExpr(
-            *roles.columns,
-            "IF(is_member, copy, pmod(hash(symbol), seeker_shards)) AS seeker_shard",
-            "IF(is_member, pmod(hash(symbol), member_shards), copy) AS member_shard",
-        )
-    )
-
-
-def _match_tile(tile: pd.DataFrame, limit: int) -> pd.DataFrame:
-    """For each seeker in a tile, at least the ``limit`` other members with the greatest estimated cosine."""
-    tile = tile.sort_values("symbol")
-    vectors = np.zeros((len(tile), SKETCH_SLOTS), dtype=np.float32)
-    for vector, slots, values in zip(vectors, tile["slots"], tile["values"]):
-        vector[slots] = values
-    is_member = tile["is_member"].to_numpy()
-    seekers, members = tile[~is_member], tile[is_member]
-    estimates = vectors[~is_member] @ vectors[is_member].T
-    best = np.argsort(-estimates, axis=1, kind="stable")[:, : limit + 1]
-    matches = pd.DataFrame(
-        {
-            "symbol_a": seekers["symbol"].to_numpy().repeat(best.shape[1]),
-            "symbol_b": members["symbol"].to_numpy()[best].ravel(),
-            "estimate": np.take_along_axis(estimates, best, axis=1).ravel(),
-            "probe_no": seekers["probe_no"].to_numpy().repeat(best.shape[1]),
-        }
+        placed.withColumnRenamed("symbol", "symbol_a")
+        .join(placed.withColumnRenamed("symbol", "symbol_b"), ["order_no", "block"])
+        .where("symbol_a < symbol_b")
+        .select(*PAIR)
+        .distinct()
+        .join(signed.selectExpr("symbol AS symbol_a", "signature AS bits_a"), "symbol_a")
+        .join(signed.selectExpr("symbol AS symbol_b", "signature AS bits_b"), "symbol_b")
+        .selectExpr(*PAIR, f"{differing} AS distance")
+        .selectExpr("stack(2, symbol_a, symbol_b, symbol_b, symbol_a) AS (symbol_a, symbol_b)", "distance")
     )
-    return matches[matches["symbol_a"] != matches["symbol_b"]]
