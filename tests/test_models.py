@@ -270,6 +270,7 @@ def test_regimes_recover_planted_turbulence(spark):
     ]
     found = pandas_of(label_regimes(frame(spark, bars, BAR))).sort_values("window_start")
     assert ((found["regime"] == "turbulent") == np.tile(is_turbulent, 2)).mean() >= 0.95
+    assert ((found["live_probability"] > 0.5) == np.tile(is_turbulent, 2)).mean() >= 0.9
 
 
 def test_adaptive_model_refits_after_drift_and_only_then(spark, tmp_path):
@@ -295,9 +296,23 @@ def test_adaptive_model_refits_after_drift_and_only_then(spark, tmp_path):
     inbox.run(scorer.start)
 
     scores = pandas_of(scorer.read())
-    assert len(scores) == 4 * 240
+    assert len(scores) == scores["score"].count() == 4 * 240
     days = scores.groupby(["symbol", scores["window_start"].dt.day])
     versions, outliers = days["model_version"].max().fillna(0), days["is_outlier"].mean()
-    assert list(versions["STEADY"]) == [0, 1, 1, 1] and outliers["STEADY"].max() < 0.05
-    assert list(versions["SHIFTS"]) == [0, 1, 1, 2]
+    assert list(versions["STEADY"]) == [1, 1, 1, 1] and outliers["STEADY"].max() < 0.05
+    assert list(versions["SHIFTS"]) == [1, 1, 1, 2]
     assert outliers["SHIFTS", 4] > 0.95 and outliers["SHIFTS", 5] < 0.05
+
+
+def test_adaptive_model_scores_a_backlog_and_holds_bars_until_it_can(spark, tmp_path):
+    inbox, scorer = Inbox(spark, tmp_path, BAR), AdaptiveScorer(spark, str(tmp_path / "out"), review_bars=5)
+    inbox.deliver(scorer.start, [bar(f"10:0{n}", 100 + n) for n in range(6)] + [bar("10:00", symbol="NEW")])
+    assert values(scorer.read().distinct(), "symbol", "is_outlier") == [("AAA", False)] * 6 + [("NEW", None)]
+    inbox.deliver(scorer.start, [bar(f"10:0{n}", 100 + n, symbol="NEW") for n in range(1, 5)])
+    assert values(scorer.read().where("symbol = 'NEW'"), "model_version", "is_outlier") == [(1, False)] * 5
+
+
+def test_volume_forecast_fits_however_few_bars_there_are(spark):
+    alternating = [bar(at(f"10:{n:02}", day), 1000 if n % 2 else 10) for day in (2, 3) for n in range(20)]
+    found = pandas_of(forecast_volumes(frame(spark, alternating, BAR)))
+    assert ((found["predicted_volume"] > 100) == (found["total_volume"] > 100)).mean() > 0.9

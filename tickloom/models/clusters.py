@@ -15,6 +15,9 @@ from tickloom.operators.market import slot_activity
 from tickloom.session import concurrently
 from tickloom.sources.scratch import materialize, materialize_measured
 
+# Every iteration of k-means lowers its cost, so it needs no limit.
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 class Clustering(NamedTuple):
     """Each symbol's cluster and squared distance to its mean, and each cluster's mean profile."""
@@ -44,7 +47,9 @@ def cluster_profiles(bars: DataFrame, clusters: int = 4, starts: int = 4) -> Clu
     points = profiles.withColumn("features", array_to_vector("profile"))
     if sizes["symbols"]:
         # Each seeding step finds at least one new centre while there is one. The row solver copes if they run out.
-        k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
+        k_means = partial(
+            KMeans, k=clusters, initSteps=clusters, maxIter=_UNTIL_CONVERGED, solver="row", predictionCol="cluster_no"
+        )
         fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
         models = concurrently(bars.sparkSession, *fits)
         models.sort(key=lambda model: model.summary.trainingCost)

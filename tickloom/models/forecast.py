@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ PRIOR_BARS = 10
 # A little shrinkage keeps the fit stable when features are collinear or constant.
 REGULARISATION = 1e-3
 
+# A logistic fit takes a few dozen passes. One that is still moving after this many is an error.
+MAX_PASSES = 1000
+
 _LARGEST_LOG_VOLUME = "ln(pow(2, 63))"
 
 
@@ -68,8 +72,8 @@ def forecast_volumes(bars: DataFrame) -> DataFrame:
     ]
     outputs = (*BAR_KEY, "total_volume", "previous_volume")
     split = _split(examples, features, [*outputs, "long_level"], last_date_start(bars))
-    can_learn = split.label_varies and split.examples > PRIOR_BARS * len(features)
-    level = _fit(split.train, "gaussian") if can_learn else "long_level"
+    linear = GeneralizedLinearRegression(regParam=REGULARISATION)
+    level = _weighted_sum(linear.fit(split.train)) if split.label_varies else "long_level"
     return split.test.selectExpr(
         *outputs, f"expm1(least(greatest({level}, 0), {_LARGEST_LOG_VOLUME})) AS predicted_volume"
     )
@@ -111,7 +115,7 @@ def warn_of_anomalies(bars: DataFrame, settings: Settings = DEFAULTS, horizon: i
     split = _split(examples, features, BAR_KEY, last_date_start(bars), horizon)
     chance = f"{(split.label_sum + 1) / (split.examples + 2)!r}D"
     if split.label_varies:
-        chance = f"1 / (1 + exp(-({_fit(split.train, 'binomial')})))"
+        chance = f"1 / (1 + exp(-({_weighted_sum(_fit_logistic(split.train))})))"
     return split.test.selectExpr(*BAR_KEY, "label = 1 AS anomaly_follows", f"{chance} AS probability")
 
 
@@ -173,8 +177,15 @@ def _split(
     return _Split(train, stored.where(f"minute >= {first_minute}"), **sizes)
 
 
-def _fit(train: DataFrame, family: str) -> str:
-    """Fit a generalised linear model in a few passes, and return its weighted sum of ``features`` as SQL."""
-    model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION, tol=0.01, maxIter=10).fit(train)
+def _fit_logistic(train: DataFrame) -> LogisticRegressionModel:
+    """Fit by a line search, which converges even where the features separate the labels."""
+    model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_PASSES).fit(train)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ArithmeticError(f"The model did not converge in {MAX_PASSES} passes")
+    return model
+
+
+def _weighted_sum(model: GeneralizedLinearRegressionModel | LogisticRegressionModel) -> str:
+    """A model's weighted sum of ``features``, as SQL."""
     terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist()))
     return " + ".join([f"{model.intercept!r}D", *terms])

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.aliases import named
 from tickloom.functions.clock import instant
 from tickloom.models.holdout import last_date_start
-from tickloom.schemas import BAR_KEY, DOUBLE, STRING, schema
+from tickloom.schemas import BAR_KEY, DOUBLE, STRING, TIMESTAMP, schema
 
 FEATURES = (
     "price_change_pct",
@@ -30,6 +30,8 @@ RIDGE = 1e-4
 OUTLIER_SCORE = 25.0
 MIN_TRAINING_BARS = 30
 
+BAR_FEATURES = schema(symbol=STRING, exchange=STRING, window_start=TIMESTAMP, **{f"x{i}": DOUBLE for i in DIMENSIONS})
+
 # ``factor`` is the Cholesky factor of the covariance matrix.
 MODEL = schema(symbol=STRING, mean=ArrayType(DOUBLE), factor=ArrayType(DOUBLE))
 

@@ -35,11 +35,21 @@ class Regimes(NamedTuple):
     variance: float
 
 
-def label_regimes(bars: DataFrame, max_iterations: int = 50, tolerance: float = 1e-3) -> DataFrame:
+class Smoothed(NamedTuple):
+    """One date's state probabilities by minute, given all its minutes and given those so far, and its totals."""
+
+    states: np.ndarray
+    forward: np.ndarray
+    moves: np.ndarray
+    likelihood: float
+
+
+def label_regimes(bars: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Every market minute with its typical move, the chance that it is turbulent, and its ``regime``.
 
     ``threshold_factor`` is the regime's typical move over the overall one. Multiplying a price threshold
-    by it makes the threshold follow the regime.
+    by it makes the threshold follow the regime. Both look at the whole day; ``live_probability`` rests only on the
+    minutes up to this one, as a running job would see them.
     """
     days, overall = materialize_measured(
         _daily_levels(bars),
@@ -48,7 +58,8 @@ def label_regimes(bars: DataFrame, max_iterations: int = 50, tolerance: float =
         mean_square=F.expr("coalesce(try_divide(sum(squares), sum(observed)), 0)"),
     )
     model, likelihood = _first_guess(overall["mean"], overall["mean_square"]), -np.inf
-    for _ in range(max_iterations if overall["observed"] else 0):
+    # The likelihood is bounded and never falls, so this ends.
+    while overall["observed"]:
         previous = likelihood
         model, likelihood = _improve(days, model)
         if likelihood - previous < tolerance * overall["observed"]:
@@ -57,19 +68,22 @@ def label_regimes(bars: DataFrame, max_iterations: int = 50, tolerance: float =
     calm, turbulent = np.argsort(model.means)
     factors = np.exp(model.means - overall["mean"]).tolist()
 
-    @F.pandas_udf("array<double>")
-    def turbulence(levels: pd.Series) -> pd.Series:
-        return levels.map(lambda day: smooth(day, model)[0][:, turbulent])
+    @F.pandas_udf("chance array<double>, live array<double>")
+    def turbulence(levels: pd.Series) -> pd.DataFrame:
+        passes = (smooth(day, model) for day in levels)
+        return pd.DataFrame({"chance": day.states[:, turbulent], "live": day.forward[:, turbulent]} for day in passes)
 
     return (
-        days.withColumn("chance", turbulence("minutes.level"))
-        .selectExpr("inline(arrays_zip(minutes, chance))")
+        days.withColumn("found", turbulence("minutes.level"))
+        .select("minutes", "found.*")
+        .selectExpr("inline(arrays_zip(minutes, chance, live))")
         .selectExpr(
             "minutes.window_start",
             f"expm1(minutes.level) * {RETURN_UNIT}D * 100 AS typical_move_pct",
             "chance AS turbulent_probability",
             "IF(chance > 0.5, 'turbulent', 'calm') AS regime",
             f"IF(chance > 0.5, {factors[turbulent]!r}D, {factors[calm]!r}D) AS threshold_factor",
+            "live AS live_probability",
         )
     )
 
@@ -105,7 +119,7 @@ def _first_guess(mean: float, mean_square: float) -> Regimes:
     )
 
 
-def smooth(levels: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, float]:
+def smooth(levels: np.ndarray, model: Regimes) -> Smoothed:
     """One date's state probabilities by minute, its expected transitions, and its log likelihood.
 
     A minute whose level is NaN says nothing, and takes its regime from the minutes around it.
@@ -128,12 +142,12 @@ def smooth(levels: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray,
         backward[minute - 1] = model.transitions @ (evidence[minute] * backward[minute])
 
     moves = model.transitions * (forward[:-1].T @ (evidence * backward)[1:])
-    return np.clip(forward * backward, 0, 1), moves, np.log(scales).sum() + peaks.sum()
+    return Smoothed(np.clip(forward * backward, 0, 1), forward, moves, np.log(scales).sum() + peaks.sum())
 
 
 def _expected_counts(levels: np.ndarray, model: Regimes) -> dict[str, np.ndarray]:
     """What one date contributes to each sum that the next parameters are made from."""
-    states, moves, likelihood = smooth(levels, model)
+    states, _, moves, likelihood = smooth(levels, model)
     seen = ~np.isnan(levels)
     return {
         "openings": states[0],

@@ -16,8 +16,9 @@ from tickloom.operators import alerts
 from tickloom.operators.anomalies import classify
 from tickloom.operators.baselines import volume_totals, with_running_baseline
 from tickloom.operators.cleaning import valid_ticks
-from tickloom.schemas import BOOLEAN, DOUBLE, INT, LANDED_TICK, LONG, STRING, TIMESTAMP, VOLUME_TOTALS, schema
+from tickloom.schemas import BAR_KEY, BOOLEAN, DOUBLE, INT, LANDED_TICK, LONG, STRING, TIMESTAMP, VOLUME_TOTALS, schema
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.scratch import materialize
 from tickloom.sources.sinks import AppendTable, SnapshotTable, write_delivery
 from tickloom.streaming.runner import Report, Runner, cached, log_count
 
@@ -131,23 +132,35 @@ class AnomalyNotifier:
 class AdaptiveScorer:
     """Scores bars under per-symbol Gaussian models that are refitted when they drift.
 
-    A delivery is scored before the models learn from it. ``model_version`` rises with each refit, and like
-    the score is null until a symbol has had enough bars for its first model.
+    A delivery is scored before the models learn from it, and ``model_version`` rises with each refit. A new symbol's
+    bars wait until there are enough for its first model, which then scores them. While they wait, their score,
+    ``is_outlier`` and version are null.
     """
 
     def __init__(self, spark: SparkSession, path: str, review_bars: int = REVIEW_BARS):
         self._review_bars = review_bars
         self._scores = AppendTable(spark, f"{path}/scores", BAR_SCORE)
+        self._waiting = SnapshotTable(spark, f"{path}/waiting", gaussian.BAR_FEATURES)
         self._models = SnapshotTable(spark, f"{path}/models", TRACKED_MODEL)
 
     def start(self, bars: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.for_each_delivery(gaussian.with_features(bars), self._score, [self._scores, self._models])
+        outputs = [self._scores, self._waiting, self._models]
+        return runner.for_each_delivery(gaussian.with_features(bars), self._score, outputs)
 
     def read(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().unionByName(self._waiting.read().select(*BAR_KEY), allowMissingColumns=True)
 
     def _score(self, features: DataFrame, batch_id: int) -> None:
-        models = self._models.read()
+        # The models are published last, so their version is the last whole delivery.
+        version = max(self._models.numbers(), default=-1)
+        models = self._models.read(version)
         scored = gaussian.score(features, models)
-        reviewed = review_models(models, scored, self._review_bars)
-        write_delivery(batch_id, {self._scores: scored, self._models: reviewed})
+        reviewed = materialize(review_models(models, scored, self._review_bars))
+        newcomers = scored.where("model_version IS NULL").select(*features.columns)
+        warmed_up = gaussian.score(newcomers.unionByName(self._waiting.read(version)), reviewed)
+        outputs = {
+            self._scores: scored.unionByName(warmed_up).where("model_version IS NOT NULL"),
+            self._waiting: warmed_up.where("model_version IS NULL"),
+            self._models: reviewed,
+        }
+        write_delivery(batch_id, outputs)
