@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from tickloom.session import SHUFFLE_PARTITIONS
-from tickloom.sources.scratch import materialize_measured
+from tickloom.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 << 20
-MAX_SALTS = 64
+
+# A key is split once its two sides multiply to more rows than this.
+ROWS_PER_SALT = 1 << 18
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -50,14 +52,33 @@ def size_in_bytes(schema: StructType) -> Column:
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join that deals each key's ``rows`` out by ``spread_by`` and copies ``partners`` to match.
+    """Inner join that deals a hot key's ``rows`` out by ``spread_by`` and copies its ``partners`` to match.
 
     Adaptive execution splits join partitions by input size, so it misses a key that is small on both
     sides and large only once they are multiplied.
     """
-    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    salts = min(tasks, MAX_SALTS)
-    dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
+    dealt, copied = salted_sides(rows, partners, on, spread_by)
     # Spark's size estimate does not count the copies, so it must not choose to broadcast them.
-    copied = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
-    return dealt.repartition(tasks, *on, "_salt").join(copied, [*on, "_salt"]).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
+def salted_sides(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. A key gets as many salts as its measured size needs, so a cold one gets one."""
+    tasks, keys = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), list(on)
+    rows, partners = materialize(rows), materialize(partners)
+    salts = f"least(ceil(double(count_if(_dealt)) * count_if(NOT _dealt) / {ROWS_PER_SALT}), count_if(_dealt), {tasks})"
+    hot = lookup_side(
+        rows.selectExpr(*keys, "true AS _dealt")
+        .union(partners.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(F.expr(f"int({salts}) AS _salts"))
+        .where("_salts > 1")
+    )
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, keys, "left").selectExpr(*side.columns, f"{salt} AS _salt")
+
+    dealt = with_salt(rows, f"int(pmod(xxhash64({spread_by}), nvl(_salts, 1)))")
+    return dealt.repartition(tasks, *keys, "_salt"), with_salt(partners, "explode(sequence(0, nvl(_salts, 1) - 1))")

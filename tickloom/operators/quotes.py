@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, TICKER_SUFFIX, symbol_of
+from tickloom.operators.joins import lookup_side
 from tickloom.schemas import BOOLEAN, DOUBLE, INT, QUOTE, STRING, TIMESTAMP, schema
 
 # The feed name on ticks that were made from the vendor's quotes.
@@ -29,11 +30,10 @@ _FAULT = """CASE WHEN close IS NULL THEN 'no_close'
 
 def latest_quotes(quotes: DataFrame, watchlists: DataFrame | None = None) -> DataFrame:
     """Each ticker's newest quote as last fetched, for all tickers or for those on a watch list."""
+    if watchlists is not None:
+        quotes = quotes.join(lookup_side(watchlists.select("ticker").distinct()), "ticker")
     newest = quotes.groupBy("ticker").agg(*named(quote="max(struct(bar_time, fetched_at, close, volume))"))
-    latest = newest.selectExpr("ticker", "quote.*")
-    if watchlists is None:
-        return latest
-    return latest.join(watchlists.select("ticker").distinct(), "ticker")
+    return newest.selectExpr("ticker", "quote.*")
 
 
 def final_quotes(quotes: DataFrame) -> DataFrame:

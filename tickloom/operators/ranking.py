@@ -23,10 +23,17 @@ def top(rows: DataFrame, order: Order, limit: int, number: str = "row_no") -> Da
 def top_per(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, number: str = "row_no"
 ) -> DataFrame:
-    """Each key's first ``limit`` rows, numbered from 1. Spark applies the limit before it shuffles."""
+    """Each key's first ``limit`` rows, numbered from 1. Only each task's own first ``limit`` of a key ever meet."""
     _require_positive(limit)
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{number} <= {limit}")
+
+    def cut(rows: DataFrame, *groups: str) -> DataFrame:
+        numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return numbered.where(f"{number} <= {limit}")
+
+    # Spark makes that first cut by itself, but only up to a threshold.
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task", number)
+    return cut(rows, *keys)
 
 
 def _require_positive(limit: int) -> None:

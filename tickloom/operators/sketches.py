@@ -26,11 +26,12 @@ _DISTINCT_VALUES = {"event_ids": ["event_id"], "symbols": ["symbol"], "tick_keys
 def volume_percentiles(ticks: DataFrame) -> DataFrame:
     """Each symbol's number of ticks and its estimated median, 95th and 99th percentile of volume."""
     estimates = f"percentile_approx(volume, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"
-    return (
-        ticks.groupBy("symbol")
-        .agg(*named(tick_count="count(*)", p=estimates))
-        .selectExpr("symbol", "tick_count", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
-    )
+    found = ticks.groupBy("symbol").agg(*named(tick_count="count(*)", p=estimates))
+    # The sketch holds doubles, which round volumes beyond 2^53. Such an estimate is mapped back to a real volume.
+    huge = ticks.where(f"volume >= {2**53}").select("symbol", "volume")
+    names = enumerate(("p50", "p95", "p99"))
+    real = {name: f"nvl(min(IF(double(volume) = double(p[{i}]), volume, NULL)), min(p[{i}]))" for i, name in names}
+    return found.join(huge.distinct(), "symbol", "left").groupBy("symbol", "tick_count").agg(*named(**real))
 
 
 def arrival_delays(bronze: DataFrame) -> DataFrame:
