@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_same_rows, database
+from tests.support import Inbox, assert_same_rows, database, tick
 from tickloom.cli import FOLLOWERS, build_parser, main
 from tickloom.jobs.reporting import read_gold
 from tickloom.plans.medallion import GOLD_BARS_STREAM_SQL, OHLCV_BARS_SQL
-from tickloom.schemas import MARKET_TABLES
+from tickloom.schemas import MARKET_TABLES, TICK
+from tickloom.streaming.stages import start_bars
 
 
 def run(command: str) -> None:
@@ -45,6 +46,8 @@ def test_from_a_topic_to_the_dashboard(spark, tmp_path, awkward_dir, capsys):
         "check-quotes --ticks {silver_ticks} --quotes {vendor_quotes} --output {out} --checkpoint {out}-c --drain",
         "check-topic --messages {tick_messages} --topic-folder {out}",
         "dashboard --bars {minute_bars} --anomalies {out}-none --output {out}",
+        "live-dashboard --bars {minute_bars} --anomalies {out}-none --output {out} --drain",
+        "handover --bronze {bronze_ticks} --root {out} --at 2030-01-01T00:00 --drain",
         "query daily_bars --data {data} --output {out}",
     ],
     ids=lambda command: command.split()[0],
@@ -55,6 +58,16 @@ def test_commands_write_their_tables(spark, tmp_path, awkward_dir, command):
     assert list((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_readers_cope_with_a_bar_table_before_its_first_bar(spark, tmp_path):
+    Inbox(spark, tmp_path, TICK).deliver(lambda *stream: start_bars(*stream, f"{tmp_path}/bars"), [tick("10:00")])
+    assert [entry.name for entry in (tmp_path / "bars").iterdir()] == ["_spark_metadata"]
+    gold = f"--bars {tmp_path}/bars --anomalies {tmp_path}/anomalies"
+    run(f"dashboard {gold}")
+    run(f"dashboard {gold} --output {tmp_path}/dashboard")
+    run(f"report {gold} --output {tmp_path}/report")
+    run(f"follow baselines --input {tmp_path}/bars --output {tmp_path}/out --checkpoint {tmp_path}/progress --drain")
+
+
 def test_a_job_refuses_a_table_without_the_columns_it_needs(spark, tmp_path, awkward_dir):
     paths = f"--input {awkward_dir}/silver_ticks.parquet --output {tmp_path}/out --checkpoint {tmp_path}/progress"
     with pytest.raises(SystemExit, match="arrival_no"):

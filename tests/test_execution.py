@@ -6,21 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, physical_plan, tick, values
+from tests.support import Inbox, assert_same_rows, physical_plan, tick, values
 from tickloom import catalog
 from tickloom.operators import joins, views
 from tickloom.operators.baselines import with_running_baseline
 from tickloom.operators.cleaning import clean_ticks
 from tickloom.operators.price_checks import outlying_ticks
+from tickloom.operators.ranking import top_per
 from tickloom.operators.returns import stock_returns
 from tickloom.operators.signals import moving_average_outliers, volatility_bursts
 from tickloom.operators.trend import label_trends
-from tickloom.schemas import LANDED_TICK, TICK
+from tickloom.schemas import BAR, TICK
 from tickloom.session import SHUFFLE_PARTITIONS, configured
-from tickloom.sources.sinks import overlay, store
+from tickloom.sources.sinks import overlay, replace_table
 from tickloom.sources.tables import empty_table, load, read_table
 from tickloom.streaming.runner import STATE_ON_DISK
-from tickloom.streaming.stages import start_silver
+from tickloom.streaming.stages import start_bars
 
 
 def test_validation_reaches_the_scan_and_copies_are_merged_before_the_shuffle(spark, sample_dir):
@@ -85,15 +86,31 @@ def test_the_first_upsert_into_a_table_needs_no_join(spark, sample_dir):
 
 
 def test_stored_timestamps_have_statistics_to_skip_by(spark, sample_dir, tmp_path):
-    store(load(spark, sample_dir, "minute_bars").select("window_start"), str(tmp_path))
+    replace_table(load(spark, sample_dir, "minute_bars").select("window_start"), str(tmp_path))
     column = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(0)
     assert column.physical_type == "INT64" and column.statistics.has_min_max
 
 
-def test_silver_resumes_from_the_state_store_that_clusters_use(spark, tmp_path):
-    inbox, path = Inbox(spark, tmp_path, LANDED_TICK), str(tmp_path / "silver")
+def test_bars_resume_from_the_state_store_that_clusters_use(spark, tmp_path):
+    inbox, path = Inbox(spark, tmp_path, TICK), str(tmp_path / "bars")
     with configured(spark, STATE_ON_DISK):
-        for delivery in ([tick("10:00", 1)], [tick("10:00", 2), tick("10:01", 3)]):
-            inbox.deliver(lambda bronze, runner: start_silver(bronze, runner, path), delivery)
+        for delivery in ([tick("10:00:10", 1)], [tick("10:00:20", 2), tick("10:11", 3)]):
+            inbox.deliver(lambda silver, runner: start_bars(silver, runner, path), delivery)
     assert list(inbox.checkpoint.rglob("*.changelog"))
-    assert values(read_table(spark, path, TICK), "price") == [1, 3]
+    assert values(read_table(spark, path, BAR), "open_price", "close_price") == [(1, 2)]
+
+
+def test_only_hot_keys_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
+    partners = spark.range(200).selectExpr("IF(id < 10, -1, id) AS key", "id AS partner")
+    with configured(spark, {SHUFFLE_PARTITIONS: "64"}):
+        dealt, copied = joins.salted_sides(rows, partners, ["key"], "id")
+        assert (copied.where("key >= 0").count(), copied.where("key < 0").count()) == (190, 10 * 64)
+        assert dealt.where("key < 0").select(F.spark_partition_id()).distinct().count() > 30
+        assert_same_rows(joins.salted_join(rows, partners, ["key"], "id"), rows.join(partners, "key"))
+
+
+def test_a_long_top_list_is_still_cut_before_a_key_meets(spark):
+    found = top_per(spark.range(0, 9000, numPartitions=3).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 1001)
+    assert values(found, "id") == list(range(2002)) and "SPARK_PARTITION_ID" in physical_plan(found)

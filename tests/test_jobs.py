@@ -3,15 +3,19 @@
 import logging
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, bar, frame, tick, values
+from tests.support import Inbox, arrow, assert_same_rows, at, bar, frame, tick, values
 from tickloom.jobs import backfill, housekeeping, publishing, reporting
+from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.restatement import RestatableGold
 from tickloom.operators import views
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.codec import decode_ticks
 from tickloom.schemas import BAR, LANDED_TICK, TICK
-from tickloom.sources.sinks import PartitionedTable, store
+from tickloom.sources import sinks
+from tickloom.sources.sinks import replace_table
 from tickloom.sources.tables import load
 from tickloom.sources.topics import FolderTopic
 
@@ -44,8 +48,15 @@ def test_a_rebuild_replaces_its_tables(spark, tmp_path):
     for prices in ((100.0, 105.0), (100.0, 100.5)):
         ticks = [tick(f"10:00:0{second}", price) for second, price in enumerate(prices)]
         backfill.rebuild(frame(spark, ticks, LANDED_TICK), str(tmp_path))
-    stored, anomalies = reporting.read_gold(spark, f"{tmp_path}/backfill/bars", f"{tmp_path}/backfill/anomalies")
-    assert values(stored, "close_price") == [100.5] and anomalies.isEmpty()
+    layers = ("silver", "bars", "anomalies")
+    silver, stored, anomalies = (spark.read.parquet(f"{tmp_path}/backfill/{layer}") for layer in layers)
+    assert silver.count() == 2 and values(stored, "close_price") == [100.5] and anomalies.isEmpty()
+
+
+def test_rescoring_twice_leaves_one_copy(spark, bars, tmp_path):
+    for _ in range(2):
+        backfill.rescore(bars, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/backfill/anomalies").count() == 13
 
 
 def test_bronze_without_an_order_of_arrival_can_be_rebuilt(spark, tmp_path):
@@ -71,21 +82,50 @@ def test_a_repair_leaves_other_bars_alone_and_can_be_repeated(spark, tmp_path):
         assert values(table.repairs(), "action", "old_close_price") == [("inserted", None), ("updated", 1)]
 
 
+def test_a_repair_needs_only_the_late_ticks(spark, tmp_path):
+    def marked(*ticks):
+        return backfill.mark_late(frame(spark, ticks, LANDED_TICK))
+
+    table, landed = backfill.RepairableBars(spark, str(tmp_path)), {"ingested_at": at("11:00"), "exchange": None}
+    table.store_timely(marked(tick("10:00:10", 2.0, 10, exchange=None), tick("10:00:30", 3.0, 10, exchange=None)))
+    first, last = tick("10:00:05", 9.0, 5, **landed), tick("10:00:50", 1.0, 1, **landed)
+    figures = ("action", "tick_count", "total_volume", "late_ticks", "open_price", "close_price", "old_close_price")
+    for _ in range(2):
+        table.repair(marked(first))
+        assert values(table.repairs(), *figures) == [("updated", 3, 25, 1, 9, 3, 3)]
+    backfill.RepairableBars(spark, str(tmp_path)).repair(marked(first, last))
+    assert values(table.repairs(), *figures) == [("updated", 4, 26, 2, 9, 1, 3)]
+
+
+def test_restated_anomalies_equal_a_full_rebuild(spark, tmp_path):
+    landed = {"ingested_at": at("11:00")}
+    timely = [tick("10:00", volume=10), tick("10:01", volume=30), tick("10:02", volume=900), tick("10:03")]
+    late = [tick("10:00:30", volume=1, **landed), tick("10:02:30", 102.0, **landed), tick("10:03:30", 98.0, **landed)]
+    bronze, gold = frame(spark, timely + late, LANDED_TICK), RestatableGold(spark, f"{tmp_path}/gold")
+    gold.store_timely(backfill.mark_late(bronze))
+    for _ in range(2):
+        gold.restate(backfill.mark_late(frame(spark, late, LANDED_TICK)))
+    assert_same_rows(gold.anomalies(), backfill.rebuild(bronze, str(tmp_path)).anomalies)
+    assert values(gold.restatements(), "action", "late_ticks", "new_avg_volume") == [
+        ("raised", 1, 314),
+        ("reclassified", 1, 20.5),
+        ("retracted", 0, 11),
+    ]
+
+
 def test_rewriting_one_archived_date_leaves_the_others(spark, tmp_path):
     archive = housekeeping.BronzeArchive(spark, str(tmp_path))
     archive.write(frame(spark, [tick(at("10:00", 2), 1), tick(at("10:00", 3), 2), tick(None, 3)], LANDED_TICK))
     files = set(archive.read().inputFiles())
     archive.write(frame(spark, [tick(at("11:00", 3), 4)], LANDED_TICK))
-    assert values(archive.read(), "price") == [1, 3, 4]
+    assert values(spark.read.parquet(str(tmp_path)), "price") == [1, 3, 4]
     assert ["event_date=2024-01-03" in name for name in files - set(archive.read().inputFiles())] == [True]
 
 
 def test_a_write_that_differs_from_its_source_fails_and_is_not_archived(spark, tmp_path, monkeypatch):
-    archive, stage = housekeeping.BronzeArchive(spark, str(tmp_path)), PartitionedTable.stage
+    archive, stage = housekeeping.BronzeArchive(spark, str(tmp_path)), sinks._stage
     archive.write(frame(spark, [tick("10:00", 1)], LANDED_TICK))
-    monkeypatch.setattr(
-        PartitionedTable, "stage", lambda table, rows, folders: stage(table, rows.replace("test", "damaged"), folders)
-    )
+    monkeypatch.setattr(sinks, "_stage", lambda root, rows, by: stage(root, rows.replace("test", "damaged"), by))
     with pytest.raises(housekeeping.ArchiveMismatch):
         archive.write(frame(spark, [tick("10:00", 2)], LANDED_TICK))
     assert values(archive.read(), "price", "source") == [(1, "test")]
@@ -95,6 +135,7 @@ def test_digests_are_not_posted_twice(spark, tmp_path, awkward_dir):
     inputs = load(spark, awkward_dir, "watchlists"), detect_anomalies(load(spark, awkward_dir, "minute_bars"))
     first = reporting.post_digests(*inputs, str(tmp_path)).toArrow()
     assert_same_rows(reporting.post_digests(*inputs, str(tmp_path)), first)
+    assert spark.read.parquet(str(tmp_path)).count() == first.num_rows
 
 
 def test_the_report_has_all_its_sections(bars, tmp_path, capsys):
@@ -109,6 +150,7 @@ def test_the_report_has_all_its_sections(bars, tmp_path, capsys):
 def test_a_dashboard_page_shows_one_selection(bars):
     page = reporting.dashboard_page(bars, detect_anomalies(bars), "AAA", limit=3)
     assert values(page["Market overview"], "window_start", "close_price") == [(at("10:19"), 101)]
+    assert values(page["Market overview"], "price_label") == ["₹101.00"]
     assert values(page["Charts"], "point_no", "close_price") == [(1, 102), (2, 100), (3, 101)]
     assert values(page["Bars"], "row_no", "close_price") == [(1, 101), (2, 100), (3, 102)]
     assert values(page["Anomalies"], "window_start") == [at("10:16"), at("10:17"), at("10:19")]
@@ -123,14 +165,40 @@ def test_a_symbol_spelled_all_is_an_ordinary_one(bars):
 
 
 def test_the_dashboard_works_before_the_first_anomaly_and_without_some_columns(spark, bars, tmp_path):
-    store(bars.drop("tick_count", "exchange"), f"{tmp_path}/bars")
-    tables = reporting.Dashboard(spark, f"{tmp_path}/bars", f"{tmp_path}/none", str(tmp_path)).refresh("AAA", 5)
+    replace_table(bars.drop("tick_count", "exchange"), f"{tmp_path}/bars")
+    tables = Dashboard(spark, f"{tmp_path}/bars", f"{tmp_path}/none", str(tmp_path)).refresh("AAA", 5)
     assert [row.symbol for row in tables["symbols"].collect()] == ["AAA", "All"]
     assert values(tables["newest_bars"], "selection") == ["AAA"] * 5
     assert values(tables["summary"], "close_price", "total_anomalies") == [(101, 0)]
     assert "tick_count" not in tables["summary"].columns and tables["newest_anomalies"].isEmpty()
 
 
+def test_a_refresh_reads_only_what_has_landed_since_the_last(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "gold tables", BAR)
+
+    def tiles():
+        tables = Dashboard(spark, str(inbox.path), f"{tmp_path}/none", f"{tmp_path}/out").refresh()
+        return values(tables["tiles"], "selection", "state", "bar_count", "volume_label")
+
+    assert tiles() == [(None, "no_data", 0, None)]
+    inbox.land([bar("10:05", 1234), bar("10:00", 1, symbol="OLD")])
+    tiles()
+    # Altered on purpose: reading this file again would show.
+    pq.write_table(arrow([bar("11:00", symbol="ALTERED")], BAR), inbox.path / "0.parquet")
+    inbox.land([bar("10:01", 7)])
+    quiet = "no_anomalies"
+    expected = [(None, quiet, 3, "1,234"), ("AAA", quiet, 2, "1,234"), ("OLD", quiet, 1, "1")]
+    assert tiles() == tiles() == expected
+
+
+def test_a_refresh_starts_over_when_the_bars_are_replaced(spark, bars, tmp_path):
+    dashboard = Dashboard(spark, f"{tmp_path}/bars", f"{tmp_path}/none", f"{tmp_path}/out")
+    for rows in (bars, bars.where("symbol = 'All'")):
+        replace_table(rows, f"{tmp_path}/bars")
+        tiles = dashboard.tiles()
+    assert values(tiles, "selection", "bar_count") == [(None, 2), ("All", 2)]
+
+
 def test_labels_match_python_formatting(spark):
     chance = random.Random(7)
     numbers = [0.005, -0.005, 0.125, 0.375, -0.001, -0.0, 1.005, 2.675, 999.995, -1234567.895]

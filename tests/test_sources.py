@@ -1,18 +1,20 @@
 """Reading and writing tables and topics, and the shared scratch folder."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, frame, tick, values
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import HOUR, utc_date
 from tickloom.jobs.publishing import replay_ticks
 from tickloom.operators.codec import decode_ticks
 from tickloom.schemas import MESSAGE, RECORD, TICK
 from tickloom.sources import sinks
 from tickloom.sources.scratch import shared_folder
-from tickloom.sources.sinks import AppendTable, PartitionedTable, SnapshotTable
+from tickloom.sources.sinks import AppendTable, Partitioning, PlainTable, SnapshotTable, UpsertTable, latest_by
 from tickloom.sources.tables import load, read_stored_columns, read_table, read_table_or_empty
 from tickloom.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from tickloom.streaming.runner import Runner
@@ -51,25 +53,42 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert values(table.read(), "price") == [3]
 
 
-def test_a_table_removes_only_replaced_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("table", [PlainTable, partial(SnapshotTable, schema=TICK)], ids=["plain", "snapshot"])
+def test_a_table_removes_only_replaced_rows_that_it_wrote_itself(spark, tmp_path, monkeypatch, table):
     monkeypatch.setattr(sinks, "RETAINED_VERSIONS", 1)
+    table(spark, str(tmp_path)).replace(ticks(spark, 0))
+    later_run = table(spark, str(tmp_path))
+    for price in range(1, 5):
+        later_run.replace(ticks(spark, price))
+    files = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
+    assert sorted(price for file in files for price in file.read()["price"].to_pylist()) == [0, 3, 4]
 
-    def by_date():
-        return PartitionedTable(spark, str(tmp_path), TICK, "date", utc_date("event_time"))
 
-    by_date().replace_partitions(ticks(spark, 0, day=2))
-    table = by_date()
-    for price, day in ((1, 3), (2, 2), (3, 2), (4, 2), (5, 2)):
-        table.replace_partitions(ticks(spark, price, day=day))
-    assert table.numbers() == [0, 1, 4, 5]
-    assert values(by_date().read(), "price") == [1, 5]
+def test_a_plain_table_leaves_foreign_files_and_the_session_alone(spark, tmp_path):
+    ticks(spark, 1).write.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(ValueError, match="did not write"):
+        PlainTable(spark, f"{tmp_path}/foreign").replace(ticks(spark, 2))
+    PlainTable(spark, f"{tmp_path}/own").replace(ticks(spark, 2))
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def by_date(spark, path, *keys):
+    return UpsertTable(spark, str(path), TICK, Partitioning("date", utc_date("event_time")), latest_by(*keys))
+
+
+def test_many_writes_to_a_partition_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "UNFOLDED_WRITES", 2)
+    table = by_date(spark, tmp_path, "event_time")
+    for price, day in ((1, 3), (2, 2), (3, 2), (4, 2)):
+        table.upsert(ticks(spark, price, day=day))
+    reopened = by_date(spark, tmp_path, "event_time").read()
+    assert values(reopened, "price") == [1, 4] and len(reopened.inputFiles()) == 2
 
 
 def test_upsert_matches_null_keys(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), TICK, "date", utc_date("event_time"))
-    keys = ["symbol", "exchange", "event_time"]
-    table.upsert(frame(spark, [tick("10:00", 1, exchange=None), tick("10:00", 2), tick(None, 3)], TICK), keys)
-    table.upsert(frame(spark, [tick("10:00", 4, exchange=None), tick("10:00", 5, exchange="")], TICK), keys)
+    table = by_date(spark, tmp_path, "symbol", "exchange", "event_time")
+    table.upsert(frame(spark, [tick("10:00", 1, exchange=None), tick("10:00", 2), tick(None, 3)], TICK))
+    table.upsert(frame(spark, [tick("10:00", 4, exchange=None), tick("10:00", 5, exchange="")], TICK))
     assert values(table.read(), "price") == [2, 3, 4, 5]
 
 
@@ -83,6 +102,17 @@ def test_a_folder_topic_keeps_each_symbol_in_one_partition_and_in_order(spark, t
         assert following[0] != symbol or (following[1] == partition and following[3] > time)
 
 
+def test_offsets_run_on_from_one_publication_to_the_next(spark, tmp_path):
+    topic, hours = FolderTopic(spark, str(tmp_path)), {10: "ABCDEF", 11: "A", 12: "ABCDEF"}
+    rows = [tick(f"{hour}:0{n}", symbol=symbol) for hour in hours for symbol in hours[hour] for n in range(2)]
+    replay_ticks(frame(spark, rows, TICK), topic, slices=HOUR)
+    assert len(list(tmp_path.iterdir())) == 3
+    published = decode_ticks(topic.read(), keep=["partition_no", "offset_no"])
+    for partition in set(values(published, "partition_no")):
+        offsets, times = zip(*values(published.where(f"partition_no = {partition}"), "offset_no", "event_time"))
+        assert list(offsets) == list(range(len(offsets))) and list(times) == sorted(times)
+
+
 @pytest.mark.parametrize(("start", "expected"), [("latest", ["b", "c"]), ("earliest", ["a", "b", "c"])])
 def test_a_subscriber_starts_where_asked_and_then_resumes(spark, tmp_path, start, expected):
     topic, runner = FolderTopic(spark, str(tmp_path / "topic")), Runner(str(tmp_path / "checkpoint"), every=None)

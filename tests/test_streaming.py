@@ -1,20 +1,21 @@
 """Streams across deliveries: lateness, restarts and replays. Every delivery is a restart of its job."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
 import pytest
 
-from tests.awkward_market import BLOCK_BORDER, MINUTE, awkward_market
+from tests.awkward_market import BLOCK_BORDER, MINUTE, awkward_market, write_market
 from tests.support import Inbox, assert_same_rows, at, bar, database, frame, tick, values
-from tickloom.plans import live, maintenance
+from tickloom import catalog
+from tickloom.plans import live, maintenance, medallion
 from tickloom.schemas import ANOMALY, BAR, LANDED_TICK, QUOTE, TICK
 from tickloom.sources.tables import load, load_stream, read_table_or_empty
 from tickloom.streaming import monitors, upserts, windows
+from tickloom.streaming.handover import Handover
 from tickloom.streaming.history import VolumeHistory
 from tickloom.streaming.medallion import LAYERS, Medallion
-from tickloom.streaming.runner import Runner
 from tickloom.streaming.stages import start_anomalies, start_bars, start_silver
 
 MARKET = awkward_market()
@@ -40,10 +41,44 @@ def test_silver_remembers_keys_and_drops_late_ticks(spark, tmp_path):
 
 def test_silver_forgets_keys_beyond_the_allowed_lateness(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, LANDED_TICK)
-    inbox.land([tick(f"10:{minute:02}") for minute in range(60)])
-    query = start_silver(inbox.stream(), Runner(str(inbox.checkpoint), every=None), str(tmp_path / "silver"))
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+    inbox.deliver(partial(start_silver, path=f"{tmp_path}/silver"), [tick(f"10:{minute:02}") for minute in range(60)])
+    remembered = spark.read.parquet(f"{inbox.checkpoint}/recent_keys/version=0")
+    assert values(remembered, *remembered.columns) == [("AAA", at(f"10:{minute}")) for minute in range(49, 60)]
+
+
+def test_silver_recovers_from_a_failure_between_its_ticks_and_its_keys(spark, tmp_path, monkeypatch):
+    inbox, start = Inbox(spark, tmp_path, LANDED_TICK), partial(start_silver, path=f"{tmp_path}/silver")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(monitors.SnapshotTable, "publish", lambda *_: 1 / 0)
+        inbox.deliver(start, [tick("10:00", 1)])
+    inbox.deliver(start, [tick("10:00", 2), tick("10:01", 3)])
+    assert values(read_table_or_empty(spark, f"{tmp_path}/silver", TICK), "price") == [1, 3]
+
+
+@pytest.fixture(scope="module")
+def epoch_dir(tmp_path_factory):
+    starts = [datetime(1969, 7, 20, 20, 17, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)]
+    ticks = [tick(start + timedelta(seconds=n), 110.0 + n) for start in starts for n in range(5)] + [tick("10:00")]
+    quotes = [{"ticker": "AAA.NS", "bar_time": start, "close": 100.0, "fetched_at": start} for start in starts]
+    tables = {"bronze_ticks": ticks, "silver_ticks": ticks, "vendor_quotes": quotes}
+    return write_market(tmp_path_factory.mktemp("epoch"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (medallion.clean_silver_stream, 11),
+        (medallion.gold_bars_stream, 2),
+        (live.stream_live_bars_upsert, 3),
+        (live.stream_sliding_activity, 10),
+        (live.stream_trading_bursts, 2),
+        (live.stream_tick_quote_check, 2),
+    ],
+)
+def test_a_backlog_loses_no_tick_at_or_before_the_epoch(spark, epoch_dir, query, rows):
+    expected = database(epoch_dir).sql(catalog.sql_definition(query)).to_arrow_table()
+    assert expected.num_rows == rows
+    assert_same_rows(query(spark, epoch_dir), expected)
 
 
 def test_bars_keep_open_windows_and_close_each_once(spark, tmp_path):
@@ -77,16 +112,48 @@ def test_anomalies_use_only_history_before_their_delivery(spark, tmp_path):
     ]
 
 
+def totals_before(spark, history: VolumeHistory, delivery: list[dict]) -> list:
+    cutoff = int(min(row["window_start"] for row in delivery).timestamp() * 1e6)
+    volumes = history.advance(frame(spark, delivery, BAR), cutoff)
+    history.state.replace(volumes.state)
+    return values(volumes.totals, "bar_count", "volume_sum")
+
+
 def test_volume_history_equals_a_full_recount_when_older_bars_turn_up(spark, tmp_path):
     inbox, stored = Inbox(spark, tmp_path, BAR), []
     for restart in ([10, 12, 14], [16, 5, 18, 11, 20]):
-        history = VolumeHistory(spark, [str(inbox.path)], str(tmp_path / "rollup"), every=2)
+        history = VolumeHistory(spark, [str(inbox.path)], str(tmp_path / "rollup"))
         for day in restart:
-            inbox.land([bar(at("10:00", day), day)])
+            inbox.land(delivery := [bar(at("10:00", day), day)])
             stored.append(day)
-            totals = history.totals_before(int(at("10:00", day).timestamp() * 1e6))
             earlier = [volume for volume in stored if volume < day]
-            assert values(totals, "bar_count", "volume_sum") == [(len(earlier), sum(earlier))] * bool(earlier)
+            assert totals_before(spark, history, delivery) == [(len(earlier), sum(earlier))] * bool(earlier)
+
+
+def test_volume_history_notices_backfills_and_otherwise_opens_no_table(spark, tmp_path):
+    streamed, side, added = (Inbox(spark, tmp_path / name, BAR) for name in ("streamed", "side", "added"))
+    deliveries = [[bar(f"10:0{minute}", 100)] for minute in range(5)]
+    for delivery in deliveries:
+        streamed.land(delivery)
+    paths, state = [str(streamed.path), str(side.path)], str(tmp_path / "rollup")
+    history = VolumeHistory(spark, paths, state)
+    assert [totals_before(spark, history, delivery) for delivery in deliveries[:2]] == [[], [(1, 100)]]
+    side.land([bar("09:00", 10_000)])
+    assert totals_before(spark, history, deliveries[2]) == [(3, 10_200)]
+
+    added.land([bar("08:00", 1)])
+    history = VolumeHistory(spark, [*paths, str(added.path)], state)
+    assert totals_before(spark, history, deliveries[3]) == [(5, 10_301)]
+    streamed.path.rename(tmp_path / "out of reach")
+    assert totals_before(spark, history, deliveries[4]) == [(6, 10_401)]
+
+
+def test_one_correction_does_not_rewrite_its_hour(spark, tmp_path):
+    table = upserts.CorrectedTicks(spark, str(tmp_path))
+    table.apply(frame(spark, [tick(f"10:{minute:02}", 1) for minute in range(60)], LANDED_TICK))
+    table.apply(frame(spark, [tick("10:30", 2)], LANDED_TICK))
+    assert spark.read.parquet(str(tmp_path)).count() == 61
+    assert values(table.read(), "price") == [1] * 59 + [2]
 
 
 @pytest.mark.parametrize("job", [upserts.PriceBoard, windows.TradingBursts])
@@ -123,6 +190,19 @@ def test_polling_stages_fill_the_tables_and_a_second_run_adds_nothing(spark, tmp
     assert [polling.read(layer).count() for layer in LAYERS] == counts
 
 
+def test_a_handover_splits_no_bar_and_can_be_repeated(spark, tmp_path):
+    inbox, later = Inbox(spark, tmp_path, LANDED_TICK), {"ingested_at": at("10:21")}
+    inbox.land([tick("09:00", 1), tick("10:10:10", 2), tick("10:20", 3)])
+    inbox.land([tick("10:10", 4, **later), tick("10:10:10", 5, **later), tick("10:10:20", 6, **later)])
+    handover = Handover(spark, str(inbox.path), str(tmp_path), int(at("10:20").timestamp() * 1e6), every=None)
+    for delivery in ([], [tick("10:30", 7)], []):
+        inbox.land(delivery)
+        handover.start()
+    assert values(spark.read.parquet(f"{tmp_path}/silver"), "price") == [1, 2, 3, 6, 7]
+    bars = spark.read.parquet(f"{tmp_path}/bars")
+    assert values(bars, "tick_count", "backfilled_ticks", "open_price", "close_price") == [(1, 1, 1, 1), (2, 1, 2, 6)]
+
+
 SILVER_DELIVERIES = in_time_order("silver_ticks", "event_time", -20.5, 7.25)
 BAR_DELIVERIES = in_time_order("minute_bars", "window_start", -28 * 1440 + 3, -7)
 SHUFFLED_SILVER = [MARKET["silver_ticks"][::2], MARKET["silver_ticks"][1::2]]

@@ -5,23 +5,26 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import catalog
+from tickloom.functions.clock import HOUR, micros
 from tickloom.jobs import backfill, housekeeping, publishing, reporting
+from tickloom.jobs.dashboard import Dashboard
 from tickloom.operators.views import DEFAULT_ROWS
 from tickloom.schemas import BAR, LANDED_TICK, MESSAGE, QUOTE, TICK, WATCHLIST
 from tickloom.session import build_session
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.sinks import current_path, store
+from tickloom.sources.sinks import replace_table
 from tickloom.sources.tables import read_stored_columns, read_table, stream_table
 from tickloom.sources.topics import DEFAULT_PARTITIONS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tickloom.streaming import monitors, upserts, windows
+from tickloom.streaming.handover import Handover
 from tickloom.streaming.medallion import LAYERS, Medallion
 from tickloom.streaming.runner import POLL_INTERVAL, Runner
 
@@ -56,8 +59,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def replay(spark: SparkSession, options: Options) -> None:
     """Publish stored ticks, each symbol's in event-time order."""
-    ticks = read_table(spark, current_path(spark, options.ticks), TICK)
-    publishing.replay_ticks(ticks, _topic(spark, options))
+    slices = HOUR if options.servers else None
+    publishing.replay_ticks(read_table(spark, options.ticks, TICK), _topic(spark, options), slices)
 
 
 def check_topic(spark: SparkSession, options: Options) -> None:
@@ -79,6 +82,11 @@ def stream(spark: SparkSession, options: Options) -> None:
     _wait_for(queries)
 
 
+def handover(spark: SparkSession, options: Options) -> None:
+    """Build silver and bars in batch from the bronze rows that landed up to a time, and stream the rest."""
+    _wait_for(Handover(spark, options.bronze, options.root, options.at, _settings(options), options.every).start())
+
+
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep a live table or an alert table up to date from a growing table."""
     job, schema = FOLLOWERS[options.job]
@@ -128,7 +136,7 @@ def report(spark: SparkSession, options: Options) -> None:
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Print one selection's dashboard panels, or with --output store the tables behind the dashboard."""
     gold, selection = (options.bars, options.anomalies), (options.symbol, options.limit)
-    stored = reporting.Dashboard(spark, *gold, options.output) if options.output else None
+    stored = Dashboard(spark, *gold, options.output) if options.output else None
     for _ in _repeated(options.repeat):
         if stored:
             stored.refresh(*selection)
@@ -136,11 +144,18 @@ def dashboard(spark: SparkSession, options: Options) -> None:
             _show(reporting.dashboard_page(*reporting.read_gold(spark, *gold), *selection), options.limit)
 
 
+def live_dashboard(spark: SparkSession, options: Options) -> None:
+    """Keep the tables behind the dashboard current for every selection, reading only the newly landed records."""
+    stored = Dashboard(spark, options.bars, options.anomalies, options.output)
+    for _ in _repeated(options.every):
+        stored.refresh()
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a market data folder, and print or store its result."""
     result = catalog.queries()[options.name](spark, options.data)
     if options.output:
-        store(result, options.output)
+        replace_table(result, options.output)
     else:
         _show({options.name: result}, options.limit)
 
@@ -185,6 +200,11 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _epoch_micros(text: str) -> int:
+    moment = datetime.fromisoformat(text)
+    return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC))
+
+
 def _topic_options(parser: Parser) -> None:
     place = parser.add_mutually_exclusive_group()
     place.add_argument("--servers", help="Kafka bootstrap servers")
@@ -241,6 +261,8 @@ def build_parser() -> Parser:
     sub.add_argument("--start", choices=["latest", "earliest"], default="latest", help="for a new checkpoint")
     sub.add_argument("--history", action="append", default=[], metavar="PATH", help="a table of older bars")
     sub.add_argument("--show", action="store_true", help="print each delivery's anomalies")
+    sub = command(handover, "bronze root", _trigger_options, _rule_options)
+    sub.add_argument("--at", type=_epoch_micros, required=True, metavar="TIME", help="ISO-8601; UTC without an offset")
     command(follow, "input output checkpoint", _trigger_options).add_argument("job", choices=FOLLOWERS)
     command(check_quotes, "ticks quotes output checkpoint", _trigger_options)
 
@@ -251,6 +273,7 @@ def build_parser() -> Parser:
     command(report, "bars anomalies output")
     sub = command(dashboard, "bars anomalies", _result_options, _repeat_option)
     sub.add_argument("--symbol", help="one symbol instead of the whole market")
+    command(live_dashboard, "bars anomalies output", _trigger_options)
 
     known = catalog.queries()
     sub = command(query, "data", _result_options)

@@ -5,14 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.clock import micros, utc_date
+from tickloom.functions.aliases import named
+from tickloom.functions.clock import micros, period_start, utc_date
 from tickloom.operators.anomalies import detect_anomalies
-from tickloom.operators.bars import OHLCV, gold_bars, ohlcv
+from tickloom.operators.bars import BAR_AGGREGATES, OHLCV, gold_bars, ohlcv
 from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, first_arrivals, valid_ticks
-from tickloom.schemas import BAR_KEY, DOUBLE, LANDED_TICK, LONG, TICK, TICK_KEY, TOPIC_POSITION, schema
+from tickloom.schemas import BAR_KEY, DOUBLE, LANDED_TICK, LONG, TICK, TICK_KEY, TIMESTAMP, TOPIC_POSITION, schema
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.scratch import materialize
-from tickloom.sources.sinks import PartitionedTable, store
+from tickloom.sources.sinks import Partitioning, UpsertTable, latest_by, replace_table
 from tickloom.sources.tables import read_stored_columns, read_table
 
 
@@ -38,14 +39,14 @@ def rebuild(
     bronze: DataFrame, folder: str, settings: Settings = DEFAULTS, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> Backfill:
     """Replace the silver, bar and anomaly tables under ``folder/backfill`` by ones made from all of bronze."""
-    silver = store(clean_ticks(bronze, settings, arrival), f"{folder}/backfill/silver")
-    bars = store(gold_bars(silver, settings.bar_width), f"{folder}/backfill/bars")
+    silver = replace_table(clean_ticks(bronze, settings, arrival), f"{folder}/backfill/silver")
+    bars = replace_table(gold_bars(silver, settings.bar_width), f"{folder}/backfill/bars")
     return Backfill(silver, bars, rescore(bars, folder, settings))
 
 
 def rescore(bars: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the anomaly table under ``folder/backfill`` by that of a whole bar history."""
-    return store(detect_anomalies(bars, settings), f"{folder}/backfill/anomalies")
+    return replace_table(detect_anomalies(bars, settings), f"{folder}/backfill/anomalies")
 
 
 def mark_late(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,31 +57,68 @@ def mark_late(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 class RepairableBars:
-    """A bar table that late ticks can be merged into. Its methods take ticks from :func:`mark_late`."""
+    """A bar table that late ticks can be merged into. Its methods take ticks from :func:`mark_late`.
+
+    A bar keeps the times of its open and close, so it combines with later ticks without its own. Beside the bars lies
+    a row with the ``late_time`` of each tick that was merged. One write holds both, so no tick ever counts twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self._width = settings.bar_width
-        columns = schema(OHLCV, late_ticks=LONG, old_close_price=DOUBLE)
-        self._table = PartitionedTable(spark, path, columns, "trade_date", utc_date("window_start"))
+        times = dict.fromkeys(("open_time", "close_time", "late_time"), TIMESTAMP)
+        columns = schema(OHLCV, late_ticks=LONG, old_close_price=DOUBLE, **times)
+        by_date = Partitioning("trade_date", utc_date("window_start"))
+        self._table = UpsertTable(spark, path, columns, by_date, latest_by(*BAR_KEY, "late_time"))
 
     def store_timely(self, ticks: DataFrame) -> None:
         """Store the bars of the ticks that came in time."""
-        self._table.replace_partitions(self._bars(ticks.where("NOT is_late")))
+        bars = self._bars(ticks.where("NOT is_late"))
+        self._table.upsert(bars.selectExpr("*", "close_price AS old_close_price", "timestamp(NULL) AS late_time"))
 
     def repair(self, ticks: DataFrame) -> None:
-        """Upsert the bars that have late ticks. They are made anew, so a second repair changes nothing."""
-        self._table.upsert(materialize(self._bars(ticks).where("late_ticks > 0")), BAR_KEY)
+        """Merge the late ones of ``ticks`` into their bars. Those that were merged before change nothing."""
+        self.commit(self.prepare(ticks))
+
+    def prepare(self, ticks: DataFrame) -> DataFrame:
+        """The rows that a repair writes: the bars that it changes, and the times of the ticks that it merges."""
+        late = materialize(ticks.where("is_late").withColumn("window_start", period_start("event_time", self._width)))
+        stored = materialize(self._table.matching(late, BAR_KEY))
+        new = late.join(stored.selectExpr("symbol", "late_time AS event_time"), list(TICK_KEY), "left_anti")
+        figures = BAR_AGGREGATES | {
+            "open_price": "min_by(open_price, open_time)",
+            "close_price": "max_by(close_price, close_time)",
+            "open_time": "min(open_time)",
+            "close_time": "max(close_time)",
+            "late_ticks": "sum(late_ticks)",
+            "old_close_price": "max(old_close_price)",
+        }
+        return (
+            stored.where("late_time IS NULL")
+            .unionByName(self._bars(new).selectExpr("*", "true AS changed"), allowMissingColumns=True)
+            .groupBy(*BAR_KEY)
+            .agg(*named(**figures, changed="bool_or(changed)"))
+            .where("changed")
+            .unionByName(new.selectExpr(*BAR_KEY, "event_time AS late_time"), allowMissingColumns=True)
+        )
+
+    def commit(self, prepared: DataFrame) -> None:
+        """Write the rows of :meth:`prepare`."""
+        self._table.upsert(prepared)
+
+    def version(self) -> int:
+        """A number that rises with every change of the bars."""
+        return max(self._table.numbers(), default=-1) + 1
 
     def read(self) -> DataFrame:
         """All bars."""
-        return self._table.read()
+        return self._table.read().where("late_time IS NULL").drop("open_time", "close_time", "late_time")
 
     def repairs(self) -> DataFrame:
-        """The bars that late ticks ``inserted`` or ``updated``, with the close that they had before."""
+        """The bars that late ticks ``inserted`` or ``updated``, with the close that they had without them."""
         bars = self.read().where("late_ticks > 0")
         action = "IF(late_ticks = tick_count, 'inserted', 'updated') AS action"
         return bars.selectExpr(*BAR_KEY, action, *(name for name in bars.columns if name not in BAR_KEY))
 
     def _bars(self, ticks: DataFrame) -> DataFrame:
-        timely_close = "max_by(price, IF(is_late, NULL, event_time))"
-        return ohlcv(ticks, self._width, late_ticks="count_if(is_late)", old_close_price=timely_close)
+        times = {"open_time": "min(event_time)", "close_time": "max(event_time)"}
+        return ohlcv(ticks, self._width, late_ticks="count_if(is_late)", **times)

@@ -10,7 +10,8 @@ from tickloom.operators.cleaning import rejected_ticks, valid_ticks
 from tickloom.operators.codec import dead_letters
 from tickloom.schemas import LANDED_TICK
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.sinks import PartitionedTable, SnapshotFolder, store
+from tickloom.sources.sinks import Partitioning, PlainTable, TableFolder, replace_table
+from tickloom.sources.tables import read_table_or_empty
 
 
 class ArchiveMismatch(RuntimeError):
@@ -19,20 +20,21 @@ class ArchiveMismatch(RuntimeError):
 
 def quarantine(bronze: DataFrame, folder: str, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """Split bronze into the tables ``valid`` and ``quarantine``. Every row lands in exactly one."""
-    tables = SnapshotFolder(bronze.sparkSession, folder)
+    tables = TableFolder(bronze.sparkSession, folder)
     return tables.replace(valid=valid_ticks(bronze, settings), quarantine=rejected_ticks(bronze, settings))
 
 
 def set_aside_dead_letters(messages: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``dead_letters`` by the unreadable messages, with their bytes unchanged."""
-    return store(dead_letters(messages), f"{folder}/dead_letters")
+    return replace_table(dead_letters(messages), f"{folder}/dead_letters")
 
 
 class BronzeArchive:
     """Bronze rows in one folder per UTC date of event time. Rows without a time have a folder too."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = LANDED_TICK):
-        self._table = PartitionedTable(spark, path, schema, "event_date", utc_date("event_time"))
+        self._schema = schema
+        self._table = PlainTable(spark, path, Partitioning("event_date", utc_date("event_time")))
 
     def write(self, bronze: DataFrame) -> DataFrame:
         """Rewrite the dates that ``bronze`` has rows for, and return their control totals as read back.
@@ -41,17 +43,19 @@ class BronzeArchive:
             ArchiveMismatch: If those totals, which include a checksum of all columns, differ from the
                 source's. The archive then keeps what it had.
         """
+        expected, read_back = control_totals(bronze), []
 
         def verify(written: DataFrame) -> None:
             # One row per date on each side.
-            if differing := set(control_totals(written).collect()) ^ set(control_totals(bronze).collect()):
+            read_back.extend(control_totals(written).collect())
+            if differing := set(read_back) ^ set(expected.collect()):
                 raise ArchiveMismatch(f"Control totals differ: {sorted(map(str, differing))}")
 
-        dates = self._table.replace_partitions(bronze, check=verify)
-        return control_totals(self._table.read(dates)).drop("checksum")
+        self._table.replace(bronze, check=verify)
+        return bronze.sparkSession.createDataFrame(read_back, expected.schema).drop("checksum")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return read_table_or_empty(self._table.root.spark, self._table.root.path, self._schema)
 
 
 def control_totals(bronze: DataFrame) -> DataFrame:

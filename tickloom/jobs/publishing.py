@@ -1,10 +1,12 @@
 """Putting ticks on a topic."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.aliases import named
+from tickloom.functions.clock import instant, micros, period_no
 from tickloom.operators.codec import encode_ticks
 from tickloom.operators.quotes import latest_quotes, quotes_to_ticks, unusable_quotes
 from tickloom.schemas import MESSAGE
@@ -30,9 +32,17 @@ def publish_quotes(quotes: DataFrame, watchlists: DataFrame, topic: Topic, skipp
     return ticks
 
 
-def replay_ticks(ticks: DataFrame, topic: Topic) -> None:
-    """Publish stored ticks, each symbol's in event-time order."""
-    topic.publish(encode_ticks(ticks, keep=["event_time"]), "event_time")
+def replay_ticks(ticks: DataFrame, topic: Topic, slices: timedelta | None = None) -> None:
+    """Publish stored ticks, each symbol's in event-time order.
+
+    A broker takes a key's records in order only from one task. Successive ``slices`` of event time bound that task.
+    """
+    if slices is None:
+        topic.publish(encode_ticks(ticks, keep=["event_time"]), "event_time")
+        return
+    for (number,) in sorted(ticks.select(period_no("event_time", slices)).distinct().collect()):
+        start, end = (instant(period * micros(slices)) for period in (number, number + 1))
+        replay_ticks(ticks.where((start <= ticks.event_time) & (ticks.event_time < end)), topic)
 
 
 def check_resumption(messages: DataFrame, topic: Topic, folder: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """The gold report, the dashboard's tables and the watch-list digests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import reports, views
 from tickloom.operators.peers import daily_digests
 from tickloom.schemas import ANOMALY, BAR
-from tickloom.sources.scratch import materialize
-from tickloom.sources.sinks import PartitionedTable, SnapshotFolder, current_path
+from tickloom.sources.sinks import Partitioning, PlainTable, TableFolder
 from tickloom.sources.tables import preview, read_stored_columns
 
 
@@ -18,17 +15,14 @@ def read_gold(spark: SparkSession, bars_path: str, anomalies_path: str) -> tuple
 
     A table that does not exist yet counts as empty, and columns that it lacks are left out.
     """
-    return (
-        read_stored_columns(spark, current_path(spark, bars_path), BAR),
-        read_stored_columns(spark, current_path(spark, anomalies_path), ANOMALY),
-    )
+    return read_stored_columns(spark, bars_path, BAR), read_stored_columns(spark, anomalies_path, ANOMALY)
 
 
 def write_report(bars: DataFrame, anomalies: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Print a preview of both tables, and store the report's sections under their names in ``folder``."""
     preview(bars, "Bars")
     preview(anomalies, "Anomalies")
-    sections = SnapshotFolder(bars.sparkSession, folder).replace(
+    sections = TableFolder(bars.sparkSession, folder).replace(
         symbol_summary=reports.symbol_summary(bars),
         busiest_bars=reports.top_bars(bars, "total_volume"),
         anomaly_counts=reports.anomaly_counts(anomalies),
@@ -55,35 +49,7 @@ def dashboard_page(
     }
 
 
-class Dashboard:
-    """The small tables behind a dashboard, so that a page reads a few rows and never the bar table."""
-
-    def __init__(self, spark: SparkSession, bars_path: str, anomalies_path: str, folder: str):
-        self._read_gold = partial(read_gold, spark, bars_path, anomalies_path)
-        self._tables = SnapshotFolder(spark, folder)
-
-    def refresh(self, symbol: str | None = None, limit: int = views.DEFAULT_ROWS) -> dict[str, DataFrame]:
-        """Store and return the tables for one ``symbol``, or without one for every selection."""
-        bars, all_anomalies = self._read_gold()
-        anomalies = views.for_symbol(all_anomalies, symbol)
-
-        def newest(rows: DataFrame) -> DataFrame:
-            selections = views.newest_per_selection(rows, limit)
-            return selections if symbol is None else selections.where(F.col("selection") == symbol)
-
-        tables = self._tables.replace(
-            newest_bars=newest(views.for_symbol(bars, symbol)), newest_anomalies=newest(anomalies)
-        )
-        tables |= self._tables.replace(
-            summary=views.summary_per_selection(tables["newest_bars"], anomalies),
-            symbols=views.symbols(tables["newest_bars"] if symbol is None else bars),
-        )
-        return tables | {"symbols": tables["symbols"].orderBy("symbol")}
-
-
 def post_digests(watchlists: DataFrame, anomalies: DataFrame, path: str) -> DataFrame:
-    """Upsert each list's daily digests into the outbox table at ``path``, and return all its rows."""
-    digests = materialize(daily_digests(watchlists, anomalies))
-    outbox = PartitionedTable(digests.sparkSession, path, digests.schema, "month", F.trunc("trade_date", "month"))
-    outbox.upsert(digests, ["list_id", "trade_date"])
-    return outbox.read()
+    """Replace the dates that have digests in the outbox table at ``path``, and return all its rows."""
+    outbox = PlainTable(anomalies.sparkSession, path, Partitioning("trade_date", F.col("trade_date")))
+    return outbox.replace(daily_digests(watchlists, anomalies))

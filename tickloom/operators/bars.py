@@ -65,10 +65,10 @@ def with_price_move(bars: DataFrame) -> DataFrame:
     )
 
 
-def gold_bars(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Rows of the bar table from silver ticks."""
-    bars = with_price_move(ohlcv(ticks, width, avg_price="avg(price)"))
-    return bars.withColumn("avg_price", round_mean("avg_price", PRICE_DECIMALS)).selectExpr(*BAR.names)
+def gold_bars(ticks: DataFrame, width: timedelta = MINUTE, **extra: str) -> DataFrame:
+    """Rows of the bar table from silver ticks, followed by any ``extra`` SQL aggregates."""
+    bars = with_price_move(ohlcv(ticks, width, avg_price="avg(price)", **extra))
+    return bars.withColumn("avg_price", round_mean("avg_price", PRICE_DECIMALS)).selectExpr(*BAR.names, *extra)
 
 
 def widen(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:

@@ -1,22 +1,27 @@
 """From bronze to silver: validation, then deduplication."""
 
+import math
 import operator
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import interval
+from tickloom.functions.clock import DAY, interval, micros, shifted
 from tickloom.functions.numbers import is_usable_price
-from tickloom.schemas import LONG, TICK, TICK_KEY, schema
+from tickloom.schemas import LONG, TICK, TICK_KEY, TIMESTAMP, schema
 from tickloom.settings import DEFAULTS, Settings
 
 ARRIVAL_ORDER = ("arrival_no",)
 
 CORRECTED_TICK = schema(TICK, arrival_no=LONG, first_arrival_no=LONG)
 
+# Spark's watermark starts at the epoch and would drop all rows up to it, so streams run this far ahead.
+_LEAST_CLOCK_LEAD = 5000 * 365 * DAY
+
 
 def validation_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
     """For the name of each fault, the never-null condition that a tick without that fault meets."""
@@ -47,30 +52,35 @@ def rejected_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def with_lateness(rows: DataFrame, settings: Settings = DEFAULTS, time: str = "event_time") -> DataFrame:
-    """Declare how late a stream's rows may be; one limit applies to all symbols. Tables lose nothing."""
-    return rows.withWatermark(time, interval(settings.lateness)) if rows.isStreaming else rows
+    """Declare how late a stream's rows may be; one limit applies to all symbols. Tables stay as they are.
+
+    A stream's ``time`` moves ahead by a whole number of days and of bars, so that no row of its first delivery is
+    late, not even one from before 1970. :func:`in_real_time` moves the results back.
+    """
+    if not rows.isStreaming:
+        return rows
+    return rows.withColumn(time, shifted(time, _clock_lead(settings))).withWatermark(time, interval(settings.lateness))
+
+
+def in_real_time(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Move back all timestamps of results that were computed from :func:`with_lateness` rows."""
+    times = [field.name for field in results.schema if field.dataType == TIMESTAMP and results.isStreaming]
+    return results.withColumns({time: shifted(time, -_clock_lead(settings)) for time in times})
+
+
+def _clock_lead(settings: Settings) -> timedelta:
+    period = timedelta(microseconds=math.lcm(micros(DAY), micros(settings.bar_width)))
+    return math.ceil(_LEAST_CLOCK_LEAD / period) * period
 
 
 def first_arrivals(
     ticks: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER, keys: Sequence[str] = TICK_KEY
 ) -> DataFrame:
-    """The first tick of each key by the ``arrival`` columns, from a table or a stream.
-
-    This aggregates instead of calling ``dropDuplicates``, which keeps an arbitrary copy and, on a stream,
-    shuffles every one. A stream must be written in update mode; it yields each key once, in the delivery
-    that first brings it, and its watermark decides how long keys are remembered.
-    """
+    """The first tick of each key by the ``arrival`` columns, where ``dropDuplicates`` would keep any."""
     others = [name for name in ticks.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*arrival)).alias("_first")
     # Aggregating whole rows sorts them, which is much cheaper when the nearly unique time is the first key.
-    groups = sorted(keys, key=lambda name: name != "event_time")
-    if ticks.isStreaming:
-        # The clock stands still within a delivery, so a key is new while it has seen only one time.
-        delivered = ticks.withColumn("_delivery", F.current_timestamp())
-        is_new = F.expr("min(_delivery) = max(_delivery) AS _is_new")
-        firsts = delivered.groupBy(*groups).agg(first, is_new).where("_is_new")
-    else:
-        firsts = ticks.groupBy(*groups).agg(first)
+    firsts = ticks.groupBy(*sorted(keys, key=lambda name: name != "event_time")).agg(first)
     return firsts.selectExpr(*(name if name in keys else f"_first.{name}" for name in ticks.columns))
 
 
@@ -91,21 +101,19 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
 def clean_ticks(
     ticks: DataFrame, settings: Settings = DEFAULTS, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Silver ticks from a bronze table or stream: the first valid tick of each symbol and instant.
+    """Silver ticks from bronze ones: the first valid tick of each symbol and instant.
 
     Validation comes first, so an invalid tick can neither hide a valid one nor, with a wild time, make
     valid ones late.
     """
     valid = valid_ticks(ticks, settings).selectExpr(*dict.fromkeys([*TICK.names, *arrival]))
-    return first_arrivals(with_lateness(valid, settings), arrival).selectExpr(*TICK.names)
+    return first_arrivals(valid, arrival).selectExpr(*TICK.names)
 
 
-def merge_corrections(stored: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Keep the last arrival per symbol, exchange and time. Order and repeats of merges do not matter."""
-    arrived = ticks.selectExpr(*TICK.names, "arrival_no", "arrival_no AS first_arrival_no")
+def last_arrivals(ticks: DataFrame) -> DataFrame:
+    """The last arrival per symbol, exchange and time, with the least ``first_arrival_no``. Repeats do not matter."""
     return (
-        stored.unionByName(arrived)
-        .groupBy("event_time", "symbol", "exchange")
+        ticks.groupBy("event_time", "symbol", "exchange")
         .agg(
             F.expr("max(struct(arrival_no, event_id, price, volume, source)) AS last"),
             F.expr("min(first_arrival_no) AS first_arrival_no"),

@@ -9,7 +9,7 @@ from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, utc_date
 from tickloom.functions.numbers import is_usable_price, percent_change, reaches
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, SECONDARY_EXCHANGE, TICKER_SUFFIX
-from tickloom.operators.cleaning import thin_out_copies, with_lateness
+from tickloom.operators.cleaning import in_real_time, thin_out_copies, with_lateness
 from tickloom.operators.ordered import BLOCK, OWN, TICK_BLOCK, overlapping_blocks, with_neighbours
 from tickloom.operators.quotes import final_quotes
 from tickloom.schemas import DOUBLE, LISTING, STRING, TIMESTAMP, schema
@@ -129,9 +129,9 @@ def contradicted_ticks(
     the rows that can no longer match.
     """
     ours = (
-        with_lateness(ticks, settings)
+        with_lateness(ticks.withColumn("minute", F.unix_micros(period_start("event_time", MINUTE))), settings)
         .where(F.col("exchange") == PRIMARY_EXCHANGE)
-        .select("symbol", "event_time", "price", F.unix_micros(period_start("event_time", MINUTE)).alias("minute"))
+        .select("symbol", "event_time", "price", "minute")
     )
     usable = quotes.where(is_usable_price("close")).selectExpr(
         "ticker", "unix_micros(bar_time) AS quoted_minute", "fetched_at", "close AS vendor_close"
@@ -144,6 +144,7 @@ def contradicted_ticks(
     return (
         ours.join(theirs, matches)
         .selectExpr("symbol", "event_time", "fetched_at", "price", "vendor_close")
+        .transform(in_real_time, settings)
         .withColumn("difference_pct", percent_change("price", "vendor_close"))
         .where(reaches("difference_pct", tolerance))
     )

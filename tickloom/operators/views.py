@@ -6,7 +6,7 @@ take a ``symbol`` compute one selection; those named ``..._per_selection`` compu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
@@ -71,8 +71,8 @@ def recent_anomalies(anomalies: DataFrame, symbol: str | None = None, limit: int
 
 
 def market_overview(bars: DataFrame, symbol: str | None = None) -> DataFrame:
-    """The figures of a selection's newest bar."""
-    return _recent(bars, [*BAR_KEY, *OVERVIEW_COLUMNS], symbol, 1).drop("row_no")
+    """The figures of a selection's newest bar, as numbers and as the labels of its tiles."""
+    return _recent(bars, [*BAR_KEY, *OVERVIEW_COLUMNS], symbol, 1).drop("row_no").select("*", *tile_labels(bars))
 
 
 def chart_points(bars: DataFrame, symbol: str | None = None, limit: int = DEFAULT_ROWS) -> DataFrame:
@@ -113,29 +113,66 @@ def chart_points_per_selection(newest_bars: DataFrame) -> DataFrame:
     )
 
 
-def summary_per_selection(newest_bars: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Every selection's overview, freshness and anomaly counts, from :func:`newest_per_selection` bars."""
-    breakdown = anomalies.rollup("symbol").agg(*named(**_BREAKDOWN))
+def record_counts(bars: DataFrame, anomalies: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each symbol's ``bar_count`` and anomaly counts, added to ``earlier`` ones if there are any."""
+    parts = bars.groupBy("symbol").agg(*named(bar_count="count(*)"))
+    for more in (anomalies.groupBy("symbol").agg(*named(**_BREAKDOWN)), earlier):
+        parts = parts if more is None else parts.unionByName(more, allowMissingColumns=True)
+    return parts.groupBy("symbol").agg(*_summed_counts())
+
+
+def _summed_counts() -> list[Column]:
+    return named(**{name: f"coalesce(sum({name}), 0)" for name in ("bar_count", *_BREAKDOWN)})
+
+
+def summary_per_selection(newest_bars: DataFrame, counts: DataFrame) -> DataFrame:
+    """The overview, freshness and counts of every selection with a bar.
+
+    It takes the bars of :func:`newest_per_selection` and the counts of :func:`record_counts`.
+    """
     overview = newest_bars.where("row_no = 1").selectExpr(
         "selection", *available(newest_bars, [*OVERVIEW_COLUMNS, "window_end"])
     )
     return (
-        overview.join(breakdown, F.expr("selection <=> symbol"), "left")
+        overview.join(counts.rollup("symbol").agg(*_summed_counts()), F.expr("selection <=> symbol"))
         .drop("symbol")
         .withColumnRenamed("window_end", "latest_window_end")
-        .fillna(0, list(_BREAKDOWN))
     )
 
 
+def tiles_per_selection(summary: DataFrame) -> DataFrame:
+    """Every selection's ``state``, counts and labels. The whole market has a row even before the first bar."""
+    whole_market = summary.sparkSession.sql("SELECT true AS is_market")
+    return (
+        summary.withColumn("is_market", F.col("selection").isNull())
+        .where("is_market")
+        .join(whole_market, "is_market", "right")
+        .unionByName(summary.where("selection IS NOT NULL"), allowMissingColumns=True)
+        .select(
+            "selection",
+            *named(
+                state="IF(bar_count > 0, IF(total_anomalies > 0, 'anomalies', 'no_anomalies'), 'no_data')",
+                bar_count="coalesce(bar_count, 0)",
+                anomaly_count="coalesce(total_anomalies, 0)",
+            ),
+            *available(summary, ["latest_window_end"]),
+            *tile_labels(summary),
+        )
+    )
+
+
+def tile_labels(bars: DataFrame) -> list[Column]:
+    """The text of the overview tiles, for those of a bar's figures that the rows have."""
+    labels = named(
+        price_label=money_label("close_price"),
+        change_label=money_label("price_change"),
+        change_pct_label=percent_label("price_change_pct"),
+        volume_label=quantity_label("total_volume"),
+        ticks_label="string(tick_count)",
+    )
+    return [label for figure, label in zip(OVERVIEW_COLUMNS, labels) if figure in bars.columns]
+
+
 def overview_labels(bars: DataFrame) -> DataFrame:
     """Each symbol's newest bar as the text of its overview tiles."""
-    return top_per(bars, ["symbol"], _newest_first(bars), 1).select(
-        *BAR_KEY,
-        *named(
-            price_label=money_label("close_price"),
-            change_label=money_label("price_change"),
-            change_pct_label=percent_label("price_change_pct"),
-            volume_label=quantity_label("total_volume"),
-            ticks_label="string(tick_count)",
-        ),
-    )
+    return top_per(bars, ["symbol"], _newest_first(bars), 1).select(*BAR_KEY, *tile_labels(bars))

@@ -1,15 +1,27 @@
 """The dashboard's tables. A selection is one symbol, or null for the whole market."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.reporting import Dashboard
+from tickloom.jobs.dashboard import Dashboard
 from tickloom.operators import views
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.plans import shared_sql as sql
+from tickloom.plans.medallion import GOLD_ANOMALIES_STREAM_SQL
 from tickloom.schemas import BAR
+from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.sinks import store
+from tickloom.sources.sinks import AppendTable, replace_table
 from tickloom.sources.tables import load, read_stored_columns, table_path
+from tickloom.streaming.history import TRADE_DATE
+from tickloom.streaming.runner import Runner
+from tickloom.streaming.stages import start_anomalies
+
+_LABELS = """chr(8377) || format('{:,.2f}', close_price) AS price_label,
+       chr(8377) || format('{:,.2f}', price_change) AS change_label,
+       format('{:.2f}%', price_change_pct) AS change_pct_label,
+       format('{:,}', total_volume) AS volume_label, tick_count::VARCHAR AS ticks_label"""
 
 
 def _numbered_per_selection(rows: str) -> str:
@@ -23,7 +35,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's tables, and return every selection's newest bar, freshness and anomaly counts."""
     folder = scratch_folder(spark, "dashboard")
     anomalies = f"{folder}/anomalies"
-    store(detect_anomalies(load(spark, data_dir, "minute_bars")), anomalies)
+    replace_table(detect_anomalies(load(spark, data_dir, "minute_bars")), anomalies)
     return Dashboard(spark, table_path(data_dir, "minute_bars"), anomalies, folder).refresh()["summary"]
 
 
@@ -39,16 +51,50 @@ WHERE row_no = 1
 """
 
 
+def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every selection's tiles in a new deployment, and again after each date of bars has been scored."""
+    folder = scratch_folder(spark, "live-dashboard")
+    bars = DailyReplay(load(spark, data_dir, "minute_bars"), "window_start", f"{folder}/bars", TRADE_DATE)
+    dashboard = Dashboard(spark, bars.inbox.path, f"{folder}/anomalies", f"{folder}/dashboard")
+
+    def refresh(number: int) -> AppendTable:
+        tiles = dashboard.tiles().selectExpr(f"{number} AS refresh_no", "*")
+        log = AppendTable(spark, f"{folder}/refreshes", tiles.schema)
+        log.append(tiles, number)
+        return log
+
+    refreshes, runner = refresh(0), Runner(f"{folder}/checkpoint", every=timedelta(0))
+    bars.feed(start_anomalies(bars.stream(), runner, f"{folder}/anomalies", [bars.inbox.path]), after_each=refresh)
+    return refreshes.read()
+
+
+DASHBOARD_LIVE_REFRESH_SQL = f"""
+WITH refreshes AS (
+    SELECT day, (row_number() OVER (ORDER BY day))::INT AS refresh_no
+    FROM (SELECT DISTINCT window_start::DATE AS day FROM minute_bars)),
+flagged AS (
+    SELECT refresh_no, selection, count(*) AS anomalies
+    FROM (SELECT unnest([symbol, NULL]) AS selection, window_start FROM ({GOLD_ANOMALIES_STREAM_SQL}))
+    JOIN refreshes ON window_start::DATE <= day GROUP BY ALL),
+newest AS (
+    SELECT *, count(*) OVER (PARTITION BY refresh_no, selection) AS bar_count
+    FROM (SELECT unnest([symbol, NULL]) AS selection, * FROM minute_bars) JOIN refreshes ON window_start::DATE <= day
+    QUALIFY row_number() OVER (PARTITION BY refresh_no, selection ORDER BY window_start DESC, {sql.LISTING_ORDER}) = 1)
+SELECT newest.refresh_no, newest.selection, if(anomalies > 0, 'anomalies', 'no_anomalies') AS state, bar_count,
+       coalesce(anomalies, 0) AS anomaly_count, window_end AS latest_window_end, {_LABELS}
+FROM newest LEFT JOIN flagged
+  ON newest.refresh_no = flagged.refresh_no AND newest.selection IS NOT DISTINCT FROM flagged.selection
+UNION ALL SELECT 0, NULL, 'no_data', 0, 0, NULL, NULL, NULL, NULL, NULL, NULL
+"""
+
+
 def market_overview_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest bar as display-ready text for the overview tiles."""
     return views.overview_labels(load(spark, data_dir, "minute_bars"))
 
 
 MARKET_OVERVIEW_LABELS_SQL = f"""
-SELECT symbol, exchange, window_start, chr(8377) || format('{{:,.2f}}', close_price) AS price_label,
-       chr(8377) || format('{{:,.2f}}', price_change) AS change_label,
-       format('{{:.2f}}%', price_change_pct) AS change_pct_label,
-       format('{{:,}}', total_volume) AS volume_label, tick_count::VARCHAR AS ticks_label
+SELECT symbol, exchange, window_start, {_LABELS}
 FROM {_numbered_per_selection("minute_bars")} WHERE row_no = 1 AND selection IS NOT NULL
 """
 

@@ -7,7 +7,7 @@ from tickloom.operators import sketches
 from tickloom.operators.returns import stock_returns
 from tickloom.plans.runs import drain
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.sinks import store
+from tickloom.sources.sinks import replace_table
 from tickloom.sources.tables import load, load_stream
 from tickloom.streaming.upserts import HotSymbols
 
@@ -25,7 +25,7 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct event ids, symbols and tick keys per date and overall, from stored daily sketches."""
     daily = sketches.daily_distinct_sketches(load(spark, data_dir, "bronze_ticks"))
-    return sketches.distinct_estimates(store(daily, scratch_folder(spark, "daily-sketches")))
+    return sketches.distinct_estimates(replace_table(daily, scratch_folder(spark, "daily-sketches")))
 
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.models.regimes import label_regimes
 from tickloom.operators.returns import stock_returns
 from tickloom.plans.runs import replay_by_date
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.sinks import store
+from tickloom.sources.sinks import replace_table
 from tickloom.sources.tables import load
 from tickloom.streaming.monitors import AdaptiveScorer
 
@@ -29,7 +29,7 @@ def anomaly_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of stocks by when in the day they trade. Each kind's mean profile is stored as well."""
     clustering = cluster_profiles(load(spark, data_dir, "minute_bars"))
-    store(clustering.centres, scratch_folder(spark, "cluster-profiles"))
+    replace_table(clustering.centres, scratch_folder(spark, "cluster-profiles"))
     return clustering.members
 
 

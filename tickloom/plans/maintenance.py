@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.backfill import RepairableBars, mark_late
 from tickloom.jobs.housekeeping import BronzeArchive
+from tickloom.jobs.restatement import RestatableGold
 from tickloom.plans import shared_sql as sql
 from tickloom.plans.runs import replay_by_date
 from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, table_path
+from tickloom.streaming.handover import Handover, halfway
 from tickloom.streaming.upserts import BaselineSnapshots, CorrectedTicks
 
 
@@ -32,7 +34,7 @@ def late_tick_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = materialize(mark_late(load(spark, data_dir, "bronze_ticks")))
     bars = RepairableBars(spark, scratch_folder(spark, "bar-repair"))
     bars.store_timely(ticks)
-    bars.repair(ticks)
+    bars.repair(ticks.where("is_late"))
     return bars.repairs()
 
 
@@ -49,6 +51,62 @@ GROUP BY symbol, exchange, window_start HAVING late_ticks > 0
 """
 
 
+def anomaly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars and anomalies of timely ticks, add the late ticks, and list the anomalies that this changed."""
+    ticks = materialize(mark_late(load(spark, data_dir, "bronze_ticks")))
+    gold = RestatableGold(spark, scratch_folder(spark, "restatement"))
+    gold.store_timely(ticks)
+    gold.restate(ticks.where("is_late"))
+    return gold.restatements()
+
+
+ANOMALY_RESTATEMENT_SQL = f"""
+WITH kept AS (
+    SELECT *, ingested_at > event_time + INTERVAL 10 MINUTE AS is_late FROM {sql.first_ticks("bronze_ticks")}),
+timely AS (SELECT * FROM kept WHERE NOT is_late),
+sides AS (
+    SELECT symbol, exchange, window_start, anomaly_type AS was, avg_volume AS old
+    FROM {sql.scored(sql.bars_of("timely"))}
+    UNION ALL BY NAME
+    SELECT symbol, exchange, window_start, anomaly_type AS now, avg_volume AS new
+    FROM {sql.scored(sql.bars_of("kept"))}
+    UNION ALL BY NAME
+    SELECT symbol, exchange, date_trunc('minute', event_time) AS window_start, is_late FROM kept WHERE is_late)
+SELECT symbol, exchange, window_start,
+       CASE WHEN max(was) IS NULL THEN 'raised' WHEN max(now) IS NULL THEN 'retracted'
+            ELSE 'reclassified' END AS action,
+       max(was) AS old_type, max(now) AS new_type, count(is_late) AS late_ticks,
+       max(old) AS old_avg_volume, max(new) AS new_avg_volume
+FROM sides GROUP BY symbol, exchange, window_start HAVING old_type IS DISTINCT FROM new_type
+"""
+
+
+def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the first half of bronze in batch, stream the rest into the same tables, and return the bars."""
+    at = halfway(load(spark, data_dir, "bronze_ticks"))
+    handover = Handover(spark, table_path(data_dir, "bronze_ticks"), scratch_folder(spark, "handover"), at, every=None)
+    handover.start()
+    return handover.bars.read().drop("avg_price", "price_change", "price_change_pct")
+
+
+BACKFILL_STREAM_HANDOVER_SQL = f"""
+WITH marked AS (
+    SELECT *, 2 * (rank() OVER (ORDER BY ingested_at) - 1) < count(*) OVER () AS is_history FROM bronze_ticks),
+cutoff AS (
+    SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 10 MINUTE FROM marked
+    WHERE is_history AND {sql.IS_VALID}),
+timely AS (SELECT * FROM marked WHERE is_history OR coalesce(event_time > (FROM cutoff), true)),
+kept AS {sql.first_ticks("timely", "is_history DESC, arrival_no")}
+SELECT symbol, exchange, date_trunc('minute', event_time) AS window_start,
+       window_start + INTERVAL 1 MINUTE AS window_end,
+       arg_min(price, event_time) AS open_price, max(price) AS high_price, min(price) AS low_price,
+       arg_max(price, event_time) AS close_price, sum(volume)::BIGINT AS total_volume, count(*) AS tick_count,
+       count(*) FILTER (is_history) AS backfilled_ticks
+FROM kept GROUP BY symbol, exchange, window_start
+HAVING window_end <= (SELECT max(event_time) FROM kept) - INTERVAL 10 MINUTE
+"""
+
+
 def incremental_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume baseline after every date, kept up from the new bars alone."""
     folder = scratch_folder(spark, "baselines")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.housekeeping import quarantine, set_aside_dead_letters
-from tickloom.operators import feed_audit, market, price_checks
+from tickloom.operators import feed_audit, market, message_shapes, price_checks
 from tickloom.plans import shared_sql as sql
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import load
@@ -48,6 +48,33 @@ FROM checked WHERE document IS NULL OR bad_fields IS NOT NULL
 """
 
 
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields and types that the topic carried each day, to notice new, renamed and retyped fields."""
+    return message_shapes.field_types_by_day(load(spark, data_dir, "tick_messages"))
+
+
+MESSAGE_SCHEMA_DRIFT_SQL = f"""
+WITH objects AS (
+    SELECT *, string_split('{sql.TICK_COLUMNS}', ', ') AS declared,
+           count(*) OVER (PARTITION BY received_date) AS counted
+    FROM (SELECT DISTINCT partition_no, offset_no, received_at, received_at::DATE AS received_date, document
+          FROM {sql.DECODED_MESSAGES} WHERE document IS NOT NULL)),
+fields AS (
+    SELECT *, coalesce(json_type(document, '/' || field_name), 'missing') AS kind
+    FROM (SELECT *, unnest(list_distinct(json_keys(document) || declared)) AS field_name FROM objects)),
+typed AS (
+    SELECT *, CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN 'integer' WHEN kind = 'VARCHAR' THEN 'string'
+                   WHEN kind != 'DOUBLE' THEN lower(kind)
+                   WHEN regexp_full_match(document ->> field_name, '-?[0-9]+') THEN 'integer'
+                   ELSE 'float' END AS json_type,
+           min(received_at) OVER (PARTITION BY field_name, json_type) AS first_seen
+    FROM fields)
+SELECT received_date, field_name, json_type, list_contains(declared, field_name) AS is_declared,
+       count(*) AS messages, count(*) / max(counted) AS share, first_seen
+FROM typed GROUP BY ALL
+"""
+
+
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze row by arrival date and feed: invalid, a duplicate, or kept for silver."""
     return feed_audit.daily_feed_quality(load(spark, data_dir, "bronze_ticks"))

@@ -1,5 +1,7 @@
 """The few file-system calls that tables need, on whatever storage Spark itself can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,24 @@ class Folder:
         """The bytes of all files under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def signature(self) -> tuple[int, int, int]:
+        """Figures that change when files under this path are added, removed or replaced."""
+        content = self._system.getContentSummary(self._path)
+        return content.getFileCount(), content.getLength(), self._system.getFileStatus(self._path).getModificationTime()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, which must be new."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._path.suffix(f"/{pattern}")) or []]

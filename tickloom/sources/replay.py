@@ -1,13 +1,14 @@
 """Replaying stored rows into a streaming job, one UTC date at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_date
+from tickloom.session import configured
 from tickloom.sources.files import Folder
-from tickloom.sources.sinks import use_filterable_timestamps
+from tickloom.sources.sinks import FILTERABLE_TIMESTAMPS
 from tickloom.sources.tables import stream_table
 
 DELIVERY_DATE = "delivery_date"
@@ -27,8 +28,8 @@ class DailyReplay:
         self._waiting = Folder(self._spark, f"{folder}/waiting")
         self.inbox = Folder(self._spark, f"{folder}/inbox")
         self.inbox.create()
-        use_filterable_timestamps(self._spark)
-        rows.withColumn(partition, utc_date(time)).write.parquet(self._waiting.path, partitionBy=partition)
+        with configured(self._spark, FILTERABLE_TIMESTAMPS):
+            rows.withColumn(partition, utc_date(time)).write.parquet(self._waiting.path, partitionBy=partition)
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""
@@ -41,10 +42,15 @@ class DailyReplay:
             (self._waiting / f"{self._partition}={date}").move_to(delivery)
             yield delivery.path
 
-    def feed(self, query: StreamingQuery) -> None:
-        """Let a running query finish each delivery before the next lands, then stop it."""
+    def feed(self, query: StreamingQuery, after_each: Callable[[int], object] | None = None) -> None:
+        """Let a running query finish each delivery before the next lands, then stop it.
+
+        ``after_each`` is called in between, with the number of deliveries so far.
+        """
         try:
-            for _ in self.land():
+            for delivered, _ in enumerate(self.land(), 1):
                 query.processAllAvailable()
+                if after_each:
+                    after_each(delivered)
         finally:
             query.stop()

@@ -1,11 +1,14 @@
 """Parquet outputs that are safe to retry.
 
-Spark writes to a hidden folder, which is then renamed to a numbered one. Readers see all of a write or
-none of it, and a number that is already there marks a write as done. Nothing is overwritten in place.
-A table has one writer at a time and, like Spark's own checkpoints, needs storage with atomic renames.
+Spark writes to a hidden folder, from which the files are then renamed into place. A table has one writer at a time
+and, like Spark's own checkpoints, needs storage with atomic renames. Nothing that an earlier run wrote is deleted.
+
+Batch jobs write a :class:`PlainTable`. The tables of streams have a numbered folder for each write instead, because
+a number that is already there tells a replayed delivery that it is done.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,26 +17,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import concurrently
+from tickloom.schemas import LONG, schema
+from tickloom.session import concurrently, configured
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import observed
 from tickloom.sources.tables import empty_table, read_table, read_table_or_empty
 
-# A replaced version stays for this many further writes, so that running readers can finish.
+# Parquet filters cannot skip data by timestamps in the default INT96 form.
+FILTERABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# A run keeps what it has replaced of its own writes for this many further ones, so that readers can finish.
 RETAINED_VERSIONS = 30
 
-# Up to this many partitions, every task may write a file for each. Beyond it, rows are regrouped first.
-FEW_PARTITIONS = 32
+# A partition's writes are folded into one when there are more than this many.
+UNFOLDED_WRITES = 32
 
 # Regrouping spreads each partition over this many tasks. Adaptive execution merges or splits those by size.
 PARTITION_SPREAD = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VISIBLE = "[!_.]*"
+
+
+class Partitioning(NamedTuple):
+    """The ``name`` of a table's partition folders, and the ``value`` that places a row, such as its date."""
 
+    name: str
+    value: Column
 
-def use_filterable_timestamps(spark: SparkSession) -> None:
-    """Write timestamps as microseconds. Parquet filters cannot skip data in the default INT96 form."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    def folder_value(self) -> Column:
+        return F.coalesce(self.value.cast("string"), F.lit(_NULL_PARTITION))
+
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, gathered so that not every task writes a file for every partition."""
+        spread = rows.selectExpr("*", f"pmod(xxhash64(*), {PARTITION_SPREAD}) AS _spread")
+        return spread.withColumn(self.name, self.folder_value()).hint("rebalance", self.name, "_spread").drop("_spread")
 
 
 class Staged(NamedTuple):
@@ -43,6 +61,89 @@ class Staged(NamedTuple):
     rows: int
 
 
+def staging_folder(root: Folder) -> Folder:
+    """A new folder in a table, where no reader looks."""
+    return root / f"_staged-{uuid.uuid4().hex}"
+
+
+def _stage(root: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+    folder = staging_folder(root)
+    counted, observation = observed(rows, rows=F.expr("count(*)"))
+    with configured(rows.sparkSession, FILTERABLE_TIMESTAMPS):
+        counted.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    return Staged(folder, observation.get["rows"])
+
+
+class PlainTable:
+    """A Parquet folder that any reader can open, and that a job replaces whole or partition by partition.
+
+    Replaced files move to a hidden ``_replaced`` folder, where no reader looks and their owner can expire them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+        self.root = Folder(spark, path)
+        self._partitioning = partitioning
+        self._own_entries: set[str] = set()
+        self._own_replaced: list[Folder] = []
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make ``rows`` the content of the table, or of the partitions that they fall in, and return the table.
+
+        ``check`` gets the rows as they were written. If it raises, the table stays as it was.
+        """
+        spark, mark, stored = self.root.spark, self.root / "_table", self.root.names(_VISIBLE)
+        if stored and not mark.exists():
+            raise ValueError(f"{self.root.path} holds files that this library did not write")
+        by = self._partitioning
+        staged = (_stage(self.root, by.regroup(rows), [by.name]) if by else _stage(self.root, rows)).folder
+        if check:
+            check(read_table(spark, staged.path, rows.schema))
+
+        incoming = staged.names(_VISIBLE)
+        mark.create()
+        self._set_aside(set(stored).intersection(incoming) if by else set(stored))
+        for name in incoming:
+            (staged / name).move_to(self.root / name)
+        staged.discard()
+        self._own_entries.update(incoming)
+        return read_table(spark, self.root.path, rows.schema)
+
+    def _set_aside(self, names: set[str]) -> None:
+        if not names:
+            return
+        aside = self.root / f"_replaced/{uuid.uuid4().hex}"
+        aside.create()
+        for name in names:
+            (self.root / name).move_to(aside / name)
+        if names <= self._own_entries:
+            self._own_replaced.append(aside)
+        self._own_entries -= names
+        if len(self._own_replaced) > RETAINED_VERSIONS:
+            self._own_replaced.pop(0).discard()
+
+
+class TableFolder:
+    """Plain tables under one folder, each in a subfolder of its name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._tables: dict[str, PlainTable] = {}
+
+    def replace(self, **contents: DataFrame) -> dict[str, DataFrame]:
+        """Replace the named tables side by side, and return them as stored."""
+        for name in contents.keys() - self._tables.keys():
+            self._tables[name] = PlainTable(self._spark, f"{self._path}/{name}")
+        writes = (partial(self._tables[name].replace, rows) for name, rows in contents.items())
+        with configured(self._spark, FILTERABLE_TIMESTAMPS):
+            return dict(zip(contents, concurrently(self._spark, *writes)))
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the plain table at ``path`` by ``rows`` and return them as stored."""
+    return PlainTable(rows.sparkSession, path).replace(rows)
+
+
 class Table:
     """A table of write-once folders, each named ``<counter>=<number>``."""
 
@@ -68,12 +169,7 @@ class Table:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write the table's columns of ``rows`` where no reader looks."""
-        folder = self.root / f"_staged-{uuid.uuid4().hex}"
-        columns = dict.fromkeys([*self.schema.names, *partition_by])
-        counted, observation = observed(rows.selectExpr(*columns), rows=F.expr("count(*)"))
-        use_filterable_timestamps(rows.sparkSession)
-        counted.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        return Staged(folder, observation.get["rows"])
+        return _stage(self.root, rows.selectExpr(*dict.fromkeys([*self.schema.names, *partition_by])), partition_by)
 
     def publish(self, staged: Staged, number: int | None = None) -> None:
         """Make staged rows part of the table, by default under the next number."""
@@ -106,133 +202,125 @@ class AppendTable(Table):
         """The rows of all deliveries."""
         return read_table_or_empty(self.spark, self.root.path, self.schema)
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest delivery."""
-        return read_table_or_empty(self.spark, self.folder().path, self.schema)
+    def read_delivery(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one delivery, by default the newest."""
+        return read_table_or_empty(self.spark, self.folder(batch_id).path, self.schema)
 
 
-class _ReplacingTable(Table):
-    """A table whose later versions replace earlier ones."""
+class SnapshotTable(Table):
+    """A stream's state, which is replaced as a whole. Its newest version is its content."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema)
-        self._own_versions: set[int] = set()
+        self._own_versions: list[int] = []
 
     def publish(self, staged: Staged, number: int | None = None) -> None:
-        """Add a version, and remove long-replaced ones, but only those that this very object wrote."""
+        """Add a version, and remove a long-replaced one if this very object wrote it."""
         number = self._or_next(number)
         super().publish(staged, number)
-        self._own_versions.add(number)
-        if len(self._own_versions) > RETAINED_VERSIONS:
-            old = self.numbers()[:-RETAINED_VERSIONS]
-            for version in self._own_versions.intersection(old) - self._in_use(old):
-                self.folder(version).discard()
-                self._own_versions.remove(version)
-
-    def _in_use(self, versions: list[int]) -> set[int]:
-        """Those of ``versions`` that the table consisted of after the last of them."""
-        raise NotImplementedError
-
-
-class SnapshotTable(_ReplacingTable):
-    """A table that is replaced as a whole. Its newest version is its content."""
+        self._own_versions.append(number)
+        if len(self._own_versions) > RETAINED_VERSIONS + 1:
+            self.folder(self._own_versions.pop(0)).discard()
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content."""
         self.publish(self.stage(rows), version)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return read_table_or_empty(self.spark, self.folder().path, self.schema)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of one version."""
+        return read_table_or_empty(self.spark, self.folder(version).path, self.schema)
 
-    def _in_use(self, versions: list[int]) -> set[int]:
-        return set(versions[-1:])
 
+class UpsertTable(Table):
+    """A table to which a write adds only the rows that it changes.
 
-class PartitionedTable(_ReplacingTable):
-    """A table whose writes replace only the partitions that they touch.
-
-    ``partition`` names the partition folders, and ``value`` computes a row's partition, such as its date.
+    Readers ``resolve`` the rows of a partition's writes, each with its ``version``, into the current ones. Once a
+    partition has many writes, they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str, value: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning,
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
         super().__init__(spark, path, schema)
-        self.partition = partition
-        self._value = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
-        self._listings: dict[int, list[str]] = {}
-
-    def partitions(self, versions: Iterable[int] | None = None) -> dict[str, int]:
-        """Each partition with the newest of all versions, or of the given ones, that wrote it."""
-        self._listings = {
-            version: self._listings.get(version) or self.folder(version).values(self.partition)
-            for version in self.numbers()
-        }
-        return {name: version for version in versions or self._listings for name in self._listings[version]}
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of all partitions, or of the given ones."""
-        current = self.partitions()
-        chosen = sorted(current if partitions is None else current.keys() & partitions)
-        folders = [f"{self.root.path}/{self.counter}={current[name]}/{self.partition}={name}" for name in chosen]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def replace_partitions(
-        self, rows: DataFrame, regroup: bool = True, check: Callable[[DataFrame], None] | None = None
-    ) -> list[str]:
-        """Make ``rows`` the content of the partitions that they fall in, and return those partitions.
+        self._partitioning = partitioning
+        self._resolve = resolve
+        self._live_writes: dict[str, list[int]] = defaultdict(list)
+        self._listed_up_to = -1
 
-        ``check`` gets the rows as they were written. If it raises, the table stays as it was.
-        """
-        placed = rows.selectExpr(*self.schema.names).withColumn(self.partition, self._value)
-        if regroup:
-            spread = placed.selectExpr("*", f"pmod(xxhash64(*), {PARTITION_SPREAD}) AS _spread")
-            placed = spread.hint("rebalance", self.partition, "_spread")
-        staged = self.stage(placed, [self.partition])
-        if check:
-            check(read_table(self.spark, staged.folder.path, self.schema))
-        written = staged.folder.values(self.partition)
-        self.publish(staged)
-        return written
+    def upsert(self, changes: DataFrame) -> None:
+        """Add rows, of which no two have the same key. A key must fix its partition."""
+        self._write(changes, folds=False)
+        if crowded := [name for name, versions in self._partitions().items() if len(versions) > UNFOLDED_WRITES]:
+            self._write(self._read(crowded), folds=True)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._partitions())
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that have the ``keys`` of any of ``rows``. Only their partitions are read."""
+        stored = self._partitions()
+        touched = rows.select(self._partitioning.folder_value()).distinct().collect() if stored else []
+        return _join_on_keys(self._read(name for name, in touched if name in stored), rows, keys, "left_semi")
+
+    def _write(self, rows: DataFrame, folds: bool) -> None:
+        staged = self.stage(self._partitioning.regroup(rows), [self._partitioning.name])
+        if folds:
+            (staged.folder / "_folded").create()
+        if staged.rows:
+            self.publish(staged)
+        else:
+            staged.folder.discard()
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
-        if not self.partitions():
-            self.replace_partitions(combine(self.read(), changes))
-        elif touched := [row[0] for row in changes.select(self._value).distinct().collect()]:
-            self.replace_partitions(combine(self.read(touched), changes), regroup=len(touched) > FEW_PARTITIONS)
+    def _partitions(self) -> dict[str, list[int]]:
+        """Each partition with the writes that it consists of. A write's folder is listed only once."""
+        for version in (number for number in self.numbers() if number > self._listed_up_to):
+            folder = self.folder(version)
+            folds = (folder / "_folded").exists()
+            for name in folder.values(self._partitioning.name):
+                self._live_writes[name] = [version] if folds else [*self._live_writes[name], version]
+            self._listed_up_to = version
+        return self._live_writes
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows with new keys and replace those with known ones. A key must fix its partition."""
-        self.merge(changes, partial(overlay, keys=keys))
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        settled, layered = [], []
+        for name in partitions:
+            versions = self._live_writes[name]
+            folders = (f"{self.root.path}/version={version}/{self._partitioning.name}={name}" for version in versions)
+            (layered if len(versions) > 1 else settled).extend(folders)
 
-    def _in_use(self, versions: list[int]) -> set[int]:
-        return set(self.partitions(versions).values())
+        def scan(folders: list[str]) -> DataFrame:
+            columns = schema(self.schema, version=LONG)
+            if not folders:
+                return empty_table(self.spark, columns)
+            return self.spark.read.schema(columns).load(folders, "parquet", basePath=self.root.path)[columns.names]
 
+        return scan(settled).drop("version").unionByName(self._resolve(scan(layered)).select(*self.schema.names))
 
-class SnapshotFolder:
-    """Snapshot tables under one folder, each in a subfolder of its name."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._tables: dict[str, SnapshotTable] = {}
+def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule for an :class:`UpsertTable` by which a key's last write counts."""
 
-    def replace(self, **contents: DataFrame) -> dict[str, DataFrame]:
-        """Replace the named tables side by side, and return them as stored."""
-        for name, rows in contents.items():
-            if name not in self._tables or self._tables[name].schema != rows.schema:
-                self._tables[name] = SnapshotTable(self._spark, f"{self._path}/{name}", rows.schema)
-        concurrently(self._spark, *(partial(self._tables[name].replace, rows) for name, rows in contents.items()))
-        return {name: self._tables[name].read() for name in contents}
+    def resolve(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*rows.drop(*keys).columns), "version").alias("_last")
+        return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+    return resolve
+
+
+def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key = F.struct(*keys)
+    return rows.withColumn("_key", key).join(others.select(key.alias("_key")), "_key", how).drop("_key")
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes`` together with the stored rows whose key they lack. Null keys match each other."""
-    key = F.struct(*keys)
-    unchanged = stored.withColumn("_key", key).join(changes.select(key.alias("_key")), "_key", "left_anti")
-    return unchanged.drop("_key").unionByName(changes.selectExpr(*stored.columns))
+    return _join_on_keys(stored, changes, keys, "left_anti").unionByName(changes.selectExpr(*stored.columns))
 
 
 def write_delivery(batch_id: int, outputs: Mapping[AppendTable | SnapshotTable, DataFrame]) -> dict[Table, int]:
@@ -243,20 +331,8 @@ def write_delivery(batch_id: int, outputs: Mapping[AppendTable | SnapshotTable,
     """
     missing = [table for table in outputs if not table.has(batch_id)]
     spark = next(iter(outputs)).spark
-    staged = concurrently(spark, *(partial(table.stage, outputs[table]) for table in missing))
+    with configured(spark, FILTERABLE_TIMESTAMPS):
+        staged = concurrently(spark, *(partial(table.stage, outputs[table]) for table in missing))
     for table, write in zip(missing, staged):
         table.publish(write, batch_id)
     return dict.fromkeys(outputs, 0) | {table: write.rows for table, write in zip(missing, staged)}
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the snapshot table at ``path`` by ``rows`` and return them as stored."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
-
-
-def current_path(spark: SparkSession, path: str) -> str:
-    """The folder to read for ``path``: the newest version of a snapshot table, else the path itself."""
-    table = SnapshotTable(spark, path, StructType())
-    return table.folder().path if table.numbers() else path

@@ -1,6 +1,5 @@
 """Parquet tables as DataFrames and as streams, always under a declared schema."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,8 +7,6 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import MARKET_TABLES
 from tickloom.sources.files import Folder
 
-_NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from the plans that use it."""
@@ -28,14 +25,9 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
 
 def read_stored_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_table_or_empty`, leaving out the declared columns that the files lack."""
-    if not Folder(spark, path).exists():
-        return empty_table(spark, schema)
-    try:
-        stored = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() not in _NO_TABLE_YET:
-            raise
+    if not read_table_or_empty(spark, path, schema).inputFiles():
         return empty_table(spark, schema)
+    stored = spark.read.parquet(path).columns
     return read_table(spark, path, StructType([field for field in schema if field.name in stored]))
 
 

@@ -4,11 +4,13 @@ Both kinds take ``key`` and ``value`` records and give back a stream of :data:`~
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.ranking import with_rank
 from tickloom.schemas import LONG, MESSAGE, schema
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import AppendTable
@@ -59,8 +61,8 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet: one folder per publication, holding one folder per partition.
 
-    A key always goes to the same partition. Within a partition, ``received_at`` and then ``offset_no``
-    give the order of publication.
+    A key always goes to the same partition. Within a partition, ``offset_no`` counts the records from zero
+    in the order of publication, without gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS):
@@ -71,10 +73,27 @@ class FolderTopic:
     def publish(self, records: DataFrame, *order: str) -> None:
         """Store records in the given order. A range sort spreads even one partition over many tasks."""
         placed = records.withColumn("partition_no", F.pmod(F.xxhash64("key"), F.lit(self.partitions)))
-        if order:
-            placed = placed.orderBy("partition_no", *order)
-        position = {"received_at": F.current_timestamp(), "offset_no": F.monotonically_increasing_id()}
-        self._log.append(placed.withColumns(position), partition_by=["partition_no"])
+        ranked = with_rank(placed, ["partition_no", *order, F.xxhash64("key", "value")], "_rank")
+        sizes = dict(ranked.groupBy("partition_no").count().collect())
+        ends = self._end_offsets(set(sizes))
+        first_ranks = accumulate((sizes.get(number, 0) for number in range(self.partitions)), initial=1)
+        shifts = ", ".join(f"{ends.get(number, 0) - first}L" for number, first in enumerate(first_ranks))
+        position = {"received_at": F.current_timestamp(), "offset_no": F.expr(f"_rank + array({shifts})[partition_no]")}
+        self._log.append(ranked.withColumns(position), partition_by=["partition_no"])
+
+    def _end_offsets(self, partitions: set[int]) -> dict[int, int]:
+        """The next offset of those ``partitions`` that have records, from the last publication to each."""
+        folders = []
+        for number in reversed(self._log.numbers()):
+            if not partitions:
+                break
+            found = partitions & set(map(int, self._log.folder(number).values("partition_no")))
+            folders += [f"{self._log.folder(number).path}/partition_no={partition}" for partition in found]
+            partitions = partitions - found
+        if not folders:
+            return {}
+        last = self.spark.read.schema(MESSAGE).option("basePath", self._log.root.path).parquet(*folders)
+        return dict(last.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
 
     def read(self) -> DataFrame:
         """All messages published so far."""

@@ -1,64 +1,68 @@
-"""Volume totals of the stored bars before a point in time, without reading all of them every time."""
+"""Volume totals of the stored bars before a point in time, kept up from the deliveries themselves."""
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, micros
+from tickloom.functions.clock import instant
 from tickloom.operators.baselines import volume_totals
-from tickloom.schemas import BAR, LONG, VOLUME_TOTALS, schema
+from tickloom.schemas import BAR, BAR_KEY, BOOLEAN, LONG, STRING, TIMESTAMP, VOLUME_TOTALS, schema
+from tickloom.sources.files import Folder
 from tickloom.sources.sinks import SnapshotTable
+from tickloom.sources.tables import empty_table, read_table
 
 # The partition folders of a streamed bar table.
 TRADE_DATE = "trade_date"
 
-# The rollup is brought up to date on the first request and after every so many more.
-ROLLUP_EVERY = 6
+_BAR_VOLUME = schema(exchange=STRING, window_start=TIMESTAMP, total_volume=LONG, is_streamed=BOOLEAN)
+_STATE = schema(VOLUME_TOTALS, _BAR_VOLUME, cutoff=LONG, sources=STRING)
+
+
+class Volumes(NamedTuple):
+    """Each symbol's ``totals`` before a delivery, and the ``state`` to store with that delivery."""
+
+    totals: DataFrame
+    state: DataFrame
 
 
 class VolumeHistory:
-    """Answers from a stored rollup of the totals up to an earlier cutoff, plus the bars since.
+    """Its ``state`` has the totals up to the last cutoff, and the bars from there on, which a later cutoff may pass.
 
-    Every bar that joins the tables also reaches the caller in a delivery, whose cutoff is at or before it.
-    So a cutoff that moves back before the rollup's is the sign that the rollup is stale, and it is rebuilt.
+    Of the bar tables in ``paths``, the first is the one whose bars come as deliveries; an ordinary delivery neither
+    lists nor reads it. All tables are counted anew only if a cutoff moves back or one of the others has changed.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], rollup_path: str, every: int = ROLLUP_EVERY):
+    def __init__(self, spark: SparkSession, paths: Sequence[str], state_path: str):
         self._spark = spark
         self._paths = paths
-        self._every = every
-        self._rollup = SnapshotTable(spark, rollup_path, schema(VOLUME_TOTALS, cutoff=LONG))
-        stored = self._rollup.read().first() if self._rollup.numbers() else None
-        self._rolled_up_to = stored["cutoff"] if stored else None
-        self._requests = count()
-
-    def totals_before(self, cutoff: int) -> DataFrame:
-        """Each symbol's totals over the stored bars that start before ``cutoff``, in epoch microseconds."""
-        is_due = next(self._requests) % self._every == 0
-        is_stale = self._rolled_up_to is not None and cutoff < self._rolled_up_to
-        if is_stale or self._rolled_up_to is None:
-            totals = volume_totals(self._bars(None, cutoff))
+        self.state = SnapshotTable(spark, state_path, _STATE)
+        stored = self.state.read().select("cutoff", "sources").first() if self.state.numbers() else None
+        self._cutoff, self._sources = stored or (None, None)
+
+    def advance(self, delivery: DataFrame, cutoff: int) -> Volumes:
+        """Move on to a delivery whose first bar starts at ``cutoff``, in epoch microseconds."""
+        sources = repr([(path, Folder(self._spark, path).signature()) for path in self._paths[1:]])
+        if sources == self._sources and cutoff >= self._cutoff:
+            state = self.state.read()
+            earlier = state.where("bar_count IS NOT NULL")
+            carried = state.where("bar_count IS NULL").select("symbol", *_BAR_VOLUME.names)
+            bars = carried.unionByName(_volumes(delivery, is_streamed=True))
         else:
-            totals = volume_totals(self._bars(self._rolled_up_to, cutoff), self._rollup.read())
-        if is_stale or is_due:
-            self._rollup.replace(totals.withColumn("cutoff", F.lit(cutoff).cast("long")))
-            self._rolled_up_to = cutoff
-            return self._rollup.read()
-        return totals
-
-    def _bars(self, start: int | None, end: int) -> DataFrame:
-        times = [f"window_start < timestamp_micros({end}L)"]
-        dates = [f"{TRADE_DATE} <= date_from_unix_date({end // micros(DAY)})"]
-        if start is not None:
-            times.append(f"window_start >= timestamp_micros({start}L)")
-            dates.append(f"{TRADE_DATE} >= date_from_unix_date({start // micros(DAY)})")
-
-        def read(path: str) -> DataFrame:
-            bars = self._spark.read.schema(BAR).parquet(path)
-            conditions = times + dates if TRADE_DATE in bars.columns else times
-            return bars.where(" AND ".join(conditions)).selectExpr("symbol", "total_volume")
-
-        return reduce(DataFrame.unionByName, map(read, self._paths))
+            earlier = empty_table(self._spark, VOLUME_TOTALS)
+            tables = (_volumes(read_table(self._spark, path, BAR), path == self._paths[0]) for path in self._paths)
+            bars = reduce(DataFrame.unionByName, tables)
+        self._cutoff, self._sources = cutoff, sources
+
+        is_past = F.col("window_start") < instant(cutoff)
+        totals, later = volume_totals(bars.where(is_past), earlier), bars.where(~is_past)
+        # A recount may have seen streamed bars that had landed but were delivered only afterwards.
+        later = later.where("is_streamed").distinct().unionByName(later.where("NOT is_streamed"))
+        state = totals.unionByName(later, allowMissingColumns=True)
+        return Volumes(totals, state.withColumns({"cutoff": F.lit(cutoff).cast("long"), "sources": F.lit(sources)}))
+
+
+def _volumes(bars: DataFrame, is_streamed: bool) -> DataFrame:
+    return bars.selectExpr(*BAR_KEY, "total_volume", f"{is_streamed} AS is_streamed")

@@ -15,7 +15,7 @@ from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import read_table_or_empty, stream_table
 from tickloom.streaming import stages
-from tickloom.streaming.runner import POLL_INTERVAL, Runner
+from tickloom.streaming.runner import POLL_INTERVAL, Runner, start_in_order
 
 LAYERS = {"bronze": INGESTED_TICK, "silver": TICK, "bars": BAR, "anomalies": ANOMALY}
 
@@ -67,17 +67,7 @@ class Medallion:
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
         """Start all stages, upstream first. Stages that work off a backlog each end before the next starts."""
         starts = (partial(self.start_bronze, messages), self.start_silver, self.start_bars, self.start_anomalies)
-        queries = []
-        try:
-            for start in starts:
-                queries.append(start())
-                if self.every is None:
-                    queries[-1].awaitTermination()
-        except BaseException:
-            for query in queries:
-                query.stop()
-            raise
-        return queries
+        return start_in_order(starts, drain=self.every is None)
 
     def row_counts(self) -> DataFrame:
         """What each layer holds per symbol, to check that none has lost or repeated rows."""

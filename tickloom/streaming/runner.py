@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.functions.clock import SECOND, interval
 from tickloom.session import configured, is_local, local_defaults, unset
 from tickloom.sources.files import Folder
-from tickloom.sources.sinks import Table, use_filterable_timestamps
+from tickloom.sources.sinks import FILTERABLE_TIMESTAMPS, Table
 
 POLL_INTERVAL = 10 * SECOND
 
@@ -70,7 +70,7 @@ class Runner:
         output has it already.
         """
         for table in outputs:
-            self._require_own_output(table.root)
+            self._require_own_output(table.root, f"{table.counter}=[0-9]*")
 
         def deliver(delivery: DataFrame, batch_id: int) -> None:
             if outputs[-1].has(batch_id):
@@ -87,9 +87,9 @@ class Runner:
         """Call ``merge`` with every delivery. After a failure it may get one twice, which must change nothing."""
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(lambda delivery, _: merge(delivery)))
 
-    def _require_own_output(self, written: Folder) -> None:
+    def _require_own_output(self, written: Folder, deliveries: str = "*") -> None:
         """With a new checkpoint, batch ids start again at zero and new deliveries would pass for replays."""
-        if not (Folder(written.spark, self.checkpoint) / "offsets").exists() and written.names():
+        if not (Folder(written.spark, self.checkpoint) / "offsets").exists() and written.names(deliveries):
             raise ValueError(f"{written.path} was not written with checkpoint {self.checkpoint}")
 
     def _start(
@@ -97,13 +97,27 @@ class Runner:
     ) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        use_filterable_timestamps(spark)
         defaults = local_defaults(spark) if is_local(spark) else unset(spark, STATE_ON_DISK)
         # A query copies the session's settings when it starts.
-        with configured(spark, {**defaults, **(settings or {})}):
+        with configured(spark, {**FILTERABLE_TIMESTAMPS, **defaults, **(settings or {})}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def start_in_order(starts: Sequence[Callable[[], StreamingQuery]], drain: bool) -> list[StreamingQuery]:
+    """Start linked queries, upstream first. With ``drain``, each ends before the next starts."""
+    queries = []
+    try:
+        for start in starts:
+            queries.append(start())
+            if drain:
+                queries[-1].awaitTermination()
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    return queries
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one delivery writes to several places. Lost blocks are computed again."""

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import instant, lateness_cutoff, utc_date
 from tickloom.operators.anomalies import flagged, score_delivery
 from tickloom.operators.bars import gold_bars
-from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, with_lateness
+from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, in_real_time, valid_ticks, with_lateness
 from tickloom.operators.codec import decode_ticks
-from tickloom.schemas import ANOMALY, TICK
+from tickloom.schemas import ANOMALY, STRING, TICK, TICK_KEY, TIMESTAMP, schema
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.sinks import AppendTable
+from tickloom.sources.sinks import AppendTable, SnapshotTable, write_delivery
 from tickloom.sources.tables import preview
 from tickloom.streaming.history import TRADE_DATE, VolumeHistory
 from tickloom.streaming.runner import Report, Runner, log_count
@@ -23,6 +24,33 @@ def start_bronze(messages: DataFrame, runner: Runner, path: str, keep: Sequence[
     return runner.append(decode_ticks(messages, keep), path)
 
 
+def cutoff_after(ticks: DataFrame, settings: Settings) -> int | None:
+    """The time, in epoch microseconds, at or before which a tick that comes after these is late."""
+    return lateness_cutoff(ticks.selectExpr("unix_micros(max(event_time))").first()[0], settings.lateness)
+
+
+class RecentKeys:
+    """All that the silver stage remembers: the keys of its ticks within the allowed lateness."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, settings: Settings):
+        self._settings = settings
+        self.table = SnapshotTable(spark, f"{checkpoint}/recent_keys", schema(symbol=STRING, event_time=TIMESTAMP))
+        self.cutoff = cutoff_after(self.table.read(), settings) if self.table.numbers() else None
+
+    def admit(self, ticks: DataFrame) -> DataFrame:
+        """The ticks that are neither late nor known."""
+        if self.cutoff is None:
+            return ticks
+        timely = ticks.where(F.col("event_time") > instant(self.cutoff))
+        return timely.join(self.table.read(), ["event_time", "symbol"], "left_anti")
+
+    def remember(self, ticks: DataFrame, batch_id: int) -> None:
+        """Add the keys of a delivery's ticks, and forget those that they make too old."""
+        keys = self.table.read().unionByName(ticks.select(*TICK_KEY))
+        self.cutoff = cutoff_after(keys, self._settings)
+        self.table.replace(keys.where(F.col("event_time") >= instant(self.cutoff)), batch_id)
+
+
 def start_silver(
     bronze: DataFrame,
     runner: Runner,
@@ -32,15 +60,24 @@ def start_silver(
 ) -> StreamingQuery:
     """Append the first valid tick of each symbol and instant, as soon as it arrives.
 
-    Keys are remembered for the allowed lateness; ticks that come later than that are dropped.
+    Ticks that come later than the allowed lateness are dropped. The stage therefore remembers only the keys within
+    that lateness, and nothing else of a delivery, however large.
     """
     silver = AppendTable(bronze.sparkSession, path, TICK)
-    return runner.for_each_delivery(clean_ticks(bronze, settings, arrival), silver.append, [silver], "update")
+    recent = RecentKeys(bronze.sparkSession, runner.checkpoint, settings)
+
+    def clean(delivery: DataFrame, batch_id: int) -> None:
+        silver.append(recent.admit(clean_ticks(delivery, settings, arrival)), batch_id)
+        if silver.has(batch_id):
+            recent.remember(silver.read_delivery(batch_id), batch_id)
+
+    needed = valid_ticks(bronze, settings).selectExpr(*dict.fromkeys([*TICK.names, *arrival]))
+    return runner.for_each_delivery(needed, clean, [silver, recent.table])
 
 
 def start_bars(silver: DataFrame, runner: Runner, path: str, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Append each bar once no tick may arrive for it any more, in one folder per date."""
-    bars = gold_bars(with_lateness(silver, settings), settings.bar_width)
+    bars = in_real_time(gold_bars(with_lateness(silver, settings), settings.bar_width), settings)
     return runner.append(bars.withColumn(TRADE_DATE, utc_date("window_start")), path, [TRADE_DATE])
 
 
@@ -55,7 +92,7 @@ def start_anomalies(
 ) -> StreamingQuery:
     """Score each delivery of bars against the stored bars that start before its first, and append the flagged.
 
-    ``history_paths`` are the bar tables that make up the history, the streamed one among them. With
+    ``history_paths`` are the bar tables that make up the history, the streamed one first. With
     ``show``, each delivery's first anomalies are printed as well.
     """
     anomalies = AppendTable(bars.sparkSession, path, ANOMALY)
@@ -65,10 +102,11 @@ def start_anomalies(
         cutoff = delivery.selectExpr("unix_micros(min(window_start))").first()[0]
         if cutoff is None:
             return
-        scored = score_delivery(delivery, history.totals_before(cutoff), settings)
-        written = anomalies.append(flagged(scored), batch_id)
+        volumes = history.advance(delivery, cutoff)
+        scored = score_delivery(delivery, volumes.totals, settings)
+        written = write_delivery(batch_id, {anomalies: flagged(scored), history.state: volumes.state})[anomalies]
         report(batch_id, written)
         if show and written:
-            preview(anomalies.read_last(), f"Anomalies of delivery {batch_id}")
+            preview(anomalies.read_delivery(batch_id), f"Anomalies of delivery {batch_id}")
 
-    return runner.for_each_delivery(bars, score, [anomalies])
+    return runner.for_each_delivery(bars, score, [anomalies, history.state])

@@ -1,6 +1,6 @@
 """Tables that a stream keeps current by merging each delivery into them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,28 +8,38 @@ from tickloom.functions.clock import HOUR, micros, period_no, utc_date
 from tickloom.operators.activity import BOARD_ENTRY, update_board
 from tickloom.operators.bars import OHLCV, ohlcv
 from tickloom.operators.baselines import volume_totals, with_avg_volume
-from tickloom.operators.cleaning import CORRECTED_TICK, merge_corrections, valid_ticks, with_lateness
+from tickloom.operators.cleaning import CORRECTED_TICK, in_real_time, last_arrivals, valid_ticks, with_lateness
 from tickloom.operators.quotes import QUOTE_VERSION, merge_quote_versions
 from tickloom.operators.sketches import SYMBOL_COUNTER, hot_symbols, merge_symbol_counters
-from tickloom.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, TIMESTAMP, VOLUME_TOTALS, schema
+from tickloom.schemas import BAR_KEY, DATE, DOUBLE, TIMESTAMP, VOLUME_TOTALS, schema
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.sinks import AppendTable, PartitionedTable, SnapshotTable, overlay
+from tickloom.sources.sinks import (
+    AppendTable,
+    Partitioning,
+    SnapshotTable,
+    UpsertTable,
+    latest_by,
+    overlay,
+    write_delivery,
+)
 from tickloom.streaming.runner import Runner, cached
 
 
 class CorrectedTicks:
     """Valid ticks by symbol, exchange and time, where a later arrival corrects an earlier one.
 
-    No tick is too late. A delivery rewrites only the hours of event time that it touches.
+    No tick is too late. A delivery reads no stored tick and writes only its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self._settings = settings
-        self._table = PartitionedTable(spark, path, CORRECTED_TICK, "event_hour", period_no("event_time", HOUR))
+        by_hour = Partitioning("event_hour", period_no("event_time", HOUR))
+        self._table = UpsertTable(spark, path, CORRECTED_TICK, by_hour, last_arrivals)
 
     def apply(self, bronze: DataFrame) -> None:
         """Merge one delivery. Applying deliveries twice or out of order gives the same table."""
-        self._table.merge(valid_ticks(bronze, self._settings), merge_corrections)
+        ticks = valid_ticks(bronze, self._settings).withColumn("first_arrival_no", F.col("arrival_no"))
+        self._table.upsert(last_arrivals(ticks))
 
     def start(self, bronze: DataFrame, runner: Runner) -> StreamingQuery:
         return runner.merge_each_delivery(bronze, self.apply)
@@ -42,11 +52,12 @@ class QuoteRevisions:
     """Every version of each vendor quote. Fetches must be delivered in the order they were made."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, QUOTE_VERSION, "quote_date", utc_date("bar_time"))
+        by_date = Partitioning("quote_date", utc_date("bar_time"))
+        self._table = UpsertTable(spark, path, QUOTE_VERSION, by_date, latest_by("ticker", "bar_time", "version_no"))
 
     def apply(self, fetches: DataFrame) -> None:
         """Merge one delivery, ending the versions that it replaces. Repeating it changes nothing."""
-        self._table.merge(fetches, merge_quote_versions)
+        self._table.upsert(merge_quote_versions(self._table.matching(fetches, ["ticker", "bar_time"]), fetches))
 
     def start(self, fetches: DataFrame, runner: Runner) -> StreamingQuery:
         return runner.merge_each_delivery(fetches, self.apply)
@@ -72,32 +83,40 @@ class PriceBoard:
 
 
 class LiveBars:
-    """Bars that are stored while they still form, and marked final once no tick may arrive for them."""
+    """Bars that are stored while they still form, and marked final once no tick may arrive for them.
+
+    A delivery rewrites only the bars that still form. Final ones are appended to a table of their own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self._settings = settings
-        columns = schema(OHLCV, last_time=TIMESTAMP, is_final=BOOLEAN)
-        self._table = PartitionedTable(spark, path, columns, "bar_hour", period_no("window_start", HOUR))
+        self._final = AppendTable(spark, f"{path}/final", OHLCV)
+        self._forming = SnapshotTable(spark, f"{path}/forming", schema(OHLCV, last_time=TIMESTAMP))
 
     def start(self, ticks: DataFrame, runner: Runner) -> StreamingQuery:
         timely = with_lateness(ticks, self._settings)
-        revised = ohlcv(timely, self._settings.bar_width, last_time="max(event_time)")
-        return runner.merge_each_delivery(revised, self._upsert, mode="update")
+        revised = in_real_time(ohlcv(timely, self._settings.bar_width, last_time="max(event_time)"), self._settings)
+        return runner.for_each_delivery(revised, self._upsert, [self._final, self._forming], mode="update")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("last_time")
+        forming = self._forming.read().selectExpr(*OHLCV.names, "false AS is_final")
+        return self._final.read().selectExpr("*", "true AS is_final").unionByName(forming)
 
-    def _upsert(self, revised: DataFrame) -> None:
-        # Stored bars become final without being revised. Those still open lie in the newest few hours.
-        open_for = self._settings.bar_width + self._settings.lateness
-        newest_hours = sorted(self._table.partitions(), key=int)[-(open_for // HOUR + 2) :]
-        still_open = self._table.read(newest_hours).where("NOT is_final").drop("is_final")
+    def _upsert(self, revised: DataFrame, batch_id: int) -> None:
+        forming = self._forming.read()
         with cached(revised):
-            bars = overlay(still_open, revised, BAR_KEY)
-            newest = bars.selectExpr("unix_micros(max(last_time))").first()[0]
-            if newest is not None and not revised.isEmpty():
-                is_final = F.unix_micros("window_start") <= newest - micros(open_for)
-                self._table.upsert(bars.withColumn("is_final", is_final), BAR_KEY)
+            if not revised.count():
+                return
+            # Spark judges lateness one delivery behind, so it may still revise a bar that is final.
+            bars = overlay(forming, revised.where(~self._closed_by(forming)), BAR_KEY)
+            is_final = self._closed_by(bars)
+            write_delivery(batch_id, {self._final: bars.where(is_final), self._forming: bars.where(~is_final)})
+
+    def _closed_by(self, bars: DataFrame) -> Column:
+        """Whether the newest tick of ``bars`` leaves a bar no time for further ticks."""
+        newest = bars.selectExpr("unix_micros(max(last_time))").first()[0]
+        open_for = micros(self._settings.bar_width + self._settings.lateness)
+        return F.lit(False) if newest is None else F.unix_micros("window_start") <= newest - open_for
 
 
 class BaselineSnapshots:
@@ -111,7 +130,7 @@ class BaselineSnapshots:
         def snapshot(delivery: DataFrame, batch_id: int) -> None:
             date = delivery.select(utc_date("max(window_start)")).first()[0]
             if date is not None:
-                totals = with_avg_volume(volume_totals(delivery, self._table.read_last()))
+                totals = with_avg_volume(volume_totals(delivery, self._table.read_delivery()))
                 self._table.append(totals.withColumn("snapshot_date", F.lit(date)), batch_id)
 
         return runner.for_each_delivery(bars, snapshot, [self._table])

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.operators import activity, price_checks
-from tickloom.operators.cleaning import with_lateness
+from tickloom.operators.cleaning import in_real_time, with_lateness
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.tables import read_table_or_empty
 from tickloom.streaming.runner import Runner
@@ -34,7 +34,8 @@ class SlidingActivity(_AppendingJob):
     schema = activity.ACTIVITY_WINDOW
 
     def start(self, ticks: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.append(activity.sliding_activity(with_lateness(ticks, self._settings)), self._path)
+        windows = activity.sliding_activity(with_lateness(ticks, self._settings))
+        return runner.append(in_real_time(windows, self._settings), self._path)
 
 
 class TradingBursts(_AppendingJob):
@@ -44,7 +45,7 @@ class TradingBursts(_AppendingJob):
 
     def start(self, ticks: DataFrame, runner: Runner) -> StreamingQuery:
         bursts = activity.trading_bursts(with_lateness(ticks, self._settings))
-        return runner.append(bursts, self._path, settings=_MERGE_BEFORE_SHUFFLE)
+        return runner.append(in_real_time(bursts, self._settings), self._path, settings=_MERGE_BEFORE_SHUFFLE)
 
 
 class QuoteCheck(_AppendingJob):
