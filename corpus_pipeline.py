@@ -15,6 +15,9 @@ from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.sources.scratch import store, workspace
 
+# Fifty short words. Any longer passage that occurs twice is cut out.
+REPEAT_BYTES = 250
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts included, and those of ambiguous language.
@@ -30,8 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice. A document with nothing left goes."""
-    return remove_repeats(docs)
+    """Cut out every passage of ``REPEAT_BYTES`` or more that occurs twice. A document with nothing left goes."""
+    return remove_repeats(docs, REPEAT_BYTES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
