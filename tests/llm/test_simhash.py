@@ -68,7 +68,7 @@ def test_strangers_seldom_share_a_key():
     assert len(keys) <= 33 * 20_000 and (sizes * (sizes - 1)).sum() < 1e-4 * 20_000**2
 
 
-@pytest.mark.parametrize("settings", [SimHashSettings(), SimHashSettings(block_size=2)])
+@pytest.mark.parametrize("settings", [SimHashSettings(), SimHashSettings(key_segments=3, block_size=2)])
 def test_groups_equal_those_of_all_pairs(spark, settings):
     rows = families() + odd_rows()
     expected = unordered(by_all_pairs(rows))

@@ -26,18 +26,21 @@ from tickloom.sources.scratch import Store, store, workspace
 
 SHINGLE_SEED = 42
 
+# With more fingerprints than this, an ordinary bucket under keys of two segments outgrows a block.
+_SHORT_KEYS_SUFFICE = 1 << 28
+
 
 @dataclass(frozen=True)
 class SimHashSettings:
     """Fingerprints of ``shingle_words``-word shingles link at ``max_distance`` or fewer differing bits.
 
     ``key_segments`` (see :class:`GolayKeys`) and ``block_size``, the fingerprints in a block of a crowded key,
-    change the cost and never the result.
+    change the cost and never the result. By default the keys are as long as the number of fingerprints calls for.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
-    key_segments: int = 2
+    key_segments: int | None = None
     block_size: int = 1024
 
 
@@ -88,13 +91,12 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
 
 def _group(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
     """The rows' fingerprints; and for each distinct one its group's ``leader`` and whether it ``leads`` itself."""
-    keys = GolayKeys(settings.max_distance, settings.key_segments)
     fingerprint = simhash(whole_text(), settings.shingle_words)
     prints = store(docs.select("doc_id", row_key().alias("key"), fingerprint.alias("fingerprint")))
     with workspace(docs.sparkSession, "simhash") as keep:
         first_row = "min(struct(doc_id IS NULL AS unnamed, doc_id, key))"
         distinct = keep(prints.groupBy("fingerprint").agg(*named(first=first_row)))
-        components = connected_components(_links(distinct.select("fingerprint"), keys, settings, keep), keep)
+        components = connected_components(_links(distinct.select("fingerprint"), settings, keep), keep)
         linked = keep(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
         leaders = keep(linked.groupBy("component").agg(*named(leader="min(first)")))
         groups = distinct.join(linked.drop("first").join(leaders, "component"), "fingerprint", "left")
@@ -103,8 +105,10 @@ def _group(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataF
         )
 
 
-def _links(fingerprints: DataFrame, keys: GolayKeys, settings: SimHashSettings, keep: Store) -> DataFrame:
+def _links(fingerprints: DataFrame, settings: SimHashSettings, keep: Store) -> DataFrame:
     """Links, in both directions, that connect the same fingerprints as all near pairs do."""
+    segments = settings.key_segments or (2 if fingerprints.count() <= _SHORT_KEYS_SUFFICE else 3)
+    keys = GolayKeys(settings.max_distance, segments)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
