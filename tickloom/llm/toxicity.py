@@ -108,9 +108,9 @@ def train_toxicity_model(
     """Learn a lexicon and its coefficients from at most ``max_examples`` of the ``labels``, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either are ignored, and of conflicting labels
-    toxic wins. Near copies mostly count as one example. The ``max_terms`` words that point most surely to toxic texts
-    become terms. As many of their near spellings are then weighed one by one, which finds both further insults and
-    harmless look-alikes. Without examples there are no terms, and every text scores low.
+    toxic wins. An id gives one example, its least text, and near copies mostly count as one. The ``max_terms`` words
+    that point most surely to toxic texts become terms. As many of their near spellings are then weighed one by one,
+    which finds both further insults and harmless look-alikes. Without examples every text scores low.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -123,6 +123,8 @@ def train_toxicity_model(
         examples = keep(
             docs.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "toxic")
+            .agg(*named(text="min(text)"))
             .groupBy(F.get(sketch(F.col("text"), k=2), 0).alias("family"), "toxic")
             .agg(*named(text="min(text)"))
         )
