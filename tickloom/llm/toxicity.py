@@ -134,8 +134,8 @@ def train_toxicity_model(
         # Each example is weighed as if it had not been learnt from, so that the fit expects no more of new texts.
         def left_out(toxic: bool) -> list[tuple]:
             found = ToxicityModel(lexicon(toxic), context).assess(F.col("text")).alias("found")
-            chosen = examples.where(F.col("toxic") == toxic).select("toxic", found)
-            return chosen.select("found.evidence", "found.n_words", "toxic").collect()
+            assessed = examples.where(F.col("toxic") == toxic).select("toxic", found)
+            return assessed.select("found.evidence", "found.n_words", "toxic").collect()
 
         evidence, n_words, toxic = np.array(sorted(left_out(True) + left_out(False)), float).reshape(-1, 3).T
     model = ToxicityModel(lexicon(None), context)
