@@ -83,6 +83,9 @@ def test_many_writes_to_a_partition_are_folded(spark, tmp_path, monkeypatch):
         table.upsert(ticks(spark, price, day=day))
     reopened = by_date(spark, tmp_path, "event_time").read()
     assert values(reopened, "price") == [1, 4] and len(reopened.inputFiles()) == 2
+    for price in (5, 6):
+        table.upsert(ticks(spark, price))
+    assert values(table.read(), "price") == [1, 6] and table.numbers() == [0, 4, 5, 6, 7]
 
 
 def test_upsert_matches_null_keys(spark, tmp_path):

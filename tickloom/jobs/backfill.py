@@ -107,7 +107,7 @@ class RepairableBars:
 
     def version(self) -> int:
         """A number that rises with every change of the bars."""
-        return max(self._table.numbers(), default=-1) + 1
+        return self._table.next_number()
 
     def read(self) -> DataFrame:
         """All bars."""

@@ -175,8 +175,12 @@ class Table:
         """Make staged rows part of the table, by default under the next number."""
         staged.folder.move_to(self.folder(self._or_next(number)))
 
+    def next_number(self) -> int:
+        """The number after that of the newest write."""
+        return max(self.numbers(), default=-1) + 1
+
     def _or_next(self, number: int | None) -> int:
-        return max(self.numbers(), default=-1) + 1 if number is None else number
+        return self.next_number() if number is None else number
 
 
 class AppendTable(Table):
@@ -235,7 +239,8 @@ class UpsertTable(Table):
     """A table to which a write adds only the rows that it changes.
 
     Readers ``resolve`` the rows of a partition's writes, each with its ``version``, into the current ones. Once a
-    partition has many writes, they are folded into one.
+    partition has many writes, they are folded into one. What this object wrote itself and has
+    folded away is removed at its next fold.
     """
 
     def __init__(
@@ -251,11 +256,15 @@ class UpsertTable(Table):
         self._resolve = resolve
         self._live_writes: dict[str, list[int]] = defaultdict(list)
         self._listed_up_to = -1
+        self._own_writes: set[int] = set()
 
     def upsert(self, changes: DataFrame) -> None:
         """Add rows, of which no two have the same key. A key must fix its partition."""
         self._write(changes, folds=False)
         if crowded := [name for name, versions in self._partitions().items() if len(versions) > UNFOLDED_WRITES]:
+            for version in self._own_writes.difference(*self._live_writes.values()):
+                self.folder(version).discard()
+                self._own_writes.remove(version)
             self._write(self._read(crowded), folds=True)
 
     def read(self) -> DataFrame:
@@ -273,7 +282,9 @@ class UpsertTable(Table):
         if folds:
             (staged.folder / "_folded").create()
         if staged.rows:
-            self.publish(staged)
+            version = self.next_number()
+            self.publish(staged, version)
+            self._own_writes.add(version)
         else:
             staged.folder.discard()
 

@@ -152,7 +152,7 @@ class AdaptiveScorer:
 
     def _score(self, features: DataFrame, batch_id: int) -> None:
         # The models are published last, so their version is the last whole delivery.
-        version = max(self._models.numbers(), default=-1)
+        version = self._models.next_number() - 1
         models = self._models.read(version)
         scored = gaussian.score(features, models)
         reviewed = materialize(review_models(models, scored, self._review_bars))
