@@ -16,7 +16,7 @@ class Priority(IntEnum):
     NAME = 2
     VARIANT = 3
     WORDING = 4
-    REFERENCE = 5
+    IDENTIFIER = 5
     DENIAL = 6
 
 
@@ -25,7 +25,7 @@ CONFIDENCE = {
     Priority.NAME: 0.7,
     Priority.VARIANT: 0.9,
     Priority.WORDING: 0.95,
-    Priority.REFERENCE: 0.99,
+    Priority.IDENTIFIER: 0.99,
     Priority.DENIAL: 0.0,
 }
 
@@ -244,7 +244,7 @@ proprietary   rewritten          may not be published broadcast rewritten or red
 no-ai-training  may+not+used     may not be used (?:to train|for training) (?:any )?(?:ai|machine learning|language)
 no-ai-training  mining           including (?:those )?for text and data mining(?: and)? (?:ai )?training
 """,
-    Priority.REFERENCE: r"""
+    Priority.IDENTIFIER: r"""
 mit           spdx+mit           spdx license identifier mit
 mit-0         spdx+mit           spdx license identifier mit 0
 isc           spdx+isc           spdx license identifier isc
