@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.texts import documents, odd_rows, prose, unordered
 from tickloom.llm.packing import TOKENIZER, Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
 from tickloom.llm.tokenizing import TokenIds, read_vocabulary
+from tickloom.session import configured
 
 
 def test_each_document_goes_where_the_squared_counts_are_least():
@@ -49,13 +50,21 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, file, b
 
 def test_without_filling_gaps_only_long_documents_are_cut_and_row_order_does_not_matter(spark):
     rows = [(n, "a " * (n * 7 % 90)) for n in range(300)]
-    forward, backward = (pack_documents(documents(spark, r), capacity=64, fill_gaps=False) for r in (rows, rows[::-1]))
+    inputs = (documents(spark, ordered).coalesce(1) for ordered in (rows, rows[::-1]))
+    forward, backward = (pack_documents(docs, capacity=64, fill_gaps=False) for docs in inputs)
     pieces = forward.collect()
     assert unordered(pieces) == unordered(backward.collect())
     assert all(piece.length == min(64, piece.doc_tokens - piece.start) for piece in pieces)
     assert sum(piece.length for piece in pieces) > 0.9 * 64 * len({piece.sequence_id for piece in pieces})
 
 
+def test_wholly_repeated_rows_are_spread_over_tasks(spark):
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "'a' AS text")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = pack_documents(docs).collect()
+    assert len(pieces) == 800 and len({piece.sequence_id >> 32 for piece in pieces}) > 1
+
+
 @pytest.mark.parametrize(("words", "padded"), [(3, 4), (4, 16)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, words, padded):
     sequence = assemble_sequences(pack_documents(documents(spark, [(1, "a " * words)]), capacity=16), 16).first()

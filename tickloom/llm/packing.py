@@ -4,8 +4,8 @@ The rule is online (Csirik and others, "On the sum-of-squares algorithm for bin
 partly filled windows at every fill level, and puts each document where the sum of the squared counts ends up least.
 That keeps gaps of all sizes on offer, so later documents tend to find one that they fill exactly.
 
-Documents are dealt out by hash and packed in hash order, each task on its own. That mixes the sources, spreads
-copies, and makes a repeated task give the same sequences.
+Documents are dealt out by a hash of their row and input partition, and each task packs its own in hash order. That
+mixes the sources, spreads even wholly repeated rows, and makes a repeated task give the same sequences.
 """
 
 import zlib
@@ -139,7 +139,7 @@ def pack_documents(
 
     return (
         docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
-        .repartition("key")
+        .repartition("key", F.spark_partition_id())
         .sortWithinPartitions("key")
         .drop("key")
         .mapInArrow(pack, ", ".join([*(f"{name} long" for name in PIECE_COLUMNS), "ids array<int>"]))
