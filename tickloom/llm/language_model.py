@@ -11,6 +11,7 @@ and Mann, 2010): each task runs gradient descent over its documents, and the cha
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate, repeat
@@ -27,7 +28,7 @@ from tickloom.llm.arrays import offsets_of, ranges, scramble
 from tickloom.llm.batches import chunks, flat_bytes, list_array, map_texts, struct_array
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.maxent import ClassFactoredSoftmax
-from tickloom.sources.scratch import store
+from tickloom.sources.scratch import store, workspace
 
 # No word holds a space, so a space can stand for the end of a text.
 END = " "
@@ -87,7 +88,8 @@ class Predictor:
     """The part of a model that travels with the tasks. Its size follows from the settings alone.
 
     ``head`` lists the frequent words, most frequent first, and the first ``own_slots`` of them have a slot each.
-    ``mass`` is every slot's add-one count, in which a shared slot also has one for its unseen words.
+    ``mass`` is every slot's add-one count, in which a shared slot also has one for its unseen words. ``weights`` and
+    their changes travel in half precision.
     """
 
     settings: ModelSettings
@@ -100,7 +102,7 @@ class Predictor:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """For each text, what the head and the features say of it, and the ``rare`` words left to look up."""
-        tokens, softmax = _Tokens(texts), ClassFactoredSoftmax(self.mass, self.weights)
+        tokens, softmax = _Tokens(texts), self._softmax()
         rank = self._ranks(tokens)
         gain = np.empty(len(rank))
         for events, features, slots in self._batches(tokens, rank):
@@ -115,15 +117,17 @@ class Predictor:
         )
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Learn from one task's texts. Each changed block of rows has their uses, and their changes times the uses."""
-        softmax, uses = ClassFactoredSoftmax(self.mass, self.weights.copy()), self.uses.copy()
+        """Learn from one task's texts. Returns the blocks of rows that were used, with their changes."""
+        softmax, uses = self._softmax(), self.uses.astype(np.float64)
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], _CHUNK_BYTES)):
             tokens = _Tokens(texts)
             for _, features, slots in self._batches(tokens, self._ranks(tokens)):
                 softmax.learn(features, slots, uses, self.settings.learning_rate)
-        used = (uses - self.uses).astype(np.float32)[:, None]
-        blocks = np.hstack((used, used * (softmax.weights - self.weights))).reshape(len(used) // _BLOCK_ROWS, -1)
-        yield _block_rows({block: blocks[block] for block in np.flatnonzero(blocks.any(axis=1)).tolist()})
+        blocks = _blocks(uses - self.uses, softmax.weights - self.weights)
+        yield _block_rows({block: blocks[block] for block in np.flatnonzero(blocks["uses"].any(axis=1)).tolist()})
+
+    def _softmax(self) -> ClassFactoredSoftmax:
+        return ClassFactoredSoftmax(self.mass, self.weights.astype(np.float32))
 
     def _ranks(self, tokens: _Tokens) -> np.ndarray:
         return pc.index_in(tokens.words, self.head).fill_null(-1).to_numpy()[tokens.index]
@@ -219,30 +223,40 @@ def _untrained(counts: DataFrame, head: pa.Array, head_counts: np.ndarray, setti
         shared[slot] += mass
     np.subtract.at(shared, _word_hashes(head[:own]).view(np.int64) % len(shared), head_counts[:own] + 1)
     mass, rows = np.concatenate((head_counts[:own] + 1, shared)), max(1 << settings.table_bits, _BLOCK_ROWS)
-    weights = np.zeros((rows, settings.branching), np.float32)
-    return Predictor(settings, head, head_counts, own, mass, weights, np.zeros(rows))
+    weights = np.zeros((rows, settings.branching), np.float16)
+    return Predictor(settings, head, head_counts, own, mass, weights, np.zeros(rows, np.float32))
 
 
 def _mix(predictor: Predictor, texts: DataFrame) -> Predictor:
     """Let every task learn on its own, then move each row by the tasks' mean change, weighted by their uses of it."""
     schema = "block long, values binary"
-    sums = texts.mapInArrow(predictor.descend, schema).repartition("block").mapInArrow(_add_blocks, schema).toArrow()
-    totals = np.zeros((len(predictor.uses), predictor.settings.branching + 1), np.float32)
-    values = flat_bytes(sums["values"].combine_chunks())[0].view(np.float32)
-    rows = (sums["block"].to_numpy()[:, None] * _BLOCK_ROWS + np.arange(_BLOCK_ROWS)).ravel()
-    totals[rows] = values.reshape(len(rows), totals.shape[1])
-    used, changes = totals[:, :1], totals[:, 1:]
-    return replace(predictor, weights=predictor.weights + changes / used.clip(1), uses=predictor.uses + used[:, 0])
+    mixed = _blocks(np.zeros_like(predictor.uses), np.zeros_like(predictor.weights))
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, moved = defaultdict(float), defaultdict(float)
+        for batch in batches:
+            for number, block in zip(batch["block"].to_pylist(), flat_bytes(batch["values"])[0].view(mixed.dtype)):
+                used = block["uses"].astype(np.float64)[:, None]
+                uses[number] += used
+                moved[number] += used * block["change"]
+        yield _block_rows({number: _blocks(used, moved[number] / used.clip(1)) for number, used in uses.items()})
+
+    with workspace(texts.sparkSession, "mixing") as keep:
+        means = keep(texts.mapInArrow(predictor.descend, schema).repartition("block").mapInArrow(average, schema))
+        for batch in means.toArrow().to_batches():
+            mixed[batch["block"].to_numpy()] = flat_bytes(batch["values"])[0].view(mixed.dtype)
+    weights = predictor.weights + mixed["change"].reshape(predictor.weights.shape)
+    return replace(predictor, weights=weights, uses=predictor.uses + mixed["uses"].ravel())
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, values in zip(batch["block"].to_pylist(), batch["values"]):
-            totals[block] = totals.get(block, np.float64(0)) + np.frombuffer(values.as_buffer(), np.float32)
-    yield _block_rows(totals)
+def _blocks(uses: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Rows of the table in records of ``uses`` and ``change``, which are shuffled as one value each."""
+    kind = np.dtype([("uses", np.float32, (_BLOCK_ROWS,)), ("change", np.float16, (_BLOCK_ROWS, changes.shape[1]))])
+    blocks = np.empty(len(uses) // _BLOCK_ROWS, kind)
+    blocks["uses"], blocks["change"] = uses.reshape(blocks["uses"].shape), changes.reshape(blocks["change"].shape)
+    return blocks
 
 
 def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    values = pa.array((values.astype(np.float32).tobytes() for values in blocks.values()), pa.binary())
+    values = pa.array((block.tobytes() for block in blocks.values()), pa.binary())
     return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "values": values})
