@@ -231,11 +231,12 @@ def _mix(predictor: Predictor, texts: DataFrame) -> Predictor:
     """Let every task learn on its own, then move each row by the tasks' mean change, weighted by their uses of it."""
     schema = "block long, values binary"
     mixed = _blocks(np.zeros_like(predictor.uses), np.zeros_like(predictor.weights))
+    record = mixed.dtype
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses, moved = defaultdict(float), defaultdict(float)
         for batch in batches:
-            for number, block in zip(batch["block"].to_pylist(), flat_bytes(batch["values"])[0].view(mixed.dtype)):
+            for number, block in zip(batch["block"].to_pylist(), flat_bytes(batch["values"])[0].view(record)):
                 used = block["uses"].astype(np.float64)[:, None]
                 uses[number] += used
                 moved[number] += used * block["change"]
@@ -244,7 +245,7 @@ def _mix(predictor: Predictor, texts: DataFrame) -> Predictor:
     with workspace(texts.sparkSession, "mixing") as keep:
         means = keep(texts.mapInArrow(predictor.descend, schema).repartition("block").mapInArrow(average, schema))
         for batch in means.toArrow().to_batches():
-            mixed[batch["block"].to_numpy()] = flat_bytes(batch["values"])[0].view(mixed.dtype)
+            mixed[batch["block"].to_numpy()] = flat_bytes(batch["values"])[0].view(record)
     weights = predictor.weights + mixed["change"].reshape(predictor.weights.shape)
     return replace(predictor, weights=weights, uses=predictor.uses + mixed["uses"].ravel())
 
