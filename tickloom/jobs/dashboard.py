@@ -61,15 +61,15 @@ class Dashboard:
         if resumes:
             gold = {name: self._read_files(files[name].difference(saved["files"]), gold[name].schema) for name in gold}
 
-        state = {"counts": views.record_counts(*gold.values())}
-        if resumes:
-            earlier = read_table(self._spark, (last / "counts").path, state["counts"].schema)
-            state["counts"] = views.record_counts(*gold.values(), earlier)
-        for name, rows in gold.items():
+        def earlier(name: str, columns: StructType) -> DataFrame:
             if resumes:
-                kept = read_table(self._spark, (last / name).path, schema(rows.schema, selection=STRING))
-                rows = rows.unionByName(kept.where("selection IS NOT NULL").drop("selection"))
-            state[name] = views.newest_per_selection(views.for_symbol(rows, symbol), limit)
+                return read_table(self._spark, (last / name).path, columns)
+            return empty_table(self._spark, columns)
+
+        state = {"counts": views.counts_per_symbol(*gold.values(), earlier("counts", views.SYMBOL_COUNTS))}
+        for name, rows in gold.items():
+            kept = earlier(name, schema(rows.schema, selection=STRING)).where("selection IS NOT NULL").drop("selection")
+            state[name] = views.newest_per_selection(views.for_symbol(rows, symbol).unionByName(kept), limit)
         return self._save(state, {"view": view, "files": sorted(all_files)})
 
     def _read_files(self, files: set[str], columns: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.functions.aliases import named
 from tickloom.functions.labels import money_label, percent_label, quantity_label
 from tickloom.operators.anomalies import IS_BOTH, IS_PRICE, IS_VOLUME
 from tickloom.operators.ranking import Order, top, top_per
-from tickloom.schemas import ANOMALY, BAR, BAR_KEY, LISTING
+from tickloom.schemas import ANOMALY, BAR, BAR_KEY, LISTING, LONG, STRING, schema
 
 DEFAULT_ROWS = 30
 LATEST_RECORDS = 10
@@ -29,6 +29,8 @@ _BREAKDOWN = {
     "combined_anomalies": f"count_if({IS_BOTH})",
 }
 
+SYMBOL_COUNTS = schema(symbol=STRING, bar_count=LONG, **dict.fromkeys(_BREAKDOWN, LONG))
+
 
 def for_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     """The rows of one symbol, or all rows for ``None``."""
@@ -113,12 +115,16 @@ def chart_points_per_selection(newest_bars: DataFrame) -> DataFrame:
     )
 
 
-def record_counts(bars: DataFrame, anomalies: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each symbol's ``bar_count`` and anomaly counts, added to ``earlier`` ones if there are any."""
-    parts = bars.groupBy("symbol").agg(*named(bar_count="count(*)"))
-    for more in (anomalies.groupBy("symbol").agg(*named(**_BREAKDOWN)), earlier):
-        parts = parts if more is None else parts.unionByName(more, allowMissingColumns=True)
-    return parts.groupBy("symbol").agg(*_summed_counts())
+def counts_per_symbol(bars: DataFrame, anomalies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each symbol's ``bar_count`` and anomaly counts, added to its ``earlier`` ones."""
+    return (
+        bars.groupBy("symbol")
+        .agg(*named(bar_count="count(*)"))
+        .unionByName(anomalies.groupBy("symbol").agg(*named(**_BREAKDOWN)), allowMissingColumns=True)
+        .unionByName(earlier)
+        .groupBy("symbol")
+        .agg(*_summed_counts())
+    )
 
 
 def _summed_counts() -> list[Column]:
@@ -128,7 +134,7 @@ def _summed_counts() -> list[Column]:
 def summary_per_selection(newest_bars: DataFrame, counts: DataFrame) -> DataFrame:
     """The overview, freshness and counts of every selection with a bar.
 
-    It takes the bars of :func:`newest_per_selection` and the counts of :func:`record_counts`.
+    It takes the bars of :func:`newest_per_selection` and the counts of :func:`counts_per_symbol`.
     """
     overview = newest_bars.where("row_no = 1").selectExpr(
         "selection", *available(newest_bars, [*OVERVIEW_COLUMNS, "window_end"])
