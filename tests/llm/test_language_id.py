@@ -72,4 +72,5 @@ def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark, classi
 def test_training_on_no_language_or_one(spark, examples, expected):
     trained = train_language_classifier(documents(spark, examples, LABELLED))
     assert identify_languages(documents(spark, [(1, "text")]), trained).first()[1:] == expected
+    assert keep_languages(documents(spark, [(1, "text"), (2, "12"), (3, None)]), trained).count() == 1
     assert identify_languages(documents(spark, []), trained).collect() == []

@@ -29,6 +29,7 @@ MAX_LANGUAGES = 512
 NGRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 17
 
+_HAS_LETTER = r"text RLIKE '\\p{L}'"
 _EXHAUSTIVE_LANGUAGES = 6
 _SMOOTHING = 0.5 / (1 << FEATURE_BITS)
 # Every text starts with this much neutral evidence, which draws the margins of very short texts towards zero.
@@ -95,7 +96,7 @@ def train_language_classifier(
 
     Rows with a null ``lang`` or without a letter teach nothing. With no other rows, the classifier knows no language.
     """
-    labelled = docs.select("lang", whole_text().alias("text")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    labelled = docs.select("lang", whole_text().alias("text")).where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -128,7 +129,12 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier, min_lead
 def keep_languages(
     docs: DataFrame, classifier: LanguageClassifier, wanted: list[str] | None = None, min_lead: float = MIN_LEAD
 ) -> DataFrame:
-    """The documents that :func:`identify_languages` places clearly in a ``wanted`` language, by default in any."""
+    """The documents that :func:`identify_languages` places clearly in a ``wanted`` language, by default in any.
+
+    A classifier that has learnt no language cannot judge, so by default it rejects only texts without a letter.
+    """
+    if wanted is None and not classifier.languages:
+        return docs.where(_HAS_LETTER)
     found = classifier.predict(whole_text(), min_lead)
     return docs.where(~found["ambiguous"] & found["lang_pred"].isin(classifier.languages if wanted is None else wanted))
 
