@@ -22,7 +22,7 @@ REPEAT_BYTES = 250
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts included, and those of ambiguous language.
 
-    The classifier learns from the documents' own ``lang``. A null there is no reason to go, unless all are null.
+    The classifier learns from the documents' own ``lang``. A null there is no reason to go.
     """
     return keep_languages(docs, train_language_classifier(docs))
 
