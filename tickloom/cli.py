@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import catalog
 from tickloom.functions.clock import HOUR, micros
-from tickloom.jobs import backfill, housekeeping, publishing, reporting
+from tickloom.jobs import backfill, compaction, housekeeping, publishing, reporting
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.operators.views import DEFAULT_ROWS
 from tickloom.schemas import BAR, LANDED_TICK, MESSAGE, QUOTE, TICK, WATCHLIST
@@ -127,6 +127,12 @@ def archive(spark: SparkSession, options: Options) -> None:
     totals.orderBy("event_date").show(truncate=False)
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of a table that a stream appends to. Its streams may keep running."""
+    done = compaction.compact(spark, options.table, options.target_mb << 20)
+    print(f"{done.files_before} files before, {done.files_after} after, {done.table_bytes} bytes")
+
+
 def report(spark: SparkSession, options: Options) -> None:
     """Write and print the report over the bar and anomaly tables."""
     bars, anomalies = reporting.read_gold(spark, options.bars, options.anomalies)
@@ -270,6 +276,8 @@ def build_parser() -> Parser:
     command(quarantine, "bronze output")
     command(dead_letters, "messages output")
     command(archive, "bronze output")
+    sub = command(compact, "table")
+    sub.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20, help="size of a merged file")
     command(report, "bars anomalies output")
     sub = command(dashboard, "bars anomalies", _result_options, _repeat_option)
     sub.add_argument("--symbol", help="one symbol instead of the whole market")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.jobs.reporting import read_gold
 from tickloom.operators import views
-from tickloom.schemas import STRING, schema
+from tickloom.schemas import ANOMALY, BAR, STRING, schema
 from tickloom.session import concurrently, configured
 from tickloom.sources.sinks import FILTERABLE_TIMESTAMPS, SnapshotTable, Staged, TableFolder, staging_folder
-from tickloom.sources.tables import empty_table, read_table
+from tickloom.sources.tables import empty_table, read_landed, read_stored_columns, read_table
 
 
 class Dashboard:
@@ -26,7 +25,7 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, bars_path: str, anomalies_path: str, folder: str):
         self._spark = spark
-        self._read_gold = partial(read_gold, spark, bars_path, anomalies_path)
+        self._gold = {"bars": (bars_path, BAR), "anomalies": (anomalies_path, ANOMALY)}
         self._tables = TableFolder(spark, folder)
         self._progress = SnapshotTable(spark, f"{folder}/progress", StructType())
 
@@ -50,7 +49,8 @@ class Dashboard:
         return views.tiles_per_selection(views.summary_per_selection(state["bars"], state["counts"]))
 
     def _catch_up(self, symbol: str | None, limit: int) -> dict[str, DataFrame]:
-        gold = dict(zip(("bars", "anomalies"), self._read_gold()))
+        # Like a stream, it follows the landed files, so a compaction does not make it start over.
+        gold = {name: read_stored_columns(self._spark, *table, read_landed) for name, table in self._gold.items()}
         files = {name: set(rows.inputFiles()) for name, rows in gold.items()}
         all_files = set().union(*files.values())
         view = [symbol, limit, *(rows.columns for rows in gold.values())]

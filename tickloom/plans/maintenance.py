@@ -1,15 +1,23 @@
 """Keeping stored tables right as corrections, late ticks and new days come in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs.backfill import RepairableBars, mark_late
+from tickloom.jobs.compaction import Compaction, compact
 from tickloom.jobs.housekeeping import BronzeArchive
 from tickloom.jobs.restatement import RestatableGold
 from tickloom.plans import shared_sql as sql
 from tickloom.plans.runs import replay_by_date
+from tickloom.schemas import DATE, LONG, STRING, schema
+from tickloom.session import configured, local_defaults
+from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load, table_path
 from tickloom.streaming.handover import Handover, halfway
+from tickloom.streaming.metered import MeteredStages
 from tickloom.streaming.upserts import BaselineSnapshots, CorrectedTicks
 
 
@@ -136,3 +144,45 @@ SELECT event_time::DATE AS event_date, count(*) AS row_count, count(DISTINCT sym
        min(arrival_no) AS first_arrival_no, max(arrival_no) AS last_arrival_no
 FROM bronze_ticks GROUP BY event_date
 """
+
+
+def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze through the stages date by date, compact their tables in between, and account for every row."""
+    folder = scratch_folder(spark, "compaction")
+    # Ranges keep the ticks that landed together in one file, and still split a very large landing.
+    ticks = load(spark, data_dir, "bronze_ticks").repartitionByRange(F.xxhash64("ingested_at"), "arrival_no")
+    stages, report = MeteredStages(spark, folder), []
+    with configured(spark, local_defaults(spark)):
+        replay = DailyReplay(ticks, "ingested_at", f"{folder}/deliveries")
+        for delivery in replay.land():
+            day = date.fromisoformat(delivery.rpartition("=")[2])
+            stages.land(replay.stream())
+            stages.catch_up()
+            for table, volume in (("bronze", "volume"), ("silver", "volume"), ("bars", "total_volume")):
+                files = compact(spark, stages.path(table))
+                totals = stages.read(table).selectExpr("count(*)", f"nvl(sum({volume}), 0)").first()
+                report.append((day, table, *totals, stages.consumed[table], *files))
+    figures = dict.fromkeys(("row_count", "volume_sum", "rows_consumed", *Compaction._fields), LONG)
+    return spark.createDataFrame(report, schema(delivery_date=DATE, table_name=STRING, **figures))
+
+
+# The columns of that report which do not depend on how the rows are stored.
+STREAM_TABLE_TOTALS_SQL = f"""
+WITH bronze AS (SELECT *, ingested_at::DATE AS day FROM bronze_ticks),
+days AS (
+    SELECT day, date_trunc('millisecond', max(max(event_time) FILTER ({sql.IS_VALID})) OVER (ORDER BY day))
+                - INTERVAL 10 MINUTE AS closed_to
+    FROM bronze GROUP BY day),
+cutoffs AS (SELECT day, lag(closed_to) OVER (ORDER BY day) AS cutoff FROM days),
+timely AS (SELECT * FROM bronze JOIN cutoffs USING (day) WHERE cutoff IS NULL OR event_time > cutoff),
+silver AS {sql.first_ticks("timely", "day, arrival_no")},
+added AS (
+    SELECT day, 'bronze' AS table_name, 1 AS n, volume FROM bronze
+    UNION ALL SELECT day, 'silver', 1, volume FROM silver
+    UNION ALL SELECT (SELECT min(day) FROM days WHERE closed_to >= window_end), 'bars', 1, total_volume
+              FROM {sql.bars_of("silver")}
+    UNION ALL SELECT day, unnest(['bronze', 'silver', 'bars']), 0, 0 FROM days)
+SELECT day AS delivery_date, table_name, (sum(sum(n)) OVER so_far)::BIGINT AS row_count,
+       (sum(sum(volume)) OVER so_far)::BIGINT AS volume_sum, row_count AS rows_consumed
+FROM added WHERE day IS NOT NULL GROUP BY day, table_name WINDOW so_far AS (PARTITION BY table_name ORDER BY day)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,9 +44,9 @@ def unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
 
 
 def local_defaults(spark: SparkSession) -> dict[str, str]:
-    """For a local session, one shuffle partition per core instead of Spark's 200."""
+    """For a local session, one shuffle partition and file-listing task per core instead of Spark's 200 and 10,000."""
     cores = str(spark.sparkContext.defaultParallelism)
-    return unset(spark, {SHUFFLE_PARTITIONS: cores}) if is_local(spark) else {}
+    return unset(spark, {SHUFFLE_PARTITIONS: cores, _LISTING_TASKS: cores}) if is_local(spark) else {}
 
 
 @contextmanager

@@ -1,6 +1,9 @@
 """The few file-system calls that tables need, on whatever storage Spark itself can reach."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,15 @@ class Folder:
         """The bytes of all files under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The bytes of each of some files under this folder."""
+        return {name: self._system.getFileStatus(self._path.suffix(f"/{name}")).getLen() for name in names}
+
+    def relative_names(self, addresses: Iterable[str]) -> list[str]:
+        """The names, from this folder on, of files as ``DataFrame.inputFiles`` gives them."""
+        root = self._system.makeQualified(self._path).toUri().getPath()
+        return [str(PurePosixPath(unquote(urlsplit(address).path)).relative_to(root)) for address in addresses]
+
     def signature(self) -> tuple[int, int, int]:
         """Figures that change when files under this path are added, removed or replaced."""
         content = self._system.getContentSummary(self._path)

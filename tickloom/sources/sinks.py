@@ -37,6 +37,7 @@ PARTITION_SPREAD = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VISIBLE = "[!_.]*"
+_PLAIN_TABLE_MARK = "_table"
 
 
 class Partitioning(NamedTuple):
@@ -91,7 +92,7 @@ class PlainTable:
 
         ``check`` gets the rows as they were written. If it raises, the table stays as it was.
         """
-        spark, mark, stored = self.root.spark, self.root / "_table", self.root.names(_VISIBLE)
+        spark, mark, stored = self.root.spark, self.root / _PLAIN_TABLE_MARK, self.root.names(_VISIBLE)
         if stored and not mark.exists():
             raise ValueError(f"{self.root.path} holds files that this library did not write")
         by = self._partitioning
@@ -314,6 +315,11 @@ class UpsertTable(Table):
         return scan(settled).drop("version").unionByName(self._resolve(scan(layered)).select(*self.schema.names))
 
 
+def is_rewritten(root: Folder) -> bool:
+    """Whether later writes to this table replace earlier ones, instead of only adding to them."""
+    return (root / _PLAIN_TABLE_MARK).exists() or bool(root.values(Table.counter))
+
+
 def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The rule for an :class:`UpsertTable` by which a key's last write counts."""
 

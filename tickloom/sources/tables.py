@@ -1,11 +1,17 @@
 """Parquet tables as DataFrames and as streams, always under a declared schema."""
 
+from collections.abc import Callable, Collection
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import MARKET_TABLES
 from tickloom.sources.files import Folder
+from tickloom.sources.merges import MERGED, current_files, is_merged
+
+Reader = Callable[[SparkSession, str, StructType], DataFrame]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -13,22 +19,39 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where("false")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a Parquet file or folder."""
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a Parquet file or folder, from the files in which they landed."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def read_files(table: Folder, names: Collection[str], schema: StructType | None = None) -> DataFrame:
+    """The rows of one or more of a table's files, landed or merged. Without ``schema``, every column that any has."""
+    parts = []
+    for merged, options in ((False, {"basePath": table.path}), (True, {})):
+        if paths := [f"{table.path}/{name}" for name in names if is_merged(name) == merged]:
+            parts.append(table.spark.read.load(paths, "parquet", schema, mergeSchema=True, **options))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a Parquet file or folder, from merged files as far as it has been compacted."""
+    landed, table = read_landed(spark, path, schema), Folder(spark, path)
+    if table.is_file() or not (table / MERGED).exists():
+        return landed
+    return read_files(table, current_files(table, landed.inputFiles()), schema).selectExpr(*schema.names)
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_table`, but a table that does not exist yet is empty. Other errors are raised."""
     return read_table(spark, path, schema) if Folder(spark, path).exists() else empty_table(spark, schema)
 
 
-def read_stored_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stored_columns(spark: SparkSession, path: str, schema: StructType, read: Reader = read_table) -> DataFrame:
     """Like :func:`read_table_or_empty`, leaving out the declared columns that the files lack."""
-    if not read_table_or_empty(spark, path, schema).inputFiles():
+    if not (Folder(spark, path).exists() and read_landed(spark, path, schema).inputFiles()):
         return empty_table(spark, schema)
     stored = spark.read.parquet(path).columns
-    return read_table(spark, path, StructType([field for field in schema if field.name in stored]))
+    return read(spark, path, StructType([field for field in schema if field.name in stored]))
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
