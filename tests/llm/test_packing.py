@@ -79,6 +79,14 @@ def test_encoding_by_word_changes_no_id():
     assert list(map(list, by_word)) == list(map(list, whole))
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2000, 1 << 20])
+def test_remembered_words_change_no_id(memory_bytes):
+    definition = read_vocabulary(TOKENIZER)
+    by_word, whole = TokenIds(definition, True, memory_bytes), TokenIds(definition, False)
+    for text in (prose(1, 40), prose(1, 40), "", prose(2, 400), prose(1, 80).title()):
+        assert by_word(pa.array([text]))[0].tolist() == whole(pa.array([text]))[0].tolist()
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_by_word():
     with pytest.raises(ValueError, match="white space"):
         TokenIds(read_vocabulary("byte_bpe_50k.json"), by_word=True)

@@ -16,6 +16,8 @@ from tickloom.llm.batches import list_array
 
 ID_TYPE = np.dtype("<u4")
 
+MEMORY_BYTES = 32 << 20
+
 _WORDS_PER_CALL = 256
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!,.?]*$"
 
@@ -29,14 +31,16 @@ class TokenIds:
     """Encodes texts with a tokenizer of the ``tokenizers`` library, adding no special tokens.
 
     Where the tokenizer drops white space and case and sets punctuation apart, a text's ids are those of its words.
-    ``by_word`` then encodes each distinct word of a call once, which is several times faster.
+    ``by_word`` then encodes each distinct word once, which is several times faster. Words and their ids are
+    remembered from call to call, up to ``memory_bytes``; the frequent ones come early, so they are among those.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, by_word: bool, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._memory_bytes = by_word, memory_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         if by_word and self._encode(" Ab,\n\tcd!?\r\n") != sum(map(self._encode, ("ab", ",", "cd", "!?")), []):
             raise ValueError("This tokenizer keeps white space or case, so it cannot encode word by word")
 
@@ -44,12 +48,21 @@ class TokenIds:
         """The ids of each of one or more texts."""
         if not self._by_word:
             return [np.array(self._encode(text), ID_TYPE) for text in texts.to_pylist()]
-        ids = _by_distinct_words(texts, lambda words: _by_distinct_words(_plainer(words), self._encode_words))
+        ids = _by_distinct_words(texts, lambda words: _by_distinct_words(_plainer(words), self._recall_words))
         return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _recall_words(self, words: pa.Array) -> pa.ListArray:
+        known, ids = len(self._words), self._ids
+        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        if len(numbered.dictionary) > known:
+            ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= self._memory_bytes:
+            self._words, self._ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         strings, lengths, ids = words.to_numpy(zero_copy_only=False).tolist(), [], []
         for start in range(0, len(strings), _WORDS_PER_CALL):
