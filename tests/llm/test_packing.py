@@ -4,6 +4,7 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,20 @@ def test_wholly_repeated_rows_are_spread_over_tasks(spark):
     assert len(pieces) == 800 and len({piece.sequence_id >> 32 for piece in pieces}) > 1
 
 
+def test_a_task_holds_only_a_small_part_of_a_large_batch(spark, monkeypatch):
+    docs, text = documents(spark, []), prose(1, 2000)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.record_batch({"doc_id": range(1200), "text": [text] * 1200})
+    before, held, tokens = pa.total_allocated_bytes(), 0, 0
+    for pieces in pack_documents(docs)(iter([batch])):
+        held = max(held, pa.total_allocated_bytes() - before + pieces.nbytes)
+        tokens += len(pieces["ids"].flatten())
+    ids = Tokenizer.from_str(read_vocabulary(TOKENIZER)).encode(text, add_special_tokens=False).ids
+    assert tokens == 1200 * (len(ids) + 1)
+    assert held < batch.nbytes
+
+
 @pytest.mark.parametrize(("words", "padded"), [(3, 4), (4, 16)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, words, padded):
     sequence = assemble_sequences(pack_documents(documents(spark, [(1, "a " * words)]), capacity=16), 16).first()

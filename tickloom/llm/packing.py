@@ -32,7 +32,8 @@ TOKENIZER = "word_bpe_49k.json"
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 _MOST_OPEN_WINDOWS = 1 << 13
-_ENCODED_AT_ONCE = 1 << 24
+# Texts take over ten times their size while they are split into words, encoded and turned into rows.
+_ENCODED_AT_ONCE = 1 << 21
 
 
 class Piece(NamedTuple):
@@ -136,6 +137,9 @@ def pack_documents(
                 windows += packer.close(fill_gaps)
             yield from _piece_rows(zip(windows, sequence_ids))
         yield from _piece_rows(zip(packer.close(fill_gaps), sequence_ids))
+        # The worker outlives the task, and Arrow would hold on to its freed memory throughout later jobs.
+        del encode
+        pa.default_memory_pool().release_unused()
 
     return (
         docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))

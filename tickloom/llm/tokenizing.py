@@ -55,13 +55,19 @@ class TokenIds:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _recall_words(self, words: pa.Array) -> pa.ListArray:
-        known, ids = len(self._words), self._ids
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        if len(numbered.dictionary) > known:
-            ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= self._memory_bytes:
-            self._words, self._ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[known:])
+        # Only the words at hand go into a hash table. One of all remembered words would take several times their size.
+        words = words.cast(pa.string())
+        places = pc.index_in(self._words, value_set=words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        ids, unknown = self._ids, np.flatnonzero(numbers < 0)
+        if len(unknown):
+            new = words.take(unknown)
+            numbers[unknown] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, self._encode_words(new)])
+            if self._words.nbytes + new.nbytes + ids.nbytes <= self._memory_bytes:
+                self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(numbers)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         strings, lengths, ids = words.to_numpy(zero_copy_only=False).tolist(), [], []
