@@ -13,12 +13,15 @@ from tickloom.jobs.compaction import CompactionMismatch, compact
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.plans.maintenance import STREAM_TABLE_TOTALS_SQL, compact_stream_tables
 from tickloom.schemas import BAR, LONG, STRING, TICK, schema
+from tickloom.session import configured
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import AppendTable, replace_table
 from tickloom.sources.tables import read_landed, read_table, stream_table
+from tickloom.streaming.metered import MeteredStages
 from tickloom.streaming.runner import Runner
 
 NUMBERS = schema(n=LONG, note=STRING, venue=STRING)
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land(table: Path, n: int, venue: str = "NSE", **columns: str) -> None:
@@ -33,6 +36,22 @@ def table(tmp_path) -> Path:
     return tmp_path / "a table"
 
 
+@pytest.fixture
+def crowded_table(spark, table):
+    """A table of 200 files, in a session that has Spark's own default for listing them."""
+    for n in range(3, 200):
+        land(table, n)
+    with configured(spark, {LISTING_TASKS: "1"}):
+        spark.conf.unset(LISTING_TASKS)
+        yield table
+
+
+def most_tasks(spark, job_group: str) -> int:
+    status = spark.sparkContext.statusTracker()
+    stages = (stage for job in status.getJobIdsForGroup(job_group) for stage in status.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage)
+
+
 def test_a_writer_and_a_lagging_reader_go_on_from_their_progress(spark, tmp_path):
     inbox, path, copy = Inbox(spark, tmp_path, TICK), f"{tmp_path}/ticks", f"{tmp_path}/copy"
     follower = Runner(f"{tmp_path}/follower", every=None)
@@ -93,6 +112,37 @@ def test_merged_files_that_differ_are_refused(spark, table, monkeypatch):
     assert len(read_table(spark, str(table), NUMBERS).inputFiles()) == 3
 
 
+def test_small_files_are_scanned_once_and_get_no_task_each(spark, crowded_table, monkeypatch):
+    totalled, totals = [], compaction._totals
+    monkeypatch.setattr(compaction, "_totals", lambda rows: totalled.extend(rows.inputFiles()) or totals(rows))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "merge")
+    try:
+        files = compact(spark, str(crowded_table))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (merged,) = (crowded_table / "_merged").rglob("*.parquet")
+    assert files == (200, 1, merged.stat().st_size)
+    assert len(totalled) == 1 and most_tasks(spark, "merge") < 200
+
+
+def test_a_stage_starts_no_task_for_each_file(spark, crowded_table, tmp_path):
+    def start_copy(rows, runner, path):
+        queries.append(runner.append(rows, path))
+        return queries[0]
+
+    crowded_table.rename(tmp_path / "bronze")
+    stages, queries = MeteredStages(spark, str(tmp_path)), []
+    stages._drain(start_copy, "bronze", "copy")
+    assert stages.consumed["bronze"] == 200 and most_tasks(spark, queries[0].runId) < 200
+
+
+def test_files_without_rows_are_merged(spark, tmp_path):
+    for n in range(2):
+        pq.write_table(pa.table({"n": pa.array([], pa.int64())}), tmp_path / f"{n}.parquet")
+    assert compact(spark, str(tmp_path))[:2] == (2, 1)
+    assert read_table(spark, str(tmp_path), NUMBERS).isEmpty()
+
+
 def test_a_missing_table_has_no_files_and_a_replaced_one_is_refused(spark, tmp_path):
     assert compact(spark, f"{tmp_path}/rows") == (0, 0, 0)
     replace_table(spark.range(8), f"{tmp_path}/rows")

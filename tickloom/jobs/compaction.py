@@ -6,20 +6,18 @@ table and those that follow it need not stop, however far they lag.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.schemas import LONG, schema
-from tickloom.session import concurrently, configured
+from tickloom.session import configured
 from tickloom.sources.files import Folder
 from tickloom.sources.merges import current_files, is_merged, next_merge, publish_merge
+from tickloom.sources.scratch import observed
 from tickloom.sources.sinks import FILTERABLE_TIMESTAMPS, is_rewritten, staging_folder
-from tickloom.sources.tables import read_files, read_landed
+from tickloom.sources.tables import landed_sizes, read_files
 
 TARGET_BYTES = 128 << 20
 
-# Listing a table needs no more than some column, and a table without files has none to infer.
-_ANY_COLUMNS = schema(unread=LONG)
-
 
 class CompactionMismatch(RuntimeError):
     """The merged files do not hold the rows of the files that they were to replace."""
@@ -54,25 +52,34 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
         return Compaction(len(before), len(before), sum(before.values()))
 
     rows, staged = read_files(table, small), staging_folder(table)
+    watched, originals = observed(rows, **_control_figures())
     with configured(spark, FILTERABLE_TIMESTAMPS):
-        rows.repartition(max(sum(small.values()) // target_bytes, 1)).write.parquet(staged.path)
-    expected, found = concurrently(spark, lambda: _totals(rows), lambda: _totals(_read_staged(staged)))
-    if found != expected:
+        watched.repartition(max(sum(small.values()) // target_bytes, 1)).write.parquet(staged.path)
+    found = _totals(_read_staged(staged))
+    # Figures taken in passing count a repeated task twice and may be missing without rows; a second read decides then.
+    if not (found["rows"] and found == originals.get) and found != (expected := _totals(rows)):
         staged.discard()
         raise CompactionMismatch(f"The merged files of {path} have {found} instead of {expected}")
+    after = [size for name, size in before.items() if name not in small]
+    after += staged.file_sizes(staged.names("*.parquet")).values()
     publish_merge(table, staged, small, target)
-    after = _file_sizes(table)
-    return Compaction(len(before), len(after), sum(after.values()))
+    return Compaction(len(before), len(after), sum(after))
 
 
 def _file_sizes(table: Folder) -> dict[str, int]:
-    landed = read_landed(table.spark, table.path, _ANY_COLUMNS).inputFiles() if table.exists() else []
-    return table.file_sizes(current_files(table, landed))
+    landed = landed_sizes(table) if table.exists() else {}
+    current = current_files(table, landed)
+    sizes = dict(zip(table.relative_names(landed), landed.values())) | table.file_sizes(filter(is_merged, current))
+    return {name: sizes[name] for name in current}
 
 
 def _read_staged(staged: Folder) -> DataFrame:
     return staged.spark.read.parquet(*(f"{staged.path}/{name}" for name in staged.names("*.parquet")))
 
 
-def _totals(rows: DataFrame) -> Row:
-    return rows.selectExpr("count(*) AS rows", "sum(CAST(xxhash64(*) AS decimal(20))) AS checksum").first()
+def _control_figures() -> dict[str, Column]:
+    return {"rows": F.expr("count(*)"), "checksum": F.expr("sum(CAST(xxhash64(*) AS decimal(20)))")}
+
+
+def _totals(rows: DataFrame) -> dict[str, object]:
+    return rows.agg(*(figure.alias(name) for name, figure in _control_figures().items())).first().asDict()

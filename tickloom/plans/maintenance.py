@@ -1,6 +1,7 @@
 """Keeping stored tables right as corrections, late ticks and new days come in."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from tickloom.jobs.restatement import RestatableGold
 from tickloom.plans import shared_sql as sql
 from tickloom.plans.runs import replay_by_date
 from tickloom.schemas import DATE, LONG, STRING, schema
-from tickloom.session import configured, local_defaults
+from tickloom.session import concurrently, configured, listing_defaults, local_defaults
 from tickloom.sources.replay import DailyReplay
 from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.sources.sinks import FILTERABLE_TIMESTAMPS
 from tickloom.sources.tables import load, table_path
 from tickloom.streaming.handover import Handover, halfway
 from tickloom.streaming.metered import MeteredStages
@@ -152,16 +154,21 @@ def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ranges keep the ticks that landed together in one file, and still split a very large landing.
     ticks = load(spark, data_dir, "bronze_ticks").repartitionByRange(F.xxhash64("ingested_at"), "arrival_no")
     stages, report = MeteredStages(spark, folder), []
-    with configured(spark, local_defaults(spark)):
+    volumes = {"bronze": "volume", "silver": "volume", "bars": "total_volume"}
+
+    def compact_and_count(day: date, table: str) -> tuple:
+        files = compact(spark, stages.path(table))
+        totals = stages.read(table).selectExpr("count(*)", f"nvl(sum({volumes[table]}), 0)").first()
+        return day, table, *totals, stages.consumed[table], *files
+
+    # The compactions run side by side in one session, so their settings are made once, around all of them.
+    with configured(spark, FILTERABLE_TIMESTAMPS | listing_defaults(spark) | local_defaults(spark)):
         replay = DailyReplay(ticks, "ingested_at", f"{folder}/deliveries")
         for delivery in replay.land():
             day = date.fromisoformat(delivery.rpartition("=")[2])
             stages.land(replay.stream())
             stages.catch_up()
-            for table, volume in (("bronze", "volume"), ("silver", "volume"), ("bars", "total_volume")):
-                files = compact(spark, stages.path(table))
-                totals = stages.read(table).selectExpr("count(*)", f"nvl(sum({volume}), 0)").first()
-                report.append((day, table, *totals, stages.consumed[table], *files))
+            report += concurrently(spark, *(partial(compact_and_count, day, table) for table in volumes))
     figures = dict.fromkeys(("row_count", "volume_sum", "rows_consumed", *Compaction._fields), LONG)
     return spark.createDataFrame(report, schema(delivery_date=DATE, table_name=STRING, **figures))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.schemas import BAR, LANDED_TICK, TICK
+from tickloom.session import configured, listing_defaults
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import Table
 from tickloom.sources.tables import read_table_or_empty, stream_table
@@ -64,8 +65,11 @@ class MeteredStages:
     def _drain(self, start: Callable[[DataFrame, Runner, str], StreamingQuery], source: str, output: str) -> None:
         Folder(self._spark, self.path(source)).create()
         rows = stream_table(self._spark, self.path(source), FOLLOWED_TABLES[source])
-        query = start(rows.observe("received", F.count("*").alias("rows")), self._runner(output), self.path(output))
-        query.awaitTermination()
+        counted = rows.observe("received", F.count("*").alias("rows"))
+        # A file stream lists its files with the session's current settings, not with the copy that its query takes.
+        with configured(self._spark, listing_defaults(self._spark)):
+            query = start(counted, self._runner(output), self.path(output))
+            query.awaitTermination()
         for progress in query.recentProgress:
             self.consumed[source] += sum(figures["rows"] for figures in progress.observedMetrics.values())
 
