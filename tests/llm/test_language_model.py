@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, odd_rows, prose
-from tickloom.llm.language_model import ModelSettings, score_documents, train_language_model
+from tickloom.llm.language_model import ModelSettings, Predictor, score_documents, train_language_model
 from tickloom.llm.maxent import ClassFactoredSoftmax
 
 SMALL = ModelSettings(branching=8, levels=2, table_bits=14, head_words=50)
@@ -29,6 +31,39 @@ def test_the_factored_softmax_is_a_distribution_that_starts_at_its_prior():
     assert probability.sum() == pytest.approx(1, abs=1e-5) and probability[7] > 0.5
 
 
+@pytest.mark.parametrize("branching", [3, 16])
+def test_a_step_adds_up_the_changes_of_single_and_repeated_rows(branching):
+    draw = np.random.default_rng(branching)
+    weights = draw.normal(size=(128, branching)).astype(np.float32)
+    features, outcomes, uses = draw.integers(128, size=(3, 50)), draw.integers(branching, size=50), np.zeros(128)
+    softmax = ClassFactoredSoftmax(np.ones(branching), weights.copy())
+    rows = next(softmax._steps(features, outcomes))[0]
+    softmax.learn(features, outcomes, uses, 0.5)
+    expected = weights.copy()
+    for used, outcome in zip(rows.T, outcomes):
+        odds = np.exp(weights[used].sum(axis=0))
+        for row in used:
+            expected[row] -= 0.5 / (rows == row).sum() * (odds / odds.sum() - np.eye(branching)[outcome])
+    assert {0, 1, 2} <= set(uses) and softmax.weights == pytest.approx(expected, abs=1e-5)
+
+
+def test_rows_used_once_move_as_whole_cache_lines(monkeypatch):
+    softmax = ClassFactoredSoftmax(np.ones(16), np.zeros((1 << 14, 16), np.float32))
+    monkeypatch.setattr(np, "subtract", subtract := Mock(wraps=np.subtract))
+    softmax.learn(np.array([[0, *range(99)]]), np.arange(100) % 16, np.zeros(1 << 14), 0.5)
+    assert sum(len(call.args[1]) for call in subtract.at.call_args_list) <= 2 * 16
+    assert softmax.weights.any(axis=1).sum() == 99 and softmax.weights.ctypes.data % 64 == 0
+
+
+def test_a_scoring_task_unpacks_the_weights_once_and_keeps_texts_apart(monkeypatch):
+    weights = np.random.default_rng(0).normal(size=(256, 8)).astype(np.float16)
+    predictor = Predictor(SMALL, pa.array(["th"]), np.array([5]), 1, np.ones(64), weights, np.zeros(256))
+    monkeypatch.setattr("tickloom.llm.language_model.ClassFactoredSoftmax", built := Mock(wraps=ClassFactoredSoftmax))
+    score, texts = predictor.scorer(), ["", "th", " th  he ", prose(1, 5000), ""]
+    assert score(pa.array(texts)).to_pylist() == [score(pa.array([text]))[0].as_py() for text in texts]
+    assert built.call_count == 1
+
+
 @pytest.mark.parametrize("settings", [SMALL, ModelSettings()])
 def test_counts_and_base_scores_equal_a_recount(spark, settings):
     training = [(n, prose(n, 5 * n).title()) for n in range(40)] + odd_rows()

@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate, repeat
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
 from tickloom.llm.arrays import offsets_of, ranges, scramble
-from tickloom.llm.batches import chunks, flat_bytes, list_array, map_texts, struct_array
+from tickloom.llm.batches import Kernel, chunks, flat_bytes, list_array, map_texts, places_in, struct_array
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.maxent import ClassFactoredSoftmax
 from tickloom.sources.scratch import store, workspace
@@ -68,19 +69,27 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        encoded = pieces.flatten().filter(is_word).dictionary_encode()
-        ends = offsets_of(is_word)[pieces.offsets.to_numpy()]
+        words, bounds = pieces.flatten(), pieces.offsets.to_numpy()
+        is_word = pc.binary_length(words).to_numpy() > 0
+        encoded = (words if is_word.all() else words.filter(is_word)).dictionary_encode()
+        ends = bounds - np.flatnonzero(~is_word).searchsorted(bounds)
         self.words = pa.concat_arrays([encoded.dictionary.cast(pa.string()), pa.array([END])])
         self.index = np.insert(encoded.indices.to_numpy(), ends[1:], len(self.words) - 1)
         self.lengths = np.diff(ends) + 1
 
+    def earlier(self, by_word: np.ndarray, distance: int) -> np.ndarray:
+        """For each token, the value of the word ``distance`` before it, or zero if its text has none."""
+        values = by_word.take(np.roll(self.index, distance))
+        values[ranges(offsets_of(self.lengths)[:-1], self.lengths.clip(0, distance))] = 0
+        return values
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(self.lengths)[:-1])
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_pylist(), repeat(_HASH_SEED)), np.uint64)
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_HASH_SEED)), np.uint64, len(words))
 
 
 @dataclass(frozen=True)
@@ -100,20 +109,24 @@ class Predictor:
     weights: np.ndarray
     uses: np.ndarray
 
-    def score(self, texts: pa.Array) -> pa.Array:
+    def scorer(self) -> Kernel:
+        """A kernel for one task, which unpacks the weights once for all its texts."""
+        return partial(self._score, self._softmax())
+
+    def _score(self, softmax: ClassFactoredSoftmax, texts: pa.Array) -> pa.Array:
         """For each text, what the head and the features say of it, and the ``rare`` words left to look up."""
-        tokens, softmax = _Tokens(texts), self._softmax()
-        rank = self._ranks(tokens)
-        gain = np.empty(len(rank))
-        for events, features, slots in self._batches(tokens, rank):
+        tokens = _Tokens(texts)
+        ranks = places_in(tokens.words, self.head)
+        gain, is_rare = np.empty(len(tokens.index)), (ranks < 0).take(tokens.index)
+        for events, features, slots in self._batches(tokens, ranks):
             gain[events] = softmax.log_gain(features, slots)
-        in_head = tokens.sum_by_text(rank >= 0)
+        in_head = tokens.sum_by_text(~is_rare)
         return struct_array(
             n_tokens=tokens.lengths,
             n_known=in_head,
-            log_counts=tokens.sum_by_text(np.log10(np.append(self.head_counts, 0) + 1)[rank]),
+            log_counts=tokens.sum_by_text(np.log10(np.append(self.head_counts, 0)[ranks] + 1).take(tokens.index)),
             gain=tokens.sum_by_text(gain) / math.log(10),
-            rare=list_array(tokens.lengths - in_head, tokens.words.take(tokens.index[rank < 0])),
+            rare=list_array(tokens.lengths - in_head, tokens.words.take(tokens.index[is_rare])),
         )
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,31 +134,31 @@ class Predictor:
         softmax, uses = self._softmax(), self.uses.astype(np.float64)
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], _CHUNK_BYTES)):
             tokens = _Tokens(texts)
-            for _, features, slots in self._batches(tokens, self._ranks(tokens)):
+            ranks = pc.index_in(tokens.words, self.head[: self.own_slots]).fill_null(-1).to_numpy()
+            for _, features, slots in self._batches(tokens, ranks):
                 softmax.learn(features, slots, uses, self.settings.learning_rate)
         blocks = _blocks(uses - self.uses, softmax.weights - self.weights)
         yield _block_rows({block: blocks[block] for block in np.flatnonzero(blocks["uses"].any(axis=1)).tolist()})
 
     def _softmax(self) -> ClassFactoredSoftmax:
-        return ClassFactoredSoftmax(self.mass, self.weights.astype(np.float32))
-
-    def _ranks(self, tokens: _Tokens) -> np.ndarray:
-        return pc.index_in(tokens.words, self.head).fill_null(-1).to_numpy()[tokens.index]
+        return ClassFactoredSoftmax(self.mass, self.weights)
 
-    def _batches(self, tokens: _Tokens, rank: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Batches of tokens with their hashed features and their slots. Before a text's start, the context is zero."""
-        hashes, place = _word_hashes(tokens.words)[tokens.index], ranges(0, tokens.lengths)
+    def _batches(self, tokens: _Tokens, ranks: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Batches of tokens with their hashed features and their slots, given the distinct words' ranks or -1."""
+        hashes = _word_hashes(tokens.words)
         shared = self.own_slots + hashes.view(np.int64) % (self.settings.slots - self.own_slots)
-        slots = np.where((0 <= rank) & (rank < self.own_slots), rank, shared)
-        features = np.empty((len(self.settings.features), len(hashes)), np.int64)
-        for number, distances in enumerate(self.settings.features):
-            joined = np.uint64(number + 1)
-            for distance in distances:
-                joined = scramble(joined + np.roll(hashes, distance) * (place >= distance))
-            features[number] = joined >> np.uint64(32)
-        for start in range(0, len(hashes), _BATCH_TOKENS):
+        slots = np.where((0 <= ranks) & (ranks < self.own_slots), ranks, shared)
+        earlier = {distance: tokens.earlier(hashes, distance) for distance in set().union(*self.settings.features)}
+        for start in range(0, len(tokens.index), _BATCH_TOKENS):
             events = slice(start, start + _BATCH_TOKENS)
-            yield events, features[:, events], slots[events]
+            outcomes = slots.take(tokens.index[events])
+            features = np.empty((len(self.settings.features), len(outcomes)), np.int64)
+            for number, distances in enumerate(self.settings.features):
+                joined = np.uint64(number + 1)
+                for distance in distances:
+                    joined = scramble(joined + earlier[distance][events])
+                features[number] = joined >> np.uint64(32)
+            yield events, features, outcomes
 
 
 @dataclass(frozen=True)
@@ -185,7 +198,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     fields = "n_tokens long, n_known long, log_counts double, gain double, rare array<string>"
     predictor = model.predictor
-    found = map_texts(whole_text(), lambda: predictor.score, fields, _CHUNK_BYTES)
+    found = map_texts(whole_text(), predictor.scorer, fields, _CHUNK_BYTES)
     # Row numbers are stored before anything relies on them, so a repeated task cannot change them.
     scored = store(
         docs.select("doc_id", found.alias("found")).selectExpr("monotonically_increasing_id() row", "doc_id", "found.*")

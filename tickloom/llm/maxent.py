@@ -8,54 +8,92 @@ the model is its prior.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
 from tickloom.llm.arrays import scramble
 
 _LARGEST_LOGIT = 30
+_CACHE_LINE = 64
 
 
 class ClassFactoredSoftmax:
-    """``mass`` is the prior of ``branching ** levels`` outcomes; ``weights`` has a power of two of rows."""
+    """``mass`` is the prior of ``branching ** levels`` outcomes; ``weights`` has a power of two of rows.
+
+    The model works on its own copy of the weights, in single precision.
+    """
 
     def __init__(self, mass: np.ndarray, weights: np.ndarray):
-        self.weights, self.branching = weights, weights.shape[1]
-        self._levels, below = [], 1
+        self.weights, self.branching = _aligned_copy(weights), weights.shape[1]
+        self._levels, reached = [], np.arange(len(mass))
         while len(mass) > 1:
             choices = mass.reshape(-1, self.branching)
             mass = choices.sum(axis=1)
             salts = scramble(np.arange(len(mass), 2 * len(mass), dtype=np.uint64)) >> np.uint64(32)
-            self._levels.append((below, (choices / mass[:, None]).astype(np.float32), salts.view(np.int64)))
-            below *= self.branching
+            reached, choice = np.divmod(reached, self.branching)
+            self._levels.append((reached, choice, (choices / mass[:, None]).astype(np.float32), salts.view(np.int64)))
 
     def log_gain(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each outcome's probability over its prior. ``features`` has a column for each."""
-        gain, event = np.zeros(len(outcomes)), np.arange(len(outcomes))
-        for _, choice, prior, probability in self._steps(features, outcomes):
-            gain += np.log(probability[event, choice] / prior[event, choice])
+        gain = np.zeros(len(outcomes))
+        for _, chosen, prior, odds, all_odds in self._steps(features, outcomes):
+            gain += np.log(odds.take(chosen) / all_odds / prior.take(chosen))
         return gain
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray, uses: np.ndarray, rate: float) -> None:
         """One gradient step on a batch. A row's step shrinks with its ``uses``, which are counted up in place."""
-        event, columns = np.arange(len(outcomes)), np.arange(self.branching)
-        for rows, choice, _, gradient in self._steps(features, outcomes):
-            gradient[event, choice] -= 1
-            earlier = uses[rows]
+        for rows, chosen, _, gradient, all_odds in self._steps(features, outcomes):
+            gradient /= self._for_each_choice(all_odds)
+            gradient.reshape(-1)[chosen] -= 1
+            earlier = uses.take(rows)
             np.add.at(uses, rows.ravel(), 1.0)
+            in_batch = (total := uses.take(rows)) - earlier
             # Dividing also by the uses within this batch keeps a run of equal events from overshooting.
-            steps = (rate / np.sqrt((total := uses[rows]) * (total - earlier))).astype(np.float32)
-            for row, step in zip(rows, steps):
-                cells = row[:, None] * self.branching + columns
-                np.subtract.at(self.weights.reshape(-1), cells.ravel(), (step[:, None] * gradient).ravel())
+            steps = (rate / np.sqrt(total * in_batch)).astype(np.float32)
+            for row, step, is_single in zip(rows, steps, in_batch == 1):
+                for subtract, wanted in ((self._subtract_rows, is_single), (self._subtract_cells, ~is_single)):
+                    events = wanted.nonzero()[0]
+                    changes = gradient.take(events, axis=0)
+                    changes *= self._for_each_choice(step.take(events))
+                    subtract(row.take(events), changes)
+
+    def _for_each_choice(self, values: np.ndarray) -> np.ndarray:
+        """Repeating is faster than broadcasting along so short an axis."""
+        return values.repeat(self.branching).reshape(-1, self.branching)
+
+    def _subtract_rows(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Lower distinct rows, each as one piece of memory."""
+        whole_row = np.dtype((np.void, self.weights.strides[0]))
+        lowered = self.weights.take(rows, axis=0)
+        lowered -= changes
+        self.weights.view(whole_row).reshape(-1)[rows] = lowered.view(whole_row).reshape(-1)
+
+    def _subtract_cells(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Lower rows that may repeat. As one complex number, two neighbouring weights move in one operation."""
+        table = self.weights.view(np.float32 if self.branching % 2 else np.complex64)
+        cells = np.arange(table.shape[1])[:, None] + rows * table.shape[1]
+        np.subtract.at(table.reshape(-1), cells.ravel(), changes.view(table.dtype).T.ravel())
 
     def _steps(self, features: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level: the table rows used, the true choice, and the prior and probability of all choices."""
-        ones = np.ones(self.branching, np.float32)
-        for below, priors, salts in self._levels:
-            reached, choice = np.divmod(outcomes // below, self.branching)
-            rows = features + salts[reached] & len(self.weights) - 1
-            logits = self.weights.take(rows, axis=0).sum(axis=0)
+        """For each level: the table rows used, the true choice's cell, all choices' prior and odds, and their total."""
+        ones, first_cells = np.ones(self.branching, np.float32), np.arange(len(outcomes)) * self.branching
+        for classes, choices, priors, salts in self._levels:
+            reached = classes.take(outcomes)
+            rows = features + salts.take(reached) & len(self.weights) - 1
             prior = priors.take(reached, axis=0)
-            odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)) * prior
-            yield rows, choice, prior, odds / np.einsum("ij,j->i", odds, ones)[:, None]
+            logits = reduce(iadd, (self.weights.take(row, axis=0) for row in rows)) if len(rows) else 0 * prior
+            if max(logits.max(initial=0), -logits.min(initial=0)) > _LARGEST_LOGIT:
+                logits = logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
+            odds = np.exp(logits, out=logits)
+            odds *= prior
+            yield rows, first_cells + choices.take(outcomes), prior, odds, np.einsum("ij,j->i", odds, ones)
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that fetching a row of 16 weights reads one line and not two."""
+    memory = np.empty(4 * weights.size + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+    copy[:] = weights
+    return copy
