@@ -1,15 +1,17 @@
 """The packing rule against its definition, and packed sequences by an exact round trip."""
 
 import random
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.texts import documents, odd_rows, prose, unordered
 from tickloom.llm.packing import TOKENIZER, Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
@@ -102,6 +104,40 @@ def test_remembered_words_change_no_id(memory_bytes):
         assert by_word(pa.array([text]))[0].tolist() == whole(pa.array([text]))[0].tolist()
 
 
+def test_words_of_latin_letters_go_straight_to_the_model_and_keep_their_ids():
+    definition = read_vocabulary(TOKENIZER)
+    letters = [letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha()]
+    text = " ".join(["x86", *letters, *(f"{first}{second}." for first in letters for second in letters), "語彙"])
+    by_word = TokenIds(definition, by_word=True)
+    by_word._tokenizer = watched = Mock(wraps=by_word._tokenizer, model=by_word._tokenizer.model)
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert by_word(pa.array([text]))[0].tolist() == expected
+    assert [word for call in watched.encode.call_args_list for word in call.args[0]] == ["x86", ".", "語彙"]
+
+
+def test_closing_marks_of_every_kind_change_no_id():
+    draw, definition = random.Random(0), read_vocabulary(TOKENIZER)
+    marks = [*string.punctuation, "'s", "1", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    stems = draw.choices(["", "a", "It", "Été", "x2"], k=10_000)
+    texts = pa.array(stem + "".join(draw.choices(marks, k=draw.randrange(4))) for stem in stems)
+    by_word, whole = (TokenIds(definition, by_word)(texts) for by_word in (True, False))
+    assert list(map(list, by_word)) == list(map(list, whole))
+
+
+@pytest.mark.parametrize("step", ["added token", "normalizer", "pre-tokenizer"])
+def test_a_step_that_acts_inside_words_is_not_passed_over(step):
+    tokenizer, text = Tokenizer.from_str(read_vocabulary(TOKENIZER)), "another brother"
+    if step == "added token":
+        tokenizer.add_tokens(["the"])
+    elif step == "normalizer":
+        tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, normalizers.Replace("the", "x")])
+    else:
+        split = pre_tokenizers.Split("the", "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, tokenizer.pre_tokenizer])
+    found = TokenIds(tokenizer.to_str(), by_word=True)(pa.array([text]))[0]
+    assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_by_word():
     with pytest.raises(ValueError, match="white space"):
         TokenIds(read_vocabulary("byte_bpe_50k.json"), by_word=True)

@@ -4,22 +4,31 @@ A file is read where the job starts and travels with the tasks, so executors nee
 """
 
 import os
+import pickle
+import string
 from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
-from tickloom.llm.batches import list_array
+from tickloom.llm.batches import list_array, places_in
 
 ID_TYPE = np.dtype("<u4")
 
 MEMORY_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 256
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!,.?]*$"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_SENTENCE_MARKS = "!,.?"
+# Special tokens hold this mark, so a word without it holds none of them.
+_SPECIAL_MARK = "<"
+_OTHER_MARKS = string.punctuation.replace(_SPECIAL_MARK, "")
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def read_vocabulary(file: str) -> str:
@@ -33,6 +42,7 @@ class TokenIds:
     Where the tokenizer drops white space and case and sets punctuation apart, a text's ids are those of its words.
     ``by_word`` then encodes each distinct word once, which is several times faster. Words and their ids are
     remembered from call to call, up to ``memory_bytes``; the frequent ones come early, so they are among those.
+    Words of Latin letters go straight to the tokenizer's model, if its earlier steps are known to keep them whole.
     """
 
     def __init__(self, definition: str, by_word: bool, memory_bytes: int = MEMORY_BYTES):
@@ -41,6 +51,7 @@ class TokenIds:
         self._tokenizer.no_padding()
         self._by_word, self._memory_bytes = by_word, memory_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._spelling = _model_spelling(self._tokenizer)
         if by_word and self._encode(" Ab,\n\tcd!?\r\n") != sum(map(self._encode, ("ab", ",", "cd", "!?")), []):
             raise ValueError("This tokenizer keeps white space or case, so it cannot encode word by word")
 
@@ -48,18 +59,16 @@ class TokenIds:
         """The ids of each of one or more texts."""
         if not self._by_word:
             return [np.array(self._encode(text), ID_TYPE) for text in texts.to_pylist()]
-        ids = _by_distinct_words(texts, lambda words: _by_distinct_words(_plainer(words), self._recall_words))
+        marks = _OTHER_MARKS if self._spelling else _SENTENCE_MARKS
+        ids = _by_distinct_words(texts, lambda words: _by_distinct_words(_plainer(words, marks), self._recall_words))
         return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _recall_words(self, words: pa.Array) -> pa.ListArray:
-        # Only the words at hand go into a hash table. One of all remembered words would take several times their size.
         words = words.cast(pa.string())
-        places = pc.index_in(self._words, value_set=words)
-        numbers = np.full(len(words), -1)
-        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        numbers = places_in(words, self._words)
         ids, unknown = self._ids, np.flatnonzero(numbers < 0)
         if len(unknown):
             new = words.take(unknown)
@@ -70,6 +79,26 @@ class TokenIds:
         return ids.take(numbers)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_letters = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        if not (self._spelling and is_letters.any()):
+            return self._by_all_steps(words)
+        ids = [self._by_model(words.filter(is_letters)), self._by_all_steps(words.filter(~is_letters))]
+        places = np.where(is_letters, is_letters.cumsum(), is_letters.sum() + (~is_letters).cumsum()) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _by_model(self, words: pa.Array) -> pa.ListArray:
+        tokenize, lengths, ids = self._tokenizer.model.tokenize, [], []
+        strings = pc.ascii_lower(words).to_numpy(zero_copy_only=False).tolist()
+        spelled = [word if word.isascii() else word.translate(self._spelling) for word in strings]
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            tokens = list(map(tokenize, spelled[start : start + _WORDS_PER_CALL]))
+            lengths += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        return list_array(np.array(lengths), np.array(ids, ID_TYPE))
+
+    def _by_all_steps(self, words: pa.Array) -> pa.ListArray:
+        if not len(words):
+            return pa.array([], self._ids.type)
         strings, lengths, ids = words.to_numpy(zero_copy_only=False).tolist(), [], []
         for start in range(0, len(strings), _WORDS_PER_CALL):
             some = strings[start : start + _WORDS_PER_CALL]
@@ -79,6 +108,22 @@ class TokenIds:
         return list_array(np.concatenate(lengths), np.concatenate(ids))
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the model. Empty unless the earlier steps just respell words letter by letter."""
+    normalizer = normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    )
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(_PRE_TOKEN), "removed", invert=True), as_bytes])
+    # Steps have no equality of their own, so their serialised settings are compared.
+    if pickle.dumps((tokenizer.normalizer, tokenizer.pre_tokenizer)) != pickle.dumps((normalizer, pre_tokenizer)):
+        return {}
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(_SPECIAL_MARK not in normalizer.normalize_str(token.content) for token in added):
+        return {}
+    return {ord(letter): as_bytes.pre_tokenize_str(normalizer.normalize_str(letter))[0][0] for letter in _LETTERS}
+
+
 def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
@@ -86,7 +131,10 @@ def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.flatten())
 
 
-def _plainer(words: pa.Array) -> pa.Array:
-    """Plain words in lower case and apart from their closing punctuation, which leaves a third fewer distinct ones."""
-    apart = pc.replace_substring_regex(pc.ascii_lower(words), "[!,.?]+$", r" \0")
-    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+def _plainer(words: pa.Array, marks: str) -> pa.Array:
+    """Plain words in lower case and apart from their closing ``marks``, which leaves far fewer distinct ones."""
+    stems, endings = pc.ascii_rtrim(words, marks), pc.utf8_ltrim(words, _LETTERS)
+    whole, stem, ending = (pc.binary_length(part).to_numpy() for part in (words, stems, endings))
+    gaps = pa.array(["", " "], words.type).take((ending > 0).view(np.uint8))
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), endings, gaps)
+    return pc.if_else((stem > 0) & (stem + ending == whole), apart, words)
