@@ -6,17 +6,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Inbox, assert_same_rows, bar, database, frame, tick, values
+from tests.support import Inbox, assert_same_rows, at, bar, database, frame, tick, values
 from tickloom.cli import main
 from tickloom.jobs import compaction
 from tickloom.jobs.compaction import CompactionMismatch, compact
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.plans.maintenance import STREAM_TABLE_TOTALS_SQL, compact_stream_tables
-from tickloom.schemas import BAR, LONG, STRING, TICK, schema
+from tickloom.schemas import BAR, LANDED_TICK, LONG, STRING, TICK, schema
 from tickloom.session import configured
 from tickloom.sources.files import Folder
 from tickloom.sources.sinks import AppendTable, replace_table
 from tickloom.sources.tables import read_landed, read_table, stream_table
+from tickloom.streaming import metered
 from tickloom.streaming.metered import MeteredStages
 from tickloom.streaming.runner import Runner
 
@@ -136,6 +137,35 @@ def test_a_stage_starts_no_task_for_each_file(spark, crowded_table, tmp_path):
     assert stages.consumed["bronze"] == 200 and most_tasks(spark, queries[0].runId) < 200
 
 
+def test_bronze_is_not_cached_and_its_odd_and_repeated_ticks_count_once(spark, tmp_path, monkeypatch):
+    held, cached = [], metered.cached
+    monkeypatch.setattr(metered, "cached", lambda rows: held.append(rows.columns) or cached(rows))
+    inbox, stages, twice = Inbox(spark, tmp_path, LANDED_TICK), MeteredStages(spark, f"{tmp_path}/lake"), tick("10:00")
+    for delivery in (
+        [twice, twice, tick("10:01", symbol=None), tick(None, volume=None), tick("10:30", volume=7)],
+        [tick("10:02", ingested_at=at("11:00")), tick("10:31", volume=-20)],
+    ):
+        inbox.land(delivery)
+        stages.land(inbox.stream())
+        stages.catch_up()
+    assert stages.consumed == {"bronze": 7, "silver": 2, "bars": 1} and held == [BAR.names]
+    assert (stages.totals("bronze", "volume"), stages.totals("silver", "volume")) == ((7, -9), (2, 8))
+
+
+def test_each_file_that_the_reader_opens_is_read_back_once(spark, tmp_path, monkeypatch):
+    scanned, read = [], metered.read_files
+    monkeypatch.setattr(metered, "read_files", lambda *args: scanned.extend(args[1]) or read(*args))
+    stages, silver = MeteredStages(spark, str(tmp_path)), AppendTable(spark, f"{tmp_path}/silver", TICK)
+    assert stages.totals("silver", "volume") == (0, 0)
+    for volume, expected in ((None, (1, 0)), (5, (2, 5))):
+        silver.append(frame(spark, [tick("10:00", volume=volume)], TICK))
+        assert stages.totals("silver", "volume") == expected
+    for _ in range(2):
+        compact(spark, silver.root.path)
+        assert stages.totals("silver", "volume") == (2, 5)
+    assert [name.partition("/")[0] for name in scanned] == ["batch_id=0", "batch_id=1", "_merged"]
+
+
 def test_files_without_rows_are_merged(spark, tmp_path):
     for n in range(2):
         pq.write_table(pa.table({"n": pa.array([], pa.int64())}), tmp_path / f"{n}.parquet")

@@ -11,11 +11,13 @@ from tests.support import Inbox, assert_same_rows, at, bar, database, frame, tic
 from tickloom import catalog
 from tickloom.plans import live, maintenance, medallion
 from tickloom.schemas import ANOMALY, BAR, LANDED_TICK, QUOTE, TICK
+from tickloom.sources.sinks import AppendTable
 from tickloom.sources.tables import load, load_stream, read_table_or_empty
-from tickloom.streaming import monitors, upserts, windows
+from tickloom.streaming import monitors, stages, upserts, windows
 from tickloom.streaming.handover import Handover
 from tickloom.streaming.history import VolumeHistory
 from tickloom.streaming.medallion import LAYERS, Medallion
+from tickloom.streaming.runner import Runner
 from tickloom.streaming.stages import start_anomalies, start_bars, start_silver
 
 MARKET = awkward_market()
@@ -46,6 +48,22 @@ def test_silver_forgets_keys_beyond_the_allowed_lateness(spark, tmp_path):
     assert values(remembered, *remembered.columns) == [("AAA", at(f"10:{minute}")) for minute in range(49, 60)]
 
 
+def test_silver_finds_its_cutoff_without_reading_its_ticks_back(spark, tmp_path, monkeypatch):
+    scanned, cutoff = [], stages.cutoff_after
+    monkeypatch.setattr(stages, "cutoff_after", lambda *args: scanned.extend(args[0].inputFiles()) or cutoff(*args))
+    inbox, path = Inbox(spark, tmp_path, LANDED_TICK), f"{tmp_path}/silver"
+    query = start_silver(inbox.stream(), Runner(str(inbox.checkpoint), every=timedelta(0)), path)
+    deliveries = AppendTable(spark, str(inbox.path), LANDED_TICK)
+    try:
+        # The second tick is older than the first and must not move the cutoff back for the third.
+        for price, time in enumerate(("10:30", "10:21", "10:15", "10:20:01"), 1):
+            deliveries.append(frame(spark, [tick(time, price)], LANDED_TICK))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(read_table_or_empty(spark, path, TICK), "price") == [1, 2, 4] and not scanned
+
+
 def test_silver_recovers_from_a_failure_between_its_ticks_and_its_keys(spark, tmp_path, monkeypatch):
     inbox, start = Inbox(spark, tmp_path, LANDED_TICK), partial(start_silver, path=f"{tmp_path}/silver")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.session import configured
 from tickloom.sources.files import Folder
@@ -55,7 +56,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
     watched, originals = observed(rows, **_control_figures())
     with configured(spark, FILTERABLE_TIMESTAMPS):
         watched.repartition(max(sum(small.values()) // target_bytes, 1)).write.parquet(staged.path)
-    found = _totals(_read_staged(staged))
+    found = _totals(_read_staged(staged, rows.schema))
     # Figures taken in passing count a repeated task twice and may be missing without rows; a second read decides then.
     if not (found["rows"] and found == originals.get) and found != (expected := _totals(rows)):
         staged.discard()
@@ -73,8 +74,8 @@ def _file_sizes(table: Folder) -> dict[str, int]:
     return {name: sizes[name] for name in current}
 
 
-def _read_staged(staged: Folder) -> DataFrame:
-    return staged.spark.read.parquet(*(f"{staged.path}/{name}" for name in staged.names("*.parquet")))
+def _read_staged(staged: Folder, schema: StructType) -> DataFrame:
+    return staged.spark.read.schema(schema).parquet(*(f"{staged.path}/{name}" for name in staged.names("*.parquet")))
 
 
 def _control_figures() -> dict[str, Column]:

@@ -158,7 +158,7 @@ def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compact_and_count(day: date, table: str) -> tuple:
         files = compact(spark, stages.path(table))
-        totals = stages.read(table).selectExpr("count(*)", f"nvl(sum({volumes[table]}), 0)").first()
+        totals = stages.totals(table, volumes[table])
         return day, table, *totals, stages.consumed[table], *files
 
     # The compactions run side by side in one session, so their settings are made once, around all of them.

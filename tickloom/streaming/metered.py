@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.schemas import BAR, LANDED_TICK, TICK
 from tickloom.session import configured, listing_defaults
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, input_files
 from tickloom.sources.sinks import Table
-from tickloom.sources.tables import read_table_or_empty, stream_table
+from tickloom.sources.tables import read_files, read_table_or_empty, stream_table
 from tickloom.streaming import stages
 from tickloom.streaming.runner import Runner, cached
 
@@ -42,6 +42,7 @@ class MeteredStages:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
+        self._read_back: dict[tuple[str, str], dict[frozenset[str], tuple[int, int]]] = {}
         self.consumed: Counter[str] = Counter()
 
     def path(self, table: str) -> str:
@@ -51,6 +52,20 @@ class MeteredStages:
         """The current rows of one of the :data:`FOLLOWED_TABLES`."""
         return read_table_or_empty(self._spark, self.path(table), FOLLOWED_TABLES[table])
 
+    def totals(self, table: str, column: str) -> tuple[int, int]:
+        """The number of rows and the sum of a column, read back from the files that the table's reader opens now.
+
+        Files never change, so those that an earlier call has read count again as long as the reader still opens them.
+        """
+        folder = Folder(self._spark, self.path(table))
+        current = frozenset(folder.relative_names(input_files(self.read(table))))
+        parts = {files: sums for files, sums in self._read_back.get((table, column), {}).items() if files <= current}
+        if unread := current.difference(*parts):
+            rows = read_files(folder, unread, FOLLOWED_TABLES[table])
+            parts[unread] = rows.selectExpr("count(*)", f"nvl(sum({column}), 0)").first()
+        self._read_back[table, column] = parts
+        return sum(count for count, _ in parts.values()), sum(total for _, total in parts.values())
+
     def land(self, ticks: DataFrame) -> None:
         """Append a stream's backlog to bronze, with files of their own for the ticks of each ``ingested_at``."""
         landings = ticks.withColumn("landing", F.unix_micros("ingested_at"))
@@ -74,4 +89,6 @@ class MeteredStages:
             self.consumed[source] += sum(figures["rows"] for figures in progress.observedMetrics.values())
 
     def _runner(self, table: str) -> Runner:
-        return _SinglePassRunner(f"{self._root}/checkpoints/{table}", every=None)
+        # Only the anomaly stage uses a delivery more than once.
+        runner = _SinglePassRunner if table == "anomalies" else Runner
+        return runner(f"{self._root}/checkpoints/{table}", every=None)

@@ -13,11 +13,14 @@ from tickloom.operators.cleaning import ARRIVAL_ORDER, clean_ticks, in_real_time
 from tickloom.operators.codec import decode_ticks
 from tickloom.schemas import ANOMALY, STRING, TICK, TICK_KEY, TIMESTAMP, schema
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.scratch import observed
 from tickloom.sources.sinks import AppendTable, SnapshotTable, write_delivery
 from tickloom.sources.tables import preview
 from tickloom.streaming.history import TRADE_DATE, VolumeHistory
 from tickloom.streaming.runner import Report, Runner, log_count
 
+_NEWEST = "unix_micros(max(event_time))"
+
 
 def start_bronze(messages: DataFrame, runner: Runner, path: str, keep: Sequence[str] = ()) -> StreamingQuery:
     """Append a tick, with the message's ``keep`` columns, for every message however malformed."""
@@ -26,7 +29,7 @@ def start_bronze(messages: DataFrame, runner: Runner, path: str, keep: Sequence[
 
 def cutoff_after(ticks: DataFrame, settings: Settings) -> int | None:
     """The time, in epoch microseconds, at or before which a tick that comes after these is late."""
-    return lateness_cutoff(ticks.selectExpr("unix_micros(max(event_time))").first()[0], settings.lateness)
+    return lateness_cutoff(ticks.selectExpr(_NEWEST).first()[0], settings.lateness)
 
 
 class RecentKeys:
@@ -44,10 +47,17 @@ class RecentKeys:
         timely = ticks.where(F.col("event_time") > instant(self.cutoff))
         return timely.join(self.table.read(), ["event_time", "symbol"], "left_anti")
 
-    def remember(self, ticks: DataFrame, batch_id: int) -> None:
-        """Add the keys of a delivery's ticks, and forget those that they make too old."""
+    def remember(self, ticks: DataFrame, batch_id: int, newest: int | None = None) -> None:
+        """Add the keys of a delivery's ticks, and forget those that they make too old.
+
+        Giving the ticks' ``newest`` time, in epoch microseconds, saves a scan of them.
+        """
         keys = self.table.read().unionByName(ticks.select(*TICK_KEY))
-        self.cutoff = cutoff_after(keys, self._settings)
+        if newest is None:
+            self.cutoff = cutoff_after(keys, self._settings)
+        else:
+            cutoff = lateness_cutoff(newest, self._settings.lateness)
+            self.cutoff = cutoff if self.cutoff is None else max(self.cutoff, cutoff)
         self.table.replace(keys.where(F.col("event_time") >= instant(self.cutoff)), batch_id)
 
 
@@ -67,8 +77,11 @@ def start_silver(
     recent = RecentKeys(bronze.sparkSession, runner.checkpoint, settings)
 
     def clean(delivery: DataFrame, batch_id: int) -> None:
-        silver.append(recent.admit(clean_ticks(delivery, settings, arrival)), batch_id)
-        if silver.has(batch_id):
+        ticks, written = observed(recent.admit(clean_ticks(delivery, settings, arrival)), newest=F.expr(_NEWEST))
+        if silver.append(ticks, batch_id):
+            recent.remember(silver.read_delivery(batch_id), batch_id, written.get["newest"])
+        elif silver.has(batch_id):
+            # An earlier attempt wrote the ticks and failed before their keys.
             recent.remember(silver.read_delivery(batch_id), batch_id)
 
     needed = valid_ticks(bronze, settings).selectExpr(*dict.fromkeys([*TICK.names, *arrival]))
