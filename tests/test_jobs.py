@@ -6,13 +6,15 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Inbox, arrow, assert_same_rows, at, bar, frame, tick, values
-from tickloom.jobs import backfill, housekeeping, publishing, reporting
+from tests.awkward_market import write_market
+from tests.support import Inbox, arrow, assert_same_rows, at, bar, database, frame, tick, values
+from tickloom.jobs import backfill, housekeeping, publishing, reporting, restatement
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.jobs.restatement import RestatableGold
-from tickloom.operators import views
+from tickloom.operators import baselines, views
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.codec import decode_ticks
+from tickloom.plans.maintenance import ANOMALY_RESTATEMENT_SQL
 from tickloom.schemas import BAR, LANDED_TICK, TICK
 from tickloom.sources import sinks
 from tickloom.sources.sinks import replace_table
@@ -113,6 +115,45 @@ def test_restated_anomalies_equal_a_full_rebuild(spark, tmp_path):
     ]
 
 
+def test_a_restatement_scores_later_bars_once_and_compares_no_ordinary_ones(spark, tmp_path, monkeypatch):
+    timely, late = [tick(f"10:{minute:02}") for minute in range(60)], tick("10:50:30", ingested_at=at("12:00"))
+    ticks, gold = backfill.mark_late(frame(spark, [*timely, late], LANDED_TICK)), RestatableGold(spark, str(tmp_path))
+    gold.store_timely(ticks)
+
+    def row_counts(module, name: str) -> list[int]:
+        counts, step = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, **more: counts.append(args[0].count()) or step(*args, **more))
+        return counts
+
+    scored, compared = row_counts(baselines, "with_running_totals"), row_counts(restatement, "_changes")
+    gold.restate(ticks)
+    assert (scored, compared) == ([10 + 1], [0])
+
+
+def test_restatements_cope_with_null_exchanges_repeats_and_added_bars(spark, tmp_path):
+    def late(*args, **fields) -> dict:
+        return tick(*args, **fields, ingested_at=at("12:00", 9))
+
+    spike = tick("10:01", volume=30, exchange=None)
+    timely = [tick("10:00", volume=10), spike, spike, tick("10:01:01", volume=5), tick(at("10:00", 4), volume=40)]
+    timely += [tick(f"10:0{minute}", volume=9 * (minute // 2), symbol="") for minute in range(3)]
+    timely += [tick("10:00", symbol=None), tick(None), tick("10:05", volume=None)]
+    first = [late("10:00:30", volume=1, event_id="again"), late("10:01:30", 102.0, exchange=None, event_id="again")]
+    first += [late(at("10:00", 3), volume=0), late("10:00:30", symbol=""), late("10:03", volume=99, symbol="")]
+    first += [late("10:00", symbol="NEW"), late("10:00:30", 90.0, symbol="NEW")]
+    second = [late(at("10:00", 1), volume=2, exchange=None), late(at("10:00:30", 4), 50.0)]
+
+    gold = RestatableGold(spark, f"{tmp_path}/gold")
+    gold.store_timely(backfill.mark_late(frame(spark, timely, LANDED_TICK)))
+    gold.restate(backfill.mark_late(frame(spark, first, LANDED_TICK)))
+    expected = database(write_market(tmp_path, {"bronze_ticks": timely + first})).sql(ANOMALY_RESTATEMENT_SQL)
+    assert_same_rows(gold.restatements(), expected.to_arrow_table())
+    assert values(gold.restatements(), "action") == ["raised"] * 4 + ["reclassified"]
+    gold.restate(backfill.mark_late(frame(spark, first + second, LANDED_TICK)))
+    bronze = frame(spark, timely + first + second, LANDED_TICK)
+    assert_same_rows(gold.anomalies(), backfill.rebuild(bronze, str(tmp_path)).anomalies)
+
+
 def test_rewriting_one_archived_date_leaves_the_others(spark, tmp_path):
     archive = housekeeping.BronzeArchive(spark, str(tmp_path))
     archive.write(frame(spark, [tick(at("10:00", 2), 1), tick(at("10:00", 3), 2), tick(None, 3)], LANDED_TICK))

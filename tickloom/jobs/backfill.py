@@ -80,7 +80,10 @@ class RepairableBars:
         self.commit(self.prepare(ticks))
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        """The rows that a repair writes: the bars that it changes, and the times of the ticks that it merges."""
+        """The rows that a repair writes: the bars that it changes, and the times of the ticks that it merges.
+
+        Each bar comes with the ``old_volume`` that is stored for it, which is null if the repair adds the bar.
+        """
         late = materialize(ticks.where("is_late").withColumn("window_start", period_start("event_time", self._width)))
         stored = materialize(self._table.matching(late, BAR_KEY))
         new = late.join(stored.selectExpr("symbol", "late_time AS event_time"), list(TICK_KEY), "left_anti")
@@ -96,7 +99,7 @@ class RepairableBars:
             stored.where("late_time IS NULL")
             .unionByName(self._bars(new).selectExpr("*", "true AS changed"), allowMissingColumns=True)
             .groupBy(*BAR_KEY)
-            .agg(*named(**figures, changed="bool_or(changed)"))
+            .agg(*named(**figures, changed="bool_or(changed)", old_volume="max(IF(changed, NULL, total_volume))"))
             .where("changed")
             .unionByName(new.selectExpr(*BAR_KEY, "event_time AS late_time"), allowMissingColumns=True)
         )

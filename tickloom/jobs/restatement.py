@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.aliases import named
 from tickloom.functions.clock import shifted, utc_date
 from tickloom.jobs.backfill import RepairableBars
-from tickloom.operators.anomalies import flagged, score_history
+from tickloom.operators.anomalies import classify, flagged, score_history
 from tickloom.operators.bars import with_price_move
+from tickloom.operators.baselines import volume_totals, with_restated_baselines
 from tickloom.operators.joins import lookup_side
 from tickloom.schemas import ANOMALY, BAR_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.settings import DEFAULTS, Settings
@@ -52,9 +53,10 @@ class RestatableGold:
         changes nothing when it is repeated.
         """
         repair = materialize(self.bars.prepare(ticks))
-        repaired = repair.where("late_time IS NULL")
-        stored = materialize(self.bars.read().join(lookup_side(repaired.select("symbol").distinct()), "symbol"))
-        old, new = (materialize(self._scored(bars)) for bars in (stored, overlay(stored, repaired, BAR_KEY)))
+        candidates = materialize(self._candidates(repair.where("late_time IS NULL")))
+        stored, repaired = candidates.where("NOT is_repaired"), candidates.where("is_repaired")
+        old = self._classified(stored, "old_avg_volume")
+        new = materialize(self._classified(overlay(stored, repaired, BAR_KEY), "new_avg_volume"))
         changes = materialize(_changes(old, new))
         self._log.append(changes, self.bars.version())
         # A row without a type takes an anomaly out of the table.
@@ -70,17 +72,40 @@ class RestatableGold:
         """Every anomaly that was ``raised``, ``retracted`` or ``reclassified``."""
         return self._log.read()
 
+    def _candidates(self, repaired: DataFrame) -> DataFrame:
+        """The repaired bars, and the stored ones that are anomalies by their old or their new baseline.
+
+        Bars before their symbol's first repaired minute cannot change, so only their totals are needed.
+        """
+        starts = lookup_side(repaired.groupBy("symbol").agg(*named(first_repaired="min(window_start)")))
+        columns = (*BAR_KEY, "open_price", "close_price", "total_volume", "late_ticks")
+        is_settled = "window_start < first_repaired AS is_settled"
+        stored = materialize(self.bars.read().join(starts, "symbol").selectExpr(*columns, is_settled))
+        earlier = volume_totals(stored.where("is_settled"))
+        bars = with_restated_baselines(stored.where("NOT is_settled").select(*columns), repaired, earlier)
+        before = self._classified(bars, "old_avg_volume").selectExpr(*bars.columns, "anomaly_type AS old_type")
+        after = self._classified(before, "new_avg_volume")
+        return after.where("is_repaired OR old_type IS NOT NULL OR anomaly_type IS NOT NULL").select(*bars.columns)
+
+    def _classified(self, bars: DataFrame, baseline: str) -> DataFrame:
+        return classify(self._whole(bars).withColumn("avg_volume", F.col(baseline)), self._settings)
+
     def _scored(self, bars: DataFrame) -> DataFrame:
-        whole = with_price_move(bars).withColumn("window_end", shifted("window_start", self._settings.bar_width))
-        return score_history(whole, self._settings)
+        # The rule needs only the percent change. Columns that are derived afterwards stay out of the shuffle.
+        return self._whole(score_history(with_price_move(bars), self._settings))
+
+    def _whole(self, bars: DataFrame) -> DataFrame:
+        return with_price_move(bars).withColumn("window_end", shifted("window_start", self._settings.bar_width))
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     key = F.struct(*BAR_KEY).alias("key")
     action = "CASE WHEN old_type IS NULL THEN 'raised' WHEN new_type IS NULL THEN 'retracted' ELSE 'reclassified' END"
+    # A bar that the repair adds had no baseline before.
+    old_baseline = "IF(is_repaired AND old_volume IS NULL, NULL, old_avg_volume)"
     return (
-        new.select(key, "late_ticks", *named(new_type="anomaly_type", new_avg_volume="avg_volume"))
-        .join(old.select(key, *named(old_type="anomaly_type", old_avg_volume="avg_volume")), "key", "left")
+        new.select(key, "late_ticks", "new_avg_volume", *named(new_type="anomaly_type", old_avg_volume=old_baseline))
+        .join(old.select(key, *named(old_type="anomaly_type")), "key", "left")
         .where("old_type IS DISTINCT FROM new_type")
         .selectExpr("key.*", "*", f"{action} AS action")
     )

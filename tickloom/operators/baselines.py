@@ -61,6 +61,38 @@ def with_running_baseline(bars: DataFrame, earlier: DataFrame | None = None) ->
     return running.selectExpr(*bars.columns, "_volume / _bars AS avg_volume")
 
 
+def with_restated_baselines(stored: DataFrame, repaired: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The bars of both tables, each with its running baseline before and after a repair, from one shuffle of them.
+
+    It adds ``is_repaired``, ``old_avg_volume`` and ``new_avg_volume``. A ``repaired`` bar has the ``old_volume`` of the
+    stored bar that it replaces, or null. ``earlier`` holds the totals of history that precedes all these bars.
+    """
+    bars = stored.selectExpr("*", "false AS is_repaired").unionByName(
+        repaired.selectExpr(*stored.columns, "true AS is_repaired", "old_volume"), allowMissingColumns=True
+    )
+    parts = {
+        "_volume": "IF(is_repaired, 0, total_volume)",
+        "_bars": "int(NOT is_repaired)",
+        "_added_volume": "IF(is_repaired, total_volume - nvl(old_volume, 0), 0)",
+        "_added_bars": "int(is_repaired AND old_volume IS NULL)",
+    }
+    running = with_running_totals(
+        bars,
+        ["symbol"],
+        # A bar can be here twice, as stored and as repaired, so a block is shorter than the usual day.
+        block=period_no("window_start", DAY / 4),
+        position=F.unix_micros("window_start"),
+        totals={name: (F.sum, F.expr(part)) for name, part in parts.items()},
+        behind=1,
+        opening=earlier.selectExpr("symbol", "volume_sum AS _volume", "bar_count AS _bars"),
+    )
+    return running.selectExpr(
+        *bars.columns,
+        "try_divide(_volume, _bars) AS old_avg_volume",
+        "(_volume + nvl(_added_volume, 0)) / (_bars + nvl(_added_bars, 0)) AS new_avg_volume",
+    )
+
+
 def spike_free_baselines(
     bars: DataFrame, settings: Settings = DEFAULTS, chunk_size: int = LEVELS_PER_CHUNK
 ) -> DataFrame:
