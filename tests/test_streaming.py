@@ -1,5 +1,6 @@
 """Streams across deliveries: lateness, restarts and replays. Every delivery is a restart of its job."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import pairwise
@@ -9,6 +10,7 @@ import pytest
 from tests.awkward_market import BLOCK_BORDER, MINUTE, awkward_market, write_market
 from tests.support import Inbox, assert_same_rows, at, bar, database, frame, tick, values
 from tickloom import catalog
+from tickloom.operators.price_checks import contradicted_ticks
 from tickloom.plans import live, maintenance, medallion
 from tickloom.schemas import ANOMALY, BAR, LANDED_TICK, QUOTE, TICK
 from tickloom.sources.sinks import AppendTable
@@ -299,6 +301,42 @@ def test_a_tick_meets_a_quote_that_comes_after_a_restart_once(spark, tmp_path):
     assert values(check.read(), "price", "difference_pct") == [(101, 1)]
 
 
+def quote_of(minute: str, fetched: str, ticker: str = "AAA.NS", close: float | None = 100.0) -> dict:
+    return {"ticker": ticker, "bar_time": at(minute), "close": close, "fetched_at": at(fetched)}
+
+
+def test_quotes_that_match_no_tick_are_not_kept_but_move_the_watermark(spark, tmp_path):
+    ticks, quotes = Inbox(spark, tmp_path / "ticks", TICK), Inbox(spark, tmp_path / "quotes", QUOTE)
+    check, runner = windows.QuoteCheck(spark, f"{tmp_path}/out"), Runner(f"{tmp_path}/progress", every=None)
+    ticks.land([tick("10:40")])
+    quotes.land([quote_of("10:39", "10:40", "AAA.BO"), quote_of("09:00", "10:35")])
+    query = check.start(ticks.stream(), runner, quotes.stream())
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
+
+    ticks.land([tick("10:29", 110.0), tick("10:31", 120.0)])
+    quotes.land([quote_of("10:29", "10:32"), quote_of("10:31", "10:32")])
+    check.start(ticks.stream(), runner, quotes.stream()).awaitTermination()
+    assert values(check.read(), "price") == [120]
+
+
+def test_the_quote_check_rounds_last_and_keeps_borderline_and_odd_rows(spark, tmp_path, capsys):
+    ticks, quotes = Inbox(spark, tmp_path / "ticks", TICK), Inbox(spark, tmp_path / "quotes", QUOTE)
+    ours = [tick(f"10:00:0{n}", price) for n, price in enumerate((100.99994, 100.99996, 99.00004, 99.00006, None))]
+    ours += [tick("10:01:59.999999", 105.0)] * 2 + [tick("10:00", 106.0, symbol=""), tick("10:00", 107.0, symbol=None)]
+    theirs = [quote_of("10:00", "10:01")] * 2 + [quote_of("10:00", "10:02", close=None)]
+    theirs += [quote_of("10:01", "10:11:59.999999"), quote_of("10:01", "10:12"), quote_of("10:00", "10:00", ".NS")]
+    ticks.land(ours)
+    quotes.land(theirs)
+    check = windows.QuoteCheck(spark, f"{tmp_path}/out")
+    query = check.start(ticks.stream(), Runner(f"{tmp_path}/progress", every=None), quotes.stream())
+    query.awaitTermination()
+    assert values(check.read(), "price") == [99.00004, 100.99996, 105, 105, 106]
+    assert_same_rows(check.read(), contradicted_ticks(frame(spark, ours, TICK), frame(spark, theirs, QUOTE)))
+    query.explain()
+    assert re.search(r">= 0\.9999\)+ AND \(abs\(round\(", capsys.readouterr().out)
+
+
 def test_corrections_do_not_depend_on_order_or_repeats(spark, tmp_path, awkward_dir):
     bronze, table = load(spark, awkward_dir, "bronze_ticks"), upserts.CorrectedTicks(spark, str(tmp_path))
     for part in (1, 0, 1):

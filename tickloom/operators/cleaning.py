stream_tick_quote_check: drop what cannot contradict earlier

Symptom: The stream spent CPU on quotes and pairs that could never be flagged.
Evidence: 469 JVM and 80 GC seconds per input GB, with 983,684 rows entering the join. A profile showed per-row join state and the decimal rounding of every matched pair.
Fix: Keep quotes of other exchanges or outside their minute's reach out of the state, and skip the rounding for pairs that clearly agree. Watermarks and the layout of the state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 1138 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4819 -> 3444 s, shuffle 1.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1074 -> 1042 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -68,6 +68,11 @@ def in_real_time(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return results.withColumns({time: shifted(time, -_clock_lead(settings)) for time in times})
 
 
+def real_micros(rows: DataFrame, time: str, settings: Settings = DEFAULTS) -> Column:
+    """The epoch microseconds that the ``time`` of :func:`with_lateness` rows had before it was moved."""
+    return F.unix_micros(shifted(time, -_clock_lead(settings)) if rows.isStreaming else time)
+
+
 def _clock_lead(settings: Settings) -> timedelta:
     period = timedelta(microseconds=math.lcm(micros(DAY), micros(settings.bar_width)))
     return math.ceil(_LEAST_CLOCK_LEAD / period) * period

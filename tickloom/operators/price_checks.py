@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.aliases import named
 from tickloom.functions.clock import DAY, MINUTE, interval, micros, period_no, period_start, utc_date
-from tickloom.functions.numbers import is_usable_price, percent_change, reaches
+from tickloom.functions.numbers import PRICE_DECIMALS, is_usable_price, percent_change, reaches
 from tickloom.functions.symbols import PRIMARY_EXCHANGE, SECONDARY_EXCHANGE, TICKER_SUFFIX
-from tickloom.operators.cleaning import in_real_time, thin_out_copies, with_lateness
+from tickloom.operators.cleaning import in_real_time, real_micros, thin_out_copies, with_lateness
 from tickloom.operators.ordered import BLOCK, OWN, TICK_BLOCK, overlapping_blocks, with_neighbours
 from tickloom.operators.quotes import final_quotes
 from tickloom.schemas import DOUBLE, LISTING, STRING, TIMESTAMP, schema
@@ -126,7 +126,7 @@ def contradicted_ticks(
     """Each tick with every fetch of its minute's quote, up to ``within`` later, that contradicts it.
 
     Takes two tables or two streams. On streams, the time range in the join condition lets Spark forget
-    the rows that can no longer match.
+    the rows that can no longer match. Quotes that can never match are not kept at all.
     """
     ours = (
         with_lateness(ticks.withColumn("minute", F.unix_micros(period_start("event_time", MINUTE))), settings)
@@ -136,17 +136,23 @@ def contradicted_ticks(
     usable = quotes.where(is_usable_price("close")).selectExpr(
         "ticker", "unix_micros(bar_time) AS quoted_minute", "fetched_at", "close AS vendor_close"
     )
-    theirs = with_lateness(thin_out_copies(usable), settings, "fetched_at").dropDuplicates()
+    fetches = with_lateness(thin_out_copies(usable), settings, "fetched_at")
+    # Other exchanges' quotes must still move the watermark, which a filter on the ticker alone would prevent.
+    earliest = F.when(F.col("ticker").endswith(TICKER_SUFFIX), F.col("quoted_minute"))
+    can_match = real_micros(fetches, "fetched_at", settings).between(earliest, earliest + micros(MINUTE + within))
+    theirs = fetches.where(can_match).dropDuplicates()
     matches = F.expr(
         f"""ticker = concat(symbol, '{TICKER_SUFFIX}') AND quoted_minute = minute
             AND fetched_at >= event_time AND fetched_at <= event_time + INTERVAL {interval(within)}"""
     )
+    # Rounding goes through decimal text, so pairs that clearly agree are dropped before it.
+    may_differ = F.abs("difference_pct") >= tolerance - 10**-PRICE_DECIMALS
     return (
         ours.join(theirs, matches)
         .selectExpr("symbol", "event_time", "fetched_at", "price", "vendor_close")
         .transform(in_real_time, settings)
         .withColumn("difference_pct", percent_change("price", "vendor_close"))
-        .where(reaches("difference_pct", tolerance))
+        .where(may_differ & reaches("difference_pct", tolerance))
     )
 
 
